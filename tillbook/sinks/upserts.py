@@ -1,0 +1,40 @@
+"""A stored table that is kept current by key, at a cost that follows the changes rather than the table."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tillbook.functions.columns import named
+from tillbook.schemas import ddl
+from tillbook.sinks.store import Release, Store, Table
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Changed rows are appended, and reading keeps the latest of each key. Now and then they are folded together."""
+
+    name: str
+    keys: Mapping[str, str]
+    values: Mapping[str, str]
+    fold_after: int = 50
+
+    @property
+    def table(self) -> Table:
+        return Table(self.name, ddl({**self.keys, **self.values, "written_in": "bigint"}))
+
+    def upsert(self, release: Release, rows: DataFrame) -> DataFrame:
+        """Insert or replace `rows`, which hold each key at most once. Returns them as stored."""
+        if len(release.parts(self.table)) >= self.fold_after:
+            release.replace(self.table, self._latest(release.read(self.table)))
+        release.append(self.table, rows.selectExpr(*self.keys, *self.values, f"{release.number}L AS written_in"))
+        return release.read(self.table).where(f"written_in = {release.number}").drop("written_in")
+
+    def read(self, source: Store | Release) -> DataFrame:
+        """The current rows. A filter on key columns reaches the files."""
+        stored = source.read(self.table)
+        return (self._latest(stored) if len(source.parts(self.table)) > 1 else stored).drop("written_in")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = f"max_by(struct({', '.join(self.values)}, written_in), written_in)"
+        return rows.groupBy(*self.keys).agg(*named(latest=latest)).select(*self.keys, "latest.*")
