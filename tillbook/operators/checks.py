@@ -9,6 +9,7 @@ from tillbook.functions.measures import ON_ROAD, TRADE_DONE
 from tillbook.functions.money import total
 from tillbook.operators import bills
 from tillbook.operators.catalog import CATALOG_REQUIRED
+from tillbook.operators.ledger import HAS_COST
 from tillbook.operators.orders import PAID, REQUIRED_WHEN_PAID
 from tillbook.operators.relational import join_skewed, repeated_keys, union_all
 
@@ -53,12 +54,13 @@ def duplicate_keys(orders: DataFrame, fees: DataFrame, refunds: DataFrame, clean
     return repeated_keys(keys, "source", "key_id", "sku_name")
 
 
-def uncovered_skus(named_orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def uncovered_skus(catalogued: DataFrame, catalog: DataFrame) -> DataFrame:
     """SKUs that were sold but are not in the catalog, with the sales at stake and whether their listing is."""
-    sold = named_orders.groupBy("link_id", "sku_name").agg(
-        *named(sub_order_count="count(*)", sub_paid=total("sub_paid"))
+    missing = (
+        catalogued.where(f"NOT {HAS_COST}")
+        .groupBy("link_id", "sku_name")
+        .agg(*named(sub_order_count="count(*)", sub_paid=total("sub_paid")))
     )
-    missing = sold.join(catalog, ["link_id", "sku_name"], "left_anti")
     listings = derive(catalog.select("link_id").distinct(), listing_known="true")
     return derive(join_skewed(missing, listings, ["link_id"], "left"), listing_known="listing_known IS NOT NULL")
 

@@ -6,37 +6,30 @@ from tillbook.functions.columns import all_that_apply, any_null, derive, named
 from tillbook.functions.money import TOLERANCE, money, ratio, same_amount, total
 from tillbook.functions.skus import colour_name, full_name, readable_attributes
 from tillbook.functions.times import epoch_seconds, parse_time
-from tillbook.operators.relational import join_skewed, repeated_keys
-from tillbook.schemas import PAID_ORDERS
+from tillbook.operators.relational import join_skewed, repeated_keys, union_all
+from tillbook.schemas import PAID_ORDERS, SUB_ORDERS
+from tillbook.workspace import materialize_table
 
 PAID = "payment_id IS NOT NULL"
 REQUIRED_WHEN_PAID = ("sub_trade_id", "trade_id", "sub_paid", "order_status", "quantity", "link_id")
 
-_BAD_SKU = f"(NOT {readable_attributes('sku_attrs')})"
-_BAD_TIME = f"({parse_time('created_time')} IS NULL)"
-_BAD_LINE_TOTAL = f"(NOT coalesce({same_amount('goods_fee + buyer_post_fee', 'total_fee')}, false))"
-_NULL_FIELD = f"({PAID} AND {any_null(REQUIRED_WHEN_PAID)})"
-
-_CARRIED = (
-    "trade_id",
-    "payment_id",
-    "sub_paid",
-    "refund_fee",
-    "order_status",
-    "quantity",
-    "sku_attrs",
-    "link_id",
-    "created_time",
-    "express_no",
-)
+# What can be wrong with a row of `screen_orders`, in the order in which reasons are listed. None is ever null.
+_FAULTS = {
+    "bad_sku": f"NOT {readable_attributes('sku_attrs')}",
+    "bad_time": f"{parse_time('created_time')} IS NULL",
+    "repeated_id": "id_is_repeated IS NOT NULL",
+    "line_total": f"{same_amount('goods_fee + buyer_post_fee', 'total_fee')} IS NOT TRUE",
+    "order_total": "order_is_unbalanced IS NOT NULL",
+    "null_field": f"{PAID} AND {any_null(REQUIRED_WHEN_PAID)}",
+}
 
 
 def with_sku_names(orders: DataFrame) -> DataFrame:
     """Add `sku_name` (the colour) and `sku_name_v2` (all attributes); both are null for unreadable attributes."""
     return derive(
         orders,
-        sku_name=f"if({_BAD_SKU}, NULL, {colour_name('sku_attrs')})",
-        sku_name_v2=f"if({_BAD_SKU}, NULL, {full_name('sku_attrs')})",
+        sku_name=f"if({_FAULTS['bad_sku']}, NULL, {colour_name('sku_attrs')})",
+        sku_name_v2=f"if({_FAULTS['bad_sku']}, NULL, {full_name('sku_attrs')})",
     )
 
 
@@ -67,42 +60,27 @@ def unbalanced_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def faulty_orders(orders: DataFrame) -> DataFrame:
-    """Every faulty row of the export, whole, with all its `reasons`. Each check sees all rows, unpaid ones too."""
-    repeated = repeated_keys(orders, "sub_trade_id").selectExpr("sub_trade_id", "true AS _repeated")
-    unbalanced = unbalanced_orders(orders).selectExpr("trade_id", "true AS _unbalanced")
-    marked = join_skewed(join_skewed(orders, unbalanced, ["trade_id"], "left"), repeated, ["sub_trade_id"], "left")
-    reasons = all_that_apply(
-        {
-            "bad_sku": _BAD_SKU,
-            "bad_time": _BAD_TIME,
-            "repeated_id": "_repeated",
-            "line_total": _BAD_LINE_TOTAL,
-            "order_total": "_unbalanced",
-            "null_field": _NULL_FIELD,
-        }
-    )
-    return marked.selectExpr(*orders.columns, f"{reasons} AS reasons").where("reasons != ''")
+def screen_orders(orders: DataFrame) -> DataFrame:
+    """Mark the rows that are faulty because of other rows: a repeated id, or an order that does not add up.
 
+    Both checks see all rows, unpaid ones too, and shuffle only pre-aggregated keys. The offending keys are
+    written down first, so that Spark knows how many there are: while they are few, no whole row is shuffled.
+    """
+    repeated = repeated_keys(orders, "sub_trade_id").selectExpr("sub_trade_id", "true AS id_is_repeated")
+    unbalanced = unbalanced_orders(orders).selectExpr("trade_id", "true AS order_is_unbalanced")
+    offenders = materialize_table(union_all([repeated, unbalanced]))
+    marked = join_skewed(orders, offenders.select(*repeated.columns), ["sub_trade_id"], "left")
+    return join_skewed(marked, offenders.select(*unbalanced.columns), ["trade_id"], "left")
 
-def paid_orders(orders: DataFrame) -> DataFrame:
-    """The paid sub-orders that `faulty_orders` does not list, one row each, with SKU names and reporting day.
 
-    Whole rows cross the network once, by sub-order id, which is also how bills and refunds are joined.
-    Copies of an id collapse before that shuffle, however many there are.
-    """
-    single = (
-        orders.where("sub_trade_id IS NOT NULL")
-        .groupBy("sub_trade_id")
-        .agg(
-            *named(usable=f"count(*) = 1 AND every({PAID} AND NOT {_BAD_LINE_TOTAL} AND NOT {_NULL_FIELD})"),
-            *named(**{column: f"first({column})" for column in _CARRIED}),
-        )
-        .where(f"usable AND NOT {_BAD_SKU} AND NOT {_BAD_TIME}")
-    )
-    lines = orders.select("trade_id", "sub_trade_id")
-    spoiled = join_skewed(lines, unbalanced_orders(orders).select("trade_id"), ["trade_id"], "left_semi")
-    kept = single.join(spoiled.select("sub_trade_id").distinct(), "sub_trade_id", "left_anti")
+def faulty_orders(screened: DataFrame) -> DataFrame:
+    """Every faulty row of the export, whole, with all its `reasons`."""
+    return screened.selectExpr(*SUB_ORDERS, f"{all_that_apply(_FAULTS)} AS reasons").where("reasons != ''")
+
+
+def paid_orders(screened: DataFrame) -> DataFrame:
+    """The paid sub-orders without any fault, one row each, with their SKU names and reporting day."""
+    kept = screened.where(" AND ".join([PAID, *(f"NOT ({fault})" for fault in _FAULTS.values())]))
     created_at = "try_cast(created_time AS timestamp_ntz)"
     return derive(
         kept,

@@ -13,6 +13,17 @@ from tillbook.vocabulary import TOTAL_LINES
 # What a starter catalog shows until the seller fills it in.
 PLACEHOLDER_PRICES = {"cost": 4, "post_fee": 2, "price": 7}
 
+_DAY_KEYS = ("order_date", "link_id", "sku_name", "fac_name", "fake_trade", "on_road")
+
+# Each figure of `sku_days`: the column that it needs, and its aggregate.
+_DAY_SUMS = {
+    "lines": ("sub_trade_id", "count(*)"),
+    "done_lines": ("trade_done", "count_if(trade_done)"),
+    "high_refund_lines": ("shipping_status", f"count_if({HIGH_REFUND})"),
+    **{amount: (amount, total(amount)) for amount in ("sub_paid", "refund_fee", "fac_payment", "profit")},
+}
+
+_LINES = "sum(lines)"
 _SALES = {"sub_paid": total("sub_paid"), "refund_fee": total("refund_fee")}
 
 
@@ -33,58 +44,68 @@ def calendar(spark: SparkSession, span: DateRange) -> DataFrame:
     return spark.range(days + 1, numPartitions=1).select(*named(period=label))
 
 
-def payables_by_sku(payments: DataFrame, span: DateRange) -> DataFrame:
+def sku_days(rows: DataFrame, span: DateRange) -> DataFrame:
+    """The sub-orders of `span` added up per day and SKU: the one pass over them that all summaries share.
+
+    `rows` may be costed sub-orders, payments or the detail; the result has whichever figures they carry.
+    """
+    keys = [column for column in _DAY_KEYS if column in rows.columns]
+    sums = {name: aggregate for name, (needs, aggregate) in _DAY_SUMS.items() if needs in rows.columns}
+    return period_detail(rows, span).groupBy(*keys).agg(*named(**sums))
+
+
+def payables_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
     """What real orders owe the factories per listing and SKU, in cents, apart for goods awaiting shipment."""
-    keys = ["link_id", "sku_name", "on_road"]
-    return _summarise(payments.where(REAL), span, keys, count="count(*)", fac_payment=cents(total("fac_payment")), **_SALES)
+    figures = {"count": _LINES, "fac_payment": cents(total("fac_payment")), **_SALES}
+    return _summarise(days.where(REAL), span, ["link_id", "sku_name", "on_road"], **figures)
 
 
-def payables_by_factory(payments: DataFrame, span: DateRange) -> DataFrame:
+def payables_by_factory(days: DataFrame, span: DateRange) -> DataFrame:
     """What real orders owe each factory, unrounded, apart for goods awaiting shipment."""
-    keys = ["fac_name", "on_road"]
-    return _summarise(payments.where(REAL), span, keys, count="count(*)", fac_payment=total("fac_payment"), **_SALES)
+    figures = {"count": _LINES, "fac_payment": total("fac_payment"), **_SALES}
+    return _summarise(days.where(REAL), span, ["fac_name", "on_road"], **figures)
 
 
-def profit_by_sku(detail: DataFrame, span: DateRange) -> DataFrame:
+def profit_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
     """Profit, completed sub-orders and heavy refunds per listing and SKU, for all orders and for real ones."""
     return _summarise(
-        derive(detail, high_refund=HIGH_REFUND),
+        days,
         span,
         ["link_id", "sku_name"],
-        total_cnt="count(*)",
-        real_cnt=f"count_if({REAL})",
-        done_cnt="count_if(trade_done)",
+        total_cnt=_LINES,
+        real_cnt=f"sum(if({REAL}, lines, 0))",
+        done_cnt="sum(done_lines)",
         profit=cents(total("profit")),
-        high_refund_cnt="count_if(high_refund)",
-        real_done_cnt=f"count_if({REAL} AND trade_done)",
+        high_refund_cnt="sum(high_refund_lines)",
+        real_done_cnt=f"sum(if({REAL}, done_lines, 0))",
         real_profit=cents(total("profit", REAL)),
-        real_high_refund_cnt=f"count_if({REAL} AND high_refund)",
+        real_high_refund_cnt=f"sum(if({REAL}, high_refund_lines, 0))",
     )
 
 
-def gmv_refunds_by_sku(costed: DataFrame, span: DateRange) -> DataFrame:
+def gmv_refunds_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
     """Payments and refunds of real orders per listing and SKU."""
-    return _summarise(costed.where(REAL), span, ["link_id", "sku_name"], count="count(*)", **_SALES)
+    return _summarise(days.where(REAL), span, ["link_id", "sku_name"], count=_LINES, **_SALES)
 
 
-def period_totals(detail: DataFrame, span: DateRange) -> DataFrame:
+def period_totals(days: DataFrame, span: DateRange) -> DataFrame:
     """Sub-orders, payables, profit, sales and refunds of every period, zeros for a day without orders.
 
     Payables add up the rounded lines of `payables_by_sku`, so the total matches that report to the cent.
     Profit alone includes fake orders, whose fees are a real cost.
     """
     lines = _summarise(
-        detail,
+        days,
         span,
         ["link_id", "sku_name", "on_road"],
-        detail_rows="count(*)",
+        detail_rows=_LINES,
         payables=cents(total("fac_payment", REAL)),
         profit=total("profit"),
         gmv=total("sub_paid", REAL),
         refunds=total("refund_fee", REAL),
     )
     sums = {amount: cents(total(amount)) for amount in ("payables", "profit", "gmv", "refunds")}
-    periods = union_all([lines, calendar(detail.sparkSession, span)]).groupBy("period")
+    periods = union_all([lines, calendar(days.sparkSession, span)]).groupBy("period")
     return periods.agg(*named(detail_rows="nvl(sum(detail_rows), 0)", **sums))
 
 
@@ -110,8 +131,8 @@ def catalog_template(named_orders: DataFrame) -> DataFrame:
     return derive(named_orders.select("link_id", "sku_name").distinct(), **placeholders)
 
 
-def _summarise(rows: DataFrame, span: DateRange, keys: list[str], **aggregates: str) -> DataFrame:
-    """Aggregate by `keys` for each day and for the whole range, in one pass and one shuffle."""
+def _summarise(days: DataFrame, span: DateRange, keys: list[str], **aggregates: str) -> DataFrame:
+    """Aggregate `sku_days` by `keys` for each day and for the whole range, in one shuffle."""
     by_day = ["order_date", *keys]
-    grouped = period_detail(rows, span).groupingSets([by_day, keys], *by_day).agg(*named(**aggregates))
+    grouped = days.groupingSets([by_day, keys], *by_day).agg(*named(**aggregates))
     return grouped.select(*named(period=f"nvl(string(order_date), '{span.label}')"), *keys, *aggregates)

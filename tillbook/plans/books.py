@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import bills, catalog, checks, ledger, orders
 from tillbook.schemas import BILL_TABLES, LEDGER
 from tillbook.sources.feeds import Feeds
-from tillbook.workspace import materialize
+from tillbook.tasks import concurrently
+from tillbook.workspace import materialize, materialize_table
 
 # The sources from which each stage sets rows aside.
 UNCOSTED = "uncosted_orders"
@@ -17,7 +18,6 @@ LEDGER_SOURCES = ("sub_orders", *BILL_TABLES, "refunds")
 CATALOG_SOURCES = ("listing_rules", "price_rows")
 
 _FAULT_FINDERS = {
-    "sub_orders": orders.faulty_orders,
     "settlements": bills.faulty_settlements,
     "marketing_bills": bills.faulty_marketing_bills,
     "fee_bills": bills.faulty_fee_bills,
@@ -29,7 +29,8 @@ _FAULT_FINDERS = {
 class Books:
     """Each stage is built when it is first used, and reads only the feeds that it needs.
 
-    All stages are lazy except `priced`, which the stages after it read several times.
+    Most stages are lazy. The catalog and the keys of faulty orders are computed at once, so that joins know
+    their size, and so is `priced`, which the stages after it read several times.
     """
 
     def __init__(self, feeds: Feeds, paid: DataFrame | None = None):
@@ -59,16 +60,20 @@ class Books:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog.usable_price_rows(self.cleaned_prices)
+        return materialize_table(catalog.usable_price_rows(self.cleaned_prices))
+
+    @cached_property
+    def screened(self) -> DataFrame:
+        return orders.screen_orders(self.feeds["sub_orders"])
 
     @cached_property
     def paid(self) -> DataFrame:
-        return orders.paid_orders(self.feeds["sub_orders"])
+        return orders.paid_orders(self.screened)
 
     @cached_property
     def flagged(self) -> DataFrame:
         """Paid sub-orders with `fake_trade`."""
-        return ledger.flag_fake_orders(self.paid, self.feeds["fake_orders"])
+        return self.with_fake_flag(self.paid)
 
     @cached_property
     def named(self) -> DataFrame:
@@ -79,15 +84,20 @@ class Books:
     def ledger(self) -> DataFrame:
         return self.with_bills(self.with_refunds(self.paid)).selectExpr(*LEDGER)
 
+    @cached_property
+    def catalogued(self) -> DataFrame:
+        """All paid sub-orders with the catalog's amounts and factory, which are null for a SKU that it lacks."""
+        return ledger.attach_catalog(*concurrently(self.spark, lambda: self.named, lambda: self.catalog))
+
     @cached_property
     def costed(self) -> DataFrame:
-        """The paid sub-orders that the catalog knows, with its amounts and `fake_trade`."""
-        return self.with_costs(self.paid)
+        """The paid sub-orders that the catalog knows, with `fake_trade`."""
+        return self.with_fake_flag(self.catalogued.where(ledger.HAS_COST))
 
     @cached_property
     def priced(self) -> DataFrame:
-        """All paid sub-orders with their refund, `fake_trade`, and catalog amounts where there are any."""
-        return materialize(self.with_prices(self.with_refunds(self.paid)))
+        """`catalogued` with `fake_trade` and the refund: all that postage and payables depend on."""
+        return materialize(self.with_refunds(self.with_fake_flag(self.catalogued)))
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -107,17 +117,8 @@ class Books:
     def with_bills(self, rows: DataFrame) -> DataFrame:
         return ledger.attach_bills(rows, *self.bills)
 
-    def with_catalog(self, rows: DataFrame) -> DataFrame:
-        """Paid sub-orders under their catalog name, with its amounts and factory where it has them."""
-        return ledger.attach_catalog(ledger.choose_sku_names(rows, self.rules), self.catalog)
-
-    def with_prices(self, rows: DataFrame) -> DataFrame:
-        """`with_catalog`, and `fake_trade` as well."""
-        return ledger.flag_fake_orders(self.with_catalog(rows), self.feeds["fake_orders"])
-
-    def with_costs(self, rows: DataFrame) -> DataFrame:
-        """`with_prices`, leaving out the sub-orders that the catalog lacks."""
-        return self.with_prices(rows).where(ledger.HAS_COST)
+    def with_fake_flag(self, rows: DataFrame) -> DataFrame:
+        return ledger.flag_fake_orders(rows, self.feeds["fake_orders"])
 
     def missing_values(self) -> DataFrame:
         return checks.missing_values(self.feeds["sub_orders"], *self.bills, self.cleaned_prices)
@@ -130,6 +131,8 @@ class Books:
         """The rows of `source` that the books set aside, whole and with their `reasons`."""
         if source == UNCOSTED:
             return ledger.uncosted_orders(self.priced)
+        if source == "sub_orders":
+            return orders.faulty_orders(self.screened)
         if source == "price_rows":
             return catalog.faulty_price_rows(self.cleaned_prices)
         return _FAULT_FINDERS[source](self.feeds[source])

@@ -14,7 +14,7 @@ from tillbook.plans.archive import SUMMARIES, read_overview
 from tillbook.plans.books import CATALOG_SOURCES, LEDGER_SOURCES, UNCOSTED, Books
 from tillbook.sinks.store import Release, Store
 from tillbook.sources.feeds import Feeds
-from tillbook.workspace import new_folder
+from tillbook.workspace import materialize, new_folder
 
 
 def close_period(
@@ -57,12 +57,13 @@ def close_feeds(feeds: Feeds, span: DateRange, archive: Store, set_aside: Mappin
             _archive_findings(release, source, rows, span)
 
         detail = release.read(tables.DETAIL, span.days)
-        totals = reports.with_ad_charge(reports.period_totals(detail, span), books.feeds["ad_charges"], span)
+        _archive_findings(release, "done_but_unshipped", checks.done_but_unshipped(detail), span)
+        days = materialize(reports.sku_days(detail, span))
+        totals = reports.with_ad_charge(reports.period_totals(days, span), books.feeds["ad_charges"], span)
         closed_now = F.col("period").isin(span.periods)
         release.replace(tables.TOTALS, archive.read(tables.TOTALS).where(~closed_now).unionByName(totals))
         for table, summarise in SUMMARIES:
-            release.replace(table, summarise(detail, span), span.periods)
-        _archive_findings(release, "done_but_unshipped", checks.done_but_unshipped(detail), span)
+            release.replace(table, summarise(days, span), span.periods)
         lines = reports.total_lines(release.read(tables.TOTALS).where(closed_now))
         release.replace(tables.TOTAL_LINES, lines, span.periods)
 

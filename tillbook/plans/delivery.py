@@ -1,9 +1,8 @@
 """Delivering reports as the bookkeeper receives them: a folder per period with workbooks and one-line totals."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ from tillbook.schemas import MONEY
 from tillbook.sinks.store import Store
 from tillbook.sinks.workbooks import ROWS_PER_WORKBOOK, with_content, write_texts, write_workbooks
 from tillbook.sources import workbooks
+from tillbook.tasks import concurrently
+from tillbook.workspace import materialize
 
 _ROW_ORDER = {"detail": tables.LEDGER, **{table.name: table for table, _ in SUMMARIES}}
 
@@ -35,7 +36,8 @@ _CONTROL_COLUMNS = {
 
 def period_reports(detail: DataFrame, span: DateRange) -> dict[str, DataFrame]:
     """The five reports of `span`, computed from a stored or materialized detail."""
-    summaries = {table.name: summarise(detail, span) for table, summarise in SUMMARIES}
+    days = materialize(reports.sku_days(detail, span))
+    summaries = {table.name: summarise(days, span) for table, summarise in SUMMARIES}
     return {"detail": reports.detail_by_period(detail, span), **summaries}
 
 
@@ -51,9 +53,7 @@ def deliver_reports(
         written = write_workbooks(rows, periods, folder, title, _ROW_ORDER[name].ordering(), rows_per_workbook)
         return written.select(*named(period="folder", report=f"'{title}'"), "file")
 
-    with ThreadPoolExecutor(len(by_name)) as writers:
-        pending = [writers.submit(inheritable_thread_target(spark)(deliver), name) for name in by_name]
-        return union_all(written.result() for written in pending)
+    return union_all(concurrently(spark, *(partial(deliver, name) for name in by_name)))
 
 
 def verify_delivery(files: DataFrame, folder: str) -> DataFrame:

@@ -38,8 +38,7 @@ def run_checks(books: Books, findings: Store) -> DataFrame:
         release.replace(violations_table("not_null"), books.missing_values().where("null_count > 0"))
         settled = books.with_settlements(books.priced.where(ledger.HAS_COST))
         release.replace(violations_table("lifecycle"), checks.done_but_unshipped(settled))
-        uncosted = ledger.uncosted_orders(books.priced)
-        release.replace(violations_table("catalog_coverage"), checks.uncovered_skus(uncosted, books.catalog))
+        release.replace(violations_table("catalog_coverage"), checks.uncovered_skus(books.priced, books.catalog))
         faulty = release.read(faulty_orders)
         for check in ROW_CHECKS:
             release.replace(violations_table(check), faulty.where(f"find_in_set('{check}', reasons) > 0"))

@@ -6,7 +6,7 @@ from tillbook.functions.columns import derive
 from tillbook.functions.measures import HAS_WAYBILL
 from tillbook.functions.times import parse_time
 from tillbook.operators import catalog, revisions
-from tillbook.operators.orders import paid_orders
+from tillbook.operators.orders import paid_orders, screen_orders
 from tillbook.operators.relational import join_skewed
 from tillbook.plans import tables
 from tillbook.plans.archive import read_detail
@@ -84,7 +84,8 @@ def refresh_detail(store: Store, feeds: Feeds) -> DataFrame:
     # A row without an order id reaches no detail, but it can still contradict a copy that has one.
     in_play = join_skewed(orders, touched, ["trade_id"], "left").where("touched OR trade_id IS NULL").drop("touched")
     seen = revisions.sightings(revisions.as_oldest_export(in_play).unionByName(reexports))
-    fresh = materialize(paid_orders(materialize(revisions.newest_rows(seen.where("agreed")))))
+    merged = materialize(revisions.newest_rows(seen.where("agreed")))
+    fresh = materialize(paid_orders(screen_orders(merged)))
 
     stored = join_skewed(read_detail(store), touched, ["trade_id"], "left")
     waybills = stored.where("touched").select("express_no").union(fresh.select("express_no"))

@@ -55,7 +55,7 @@ def publish_validated(store: Store, table: Table, rows: DataFrame, books: Books,
 
 def publish_costed_orders(store: Store, books: Books) -> DataFrame:
     """Replace the costed sub-orders and the quarantine of those without a cost, and return the former as stored."""
-    priced = materialize(books.with_prices(books.paid))
+    priced = materialize(books.with_fake_flag(books.catalogued))
     with store.release() as release:
         release.replace(COSTED_ORDERS, priced.where(ledger.HAS_COST).selectExpr(*_COSTED_COLUMNS))
         release.replace(tables.quarantine(UNCOSTED), ledger.uncosted_orders(priced))

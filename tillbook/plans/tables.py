@@ -24,7 +24,11 @@ GMV_REFUNDS_BY_SKU = Table(
 _AMOUNTS = dict.fromkeys(("payables", "profit", "gmv", "refunds", "ad_charge"), CENTS)
 TOTALS = Table("totals", ddl({"period": "string", "detail_rows": "bigint", **_AMOUNTS}))
 TOTAL_LINES = Table(
-    "total_lines", "period string, total string, line string", partition_by=("period", "total"), format="text"
+    "total_lines",
+    "period string, total string, line string",
+    partition_by=("period", "total"),
+    order_by=("line",),
+    format="text",
 )
 
 # Every value is quoted and none is trimmed, so names with spaces, commas, quotes or line breaks survive.

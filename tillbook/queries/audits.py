@@ -18,7 +18,7 @@ def orphan_bills(spark: SparkSession, folder: str) -> DataFrame:
 def bill_tie_out(spark: SparkSession, folder: str) -> DataFrame:
     """Where every billed amount went: into the detail, into quarantine, or to sub-orders that are missing."""
     books = Books.open(spark, folder)
-    return bill_audits.bill_tie_out(*books.bills, books.with_catalog(books.paid))
+    return bill_audits.bill_tie_out(*books.bills, books.catalogued)
 
 
 def unsettled_aging(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +75,8 @@ def fake_order_proximity(spark: SparkSession, folder: str) -> DataFrame:
 def sku_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest catalog name for each sold SKU that has no cost, so that its alias can be added."""
     books = Books.open(spark, folder)
-    catalog = materialize(books.catalog)
-    return catalog_repair.alias_suggestions(materialize(checks.uncovered_skus(books.named, catalog)), catalog)
+    uncovered = materialize(checks.uncovered_skus(books.catalogued, books.catalog))
+    return catalog_repair.alias_suggestions(uncovered, books.catalog)
 
 
 def listing_rule_proposals(spark: SparkSession, folder: str) -> DataFrame:

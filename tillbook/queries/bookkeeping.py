@@ -100,7 +100,7 @@ def costed_orders(spark: SparkSession, folder: str, output: str | None = None) -
 def commission_and_discount(spark: SparkSession, folder: str) -> DataFrame:
     """What the platform kept from each sub-order, and the share of the list price that its buyer paid."""
     books = Books.open(spark, folder)
-    costed = books.with_catalog(books.with_settlements(books.paid)).where(ledger.HAS_COST)
+    costed = books.with_settlements(books.catalogued.where(ledger.HAS_COST))
     return costed.select(
         "sub_trade_id",
         *named(
@@ -114,7 +114,7 @@ def commission_and_discount(spark: SparkSession, folder: str) -> DataFrame:
 def lifecycle_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each sub-order awaits shipment or is done, and what was refunded after its goods had shipped."""
     books = Books.open(spark, folder)
-    return books.with_costs(books.with_settlements(books.with_refunds(books.paid))).select(
+    return books.with_settlements(books.with_refunds(books.costed)).select(
         "sub_trade_id",
         *named(
             on_road=measures.ON_ROAD,

@@ -11,7 +11,7 @@ from tillbook.plans.books import Books
 from tillbook.queries.defaults import FOLLOW_UP_CLOSE, INTERIM_CLOSE, SEASON, output_store
 from tillbook.sinks.store import Store
 from tillbook.sources.feeds import Feeds
-from tillbook.workspace import materialize, materialize_table, new_folder
+from tillbook.workspace import materialize_table, new_folder
 
 
 def period_close(spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def archived_detail_range(
 
 def payables_by_sku(spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None) -> DataFrame:
     """What is owed to factories per listing and SKU, for each day and the range."""
-    report = reports.payables_by_sku(Books.open(spark, folder).payments, span)
+    report = reports.payables_by_sku(reports.sku_days(Books.open(spark, folder).payments, span), span)
     return stages.publish(output_store(spark, output), tables.PAYABLES_BY_SKU, report, span.periods)
 
 
@@ -89,13 +89,13 @@ def payables_by_factory(
     spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None
 ) -> DataFrame:
     """What is owed to each factory, for each day and the range."""
-    report = reports.payables_by_factory(Books.open(spark, folder).payments, span)
+    report = reports.payables_by_factory(reports.sku_days(Books.open(spark, folder).payments, span), span)
     return stages.publish(output_store(spark, output), tables.PAYABLES_BY_FACTORY, report, span.periods)
 
 
 def profit_by_sku(spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None) -> DataFrame:
     """Profit, completion and heavy refunds per listing and SKU, with and without fake orders."""
-    report = reports.profit_by_sku(Books.open(spark, folder).detail, span)
+    report = reports.profit_by_sku(reports.sku_days(Books.open(spark, folder).detail, span), span)
     return stages.publish(output_store(spark, output), tables.PROFIT_BY_SKU, report, span.periods)
 
 
@@ -103,21 +103,22 @@ def gmv_refunds_by_sku(
     spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None
 ) -> DataFrame:
     """Sales and refunds of real orders per listing and SKU, for each day and the range."""
-    report = reports.gmv_refunds_by_sku(Books.open(spark, folder).costed, span)
+    report = reports.gmv_refunds_by_sku(reports.sku_days(Books.open(spark, folder).costed, span), span)
     return stages.publish(output_store(spark, output), tables.GMV_REFUNDS_BY_SKU, report, span.periods)
 
 
 def period_totals(spark: SparkSession, folder: str, span: DateRange = SEASON) -> DataFrame:
     """Payables, profit, sales and refunds of every day and of the range, counting bills of any date."""
-    return reports.period_totals(Books.open(spark, folder).detail, span).drop("detail_rows")
+    return reports.period_totals(reports.sku_days(Books.open(spark, folder).detail, span), span).drop("detail_rows")
 
 
 def total_lines(spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None) -> DataFrame:
     """Write the labelled one-line totals of each period as text, and show them as read back."""
     books, store = Books.open(spark, folder), output_store(spark, output)
-    totals = reports.with_ad_charge(reports.period_totals(books.detail, span), books.feeds["ad_charges"], span)
+    totals = reports.period_totals(reports.sku_days(books.detail, span), span)
+    lines = reports.total_lines(reports.with_ad_charge(totals, books.feeds["ad_charges"], span))
     with store.release() as release:
-        release.replace(tables.TOTAL_LINES, reports.total_lines(materialize(totals)), span.periods)
+        release.replace(tables.TOTAL_LINES, lines, span.periods)
     return archive.read_total_lines(store, span)
 
 

@@ -27,7 +27,7 @@ def refund_risk_scores(
 ) -> DataFrame:
     """How likely each sub-order was, when it was placed, to be refunded by half or more after shipping."""
     books, output = Books.open(spark, folder), output or new_folder(spark, "models")
-    costed = books.with_costs(books.with_refunds(books.paid))
+    costed = books.with_refunds(books.costed)
     return order_scores.refund_risk_scores(costed, test_from, test_through, output)
 
 

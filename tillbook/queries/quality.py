@@ -11,7 +11,7 @@ from tillbook.sources.feeds import Feeds
 
 def order_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Set aside each faulty row of the order export, whole, and show all the reasons against it."""
-    faulty = orders.faulty_orders(Feeds(spark, folder)["sub_orders"])
+    faulty = Books.open(spark, folder).quarantined("sub_orders")
     stored = stages.publish(output_store(spark, output), tables.quarantine("sub_orders"), faulty)
     return stored.select("sub_trade_id", "trade_id", "reasons")
 
@@ -34,13 +34,13 @@ def check_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 def check_catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs that were sold but have no usable cost, with the sales at stake."""
     books = Books.open(spark, folder)
-    return checks.uncovered_skus(books.named, books.catalog)
+    return checks.uncovered_skus(books.catalogued, books.catalog)
 
 
 def check_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Sub-orders that the platform has settled while they still await shipment."""
     books = Books.open(spark, folder)
-    return checks.done_but_unshipped(books.with_costs(books.with_settlements(books.paid)))
+    return checks.done_but_unshipped(books.with_settlements(books.costed))
 
 
 def check_listing_ranges(spark: SparkSession, folder: str) -> DataFrame:

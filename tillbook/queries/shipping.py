@@ -22,7 +22,7 @@ def shipping_reconciliation(spark: SparkSession, folder: str, output: str | None
 def missing_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that the warehouse shipped but the books do not hold."""
     books = Books.open(spark, folder)
-    costed = books.with_catalog(books.paid).where(ledger.HAS_COST)
+    costed = books.catalogued.where(ledger.HAS_COST)
     return shipping.missing_shipments(books.feeds["shipping_manifest"], costed, books.feeds["sub_orders"])
 
 

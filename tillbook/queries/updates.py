@@ -58,7 +58,7 @@ def cost_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
     books = Books.open(spark, folder)
     editions = catalog.clean_price_rows(books.rules, _saved_prices(books.feeds), per=["export_id"])
     quotes = catalog.usable_price_rows(editions, "export_id", "exported_at")
-    return revisions.cost_as_of_order(books.with_catalog(books.paid).where(ledger.HAS_COST), quotes)
+    return revisions.cost_as_of_order(books.catalogued.where(ledger.HAS_COST), quotes)
 
 
 def _saved_prices(feeds: Feeds) -> DataFrame:

@@ -29,7 +29,11 @@ _CONCURRENT_WRITES = 12
 
 @dataclass(frozen=True)
 class Table:
-    """How a stored table is laid out. The first `partition_by` column is the unit that a rerun replaces."""
+    """How a stored table is laid out. The first `partition_by` column is the unit that a rerun replaces.
+
+    With both `partition_by` and `order_by`, each partition is one sorted file. That is for reports, whose
+    partitions are bounded by the catalog or the calendar, and not for tables of sub-orders.
+    """
 
     name: str
     schema: str | None = None
@@ -157,9 +161,12 @@ class Release:
 
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
-    """Few files per partition, while a large partition is still written by many tasks."""
+    """Deal the rows to the writing tasks, so that small partitions get one file and large ones many."""
+    if table.partition_by and table.order_by:
+        writers = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(writers, *table.partition_by).sortWithinPartitions(*table.partition_by, *table.ordering())
     if table.order_by:
-        return rows.orderBy(*table.partition_by, *table.ordering())
+        return rows.orderBy(*table.ordering())
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
 

@@ -1,9 +1,11 @@
-"""Helpers for the few steps that run Python inside tasks."""
+"""Keeping the cluster busy, and getting Python code to its tasks."""
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def send_with_tasks(*module_names: str) -> None:
@@ -12,6 +14,13 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps as simultaneous Spark jobs, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process. A scan that is already wide is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
