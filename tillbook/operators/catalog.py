@@ -11,6 +11,7 @@ from tillbook.schemas import CATALOG
 
 # Where each value stands in a row of a price sheet: columns A, C, D, G and K.
 PRICE_POSITIONS = {"sku_text": 0, "cost": 2, "post_fee": 3, "price": 6, "fac_name": 10}
+PRICE_WIDTH = max(PRICE_POSITIONS.values()) + 1
 PRICE_AMOUNTS = ("cost", "post_fee", "price")
 CATALOG_REQUIRED = ("sku_name", *PRICE_AMOUNTS, "fac_name")
 

@@ -64,9 +64,8 @@ def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
     headers = {vocabulary.REPORT_TITLES[name]: [column] for name, column in _CONTROL_COLUMNS.items()}
     spread_out = files.repartition(2 * files.sparkSession.sparkContext.defaultParallelism)
     unpacked = workbooks.unpack_by_header(with_content(spread_out, folder), "report", headers)
-    rows = f"if({workbooks.REJECTED}, raise_error(concat(file, ': ', problem)), row_count)"
-    amount = total(workbooks.typed_cell(0, MONEY))
-    return unpacked.groupBy("period", "report").agg(*named(row_count=f"sum({rows})", amount=amount))
+    sums = named(row_count="sum(row_count)", amount=total(workbooks.typed_cell(0, MONEY)))
+    return workbooks.strictly(unpacked, "file").groupBy("period", "report").agg(*sums)
 
 
 def deliver_archive(archive: Store, span: DateRange, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> DataFrame:

@@ -33,7 +33,7 @@ def scan_price_workbooks(spark: SparkSession, folder: str, output: str | None =
     """The SKU text, amounts and factory of every row of every tab of the price workbooks."""
     files = Feeds(spark, folder)["export_files"]
     unpacked = landing.skip_rejected(exports.unpack_price_workbooks(files), files, output_store(spark, output))
-    return read_prices(exports.price_rows(unpacked)).drop("exported_at")
+    return read_prices(exports.price_rows(unpacked, "export_id"))
 
 
 def _scan(spark: SparkSession, folder: str, output: str | None, *feeds: str) -> DataFrame:

@@ -62,4 +62,5 @@ def cost_as_of_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _saved_prices(feeds: Feeds) -> DataFrame:
-    return catalog.read_prices(exports.price_rows(exports.unpack_price_workbooks(feeds["export_files"])))
+    unpacked = exports.unpack_price_workbooks(feeds["export_files"])
+    return catalog.read_prices(exports.price_rows(unpacked, "export_id", "exported_at"))

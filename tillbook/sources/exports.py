@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive, first_that_applies, named
-from tillbook.operators.catalog import PRICE_POSITIONS
+from tillbook.operators.catalog import PRICE_WIDTH
 from tillbook.schemas import INPUT_TABLES, MONEY
 from tillbook.sources import workbooks
 from tillbook.tasks import spread
@@ -84,6 +84,16 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_manifest_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The `trade_id` of every row of the warehouse's workbooks at `path`, whatever their other columns.
+
+    Factories are paid from this list, so a workbook that cannot be read is an error.
+    """
+    files = spark.read.load(path, "binaryFile").selectExpr("path", "'manifest' AS feed", "content")
+    unpacked = workbooks.unpack_by_header(files, "feed", {"manifest": [EXPORT_HEADERS["manifest"]["trade_id"]]})
+    return workbooks.typed_rows(workbooks.strictly(unpacked, "path"), {"trade_id": "string"})
+
+
 def unpack_exports(files: DataFrame, feeds: Collection[str] = tuple(FEED_TABLES)) -> DataFrame:
     """The untyped rows and the log row of every file of `feeds`, each with its `export_id` and `feed`."""
     zipped = "zipped" if "zipped" in files.columns else f"feed IN {tuple(BILL_AMOUNTS)}"
@@ -120,10 +130,10 @@ def manifest_orders(unpacked: DataFrame) -> DataFrame:
 def unpack_price_workbooks(files: DataFrame) -> DataFrame:
     """The untyped rows and the log row of every price workbook, each with its `export_id` and `exported_at`."""
     chosen = files.where(f"feed = '{PRICE_FEED}'").select("export_id", "exported_at", "content")
-    return workbooks.unpack_by_position(spread(chosen), max(PRICE_POSITIONS.values()) + 1)
+    return workbooks.unpack_by_position(spread(chosen), PRICE_WIDTH)
 
 
-def price_rows(unpacked: DataFrame) -> DataFrame:
-    """Unpacked price workbooks shaped like the `price_rows` table, plus `export_id` and `exported_at`."""
+def price_rows(unpacked: DataFrame, *keep: str) -> DataFrame:
+    """Unpacked price workbooks shaped like the `price_rows` table, after any columns to `keep`."""
     rows = derive(unpacked.where(workbooks.IS_DATA_ROW), row_idx="row_no - 1")
-    return rows.select("export_id", "exported_at", *INPUT_TABLES["price_rows"])
+    return rows.select(*keep, *INPUT_TABLES["price_rows"])

@@ -6,6 +6,7 @@ Unlike a download, none of these may be skipped when it is broken: reading it fa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.columns import named
+from tillbook.operators.catalog import PRICE_WIDTH
 from tillbook.schemas import INPUT_TABLES
 from tillbook.sources import exports, workbooks
 
@@ -23,12 +24,8 @@ def read_fake_orders(spark: SparkSession, path: str) -> DataFrame:
 
 def read_price_workbook(spark: SparkSession, path: str) -> DataFrame:
     """Every tab of one price workbook, shaped like the `price_rows` table."""
-    file = spark.read.load(path, "binaryFile").select(
-        *named(export_id="0L", feed=f"'{exports.PRICE_FEED}'", exported_at="CAST(NULL AS timestamp_ntz)"), "content"
-    )
-    readable = f"if({workbooks.REJECTED}, raise_error(concat('unreadable price workbook: ', problem)), true)"
-    unpacked = exports.unpack_price_workbooks(file).where(f"if({readable}, {workbooks.IS_DATA_ROW}, false)")
-    return unpacked.selectExpr("sheet", "row_no - 1 AS row_idx", "cells")
+    file = spark.read.load(path, "binaryFile").select("path", "content")
+    return exports.price_rows(workbooks.strictly(workbooks.unpack_by_position(file, PRICE_WIDTH), "path"))
 
 
 def _json_items(spark: SparkSession, path: str, schema: str) -> DataFrame:

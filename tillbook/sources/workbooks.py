@@ -60,6 +60,11 @@ def load_log(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(IS_LOG_ROW).drop(*dict(_DATA_FIELDS))
 
 
+def strictly(unpacked: DataFrame, file_column: str) -> DataFrame:
+    """The same rows, except that a rejected file fails the job, naming the file and its problem."""
+    return unpacked.where(f"if({REJECTED}, raise_error(concat({file_column}, ': ', problem)), true)")
+
+
 def typed_rows(unpacked: DataFrame, columns: Mapping[str, str], *keep: str) -> DataFrame:
     """The data rows with their cells as `columns`, a mapping of name to type. A cell that does not fit is null."""
     cells = {name: typed_cell(position, kind) for position, (name, kind) in enumerate(columns.items())}
