@@ -1,10 +1,13 @@
 """Building small tables, running the SQL definitions, and comparing results."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
+from operator import attrgetter
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +64,11 @@ def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def local_files(folders: Iterable[str]) -> list[Path]:
+    """The data files of a stored table's folders, in the order in which they were written."""
+    return [file for folder in folders for file in sorted(Path(folder.removeprefix("file:")).glob("part-*"))]
+
+
 def roughen(source: str, target: Path) -> str:
     """A copy of the tables with made-up damage: scattered nulls, repeated rows, and fees in fractions of a cent."""
     tables = {name: read_table(source, name) for name in INPUT_TABLES}
@@ -89,6 +97,22 @@ def defined(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
     return database(folder, **replaced).sql(definition(name)).to_arrow_table()
 
 
+def defined_rows(name: str, folder: str, **replaced: pa.Table) -> list[SimpleNamespace]:
+    return records(defined(name, folder, **replaced))
+
+
+def records(table: pa.Table) -> list[SimpleNamespace]:
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+
+def grouped(rows: Iterable[SimpleNamespace], *keys: str) -> dict:
+    """The rows of each value of `keys`; an empty list for any other."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[attrgetter(*keys)(row)].append(row)
+    return groups
+
+
 def tuples(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """The rows of any result, sorted. Fractions do not take part in the order."""
     if isinstance(result, DataFrame):

@@ -8,6 +8,7 @@ from tillbook.operators.catalog import clean_price_rows, parse_listing_rules, re
 from tillbook.operators.ledger import attach_catalog, choose_sku_names
 from tillbook.operators.orders import PAID, with_sku_names
 from tillbook.operators.relational import join_skewed, union_all
+from tillbook.tasks import concurrently
 from tillbook.workspace import materialize
 
 # The order export shows goods at this multiple of the price sheet's list price.
@@ -48,11 +49,16 @@ def rule_proposals(orders: DataFrame, listing_rules: DataFrame, price_rows: Data
     other listings. Every variant is tried with the real catalog steps, and the one that costs most sales wins.
     """
     rules, prices = materialize(parse_listing_rules(listing_rules)), read_prices(price_rows)
-    sold = materialize(_sold_skus(orders, rules, prices))
+    sold, borrowed = concurrently(
+        orders.sparkSession,
+        lambda: materialize(_sold_skus(orders, rules, prices)),
+        lambda: materialize(_borrowable(rules, prices)),
+    )
     standing = sold.groupBy("link_id").agg(*named(sub_order_count="sum(lines)", costed_now="sum(nvl2(cost, lines, 0))"))
     troubled = standing.where("costed_now < sub_order_count")
-    located = materialize(_locate(join_skewed(sold, troubled.select("link_id"), ["link_id"], "left_semi"), prices))
-    variants = materialize(_variants(located, rules, prices))
+    troubled_sales = join_skewed(sold, troubled.select("link_id"), ["link_id"], "left_semi")
+    located = materialize(_locate(troubled_sales, _clues(prices, borrowed)))
+    variants = materialize(_variants(located, rules, prices, borrowed))
     rank = "row_number() OVER (PARTITION BY link_id ORDER BY costed_if_applied DESC, preference, variant)"
     best = derive(variants.join(_try_variants(variants, sold, prices), "variant"), rank=rank).where("rank = 1")
     problem = first_that_applies({"no_rule": "rule_json IS NULL", "unusable_rule": "NOT has_rule"}, "wrong_rule")
@@ -104,7 +110,7 @@ def _sold_skus(orders: DataFrame, rules: DataFrame, prices: DataFrame) -> DataFr
     return costed.select("link_id", "colour", "sku_name_v2", "list_price", "lines", "cost")
 
 
-def _locate(sold: DataFrame, prices: DataFrame) -> DataFrame:
+def _locate(sold: DataFrame, clues: DataFrame) -> DataFrame:
     """Per listing, the best-matching `sheet`, row range and `use_v2`, and the replacements `learned` from it."""
     spellings = sold.selectExpr("link_id", "list_price", "stack(2, false, colour, true, sku_name_v2) AS (use_v2, name)")
     wanted = derive(spellings.distinct(), letters=_letters("name"))
@@ -115,7 +121,7 @@ def _locate(sold: DataFrame, prices: DataFrame) -> DataFrame:
     )
     longest_first = "(one, other) -> length(other.key) - length(one.key)"
     sheets = (
-        join_skewed(wanted, _clues(prices), ["letters", "list_price"])
+        join_skewed(wanted, clues, ["letters", "list_price"])
         .select("link_id", "use_v2", "name", "weight", "found.*")
         .groupBy("link_id", "sheet", "use_v2")
         .agg(
@@ -135,10 +141,19 @@ def _locate(sold: DataFrame, prices: DataFrame) -> DataFrame:
     return ranked.where("rank = 1").select("link_id", "sheet", "start_row", "end_row", "use_v2", "learned")
 
 
-def _clues(prices: DataFrame) -> DataFrame:
+def _borrowable(rules: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per `sheet`, the `replace_char` lists that some listing uses and that could change one of its names."""
+    first_signs = "explode(transform(replace_char, pair -> left(pair.key, 1)))"
+    in_use = derive(rules.select("replace_char").distinct(), sign=first_signs)
+    signs = prices.selectExpr("sheet", "explode(split(sku_text, '')) AS sign").distinct()
+    return join_skewed(signs, in_use, ["sign"]).select("sheet", "replace_char").distinct()
+
+
+def _clues(prices: DataFrame, borrowed: DataFrame) -> DataFrame:
     """Where each name and list price is `found`: its sheet and its unbroken stretch of priced rows.
 
-    One that stands in several places gets a single row, with less `weight`, so a common name multiplies nothing.
+    A name counts as written and as each borrowed list would spell it. One that stands in several places gets
+    a single row, with less `weight`, so a common name multiplies nothing.
     """
     priced = derive(
         prices.where("sku_text IS NOT NULL AND coalesce(cost, price) IS NOT NULL"),
@@ -146,14 +161,19 @@ def _clues(prices: DataFrame) -> DataFrame:
         written=catalog_name("sku_text", _NO_PAIRS, _NO_PAIRS),
     )
     stretch = "OVER (PARTITION BY sheet, stretch)"
-    return (
-        derive(priced, start_row=f"min(row_idx) {stretch}", end_row=f"max(row_idx) {stretch} + 1")
-        .groupBy(*named(letters=_letters("written"), list_price="try_cast(price AS decimal(18,2))"))
-        .agg(*named(found="min(struct(sheet, start_row, end_row, written))", weight="1 / count(*)"))
+    placed = derive(priced, start_row=f"min(row_idx) {stretch}", end_row=f"max(row_idx) {stretch} + 1")
+    respelled = catalog_name("sku_text", _NO_PAIRS, f"nvl(replace_char, {_NO_PAIRS})")
+    spellings = placed.join(borrowed, "sheet", "left").select(
+        *named(
+            letters=f"explode(array({_letters('written')}, {_letters(respelled)}))",
+            list_price="try_cast(price AS decimal(18,2))",
+            place="struct(sheet, start_row, end_row, written)",
+        )
     )
+    return spellings.groupBy("letters", "list_price").agg(*named(found="min(place)", weight="1 / count(DISTINCT place)"))
 
 
-def _variants(located: DataFrame, rules: DataFrame, prices: DataFrame) -> DataFrame:
+def _variants(located: DataFrame, rules: DataFrame, prices: DataFrame, borrowed: DataFrame) -> DataFrame:
     """Each located listing's rule with its present, borrowed and learned replacements, each as one `variant`."""
     present = rules.selectExpr("link_id", "fac_name", "rename_cols", "replace_char AS present", "true AS has_rule")
     usual_factory = prices.where("cost IS NOT NULL").groupBy("sheet").agg(*named(usual_factory="mode(fac_name, true)"))
@@ -163,10 +183,6 @@ def _variants(located: DataFrame, rules: DataFrame, prices: DataFrame) -> DataFr
         fac_name="nvl(fac_name, usual_factory)",
         rename_cols=f"nvl(rename_cols, {_NO_PAIRS})",
     )
-    first_signs = "explode(transform(replace_char, pair -> left(pair.key, 1)))"
-    in_use = derive(rules.select("replace_char").distinct(), sign=first_signs)
-    signs = prices.selectExpr("sheet", "explode(split(sku_text, '')) AS sign").distinct()
-    borrowed = join_skewed(signs, in_use, ["sign"]).select("sheet", "replace_char").distinct()
     options = union_all(
         [
             derive(drafts, replace_char=f"nvl(present, {_NO_PAIRS})", preference="1"),

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive
-from tillbook.operators import checks, feed_windows, ledger, reports
+from tillbook.operators import checks, feed_windows, ledger
 from tillbook.periods import DateRange
 from tillbook.plans import tables
 from tillbook.plans.books import UNCOSTED, Books
@@ -83,9 +83,9 @@ def publish_windows(store: Store, feeds: Feeds, span: DateRange) -> DataFrame:
     return store.read(counts)
 
 
-def publish_catalog_template(store: Store, books: Books) -> DataFrame:
+def publish_catalog_template(store: Store, template: DataFrame) -> DataFrame:
     """Write the starter catalog as CSV and return it as read back. CSV has no null text: an empty name is a name."""
-    return publish(store, tables.CATALOG_TEMPLATE, reports.catalog_template(books.named)).fillna("")
+    return publish(store, tables.CATALOG_TEMPLATE, template).fillna("")
 
 
 def publish_factory_statements(store: Store, statements: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions import measures
 from tillbook.functions.columns import named
-from tillbook.operators import bills, catalog, ledger, orders
+from tillbook.operators import bills, catalog, ledger, orders, reports
 from tillbook.plans import stages, tables
 from tillbook.plans.books import CATALOG_SOURCES, LEDGER_SOURCES, Books
 from tillbook.queries.defaults import output_store
@@ -89,7 +89,8 @@ def cost_catalog(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def catalog_template(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A starter catalog of every SKU sold, written as CSV with placeholder prices for the seller to fill in."""
-    return stages.publish_catalog_template(output_store(spark, output), Books.open(spark, folder))
+    template = reports.catalog_template(Books.open(spark, folder).named)
+    return stages.publish_catalog_template(output_store(spark, output), template)
 
 
 def costed_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -30,5 +30,6 @@ def read_price_workbook(spark: SparkSession, path: str) -> DataFrame:
 
 def _json_items(spark: SparkSession, path: str, schema: str) -> DataFrame:
     without_mark = r"trim(LEADING '\uFEFF' FROM value)"
-    parsed = f"from_json({without_mark}, '{schema}', map('mode', 'FAILFAST'))"
+    broken = f"raise_error(concat(_metadata.file_path, ': not a JSON {schema}'))"
+    parsed = f"coalesce(from_json({without_mark}, '{schema}'), {broken})"
     return spark.read.text(path, wholetext=True).selectExpr(f"explode({parsed})")

@@ -121,9 +121,9 @@ def _rows_by_header(layout: str, headers: Mapping[str, Sequence[str]], book: xls
     tab, wanted = next(iter(book.tabs)), headers[file[layout]]
     with closing(book.rows(tab)) as rows:
         number, titles, _ = next(rows, (1, {}, {}))
-    found = {title: column for column, title in sorted(titles.items(), reverse=True)} if number == 1 else {}
-    if missing := [header for header in wanted if header not in found]:
-        raise _MissingHeaders(f"row 1 lacks {', '.join(missing)}")
+        found = {title: column for column, title in sorted(titles.items(), reverse=True)} if number == 1 else {}
+        if missing := [header for header in wanted if header not in found]:
+            raise _MissingHeaders(f"row 1 lacks {', '.join(missing)}; {sum(1 for _ in rows)} further rows left out")
     columns = [found[header] for header in wanted]
     return [
         {
