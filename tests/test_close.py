@@ -10,7 +10,7 @@ from tests.support import amounts, arrow_table, assert_same, database, frame, lo
 from tillbook import xlsx
 from tillbook.periods import DateRange
 from tillbook.plans import close, delivery, reconciliation, tables
-from tillbook.plans.archive import read_detail, read_overview, read_total_lines
+from tillbook.plans.archive import read_detail, read_detail_by_period, read_overview, read_total_lines
 from tillbook.queries.bookkeeping import order_ledger
 from tillbook.queries.defaults import FOLLOW_UP_CLOSE, INTERIM_CLOSE, SEASON
 from tillbook.queries.definitions import definition
@@ -154,7 +154,7 @@ def test_a_stopped_rerun_changes_nothing_and_its_restart_clears_an_emptied_day(s
     close.close_feeds(feeds.without("sub_orders"), later, store)
     emptied = [amounts(period, 0, 0, 0, 0, 0, 42.5 if period == later.label else None) for period in later.periods]
     assert_same(read_overview(store), [row for row in OVERVIEW if row[0] != "2024-10-21"] + emptied)
-    assert read_detail(store).count() == 7
+    assert_same(read_detail_by_period(store, shop.SPAN).groupBy("period").count(), [("2024-10-19", 7), (RANGE, 11)])
     assert {row.period for row in store.read(tables.PROFIT_BY_SKU).collect()} == {"2024-10-19", RANGE}
 
 

@@ -33,7 +33,7 @@ def test_long_reports_continue_in_order_and_a_rerun_leaves_nothing_stale(spark,
     header = dict(enumerate(["place", "name", "amount", "flag"]))
     assert cells(tmp_path / "blank/报表.xlsx") == [header]
     assert [row[1] for part in parts for row in cells(tmp_path / part)[1:]] == AWKWARD
-    assert cells(tmp_path / parts[0])[:2] == [header, {0: "0", 1: AWKWARD[0], 3: "0"}]
+    assert cells(tmp_path / parts[0])[:2] == [header, {0: "0", 1: AWKWARD[0], 3: "FALSE"}]
     sheet = zipfile.ZipFile(tmp_path / parts[0]).read("xl/worksheets/sheet1.xml").decode()
     assert "<c><v>1.0000</v></c>" in sheet and f">{AWKWARD[0]}</t>" in sheet
 

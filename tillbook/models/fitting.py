@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,9 +19,6 @@ TRAIN = "split = 'train'"
 # Categories are hashed, so the model's size is fixed however many listings and SKUs there are.
 _HASHED_FEATURES = 1 << 15
 
-# Digits beyond these depend on the order in which tasks add up their gradients.
-_REPEATABLE_DIGITS = 6
-
 
 def probabilities(
     rows: DataFrame, keep: Sequence[str], label: str, features: Mapping[str, str], shrinkage: float, model_folder: str
@@ -31,38 +28,52 @@ def probabilities(
     `features` maps names to expressions; text and flags count as categories. `shrinkage` pulls rarely seen
     categories toward no effect, by the same amount whatever the number of rows.
     """
-    examples, labels = _examples(rows, keep, label, features)
+    examples, training, labels = _examples(rows, keep, label, features, weight="1")
     if not labels.varies:
-        return examples.select(*keep, F.lit(labels.mean).alias("prediction"))
+        return examples.select(*keep, F.lit(labels.least).alias("prediction"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=shrinkage / labels.size, standardization=False, maxIter=40, tol=1e-4)
-    scored = _score_with_saved(regression, hasher.transform(examples), model_folder)
-    return scored.select(*keep, F.round(vector_to_array(scored.probability)[1], _REPEATABLE_DIGITS).alias("prediction"))
+    regression = LogisticRegression(
+        weightCol="weight", regParam=shrinkage / labels.weight, standardization=False, maxIter=40, tol=1e-4
+    )
+    scored = _saved_copy(regression.fit(hasher.transform(training)), model_folder).transform(hasher.transform(examples))
+    return scored.select(*keep, vector_to_array(scored.probability)[1].alias("prediction"))
 
 
 def expectations(
-    rows: DataFrame, keep: Sequence[str], label: str, features: Mapping[str, str], model_folder: str
+    rows: DataFrame, keep: Sequence[str], label: str, features: Mapping[str, str], model_folder: str, weight: str = "1"
 ) -> DataFrame:
-    """The `keep` columns and, as `prediction`, the expected `label` under a least-squares fit of numeric `features`."""
-    examples, labels = _examples(rows, keep, label, features)
+    """The `keep` columns and, as `prediction`, the expected `label` under a least-squares fit.
+
+    `features` maps names to numeric expressions, and a row's `weight` may depend on those only.
+    """
+    examples, training, labels = _examples(rows, keep, label, features, weight)
     if not labels.varies:
-        return examples.select(*keep, F.lit(labels.mean).alias("prediction"))
+        return examples.select(*keep, F.lit(labels.least).alias("prediction"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # The slight penalty keeps the normal equations solvable when features move in step.
-    regression = LinearRegression(solver="normal", regParam=1e-6)
-    scored = _score_with_saved(regression, assembler.transform(examples), model_folder)
-    return scored.select(*keep, F.round("prediction", _REPEATABLE_DIGITS).alias("prediction"))
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6)
+    model = _saved_copy(regression.fit(assembler.transform(training)), model_folder)
+    return model.transform(assembler.transform(examples)).select(*keep, "prediction")
 
 
-def _examples(rows: DataFrame, keep: Sequence[str], label: str, features: Mapping[str, str]) -> tuple[DataFrame, Row]:
-    """The rows with their label and features, and the size, mean and variety of the training labels."""
-    examples = materialize(rows.select(*keep, *named(label=f"double({label})", **features)))
-    summary = named(size="count(*)", mean="nvl(avg(label), 0D)", varies="min(label) < max(label)")
-    return examples, examples.where(TRAIN).agg(*summary).first()
+def _examples(
+    rows: DataFrame, keep: Sequence[str], label: str, features: Mapping[str, str], weight: str
+) -> tuple[DataFrame, DataFrame, Row]:
+    """All rows with their features; the training rows; and their total weight, least label and whether it varies.
+
+    Training rows that are alike become one row with their joint weight, which makes every pass of the fit
+    cheaper. They are laid out by their values alone, so no other row can affect even the order of a sum.
+    """
+    examples = materialize(rows.select(*keep, *named(label=f"double({label})", weight=f"double({weight})", **features)))
+    values = ["label", *features]
+    alike = examples.where(TRAIN).groupBy(*values).agg(*named(weight="count(*) * max(weight)"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    training = materialize(alike.repartition(cores, *values).sortWithinPartitions(*values))
+    labels = training.agg(*named(weight="sum(weight)", least="nvl(min(label), 0D)", varies="min(label) < max(label)"))
+    return examples, training, labels.first()
 
 
-def _score_with_saved(estimator: Estimator, examples: DataFrame, model_folder: str) -> DataFrame:
-    fitted = estimator.fit(examples.where(TRAIN))
-    path = f"{model_folder}/model-{uuid.uuid4().hex}"
-    fitted.save(path)
-    return type(fitted).load(path).transform(examples)
+def _saved_copy(model: Model, folder: str) -> Model:
+    path = f"{folder}/model-{uuid.uuid4().hex}"
+    model.save(path)
+    return type(model).load(path)

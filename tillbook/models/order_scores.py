@@ -59,7 +59,7 @@ def refund_risk_scores(costed: DataFrame, test_from: date, test_through: date, m
         "listing": "link_id",
         "factory": "fac_name",
         "several_units": "quantity > 1",
-        "price_cut": f"least(greatest(1 - {ratio('sub_paid', 'price * quantity')}, 0D), 0.5D)",
+        "price_cut": f"least(greatest(round(1 - {ratio('sub_paid', 'price * quantity')}, 1), 0D), 0.5D)",
     }
     scored = probabilities(rows, ["sub_trade_id", "high_refund", "split"], "high_refund", features, 2.0, model_folder)
     return scored.withColumnRenamed("prediction", "score")
@@ -75,5 +75,7 @@ def open_order_profit(detail: DataFrame, test_from: date, model_folder: str) ->
         "list_value": "double(price * quantity)",
         "units": "double(quantity)",
     }
-    estimated = expectations(rows, ["sub_trade_id", "split", "profit"], "profit", features, model_folder)
+    # Profit scatters in proportion to the sale, so one refunded bulk order must not tilt the whole fit.
+    steadiness = "pow(1 + abs(double(sub_paid)) + abs(double(cost * quantity)), -2)"
+    estimated = expectations(rows, ["sub_trade_id", "split", "profit"], "profit", features, model_folder, steadiness)
     return estimated.withColumnRenamed("prediction", "estimated_profit")

@@ -60,10 +60,6 @@ def flag_fake_orders(orders: DataFrame, fake_orders: DataFrame) -> DataFrame:
     return derive(join_skewed(orders, listed, ["trade_id"], "left"), fake_trade="fake_trade IS NOT NULL")
 
 
-def real_orders(rows: DataFrame) -> DataFrame:
-    return rows.where(measures.REAL)
-
-
 def allocate_postage(costed: DataFrame) -> DataFrame:
     """Add `post_fee`: a waybill's postage is charged to its newest row that really shipped, its holder.
 

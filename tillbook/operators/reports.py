@@ -27,6 +27,11 @@ _LINES = "sum(lines)"
 _SALES = {"sub_paid": total("sub_paid"), "refund_fee": total("refund_fee")}
 
 
+def real_orders(rows: DataFrame) -> DataFrame:
+    """Without fake orders, which are neither sales nor owed to a factory."""
+    return rows.where(REAL)
+
+
 def period_detail(detail: DataFrame, span: DateRange) -> DataFrame:
     """The rows created within `span`. Postage is allocated beforehand, so a later order may hold it."""
     return detail.where(span.holds("order_date"))
@@ -57,13 +62,13 @@ def sku_days(rows: DataFrame, span: DateRange) -> DataFrame:
 def payables_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
     """What real orders owe the factories per listing and SKU, in cents, apart for goods awaiting shipment."""
     figures = {"count": _LINES, "fac_payment": cents(total("fac_payment")), **_SALES}
-    return _summarise(days.where(REAL), span, ["link_id", "sku_name", "on_road"], **figures)
+    return _summarise(real_orders(days), span, ["link_id", "sku_name", "on_road"], **figures)
 
 
 def payables_by_factory(days: DataFrame, span: DateRange) -> DataFrame:
     """What real orders owe each factory, unrounded, apart for goods awaiting shipment."""
     figures = {"count": _LINES, "fac_payment": total("fac_payment"), **_SALES}
-    return _summarise(days.where(REAL), span, ["fac_name", "on_road"], **figures)
+    return _summarise(real_orders(days), span, ["fac_name", "on_road"], **figures)
 
 
 def profit_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
@@ -85,7 +90,7 @@ def profit_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
 
 def gmv_refunds_by_sku(days: DataFrame, span: DateRange) -> DataFrame:
     """Payments and refunds of real orders per listing and SKU."""
-    return _summarise(days.where(REAL), span, ["link_id", "sku_name"], count=_LINES, **_SALES)
+    return _summarise(real_orders(days), span, ["link_id", "sku_name"], count=_LINES, **_SALES)
 
 
 def period_totals(days: DataFrame, span: DateRange) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.columns import first_that_applies, named
+from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.operators import reports
 from tillbook.periods import DateRange
 from tillbook.plans import tables
@@ -25,6 +25,18 @@ def read_detail(archive: Store, span: DateRange | None = None) -> DataFrame:
     return archive.read(tables.DETAIL, span.days if span else None)
 
 
+def read_detail_by_period(archive: Store, span: DateRange) -> DataFrame:
+    """The detail of a closed range under each `period`: its days as they stand, and the range as it was closed.
+
+    A later close may have replaced some of the days, but the range's own reports still rest on its own rows.
+    """
+    closed_in = archive.progress.get(span.label)
+    if closed_in is None:
+        raise ValueError(f"{span.label} has not been closed in {archive.folder.location}")
+    days = derive(read_detail(archive, span), period="string(order_date)")
+    return days.unionByName(derive(archive.read(tables.DETAIL, span.days, closed_in), period=f"'{span.label}'"))
+
+
 def read_total_lines(archive: Store, span: DateRange | None = None) -> DataFrame:
     """The archived `line` of each `period` and `report` title."""
     title = first_that_applies({title: f"total = '{name}'" for name, (title, _, _) in TOTAL_LINES.items()})

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import bills, catalog, checks, ledger, orders
 from tillbook.schemas import BILL_TABLES, LEDGER
 from tillbook.sources.feeds import Feeds
-from tillbook.tasks import concurrently
+from tillbook.tasks import concurrently, spread
 from tillbook.workspace import materialize, materialize_table
 
 # The sources from which each stage sets rows aside.
@@ -26,6 +28,19 @@ _FAULT_FINDERS = {
 }
 
 
+def _stage(build: Callable) -> property:
+    """A property that is built once, even when jobs that run side by side ask for it at the same time."""
+
+    @wraps(build)
+    def built(books: Books):
+        with books._locks.setdefault(build.__name__, Lock()):
+            if build.__name__ not in books._stages:
+                books._stages[build.__name__] = build(books)
+        return books._stages[build.__name__]
+
+    return property(built)
+
+
 class Books:
     """Each stage is built when it is first used, and reads only the feeds that it needs.
 
@@ -37,74 +52,74 @@ class Books:
         """With `paid`, the books cover only those already validated sub-orders."""
         self.feeds = feeds
         self.spark = feeds.spark
-        if paid is not None:
-            self.paid = paid
+        self._stages = {} if paid is None else {"paid": paid}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Books:
         return cls(Feeds(spark, folder))
 
-    @cached_property
+    @_stage
     def bills(self) -> list[DataFrame]:
         """The settlement, marketing and fee bills, raw."""
         return [self.feeds[name] for name in BILL_TABLES]
 
-    @cached_property
+    @_stage
     def rules(self) -> DataFrame:
         return catalog.parse_listing_rules(self.feeds["listing_rules"])
 
-    @cached_property
+    @_stage
     def cleaned_prices(self) -> DataFrame:
         """Every listing's price rows, faulty ones included."""
         return catalog.clean_price_rows(self.rules, catalog.read_prices(self.feeds["price_rows"]))
 
-    @cached_property
+    @_stage
     def catalog(self) -> DataFrame:
         return materialize_table(catalog.usable_price_rows(self.cleaned_prices))
 
-    @cached_property
+    @_stage
     def screened(self) -> DataFrame:
         return orders.screen_orders(self.feeds["sub_orders"])
 
-    @cached_property
+    @_stage
     def paid(self) -> DataFrame:
-        return orders.paid_orders(self.screened)
+        return orders.paid_orders(spread(self.screened, "sub_trade_id", scan=self.feeds["sub_orders"]))
 
-    @cached_property
+    @_stage
     def flagged(self) -> DataFrame:
         """Paid sub-orders with `fake_trade`."""
         return self.with_fake_flag(self.paid)
 
-    @cached_property
+    @_stage
     def named(self) -> DataFrame:
         """Paid sub-orders under the SKU name that their listing's price sheet uses."""
         return ledger.choose_sku_names(self.paid, self.rules)
 
-    @cached_property
+    @_stage
     def ledger(self) -> DataFrame:
         return self.with_bills(self.with_refunds(self.paid)).selectExpr(*LEDGER)
 
-    @cached_property
+    @_stage
     def catalogued(self) -> DataFrame:
         """All paid sub-orders with the catalog's amounts and factory, which are null for a SKU that it lacks."""
         return ledger.attach_catalog(*concurrently(self.spark, lambda: self.named, lambda: self.catalog))
 
-    @cached_property
+    @_stage
     def costed(self) -> DataFrame:
         """The paid sub-orders that the catalog knows, with `fake_trade`."""
         return self.with_fake_flag(self.catalogued.where(ledger.HAS_COST))
 
-    @cached_property
+    @_stage
     def priced(self) -> DataFrame:
-        """`catalogued` with `fake_trade` and the refund: all that postage and payables depend on."""
-        return materialize(self.with_refunds(self.with_fake_flag(self.catalogued)))
+        """`catalogued` with `fake_trade`, computed once."""
+        return materialize(self.with_fake_flag(self.catalogued))
 
-    @cached_property
+    @_stage
     def payments(self) -> DataFrame:
         """Costed sub-orders with their postage and what the factory is owed."""
-        return ledger.factory_payments(self.priced.where(ledger.HAS_COST))
+        return ledger.factory_payments(self.with_refunds(self.priced.where(ledger.HAS_COST)))
 
-    @cached_property
+    @_stage
     def detail(self) -> DataFrame:
         return ledger.profit_detail(self.with_bills(self.payments))
 

@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive
-from tillbook.operators import checks, feed_windows, reports
+from tillbook.operators import checks, reports
+from tillbook.operators.feed_windows import WINDOWS, cut_to_window
 from tillbook.periods import DateRange
 from tillbook.plans import landing, tables
 from tillbook.plans.archive import SUMMARIES, read_overview
 from tillbook.plans.books import CATALOG_SOURCES, LEDGER_SOURCES, UNCOSTED, Books
 from tillbook.sinks.store import Release, Store
 from tillbook.sources.feeds import Feeds
+from tillbook.tasks import concurrently
 from tillbook.workspace import materialize, new_folder
 
 
@@ -42,7 +45,9 @@ def close_downloads(
     return read_overview(archive)
 
 
-def close_feeds(feeds: Feeds, span: DateRange, archive: Store, set_aside: Mapping[str, DataFrame] | None = None) -> None:
+def close_feeds(
+    feeds: Feeds, span: DateRange, archive: Store, set_aside: Mapping[str, DataFrame] | None = None
+) -> None:
     """Close `span` into `archive`: each of its days and the range as a whole.
 
     Faulty rows are left out and archived with their reasons, as are any tables in `set_aside`. The periods
@@ -50,27 +55,40 @@ def close_feeds(feeds: Feeds, span: DateRange, archive: Store, set_aside: Mappin
     """
     books = Books(within_windows(feeds, span))
     with archive.release() as release:
-        release.replace(tables.DETAIL, reports.period_detail(books.detail, span), span.days)
-        for source in (*LEDGER_SOURCES, *CATALOG_SOURCES, UNCOSTED):
-            _archive_findings(release, source, books.quarantined(source), span)
+        release.progress[span.label] = release.number
         for source, rows in (set_aside or {}).items():
             _archive_findings(release, source, rows, span)
-
-        detail = release.read(tables.DETAIL, span.days)
-        _archive_findings(release, "done_but_unshipped", checks.done_but_unshipped(detail), span)
-        days = materialize(reports.sku_days(detail, span))
-        totals = reports.with_ad_charge(reports.period_totals(days, span), books.feeds["ad_charges"], span)
-        closed_now = F.col("period").isin(span.periods)
-        release.replace(tables.TOTALS, archive.read(tables.TOTALS).where(~closed_now).unionByName(totals))
-        for table, summarise in SUMMARIES:
-            release.replace(table, summarise(days, span), span.periods)
-        lines = reports.total_lines(release.read(tables.TOTALS).where(closed_now))
-        release.replace(tables.TOTAL_LINES, lines, span.periods)
+        concurrently(
+            books.spark,
+            partial(_archive_books, release, books, span),
+            partial(_archive_quarantine, release, books, span),
+        )
 
 
 def within_windows(feeds: Feeds, span: DateRange) -> Feeds:
     """The feeds as a close of `span` sees them. The hand-kept lists are used whole."""
-    return feeds.replacing(**{name: feed_windows.cut_to_window(name, feeds[name], span) for name in feed_windows.WINDOWS})
+    return feeds.replacing(**{name: cut_to_window(name, feeds[name], span) for name in WINDOWS})
+
+
+def _archive_books(release: Release, books: Books, span: DateRange) -> None:
+    """The detail is written first, and everything else is worked out from what was written."""
+    release.replace(tables.DETAIL, reports.period_detail(books.detail, span), span.days)
+    detail = release.read(tables.DETAIL, span.days)
+    _archive_findings(release, "done_but_unshipped", checks.done_but_unshipped(detail), span)
+    days = materialize(reports.sku_days(detail, span))
+
+    closed_now = F.col("period").isin(span.periods)
+    totals = reports.with_ad_charge(reports.period_totals(days, span), books.feeds["ad_charges"], span)
+    release.replace(tables.TOTALS, release.read(tables.TOTALS).where(~closed_now).unionByName(totals))
+    for table, summarise in SUMMARIES:
+        release.replace(table, summarise(days, span), span.periods)
+    lines = reports.total_lines(release.read(tables.TOTALS).where(closed_now))
+    release.replace(tables.TOTAL_LINES, lines, span.periods)
+
+
+def _archive_quarantine(release: Release, books: Books, span: DateRange) -> None:
+    for source in (*LEDGER_SOURCES, *CATALOG_SOURCES, UNCOSTED):
+        _archive_findings(release, source, books.quarantined(source), span)
 
 
 def _archive_findings(release: Release, source: str, rows: DataFrame, span: DateRange) -> None:

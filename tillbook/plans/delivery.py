@@ -14,7 +14,7 @@ from tillbook.operators import reports
 from tillbook.operators.relational import union_all
 from tillbook.periods import DateRange
 from tillbook.plans import reconciliation, tables
-from tillbook.plans.archive import SUMMARIES, read_detail, read_total_lines
+from tillbook.plans.archive import SUMMARIES, read_detail_by_period, read_total_lines
 from tillbook.schemas import MONEY
 from tillbook.sinks.store import Store
 from tillbook.sinks.workbooks import ROWS_PER_WORKBOOK, with_content, write_texts, write_workbooks
@@ -68,13 +68,14 @@ def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
     return workbooks.strictly(unpacked, "file").groupBy("period", "report").agg(*sums)
 
 
-def deliver_archive(archive: Store, span: DateRange, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> DataFrame:
+def deliver_archive(
+    archive: Store, span: DateRange, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK
+) -> DataFrame:
     """Deliver a closed range: five workbooks and the total lines for each period. Returns the workbooks written."""
-    if archive.read(tables.TOTALS).where(f"period = '{span.label}'").isEmpty():
-        raise ValueError(f"{span.label} has not been closed in {archive.folder.location}")
-    archived = {table.name: archive.read(table, span.periods) for table, _ in SUMMARIES}
-    archived["detail"] = reports.detail_by_period(read_detail(archive, span), span)
-    write_texts(derive(read_total_lines(archive, span), file="concat(period, '/', report, '.txt')", text="line"), folder)
+    archived = {"detail": read_detail_by_period(archive, span)}
+    archived |= {table.name: archive.read(table, span.periods) for table, _ in SUMMARIES}
+    lines = derive(read_total_lines(archive, span), file="concat(period, '/', report, '.txt')", text="line")
+    write_texts(lines, folder)
     return deliver_reports(archived, span, folder, rows_per_workbook)
 
 

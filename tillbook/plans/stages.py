@@ -11,7 +11,6 @@ from tillbook.plans import tables
 from tillbook.plans.books import UNCOSTED, Books
 from tillbook.sinks.store import Store, Table
 from tillbook.sources.feeds import Feeds
-from tillbook.workspace import materialize
 
 COSTED_ORDERS = Table("costed_orders")
 _COSTED_COLUMNS = (
@@ -55,11 +54,8 @@ def publish_validated(store: Store, table: Table, rows: DataFrame, books: Books,
 
 def publish_costed_orders(store: Store, books: Books) -> DataFrame:
     """Replace the costed sub-orders and the quarantine of those without a cost, and return the former as stored."""
-    priced = materialize(books.with_fake_flag(books.catalogued))
-    with store.release() as release:
-        release.replace(COSTED_ORDERS, priced.where(ledger.HAS_COST).selectExpr(*_COSTED_COLUMNS))
-        release.replace(tables.quarantine(UNCOSTED), ledger.uncosted_orders(priced))
-    return store.read(COSTED_ORDERS)
+    costed = books.priced.where(ledger.HAS_COST).selectExpr(*_COSTED_COLUMNS)
+    return publish_validated(store, COSTED_ORDERS, costed, books, [UNCOSTED])
 
 
 def publish_detail(store: Store, books: Books) -> DataFrame:

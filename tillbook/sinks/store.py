@@ -63,6 +63,11 @@ class Store:
             self._known_release += 1
         return self._known_release
 
+    @property
+    def progress(self) -> dict:
+        """The notes that jobs have published together with their tables."""
+        return self._index(self.latest_release)["progress"]
+
     def has(self, table: Table) -> bool:
         return table.name in self._index(self.latest_release)["tables"]
 

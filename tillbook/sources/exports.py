@@ -39,7 +39,6 @@ PRICE_FEED = "price"
 # The names under which downloads are commonly saved, besides the feed's own.
 _OTHER_FILE_NAMES = {
     "refunds": "refund_orders",
-    "manifest": "store_manager",
     "settlements": "settle_bill",
     "marketing": "supplier_marketing",
     "site_promotion": "all_site_channel_promotion",
@@ -99,7 +98,7 @@ def unpack_exports(files: DataFrame, feeds: Collection[str] = tuple(FEED_TABLES)
     zipped = "zipped" if "zipped" in files.columns else f"feed IN {tuple(BILL_AMOUNTS)}"
     chosen = files.where(F.col("feed").isin(*feeds)).select("export_id", "feed", "content", *named(zipped=zipped))
     headers = {feed: list(EXPORT_HEADERS[feed].values()) for feed in feeds}
-    return workbooks.unpack_by_header(spread(chosen), "feed", headers)
+    return workbooks.unpack_by_header(spread(chosen, "export_id"), "feed", headers)
 
 
 def feed_rows(unpacked: DataFrame, feed: str) -> DataFrame:
@@ -130,7 +129,7 @@ def manifest_orders(unpacked: DataFrame) -> DataFrame:
 def unpack_price_workbooks(files: DataFrame) -> DataFrame:
     """The untyped rows and the log row of every price workbook, each with its `export_id` and `exported_at`."""
     chosen = files.where(f"feed = '{PRICE_FEED}'").select("export_id", "exported_at", "content")
-    return workbooks.unpack_by_position(spread(chosen), PRICE_WIDTH)
+    return workbooks.unpack_by_position(spread(chosen, "export_id"), PRICE_WIDTH)
 
 
 def price_rows(unpacked: DataFrame, *keep: str) -> DataFrame:

@@ -3,10 +3,13 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 def send_with_tasks(*module_names: str) -> None:
     """Serialize these modules' functions into the tasks that call them, so executors need no copy of the package."""
@@ -14,14 +17,18 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as simultaneous Spark jobs, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process. A scan that is already wide is not shuffled."""
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows that are costly to process to all cores, by a `key` without hot values.
+
+    Only a small input needs this. Rows whose `scan` already has more splits than there are cores stay as they are.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if splits > cores else rows.repartition(cores, key)

@@ -88,8 +88,8 @@ class Workbook:
                         continue
                     kind = cell.get("t", "n")
                     text = _text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag)
-                    if text and kind == "s":
-                        text = self._strings[int(text)]
+                    if text and kind in ("s", "b"):
+                        text = self._strings[int(text)] if kind == "s" else str(text in ("1", "true")).upper()
                     filled = filled or bool(text)
                     if text and wanted:
                         cells[column] = text
