@@ -13,6 +13,7 @@ FIXED_ROWS = {
     "archive_rerun": 60,
     "total_lines": 59 * 3 + 1,
     "report_workbooks": 59 * 5,
+    "shipping_workbooks": 2,
     "close_validation_gate": 8,
     "feed_windows": 6,
     "check_not_null": 25,

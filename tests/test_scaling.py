@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.support import assert_same, frame
 from tillbook.operators.feed_windows import cut_to_window
-from tillbook.operators.relational import exact_quantiles, fill_days, join_salted, join_skewed, running
+from tillbook.operators.relational import exact_quantiles, fill_days, join_skewed, running
 from tillbook.plans.books import Books
 from tillbook.sources.feeds import Feeds
+from tillbook.streaming.hot_keys import collapse_copies, join_static
 from tillbook.workspace import new_folder, shared_folder
 
 AS_IF_HUGE = {
@@ -52,10 +53,18 @@ def test_hot_keys_are_split_in_consecutive_joins_that_feed_an_aggregate(spark, c
         assert plan(totals, capsys, "simple").count("SortMergeJoin(skew=true)") == 2
 
 
-def test_salted_join_keeps_each_row_once(spark):
+@pytest.mark.parametrize(("broadcast_rows", "strategy"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_static_lookup_is_broadcast_only_while_it_is_small(spark, capsys, broadcast_rows, strategy):
     rows = spark.range(300).selectExpr("id", "id % 3 AS key")
-    joined = join_salted(rows, spark.range(2).selectExpr("id AS key", "true AS found"), ["key"], ["id"], "left")
+    lookup = spark.range(2).selectExpr("id AS key", "true AS found")
+    joined = join_static(rows, lookup, "key", ["id"], "left", broadcast_rows)
     assert_same(joined.select("id", "found"), [(number, number % 3 < 2 or None) for number in range(300)])
+    assert strategy in plan(joined, capsys)
+
+
+def test_copies_collapse_without_a_shuffle(spark):
+    rows = spark.range(0, 9000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS key")
+    assert_same(collapse_copies(rows), [(None,), (1,)] * 2)
 
 
 def test_running_figures_carry_over_between_slices(spark):

@@ -170,7 +170,8 @@ def _clues(prices: DataFrame, borrowed: DataFrame) -> DataFrame:
             place="struct(sheet, start_row, end_row, written)",
         )
     )
-    return spellings.groupBy("letters", "list_price").agg(*named(found="min(place)", weight="1 / count(DISTINCT place)"))
+    clue = named(found="min(place)", weight="1 / count(DISTINCT place)")
+    return spellings.groupBy("letters", "list_price").agg(*clue)
 
 
 def _variants(located: DataFrame, rules: DataFrame, prices: DataFrame, borrowed: DataFrame) -> DataFrame:

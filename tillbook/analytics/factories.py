@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
 from tillbook.functions.measures import HAS_WAYBILL, ON_ROAD, REAL
-from tillbook.functions.money import money, total
-from tillbook.operators.relational import fill_days, join_skewed, overall, running, union_all
+from tillbook.functions.money import money, ratio, total
+from tillbook.functions.times import epoch_seconds
+from tillbook.operators.relational import exact_quantiles, fill_days, join_skewed, overall, running, union_all
+from tillbook.operators.shipping import first_shipments
 from tillbook.workspace import materialize
 
 _PAYABLE = "fac_payment != 0"
@@ -78,15 +80,31 @@ def payable_audit_sample(payments: DataFrame, points: int = 50) -> DataFrame:
     return summed.select(*owed.columns, *named(running_total=money("reached"), hits=hits)).where("hits > 0")
 
 
+def factory_lead_times(costed: DataFrame, manifest: DataFrame, promised_hours: int = 48) -> DataFrame:
+    """Per factory, the whole hours from a real sub-order's creation to its order's first shipment.
+
+    Gives their exact median and 95th percentile, and the share that took longer than `promised_hours`.
+    """
+    hours = f"int(ceil(({epoch_seconds('shipped_at')} - created_ts) / 3600))"
+    waits = materialize(
+        join_skewed(costed.where(REAL), first_shipments(manifest), ["trade_id"])
+        .groupBy("fac_name", *named(hours=hours))
+        .agg(*named(lines="count(*)"))
+    )
+    late = f"sum(if(hours > {promised_hours}, lines, 0))"
+    counts = waits.groupBy("fac_name").agg(*named(shipped_count="sum(lines)", late_share=ratio(late, "sum(lines)")))
+    quantiles = exact_quantiles(waits, "fac_name", "hours", {"median_hours": 50, "p95_hours": 95}, weight="lines")
+    return counts.join(quantiles, "fac_name")
+
+
 def fulfilment_backlog(costed: DataFrame, manifest: DataFrame) -> DataFrame:
     """For each factory and past day, the real sub-orders that were placed but not yet shipped.
 
     Sub-orders that wait over the same days are added up before those days are spelled out.
     """
-    ship_days = manifest.groupBy("trade_id").agg(*named(ship_day="date(min(shipped_at))"))
-    waits_until = f"nvl(ship_day - 1, if({ON_ROAD}, DATE'9999-12-31', order_date - 1))"
+    waits_until = f"nvl(date(shipped_at) - 1, if({ON_ROAD}, DATE'9999-12-31', order_date - 1))"
     waits = materialize(
-        join_skewed(costed.where(REAL), ship_days, ["trade_id"], "left")
+        join_skewed(costed.where(REAL), first_shipments(manifest), ["trade_id"], "left")
         .groupBy("fac_name", "order_date", *named(waits_until=waits_until))
         .agg(*named(lines="count(*)", goods="sum(cost * quantity)"))
     )

@@ -14,7 +14,7 @@ _ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def sku_ratios(detail: DataFrame) -> DataFrame:
-    """Each SKU's share of fake sub-orders and, of its real ones, the shares done and heavily refunded and the margin."""
+    """Each SKU's fake share and, of its real sub-orders, the shares done and heavily refunded, and the margin."""
     real_rows = f"count_if({REAL})"
     return detail.groupBy("link_id", "sku_name").agg(
         *named(
@@ -27,6 +27,28 @@ def sku_ratios(detail: DataFrame) -> DataFrame:
     )
 
 
+def break_even_prices(detail: DataFrame) -> DataFrame:
+    """Per SKU, what buyers paid per unit in its completed real sales, and what would just have covered their costs.
+
+    Refunds, commission and fees are taken to stay the same share of the payment, and payables to stay as they
+    are. `break_even_price` is null if nothing of a payment is left after that share.
+    """
+    kept = f"sum(nvl(settle_amount, 0) - {FEES})"
+    unit_paid, kept_share = ratio("sum(sub_paid)", "sum(quantity)"), ratio(kept, "sum(sub_paid)")
+    return (
+        detail.where(REAL_AND_DONE)
+        .groupBy("link_id", "sku_name", "price")
+        .agg(
+            *named(
+                units="sum(quantity)",
+                unit_paid=unit_paid,
+                kept_share=kept_share,
+                break_even_price=f"if({kept} > 0, {unit_paid} * {ratio('sum(fac_payment)', kept)}, NULL)",
+            )
+        )
+    )
+
+
 def profit_bridge(detail: DataFrame, ad_charges: DataFrame) -> DataFrame:
     """Each day's way from completed sales, through refunds, commission, fees and payables, to profit after ads."""
     debits = bills.ad_debits(ad_charges).where("bill_date IS NOT NULL")

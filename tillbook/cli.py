@@ -153,7 +153,9 @@ def _parser() -> ArgumentParser:
     command("land", _land, "downloads output")
     command("gate", _gate, "input findings archive")
     command("reconcile", _reconcile, "archive manifest output", "start end deliver-to")
-    command("query", _query, "input", "output save-as").add_argument("name", choices=list(named_queries()), metavar="name")
+    command("query", _query, "input", "output save-as").add_argument(
+        "name", choices=list(named_queries()), metavar="name", help="as listed by the queries command"
+    )
     command("queries", _queries)
     command("superseded", _superseded, "output")
     return parser

@@ -1,4 +1,4 @@
-"""Turning SQL expressions into named columns."""
+"""Turning SQL expressions into named columns, and a few expressions of general use."""
 
 from collections.abc import Iterable, Mapping
 
@@ -16,6 +16,11 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def stripped(text: str) -> str:
+    """Without Unicode white space at either end; `trim` knows only the ASCII space."""
+    return rf"regexp_replace({text}, r'^\p{{IsWhite_Space}}+|\p{{IsWhite_Space}}+\z', '')"
+
+
 def any_null(columns: Iterable[str]) -> str:
     return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
 

@@ -1,5 +1,6 @@
 """SKU names, from the attribute text of an order (`key:value;key:value`) and from the price sheets."""
 
+from tillbook.functions.columns import stripped
 from tillbook.vocabulary import COLOUR_KEY
 
 
@@ -33,7 +34,7 @@ def catalog_name(text: str, aliases: str, replacements: str) -> str:
     """
     aliased = f"aggregate({aliases}, {text}, (name, pair) -> if(pair.key = {text}, pair.value, name))"
     replaced = f"aggregate({replacements}, {aliased}, (name, pair) -> replace(name, pair.key, pair.value))"
-    return rf"regexp_replace({replaced}, r'^\p{{IsWhite_Space}}+|\p{{IsWhite_Space}}+\z', '')"
+    return stripped(replaced)
 
 
 def _leading_value(text: str) -> str:

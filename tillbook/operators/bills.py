@@ -67,7 +67,7 @@ def faulty_marketing_bills(bills: DataFrame) -> DataFrame:
 
 
 def sub_order_fees(bills: DataFrame) -> DataFrame:
-    """The three fee bills side by side. A bill counts only if it is complete and the sub-order's only one of its type."""
+    """The three fee bills side by side. A bill counts if it is complete and the sub-order's only one of its type."""
     columns = {}
     for bill_type, values in FEE_BILLS.items():
         of_type = f"bill_type = '{bill_type}'"

@@ -1,18 +1,26 @@
 """Data-quality checks. Each returns its findings as a table, so one run shows every fault."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.functions.measures import ON_ROAD, TRADE_DONE
-from tillbook.functions.money import total
+from tillbook.functions.money import money, total
 from tillbook.operators import bills
 from tillbook.operators.catalog import CATALOG_REQUIRED
 from tillbook.operators.ledger import HAS_COST
 from tillbook.operators.orders import PAID, REQUIRED_WHEN_PAID
 from tillbook.operators.relational import join_skewed, repeated_keys, union_all
 
+_SOURCE_AMOUNTS = {
+    "sub_orders": "sub_paid",
+    "uncosted_orders": "sub_paid",
+    "settlements": "settle_amount",
+    "marketing_bills": "plan_fee",
+    "fee_bills": "fee",
+}
+
 
 def null_counts(source: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of `columns`, how many of the rows lack a value."""
@@ -65,6 +73,15 @@ def uncovered_skus(catalogued: DataFrame, catalog: DataFrame) -> DataFrame:
     return derive(join_skewed(missing, listings, ["link_id"], "left"), listing_known="listing_known IS NOT NULL")
 
 
+def quarantine_summary(set_aside: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and combination of `reasons`, the rows set aside and the money on them, if the source has any."""
+    rows = union_all(
+        faulty.select("reasons", *named(source=f"'{source}'", amount=money(_SOURCE_AMOUNTS.get(source, "NULL"))))
+        for source, faulty in set_aside.items()
+    )
+    return rows.groupBy("source", "reasons").agg(*named(row_count="count(*)", amount=money("sum(amount)")))
+
+
 def done_but_unshipped(settled: DataFrame) -> DataFrame:
     """Costed sub-orders that count as done while they still await shipment."""
     return settled.where(f"{TRADE_DONE} AND {ON_ROAD}").select(

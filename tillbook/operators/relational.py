@@ -39,15 +39,6 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.selectExpr("*", tag).join(lookup.selectExpr("*", tag), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str, salts: int = 16
-) -> DataFrame:
-    """`join_skewed` for stateful streams, whose plans Spark does not adapt: a hot key is dealt to `salts` tasks."""
-    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return dealt.join(copies, ["_salt", *keys], how).drop("_salt")
-
-
 def running(
     rows: DataFrame,
     group: Sequence[str],

@@ -11,6 +11,12 @@ from tillbook.workspace import materialize
 _TOTAL_PAYMENT = cents(total("fac_payment"))
 
 
+def first_shipments(manifest: DataFrame) -> DataFrame:
+    """The earliest `shipped_at` of each order that the manifest dates."""
+    dated = manifest.where("trade_id IS NOT NULL AND shipped_at IS NOT NULL")
+    return dated.groupBy("trade_id").agg(*named(shipped_at="min(shipped_at)"))
+
+
 def shipped_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every sub-order of the orders on the manifest, once, however often the manifest lists them."""
     return join_skewed(rows, manifest.select("trade_id").distinct(), ["trade_id"], "left_semi")

@@ -40,7 +40,8 @@ def read_detail_by_period(archive: Store, span: DateRange) -> DataFrame:
 def read_total_lines(archive: Store, span: DateRange | None = None) -> DataFrame:
     """The archived `line` of each `period` and `report` title."""
     title = first_that_applies({title: f"total = '{name}'" for name, (title, _, _) in TOTAL_LINES.items()})
-    return archive.read(tables.TOTAL_LINES, span.periods if span else None).select("period", *named(report=title), "line")
+    lines = archive.read(tables.TOTAL_LINES, span.periods if span else None)
+    return lines.select("period", *named(report=title), "line")
 
 
 def read_overview(archive: Store) -> DataFrame:

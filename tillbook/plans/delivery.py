@@ -22,15 +22,18 @@ from tillbook.sources import workbooks
 from tillbook.tasks import concurrently
 from tillbook.workspace import materialize
 
+_TITLES = vocabulary.REPORT_TITLES
 _ROW_ORDER = {"detail": tables.LEDGER, **{table.name: table for table, _ in SUMMARIES}}
 
 # The column of each report that is added up to verify a delivery.
 _CONTROL_COLUMNS = {
-    "detail": "profit",
-    "payables_by_sku": "fac_payment",
-    "payables_by_factory": "fac_payment",
-    "profit_by_sku": "profit",
-    "gmv_refunds_by_sku": "sub_paid",
+    _TITLES["detail"]: "profit",
+    _TITLES["payables_by_sku"]: "fac_payment",
+    _TITLES["payables_by_factory"]: "fac_payment",
+    _TITLES["profit_by_sku"]: "profit",
+    _TITLES["gmv_refunds_by_sku"]: "sub_paid",
+    vocabulary.SHIPPING_VIEW_TITLE: vocabulary.SHIPPING_VIEW_HEADERS["fac_payment"],
+    vocabulary.SHIPPED_PAYABLES_TITLE: vocabulary.SHIPPING_VIEW_HEADERS["fac_payment"],
 }
 
 
@@ -44,16 +47,9 @@ def period_reports(detail: DataFrame, span: DateRange) -> dict[str, DataFrame]:
 def deliver_reports(
     by_name: Mapping[str, DataFrame], span: DateRange, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK
 ) -> DataFrame:
-    """Write each report as `<folder>/<period>/<title>.xlsx`, and return the `period`, `report` and `file` of each."""
-    spark = next(iter(by_name.values())).sparkSession
-    periods = reports.calendar(spark, span).toDF("folder")
-
-    def deliver(name: str) -> DataFrame:
-        rows, title = by_name[name].withColumnRenamed("period", "folder"), vocabulary.REPORT_TITLES[name]
-        written = write_workbooks(rows, periods, folder, title, _ROW_ORDER[name].ordering(), rows_per_workbook)
-        return written.select(*named(period="folder", report=f"'{title}'"), "file")
-
-    return union_all(concurrently(spark, *(partial(deliver, name) for name in by_name)))
+    """Write the five reports as `<folder>/<period>/<title>.xlsx`. Returns each one's `period`, `report` and `file`."""
+    by_title = {_TITLES[name]: (rows, _ROW_ORDER[name].ordering()) for name, rows in by_name.items()}
+    return _deliver(by_title, reports.calendar(by_name["detail"].sparkSession, span), folder, rows_per_workbook)
 
 
 def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
@@ -61,7 +57,7 @@ def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
 
     Fails if a workbook cannot be read.
     """
-    headers = {vocabulary.REPORT_TITLES[name]: [column] for name, column in _CONTROL_COLUMNS.items()}
+    headers = {title: [column] for title, column in _CONTROL_COLUMNS.items()}
     spread_out = files.repartition(2 * files.sparkSession.sparkContext.defaultParallelism)
     unpacked = workbooks.unpack_by_header(with_content(spread_out, folder), "report", headers)
     sums = named(row_count="sum(row_count)", amount=total(workbooks.typed_cell(0, MONEY)))
@@ -79,19 +75,35 @@ def deliver_archive(
     return deliver_reports(archived, span, folder, rows_per_workbook)
 
 
-def deliver_reconciliation(reconciled: Store, folder: str, name: str) -> None:
-    """Deliver a shipping reconciliation into `<folder>/<name>/`: the view, the payables per factory and the total."""
-    headers = vocabulary.SHIPPING_VIEW_HEADERS
-    place = F.lit(name).alias("folder")
-    only_folder = reconciled.spark.range(1).select(place)
-    newest_first = [F.expr(parse_time(f"`{headers['created_time']}`")).desc()]
-    newest_first += [F.desc(headers[column]) for column in ("link_id", "sub_trade_id")]
-    view = reconciled.read(reconciliation.SHIPPING_VIEW).select("*", place)
-    write_workbooks(view, only_folder, folder, vocabulary.SHIPPING_VIEW_TITLE, newest_first)
+def deliver_reconciliation(reconciled: Store, folder: str, period: str) -> DataFrame:
+    """Deliver a shipping reconciliation into `<folder>/<period>/`: the view, the payables per factory and the total.
 
+    Returns the `period`, `report` and `file` of each workbook.
+    """
+    spark, headers, place = reconciled.spark, vocabulary.SHIPPING_VIEW_HEADERS, F.lit(period).alias("period")
+    created_at = F.expr(parse_time(f"`{headers['created_time']}`"))
+    newest_first = [created_at.desc(), F.desc(headers["link_id"]), F.desc(headers["sub_trade_id"])]
+    view = reconciled.read(reconciliation.SHIPPING_VIEW).select("*", place)
     payables = reconciled.read(reconciliation.SHIPPED_PAYABLES).select("fac_name", "fac_payment", place)
-    by_factory = [headers["fac_name"]]
-    write_workbooks(payables.withColumnsRenamed(headers), only_folder, folder, vocabulary.SHIPPED_PAYABLES_TITLE, by_factory)
 
-    file = F.lit(f"{name}/{vocabulary.SHIPPED_TOTAL_TITLE}.txt").alias("file")
+    file = F.lit(f"{period}/{vocabulary.SHIPPED_TOTAL_TITLE}.txt").alias("file")
     write_texts(reconciled.read(reconciliation.SHIPPED_TOTAL).select(file, *named(text="line")), folder)
+    by_title = {
+        vocabulary.SHIPPING_VIEW_TITLE: (view, newest_first),
+        vocabulary.SHIPPED_PAYABLES_TITLE: (payables.withColumnsRenamed(headers), [headers["fac_name"]]),
+    }
+    return _deliver(by_title, spark.range(1, numPartitions=1).select(place), folder, ROWS_PER_WORKBOOK)
+
+
+def _deliver(
+    by_title: Mapping[str, tuple[DataFrame, list]], periods: DataFrame, folder: str, rows_per_workbook: int
+) -> DataFrame:
+    """Write the reports side by side, each from its rows and their order, into the folder of every period."""
+
+    def deliver_one(title: str) -> DataFrame:
+        rows, order = by_title[title]
+        placed = rows.withColumnRenamed("period", "folder")
+        written = write_workbooks(placed, periods.toDF("folder"), folder, title, order, rows_per_workbook)
+        return written.select(*named(period="folder", report=f"'{title}'"), "file")
+
+    return union_all(concurrently(periods.sparkSession, *(partial(deliver_one, title) for title in by_title)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import bill_audits, catalog_repair, factories, parcels
+from tillbook.analytics import bill_audits, catalog_repair, factories, id_repair, parcels
 from tillbook.operators import bills, checks
 from tillbook.plans.books import Books
 from tillbook.sources.feeds import Feeds
@@ -72,6 +72,12 @@ def fake_order_proximity(spark: SparkSession, folder: str) -> DataFrame:
     return parcels.fake_order_proximity(books.paid, books.feeds["fake_orders"])
 
 
+def id_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded or mangled order ids on the manifest and the fake list, with the order that each can be traced to."""
+    feeds = Feeds(spark, folder)
+    return id_repair.id_repair_suggestions(feeds["shipping_manifest"], feeds["fake_orders"], feeds["sub_orders"])
+
+
 def sku_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest catalog name for each sold SKU that has no cost, so that its alias can be added."""
     books = Books.open(spark, folder)

@@ -122,7 +122,9 @@ def total_lines(spark: SparkSession, folder: str, span: DateRange = SEASON, outp
     return archive.read_total_lines(store, span)
 
 
-def report_workbooks(spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None) -> DataFrame:
+def report_workbooks(
+    spark: SparkSession, folder: str, span: DateRange = SEASON, output: str | None = None
+) -> DataFrame:
     """Write the five report workbooks of every period, then open them again and show their rows and sums."""
     output = output or new_folder(spark, "workbooks")
     detail = materialize_table(reports.period_detail(Books.open(spark, folder).detail, span))

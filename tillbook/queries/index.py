@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillbook.queries import audits, bookkeeping, closing, ingest, insights, live, predictions, quality, shipping, updates
+from tillbook.queries import (
+    audits,
+    bookkeeping,
+    closing,
+    ingest,
+    insights,
+    live,
+    predictions,
+    quality,
+    shipping,
+    updates,
+)
 
 AREAS = (closing, ingest, bookkeeping, quality, shipping, audits, insights, updates, live, predictions)
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import factories, profitability, sketches, trends
+from tillbook.analytics import cash, factories, profitability, sketches, trends
+from tillbook.operators.bills import bill_lines
 from tillbook.plans import stages
 from tillbook.plans.books import Books
 from tillbook.queries.defaults import output_store
@@ -15,6 +16,18 @@ def sku_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return profitability.sku_ratios(Books.open(spark, folder).detail)
 
 
+def break_even_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The unit price at which each SKU would just cover its refunds, commission, fees and factory payables."""
+    return profitability.break_even_prices(Books.open(spark, folder).detail)
+
+
+def cash_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's payouts, fees, advertising and factory payables falling due, and the running cash balance."""
+    books = Books.open(spark, folder)
+    feeds = books.feeds
+    return cash.cash_position(bill_lines(*books.bills), feeds["ad_charges"], books.payments, feeds["shipping_manifest"])
+
+
 def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's result, from completed sales down to profit after advertising."""
     books = Books.open(spark, folder)
@@ -54,6 +67,12 @@ def factory_statement(spark: SparkSession, folder: str, output: str | None = Non
     return stages.publish_factory_statements(output_store(spark, output), statements)
 
 
+def factory_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hours each factory takes from order to shipment, and how often it takes more than 48."""
+    books = Books.open(spark, folder)
+    return factories.factory_lead_times(books.costed, books.feeds["shipping_manifest"])
+
+
 def fulfilment_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """For each factory and past day, the sub-orders that were still awaiting shipment."""
     books = Books.open(spark, folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import checks, orders
 from tillbook.plans import stages, tables
-from tillbook.plans.books import Books
+from tillbook.plans.books import LEDGER_SOURCES, UNCOSTED, Books
 from tillbook.queries.defaults import output_store
 from tillbook.sources.feeds import Feeds
 
@@ -16,6 +16,12 @@ def order_quarantine(spark: SparkSession, folder: str, output: str | None = None
     return stored.select("sub_trade_id", "trade_id", "reasons")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders, bills and refunds the books set aside, for which reasons, and how much money is on them."""
+    books = Books.open(spark, folder)
+    return checks.quarantine_summary({source: books.quarantined(source) for source in (UNCOSTED, *LEDGER_SOURCES)})
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """How many values are missing in each required column of the orders, bills and catalog."""
     return Books.open(spark, folder).missing_values()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ledger, shipping
-from tillbook.plans import tables
+from tillbook.plans import delivery, tables
 from tillbook.plans.books import Books
 from tillbook.plans.reconciliation import reconcile_shipping
 from tillbook.sinks.store import Store
@@ -19,6 +19,14 @@ def shipping_reconciliation(spark: SparkSession, folder: str, output: str | None
     return reconcile_shipping(archive, books.feeds["shipping_manifest"], reconciled, export=books.feeds["sub_orders"])
 
 
+def shipping_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Deliver the shipping view and the payables per factory as workbooks, and read their rows and sums back."""
+    output = output or new_folder(spark, "reconciliation")
+    shipping_reconciliation(spark, folder, output)
+    files = delivery.deliver_reconciliation(Store(spark, f"{output}/shipping"), f"{output}/workbooks", "all")
+    return delivery.verify_delivery(files, f"{output}/workbooks").drop("period")
+
+
 def missing_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that the warehouse shipped but the books do not hold."""
     books = Books.open(spark, folder)

@@ -1,6 +1,4 @@
-SELECT ship_date, fac_name, count(DISTINCT trade_id) AS order_count, count(*) AS sub_order_count,
+SELECT shipped_at::DATE AS ship_date, fac_name, count(DISTINCT trade_id) AS order_count, count(*) AS sub_order_count,
     sum(fac_payment)::DECIMAL(18, 4) AS fac_payment
-FROM owed_rows
-JOIN (SELECT trade_id, min(shipped_at)::DATE AS ship_date FROM shipping_manifest GROUP BY ALL) USING (trade_id)
-WHERE ship_date IS NOT NULL
+FROM shipped_rows
 GROUP BY ALL

@@ -168,8 +168,8 @@ class Release:
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Deal the rows to the writing tasks, so that small partitions get one file and large ones many."""
     if table.partition_by and table.order_by:
-        writers = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(writers, *table.partition_by).sortWithinPartitions(*table.partition_by, *table.ordering())
+        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
+        return dealt.sortWithinPartitions(*table.partition_by, *table.ordering())
     if table.order_by:
         return rows.orderBy(*table.ordering())
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows

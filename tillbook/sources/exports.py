@@ -70,7 +70,10 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,zip}")
     name = "substring_index(path, '/', -1)"
-    feeds = {feed: f"lower({name}) RLIKE '^({feed}|{_OTHER_FILE_NAMES.get(feed, feed)})'" for feed in [*FEED_TABLES, PRICE_FEED]}
+    feeds = {
+        feed: f"lower({name}) RLIKE '^({feed}|{_OTHER_FILE_NAMES.get(feed, feed)})'"
+        for feed in (*FEED_TABLES, PRICE_FEED)
+    }
     return files.select(
         *named(
             export_id="xxhash64(path, modificationTime)",

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.columns import any_null, derive, named
+from tillbook.functions.columns import derive, named
 from tillbook.functions.measures import FINISHED, HAS_WAYBILL
 from tillbook.functions.money import total
 from tillbook.functions.times import parse_time
 from tillbook.operators.orders import PAID
-from tillbook.operators.relational import join_salted, union_all
+from tillbook.operators.relational import union_all
 from tillbook.schemas import MONEY
 from tillbook.sinks.store import Store
 from tillbook.sinks.upserts import KeyedTable
+from tillbook.streaming.hot_keys import collapse_copies, join_static
 from tillbook.streaming.runner import follow
 from tillbook.vocabulary import NOT_SHIPPED
 from tillbook.workspace import materialize_table
@@ -45,9 +46,9 @@ def follow_daily_gmv(
     """Keep `DAILY_GMV`: paid sales per creation day and listing, without fake orders or repeated rows."""
     sale = ["sub_trade_id", "link_id", "created_at", "sub_paid"]
     timed = derive(orders, created_at=parse_time("created_time"))
-    complete = timed.where(f"{PAID} AND NOT {any_null(['trade_id', *sale])}")
+    complete = collapse_copies(timed.where(PAID).select("trade_id", *sale)).dropna()
     totals = (
-        join_salted(complete, fake_orders.select("trade_id").distinct(), ["trade_id"], sale, "left_anti")
+        join_static(complete, fake_orders.select("trade_id").distinct(), "trade_id", sale, "left_anti")
         .select(*sale)
         .distinct()
         .groupBy(*named(order_date="date(created_at)"), "link_id")
@@ -58,9 +59,11 @@ def follow_daily_gmv(
 
 def follow_milestones(reexports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `MILESTONES`: the first export that showed each sub-order paid, shipped, refunded and finished."""
-    rows = reexports.where("sub_trade_id IS NOT NULL")
-    first_sightings = derive(rows.select("sub_trade_id", "exported_at").distinct(), first_sighting="true")
-    firsts = {name: f"min(if({met}, exported_at, NULL))" for name, met in _MILESTONE_CONDITIONS.items()}
+    shown = reexports.select("sub_trade_id", "exported_at", *named(**_MILESTONE_CONDITIONS))
+    rows = shown.where("sub_trade_id IS NOT NULL")
+    sightings = collapse_copies(rows.select("sub_trade_id", "exported_at"))
+    first_sightings = derive(sightings.distinct(), first_sighting="true")
+    firsts = {met: f"min(if({met}, exported_at, NULL))" for met in _MILESTONE_CONDITIONS}
     milestones = (
         union_all([rows, first_sightings])
         .groupBy("sub_trade_id")
@@ -78,10 +81,13 @@ def follow_refund_windows(
     """
     listings = materialize_table(paid.select("sub_trade_id", "link_id"))
     tallies = f"if(shipping_status != '{NOT_SHIPPED}', array('requested', 'after_shipping'), array('requested'))"
-    windows = (
+    requests = (
         refunds.where("apply_time IS NOT NULL")
         .select("sub_trade_id", "shipping_status", F.window("apply_time", "24 hours", "6 hours"))
         .selectExpr("sub_trade_id", "window.start AS window_start", f"explode({tallies}) AS tally")
+    )
+    windows = (
+        collapse_copies(requests)
         .distinct()
         .join(listings, "sub_trade_id")
         .groupBy("link_id", "window_start")

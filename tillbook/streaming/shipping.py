@@ -10,6 +10,7 @@ from tillbook.functions.measures import HAS_WAYBILL, REFUNDED_UNSHIPPED
 from tillbook.functions.money import money, total
 from tillbook.operators.ledger import LEDGER_ORDER
 from tillbook.operators.relational import join_skewed
+from tillbook.operators.shipping import first_shipments
 from tillbook.schemas import MONEY
 from tillbook.sinks.store import Release, Store, Table
 from tillbook.sinks.upserts import KeyedTable
@@ -63,11 +64,7 @@ def follow_shipped_payables(
         .groupBy("trade_id")
         .agg(*named(shares="collect_list(struct(fac_name, sub_order_count, fac_payment))"))
     )
-    ship_dates = (
-        manifest.where("trade_id IS NOT NULL AND shipped_at IS NOT NULL")
-        .groupBy("trade_id")
-        .agg(*named(ship_date="date(min(shipped_at))"))
-    )
+    ship_dates = first_shipments(manifest).selectExpr("trade_id", "date(shipped_at) AS ship_date")
     return follow(ship_dates, store, ACCRUALS.name, partial(_accrue, materialize_table(shares)), every)
 
 

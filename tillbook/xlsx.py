@@ -113,11 +113,11 @@ class Workbook:
     def _relations(self, part: str) -> list[tuple[str, str, str]]:
         """The id, kind and path of each part that `part` points to."""
         folder, name = posixpath.split(part)
-        links = (link.attrib for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels")))
-        return [
-            (link["Id"], posixpath.basename(link["Type"]), posixpath.relpath(posixpath.join("/", folder, link["Target"]), "/"))
-            for link in links
-        ]
+        relations = []
+        for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels")):
+            target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))
+            relations.append((link.attrib["Id"], posixpath.basename(link.attrib["Type"]), target.lstrip("/")))
+        return relations
 
 
 def text_row(texts: Iterable[str]) -> str:
@@ -130,7 +130,8 @@ def pack(row_xml: Iterable[str]) -> bytes:
         "[Content_Types].xml": (
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
             f'<Default Extension="rels" ContentType="{_CONTENT}-package.relationships+xml"/>'
-            f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT}-officedocument.spreadsheetml.sheet.main+xml"/>'
+            '<Override PartName="/xl/workbook.xml"'
+            f' ContentType="{_CONTENT}-officedocument.spreadsheetml.sheet.main+xml"/>'
             '<Override PartName="/xl/worksheets/sheet1.xml"'
             f' ContentType="{_CONTENT}-officedocument.spreadsheetml.worksheet+xml"/></Types>'
         ),
