@@ -13,6 +13,7 @@ from tillbook.sources.exports import BILL_AMOUNTS, feed_columns
 from tillbook.vocabulary import EXPORT_HEADERS
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_SHEET = f"<worksheet {MAIN}><sheetData>{{}}</sheetData></worksheet>"
 _KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -37,10 +38,7 @@ def workbook(tabs: dict[str, str], strings: str = "", styles: str = "", settings
             "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{_KINDS}">{settings}<sheets>{sheets}</sheets></workbook>',
             "xl/texts.xml": f"<sst {MAIN}>{strings}</sst>",
             "xl/styles.xml": f"<styleSheet {MAIN}>{styles}</styleSheet>",
-            **{
-                f"xl/worksheets/sheet{numbers[name]}.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>"
-                for name, rows in tabs.items()
-            },
+            **{f"xl/worksheets/sheet{numbers[name]}.xml": _SHEET.format(rows) for name, rows in tabs.items()},
         }
     )
 
@@ -55,7 +53,8 @@ def text_rows(rows: list, first: int = 1) -> str:
 def export(feed: str, rows: list[dict]) -> bytes:
     """A download of `feed`, zipped if it is a bill."""
     headers = EXPORT_HEADERS[feed]
-    content = workbook({"data": text_rows([headers.values(), *([row.get(column) for column in headers] for row in rows)])})
+    values = ([row.get(column) for column in headers] for row in rows)
+    content = workbook({"data": text_rows([headers.values(), *values])})
     return zipped({"bill.xlsx": content}) if feed in BILL_AMOUNTS else content
 
 
@@ -95,7 +94,8 @@ def saved_price_rows(folder: str) -> list[dict]:
         if file["feed"] == "price" and file["content"] and zipfile.is_zipfile(io.BytesIO(file["content"])):
             for sheet, cells_by_row in read_tabs(file["content"]).items():
                 for number, cells in cells_by_row.items():
-                    rows.append(file | {"sheet": sheet, "row_idx": number - 1, "cells": list(map(cells.get, "ABCDEFGHIJK"))})
+                    in_order = [cells.get(letter) for letter in "ABCDEFGHIJK"]
+                    rows.append(file | {"sheet": sheet, "row_idx": number - 1, "cells": in_order})
     return rows
 
 
@@ -135,7 +135,8 @@ def _land(feed: str, content: bytes | None) -> tuple[str, list[dict]]:
 
 def _links(links: list[tuple[str, str, str]]) -> str:
     items = "".join(f'<Relationship Id="{name}" Type="{_KINDS}/{kind}" Target="{part}"/>' for name, kind, part in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+    return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
 
 def _text_cell(value) -> str:

@@ -128,7 +128,7 @@ def assert_same(actual, expected) -> None:
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(map(_within_float_error, wanted))
             assert got == close
     assert len(actual) == len(expected)
 
@@ -154,6 +154,10 @@ def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
     return list(dict.fromkeys(item.callspec.params[parameter] for item in items))
 
 
+def _within_float_error(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
 def _sortable(value):
     if value is None or isinstance(value, float):
         return (0, 0)

@@ -14,14 +14,18 @@ def pairs(**values):
 
 
 def cleaned(spark, rules, rows):
-    parsed = catalog.parse_listing_rules(frame(spark, "listing_rules", [(name, json.dumps(rule)) for name, rule in rules.items()]))
+    texts = [(name, json.dumps(rule)) for name, rule in rules.items()]
+    parsed = catalog.parse_listing_rules(frame(spark, "listing_rules", texts))
     return catalog.clean_price_rows(parsed, catalog.read_prices(frame(spark, "price_rows", rows)))
 
 
 def test_rules_are_typed_by_their_json_types(spark):
     texts = {
         "escaped": '{\n "sheet": " \\u4e2d\\ud83c\\udf81", "start_row": 9, "end_row": -1, "note": [{"sheet": 1}]\n}',
-        "mistyped": f'{{"rename_cols": ["a"], "replace_char": "{{\\"a\\": \\"b\\"}}", {RANGE}, "fac_name": 7, "use_v2": "true"}}',
+        "mistyped": (
+            f'{{"rename_cols": ["a"], "replace_char": "{{\\"a\\": \\"b\\"}}", {RANGE}, '
+            '"fac_name": 7, "use_v2": "true"}'
+        ),
         "repeated": f'{{"sheet": 1, {RANGE}, "use_v2": true, "replace_char": {{"b": "1", "a": "2", "b": "3"}}}}',
         "undone": f'{{{RANGE}, "fac_name": "F", "rename_cols": {{"a": "b"}}, "rename_cols": null, "use_v2": 1}}',
     }
@@ -60,7 +64,7 @@ def test_ranges_of_any_size_find_exactly_their_rows(spark):
     ranges = [(0, 128), (128, 129), (127, 1001), (-5, 1), (5, 2), (130, 2**31 - 1), (-(2**31), -(2**31))]
     rules = {f"{start}:{end}": {"sheet": "A", "start_row": start, "end_row": end} for start, end in ranges}
     rows = cleaned(spark, rules, [(sheet, position, ["x"]) for sheet in "Aa" for position in positions])
-    expected = [(f"{start}:{end}", position) for start, end in ranges for position in positions if start <= position < end]
+    expected = [(f"{start}:{end}", row) for start, end in ranges for row in positions if start <= row < end]
     assert_same(rows.select("link_id", "row_idx"), expected)
 
 
@@ -72,8 +76,9 @@ def test_names_are_aliased_once_then_replaced_in_order_then_stripped(spark):
         "rename_cols": {"old": "new*", "new*": "never"},
         "replace_char": {"＊": "*", "*": "x", "": "never", "❤️": "??", ".": " "},
     }
-    names = {"old": "newx", " old": "old", "2＊3": "2x3", "❤️a❤": "??a❤", "　\tb c .\n": "b c", " ": ""}
-    rows = cleaned(spark, {"L": rule}, [("A", place, price_cells(name, 1, 1, 1, "F")) for place, name in enumerate(names)])
+    names = {"old": "newx", " old": "old", "2＊3": "2x3", "❤️a❤": "??a❤", "\u3000\tb c\u00a0.\n": "b c", " ": ""}
+    sheet = [("A", place, price_cells(name, 1, 1, 1, "F")) for place, name in enumerate(names)]
+    rows = cleaned(spark, {"L": rule}, sheet)
     assert_same(rows.select("sku_text", "sku_name", "reasons"), [(*name, "") for name in names.items()])
 
 

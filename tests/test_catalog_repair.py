@@ -7,6 +7,8 @@ from tillbook.analytics.catalog_repair import alias_suggestions, rule_proposals
 from tillbook.queries import audits
 from tillbook.sources.feeds import Feeds
 
+SKU = {"link_id": "string", "sku_name": "string"}
+
 
 def edits(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
@@ -25,8 +27,9 @@ def nearest(name: str, candidates: list[str]) -> tuple:
 
 def test_suggestions_for_the_sample_shop(spark, sample):
     catalog = grouped(defined_rows("cost_catalog", sample), "link_id")
+    names = {listing: [row.sku_name for row in rows] for listing, rows in catalog.items()}
     expected = [
-        (sku.link_id, sku.sku_name, sku.sub_order_count, *nearest(sku.sku_name, [row.sku_name for row in catalog[sku.link_id]]))
+        (sku.link_id, sku.sku_name, sku.sub_order_count, *nearest(sku.sku_name, names.get(sku.link_id, [])))
         for sku in defined_rows("check_catalog_coverage", sample)
     ]
     assert_same(audits.sku_alias_suggestions(spark, sample), expected)
@@ -34,14 +37,16 @@ def test_suggestions_for_the_sample_shop(spark, sample):
 
 def test_distances_count_code_points_of_whole_names(spark):
     names = ["🎁红", "✨红", "🎀蓝色", "Mint", "é", "长" * 3000 + "甲", "长" * 3000 + "乙乙乙乙"]
-    missing = ["红", "🎁蓝色", "mint ", "", "é", "长" * 3000 + "乙乙乙", "nothing like them"]
+    missing = ["红", "🎁蓝色", "mint ", "", "e\u0301", "长" * 3000 + "乙乙乙", "nothing like them"]
     suggestions = alias_suggestions(
-        frame(spark, {"link_id": "string", "sku_name": "string", "sub_order_count": "int"}, [("L", name, 1) for name in missing]),
-        frame(spark, {"link_id": "string", "sku_name": "string"}, [("L", name) for name in names]),
+        frame(spark, SKU | {"sub_order_count": "int"}, [("L", name, 1) for name in missing]),
+        frame(spark, SKU, [("L", name) for name in names]),
     )
+    # A shared beginning adds no edits, so the plain search here can work on a shorter one.
     short = [name.replace("长" * 3000, "长" * 30) for name in names]
     expected = [nearest(name.replace("长" * 3000, "长" * 30), short) for name in missing]
-    assert_same(suggestions, [("L", name, 1, names[short.index(best)], *rest) for name, (best, *rest) in zip(missing, expected)])
+    in_full = [("L", name, 1, names[short.index(best)], *rest) for name, (best, *rest) in zip(missing, expected)]
+    assert_same(suggestions, in_full)
 
 
 def test_spoiled_rules_are_recovered(spark, sample):
@@ -59,9 +64,10 @@ def test_spoiled_rules_are_recovered(spark, sample):
     proposals = {row.link_id: row for row in proposed.collect()}
     assert {row.problem for row in proposals.values()} == {"no_rule", "unusable_rule", "wrong_rule"}
     assert all(row.costed_now < row.costed_if_applied <= row.sub_order_count for row in proposals.values())
-    right_sheet = [listing for listing in held_out if listing in proposals and proposals[listing].sheet == rules[listing]["sheet"]]
+    right_sheet = [name for name in held_out if name in proposals and proposals[name].sheet == rules[name]["sheet"]]
     assert len(right_sheet) >= 0.95 * len(held_out)
 
-    repaired = arrow_table("listing_rules", (texts | {listing: row.rule_json for listing, row in proposals.items()}).items())
+    applied = texts | {listing: row.rule_json for listing, row in proposals.items()}
+    repaired = arrow_table("listing_rules", applied.items())
     costed = grouped(defined_rows("costed_orders", sample, listing_rules=repaired), "link_id")
     assert sum(len(costed[listing]) for listing in held_out) >= 0.95 * sum(len(sold[listing]) for listing in held_out)

@@ -33,9 +33,10 @@ def write_sellers_files(folder) -> None:
         content = export(feed, [row for row in rows if row.get("bill_type", feed) == feed])
         unpacked = zipfile.ZipFile(io.BytesIO(content)).read("bill.xlsx") if feed == "credit_buy" else content
         (folder / "downloads" / name).write_bytes(unpacked)
-    sheets = {tab: text_rows([cells for sheet, _, cells in data["price_rows"] if sheet == tab], first=4) for tab in "AB"}
+    sheets = {tab: text_rows([row[2] for row in data["price_rows"] if row[0] == tab], first=4) for tab in "AB"}
     (folder / "prices").write_bytes(workbook(sheets))
-    (folder / "rules").write_text(json.dumps({listing: json.loads(rule) for listing, rule in data["listing_rules"]}, indent=2))
+    rules = {listing: json.loads(rule) for listing, rule in data["listing_rules"]}
+    (folder / "rules").write_text(json.dumps(rules, indent=2))
     (folder / "fake-orders").write_text('["T02"]')
     (folder / "manifest.xlsx").write_bytes(workbook({"list": text_rows([["备注", "订单编号"], ["x", "T01"], ["y", "T06"]])}))
 

@@ -57,7 +57,8 @@ def closed_by_sql(folder: str, span: DateRange, **replaced) -> dict[str, tuple]:
         for name, (source, time, days) in windows.items()
     }
     seen = database(folder, **cut)
-    totals = definition("period_totals").replace(str(SEASON.start), str(span.start)).replace(str(SEASON.end), str(span.end))
+    totals = definition("period_totals").replace(str(SEASON.start), str(span.start))
+    totals = totals.replace(str(SEASON.end), str(span.end))
     days = [str(day) for (day,) in seen.sql(definition("costed_orders")).select("order_date").fetchall()]
     counts = {day: days.count(day) for day in span.days}
     ((_, ad_charge),) = seen.sql(definition("ad_spend")).fetchall()
@@ -91,12 +92,22 @@ def test_overview_has_every_day_and_the_range(archive):
     [
         (
             tables.PAYABLES_BY_SKU,
-            [("L1", "红色", True, 1, 0, 10, 0), ("L1", "红色", False, 7, 40, 88, 22), ("L2", "6mm-蓝色", False, 2, 26, 50, 25)],
+            [
+                ("L1", "红色", True, 1, 0, 10, 0),
+                ("L1", "红色", False, 7, 40, 88, 22),
+                ("L2", "6mm-蓝色", False, 2, 26, 50, 25),
+            ],
+        ),
+        (
+            tables.PAYABLES_BY_FACTORY,
+            [("FA", False, 7, 40, 88, 22), ("FA", True, 1, 0, 10, 0), ("FB", False, 2, 26, 50, 25)],
         ),
-        (tables.PAYABLES_BY_FACTORY, [("FA", False, 7, 40, 88, 22), ("FA", True, 1, 0, 10, 0), ("FB", False, 2, 26, 50, 25)]),
         (
             tables.PROFIT_BY_SKU,
-            [amounts("L2", "6mm-蓝色", 2, 2, 2, -2.55, 1, 2, -2.55, 1), amounts("L1", "红色", 9, 8, 6, 15.5, 1, 5, 16.3, 1)],
+            [
+                amounts("L2", "6mm-蓝色", 2, 2, 2, -2.55, 1, 2, -2.55, 1),
+                amounts("L1", "红色", 9, 8, 6, 15.5, 1, 5, 16.3, 1),
+            ],
         ),
         (tables.GMV_REFUNDS_BY_SKU, [("L2", "6mm-蓝色", 2, 50, 25), ("L1", "红色", 8, 98, 22)]),
     ],
@@ -108,7 +119,8 @@ def test_summaries_are_stored_in_report_order(archive, table, expected):
 
 def test_the_ledger_is_stored_newest_first(spark, inputs, store):
     order_ledger(spark, inputs, store.folder.location)
-    ids = [sub for file in local_files(store.paths(tables.LEDGER)) for sub in pq.read_table(file)["sub_trade_id"].to_pylist()]
+    files = local_files(store.paths(tables.LEDGER))
+    ids = [sub for file in files for sub in pq.read_table(file)["sub_trade_id"].to_pylist()]
     assert ids == "S10 S11 S08 S07 S05 S06 S04 S03 S02 S01 S12".split()
 
 

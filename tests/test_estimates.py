@@ -14,7 +14,8 @@ def test_distinct_orders_and_waybills_at_every_level(spark, roughened):
     for row in defined_rows("timed_rows", roughened):
         if None not in (row.payment_id, row.link_id, row.order_date):
             week = str(row.order_date - timedelta(row.order_date.weekday()))
-            for key in [("listing_week", row.link_id, week), ("listing", row.link_id, "*"), ("week", "*", week), ("all", "*", "*")]:
+            levels = ("listing_week", "listing", "week", "all")
+            for key in zip(levels, (row.link_id, row.link_id, "*", "*"), (week, "*", week, "*")):
                 groups[key].append(row)
     estimates = insights.approx_distinct_orders(spark, roughened).collect()
     assert sorted(row[:4] for row in estimates) == sorted((*key, len(rows)) for key, rows in groups.items())
@@ -36,7 +37,8 @@ def test_profit_quantiles_are_profits_of_about_the_right_rank(spark, roughened):
         ordered, slack = sorted(profits[estimate[:2]]), 0.01 * estimate.done_count + 1
         for share, value in zip((0.05, 0.5, 0.95), estimate[3:]):
             assert value in ordered
-            assert bisect_left(ordered, value) + 1 - slack <= share * len(ordered) <= bisect_right(ordered, value) + slack
+            first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+            assert first - slack <= share * len(ordered) <= last + slack
 
 
 def test_advertising_is_shared_to_the_cent(spark, roughened):

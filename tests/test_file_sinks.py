@@ -12,7 +12,17 @@ from tillbook.plans.stages import publish_catalog_template
 from tillbook.schemas import MONEY
 from tillbook.sinks.workbooks import write_workbooks
 
-AWKWARD = ["007700000000000000015882", " 黑&白<新> ", '"a",\\"b"\\', "🎁\t❤️　", "a\nb", "a\rb", "a\r\nb", "#]]>", "_x0041_\x01"]
+AWKWARD = [
+    "007700000000000000015882",
+    " 黑&白<新> ",
+    '"a",\\"b"\\',
+    "🎁\t❤️\u3000",
+    "a\nb",
+    "a\rb",
+    "a\r\nb",
+    "#]]>",
+    "_x0041_\x01",
+]
 
 
 def cells(path) -> list[dict]:
@@ -21,7 +31,8 @@ def cells(path) -> list[dict]:
 
 def test_long_reports_continue_in_order_and_a_rerun_leaves_nothing_stale(spark, tmp_path):
     columns = {"folder": "string", "place": "int", "name": "string", "amount": MONEY, "flag": "boolean"}
-    rows = frame(spark, columns, [("full", -place, name, place or None, place > 1) for place, name in enumerate(AWKWARD)])
+    values = [("full", -place, name, place or None, place > 1) for place, name in enumerate(AWKWARD)]
+    rows = frame(spark, columns, values)
     folders = frame(spark, {"folder": "string"}, [("full",), ("blank",)])
     written = write_workbooks(rows, folders, str(tmp_path), "报表", [F.desc("place")], rows_per_workbook=4)
     parts = ["full/报表.xlsx", "full/报表-2.xlsx", "full/报表-3.xlsx"]

@@ -83,11 +83,13 @@ def test_amount_texts(spark):
 
 
 def test_count_texts(spark):
-    check(spark, parse_count("given"), {"2": 2, "2.0": 2, " 3e1": 30, "-1": -1, "2.5": None, "3000000000": None, "两": None})
+    counts = {"2": 2, "2.0": 2, " 3e1": 30, "-1": -1}
+    check(spark, parse_count("given"), counts | dict.fromkeys(["2.5", "3000000000", "两"]))
 
 
 def test_cents_go_half_to_even_and_print_without_a_second_zero(spark):
-    cases = {"0.125": "0.12", "0.135": "0.14", "-13.805": "-13.8", "66": "66.0", "-0.004": "0.0", "1234567890": "1234567890.0"}
+    cases = {"0.125": "0.12", "0.135": "0.14", "-13.805": "-13.8", "-0.004": "0.0"}
+    cases |= {"66": "66.0", "1234567890": "1234567890.0"}
     check(spark, amount_text(cents("given")), cases, MONEY)
 
 
@@ -105,6 +107,7 @@ def test_commission_rate_and_discount_follow_the_exact_quotients(spark):
         )
         for number, (paid, settled, price, quantity) in enumerate(rows)
     ]
-    columns = {"number": "int", **dict.fromkeys(["refund_fee", "sub_paid", "settle_amount", "price"], MONEY), "quantity": "int"}
+    amount_columns = dict.fromkeys(["refund_fee", "sub_paid", "settle_amount", "price"], MONEY)
+    columns = {"number": "int", **amount_columns, "quantity": "int"}
     given = frame(spark, columns, [(number, 0, *row) for number, row in enumerate(rows)])
     assert_same(given.selectExpr("number", measures.COMMISSION_RATE, measures.REAL_DISCOUNT), expected)

@@ -47,7 +47,7 @@ def test_fake_orders_outscore_real_ones(results, real_paid):
 def test_refunded_sub_orders_outscore_others(results, real_detail):
     splits = {row.sub_trade_id: row.split for row in results["refund_risk_scores"]}
     assert splits == {
-        row.sub_trade_id: "train" if row.order_date < date(2024, 11, 20) else "test" if row.order_date <= date(2024, 12, 8) else "recent"
+        row.sub_trade_id: ("train", "test", "recent")[bisect([date(2024, 11, 20), date(2024, 12, 9)], row.order_date)]
         for row in real_detail
     }
     assert share_ranked_right(results["refund_risk_scores"], "high_refund") >= 0.58
@@ -55,10 +55,12 @@ def test_refunded_sub_orders_outscore_others(results, real_detail):
 
 def test_profit_estimates_beat_the_mean(results, real_detail):
     splits = grouped(results["open_order_profit_estimate"], "split")
-    assert sorted(row.sub_trade_id for row in splits["open"]) == sorted(row.sub_trade_id for row in real_detail if not row.trade_done)
+    still_open = sorted(row.sub_trade_id for row in real_detail if not row.trade_done)
+    assert sorted(row.sub_trade_id for row in splits["open"]) == still_open
     assert np.isfinite([row.estimated_profit for row in splits["open"]]).all()
     mean = np.mean([float(row.profit) for row in splits["train"]])
-    errors = np.abs([(float(row.profit) - row.estimated_profit, float(row.profit) - mean) for row in splits["test"]]).mean(axis=0)
+    misses = [(float(row.profit) - row.estimated_profit, float(row.profit) - mean) for row in splits["test"]]
+    errors = np.abs(misses).mean(axis=0)
     assert errors[0] <= 0.8 * errors[1]
 
 
@@ -120,7 +122,12 @@ def test_frequent_sets_of_the_sample_shop(results, real_paid):
     orders = {listing: {row.trade_id for row in rows} for listing, rows in grouped(real_paid, "link_id").items()}
     level, expected = {(listing,): members for listing, members in orders.items()}, []
     while level:
-        grown = {(*found, listing): members & orders[listing] for found, members in level.items() for listing in orders if listing > found[-1]}
+        grown = {
+            (*found, listing): members & orders[listing]
+            for found, members in level.items()
+            for listing in orders
+            if listing > found[-1]
+        }
         level = {found: members for found, members in grown.items() if len(members) >= 3}
         expected += [("|".join(found), len(found), len(members)) for found, members in level.items()]
     assert expected
@@ -137,7 +144,7 @@ def test_one_line_orders_raise_the_threshold(spark):
 def test_segments_are_tight(results, real_detail):
     skus, expected = results["sku_segments"], []
     for sku, rows in grouped([row for row in real_detail if row.trade_done], "link_id", "sku_name").items():
-        paid, profit, refunds = (float(sum(getattr(row, name) for row in rows)) for name in ("sub_paid", "profit", "refund_fee"))
+        paid, profit, refunds = map(float, np.sum([(row.sub_paid, row.profit, row.refund_fee) for row in rows], axis=0))
         if len(rows) >= 3 and paid > 0:
             expected.append((*sku, np.log(len(rows)), profit / paid, refunds / paid))
     assert_same([list(vars(row).values())[:5] for row in skus], expected)

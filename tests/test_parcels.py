@@ -23,7 +23,8 @@ def searched(rows, fake_ids) -> tuple[list[tuple], list[tuple]]:
             hops |= dict.fromkeys(edge, max(hops.values()) + 1)
         lines = [row for member in hops for row in by_order[member]]
         days = [str(row.order_date) for row in lines]
-        groups.append((order, min(hops), len(hops), len({row.express_no for row in lines} - {""}), min(days), max(days)))
+        waybill_count = len({row.express_no for row in lines} - {""})
+        groups.append((order, min(hops), len(hops), waybill_count, min(days), max(days)))
         if order not in fake_ids and fake_ids & set(hops):
             nearest.append((order, *min((hops[fake], fake) for fake in fake_ids & set(hops))))
     return groups, nearest
@@ -41,11 +42,15 @@ def made_up_orders(chain: int) -> list[SimpleNamespace]:
     links += [(order, "0000") for order in ids[chain - 1 : chain + 40]]
     links += [(draw.choice(ids[-40:]), f"tangle{draw.randrange(12)}") for _ in range(60)]
     links += [(order, "") for order in ids[::3]]
-    return [SimpleNamespace(trade_id=order, express_no=waybill, order_date=f"2024-11-1{draw.randrange(10)}") for order, waybill in links]
+    return [
+        SimpleNamespace(trade_id=order, express_no=waybill, order_date=f"2024-11-1{draw.randrange(10)}")
+        for order, waybill in links
+    ]
 
 
 def test_sample_shop(spark, sample):
-    groups, nearest = searched(defined_rows("paid_orders", sample), {row["trade_id"] for row in read_table(sample, "fake_orders")})
+    fake_ids = {row["trade_id"] for row in read_table(sample, "fake_orders")}
+    groups, nearest = searched(defined_rows("paid_orders", sample), fake_ids)
     assert_same(with_text_dates(audits.shipment_groups(spark, sample)), groups)
     assert_same(audits.fake_order_proximity(spark, sample), nearest)
 

@@ -47,4 +47,5 @@ def postage(row: dict, rows: list[dict]) -> int:
 def test_a_row_is_charged_if_every_newer_row_of_its_waybill_is_unshipped(spark, seed, partitions):
     rows = made_up_parcels(seed)
     allocated = allocate_postage(frame(spark, COLUMNS, rows).repartition(partitions))
-    assert_same(allocated.select("sub_trade_id", "post_fee"), [(row["sub_trade_id"], postage(row, rows)) for row in rows])
+    expected = [(row["sub_trade_id"], postage(row, rows)) for row in rows]
+    assert_same(allocated.select("sub_trade_id", "post_fee"), expected)

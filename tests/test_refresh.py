@@ -6,7 +6,17 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from tests import shop, spreadsheets
-from tests.support import amounts, arrow_table, assert_same, defined, defined_rows, frame, grouped, read_table, write_tables
+from tests.support import (
+    amounts,
+    arrow_table,
+    assert_same,
+    defined,
+    defined_rows,
+    frame,
+    grouped,
+    read_table,
+    write_tables,
+)
 from tillbook.operators.catalog import read_prices
 from tillbook.operators.revisions import as_oldest_export, cost_as_of_order
 from tillbook.plans import refresh, tables
@@ -42,7 +52,8 @@ def test_a_refreshed_detail_equals_one_built_from_the_merged_orders(spark, rough
     new = {row.sub_trade_id: row for row in defined_rows("profit_detail", roughened, sub_orders=merged)}
     expected = []
     for sub, row in (old | new).items():
-        figures = [getattr(side.get(sub), name, None) for name in ("post_fee", "fac_payment", "profit") for side in (old, new)]
+        sides = (old.get(sub), new.get(sub))
+        figures = [getattr(side, name, None) for name in ("post_fee", "fac_payment", "profit") for side in sides]
         if figures[0::2] != figures[1::2]:
             change = "insert" if sub not in old else "delete" if sub not in new else "update"
             expected.append((sub, change, row.order_date, *figures))
@@ -66,7 +77,8 @@ def test_a_refresh_moves_postage_and_leaves_other_days_untouched(spark, tmp_path
 
 def test_late_bills_against_two_separate_details(spark, roughened):
     cut_off = date(2024, 11, 30)
-    known = {name: pq.read_table(f"{roughened}/{name}.parquet").filter(pc.field("bill_date") <= cut_off) for name in BILL_TABLES}
+    in_time = pc.field("bill_date") <= cut_off
+    known = {name: pq.read_table(f"{roughened}/{name}.parquet").filter(in_time) for name in BILL_TABLES}
     early = {row.sub_trade_id: row for row in defined_rows("profit_detail", roughened, **known)}
     expected = []
     for day, final in grouped(defined_rows("profit_detail", roughened), "order_date").items():
@@ -81,7 +93,8 @@ def test_late_bills_against_two_separate_details(spark, roughened):
 def test_price_sheets_may_be_applied_newest_first_and_twice(spark, sample, store):
     saved = sorted(spreadsheets.saved_price_rows(sample), key=lambda row: (row["exported_at"], row["export_id"]))
     newest = {row["sheet"]: row["export_id"] for row in saved}
-    sheets = [row for row in [*read_table(sample, "price_rows"), *saved] if newest.get(row["sheet"]) == row.get("export_id")]
+    every_edition = [*read_table(sample, "price_rows"), *saved]
+    sheets = [row for row in every_edition if newest.get(row["sheet"]) == row.get("export_id")]
     sheet_of = {rule.link_id: rule.sheet for rule in defined_rows("parsed_listing_rules", sample)}
     original = {(row.link_id, row.sku_name): row.cost for row in defined_rows("cost_catalog", sample)}
     expected = [
@@ -113,7 +126,8 @@ def test_each_sub_order_gets_the_latest_earlier_quote(spark, sample):
 
 def test_a_quote_of_the_very_moment_counts_and_ties_go_to_the_later_file(spark):
     sku = {"link_id": "string", "sku_name": "string", "cost": MONEY}
-    quotes = [("L", "a", cost, moment, cost) for cost, moment in [(6, "2024-11-03 01:30"), (5, "2024-11-03 01:30"), (7, "2024-11-04")]]
+    saved_at = {6: "2024-11-03 01:30", 5: "2024-11-03 01:30", 7: "2024-11-04"}
+    quotes = [("L", "a", number, moment, number) for number, moment in saved_at.items()]
     orders = [("L", "a", 4, sub, 2, time) for sub, time in [("before", "2024-11-3 1:29:59"), ("", "2024-11-3 1:30:0")]]
     costs = cost_as_of_order(
         frame(spark, {**sku, "sub_trade_id": "string", "quantity": "int", "created_time": "string"}, orders),

@@ -44,11 +44,12 @@ def plan(rows, capsys, mode="formatted") -> str:
 
 
 def test_hot_keys_are_split_in_consecutive_joins_that_feed_an_aggregate(spark, capsys):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "sha2(string(id), 256) AS load")
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    rows = numbers.selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "sha2(string(id), 256) AS load")
     first, second = (rows.groupBy("key").agg(F.count("*").alias(name)) for name in ("first", "second"))
     with configured(spark, AS_IF_HUGE):
         joined = join_skewed(join_skewed(rows, first, ["key"], "left"), second, ["key"], "left")
-        totals = joined.groupBy("key").agg(F.max("load"), F.sum(F.col("first") + F.col("second")).alias("sum")).where("sum > 2")
+        totals = joined.groupBy("key").agg(F.max("load"), F.expr("sum(first + second) AS sum")).where("sum > 2")
         assert [row.sum for row in totals.collect()] == [2 * 20_000**2]
         assert plan(totals, capsys, "simple").count("SortMergeJoin(skew=true)") == 2
 
@@ -69,7 +70,10 @@ def test_copies_collapse_without_a_shuffle(spark):
 
 def test_running_figures_carry_over_between_slices(spark):
     draw = random.Random(3)
-    rows = [(draw.choice(["hot", "hot", "cold", None]), place, draw.randint(-9, 9), draw.choice([None] * 40 + [place])) for place in range(900)]
+    rows = [
+        (draw.choice(["hot", "hot", "cold", None]), place, draw.randint(-9, 9), draw.choice([None] * 40 + [place]))
+        for place in range(900)
+    ]
     expected = []
     for _, members in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
         _, places, values, marks = zip(*members)
@@ -79,7 +83,8 @@ def test_running_figures_carry_over_between_slices(spark):
     with configured(spark, AS_IF_HUGE):
         result = running(given, ["kind"], ["place"], sums={"reached": "value"}, maxima={"latest": "mark"})
         assert_same(result.select("place", "reached", "latest", "reached_end"), expected)
-        assert result.where("kind = 'hot' AND reached IS NOT NULL").select(F.spark_partition_id()).distinct().count() > 5
+        hot_rows = result.where("kind = 'hot' AND reached IS NOT NULL")
+        assert hot_rows.select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_exact_quantiles_take_the_lower_middle_and_skip_nulls(spark):
@@ -90,7 +95,8 @@ def test_exact_quantiles_take_the_lower_middle_and_skip_nulls(spark):
 def test_days_are_filled_up_to_the_last_of_any_key(spark):
     rows = [("a", "2024-11-02", 1), ("a", "2024-11-04", 2), ("b", "2024-11-03", 3)]
     filled = fill_days(frame(spark, {"kind": "string", "day": "date", "units": "int"}, rows), "kind", "day")
-    assert_same(filled.selectExpr("kind", "string(day)", "units"), [*rows, ("a", "2024-11-03", 0), ("b", "2024-11-04", 0)])
+    added = [("a", "2024-11-03", 0), ("b", "2024-11-04", 0)]
+    assert_same(filled.selectExpr("kind", "string(day)", "units"), rows + added)
 
 
 @pytest.mark.parametrize(("feed", "column"), [("settlements", "bill_date"), ("refunds", "apply_time")])

@@ -116,7 +116,7 @@ def test_balances_and_their_quarantine(spark, arrivals, store, roughened):
 def test_settlement_match(arrivals, store, run_with_a_stop, roughened):
     run_with_a_stop(
         lambda half: arrivals.deliver(half, "sub_orders", "settlements"),
-        lambda: bills.follow_settlements(arrivals.feeds.stream("sub_orders"), arrivals.feeds.stream("settlements"), store),
+        lambda: bills.follow_settlements(*map(arrivals.feeds.stream, ("sub_orders", "settlements")), store),
     )
     assert_same(bills.read_settlement_matches(store), defined("stream_settlement_match", roughened))
 

@@ -40,7 +40,12 @@ def faulty_books(spark, tmp_path_factory):
         ],
         "settlements": [("S02", "null_field")],
         "marketing_bills": [("S03", "null_field")],
-        "fee_bills": [("S01", "repeated_id"), ("S01", "null_field,repeated_id"), ("S03", "null_field"), ("S03", "unknown_type")],
+        "fee_bills": [
+            ("S01", "repeated_id"),
+            ("S01", "null_field,repeated_id"),
+            ("S03", "null_field"),
+            ("S03", "unknown_type"),
+        ],
         "refunds": [("S07", "conflicting_status")] * 3,
         UNCOSTED: [("S06", "no_catalog_row")],
     }.items(),
@@ -54,9 +59,10 @@ def test_the_other_paid_rows_stay(faulty_books):
 
 
 def test_order_totals_are_judged_on_the_unrounded_mean(spark):
-    stated = {"within": [3, 3.0001, 3.0001], "at the limit": [3.0001] * 3, "one missing": [3, 3, None], "none": [None] * 3}
+    stated = {"within": [3, 3.0001, 3.0001], "at the limit": [3.0001] * 3, "a gap": [3, 3, None], "none": [None] * 3}
     rows = [{"trade_id": order, "order_paid": paid, "sub_paid": 1} for order, lines in stated.items() for paid in lines]
-    assert_same(unbalanced_orders(frame(spark, "sub_orders", rows)), [("at the limit", 3, 3.0001, 3), ("none", 3, None, 3)])
+    unbalanced = unbalanced_orders(frame(spark, "sub_orders", rows))
+    assert_same(unbalanced, [("at the limit", 3, 3.0001, 3), ("none", 3, None, 3)])
 
 
 def test_gate_publishes_clean_books_and_then_refuses_faulty_ones(spark, tmp_path, faulty_books):

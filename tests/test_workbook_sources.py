@@ -24,31 +24,45 @@ STYLES = (
 
 
 def downloads(spark, *files, first_id=0):
-    rows = [(number, feed, f"{feed}.xlsx", "2024-10-20", content) for number, (feed, content) in enumerate(files, first_id)]
+    rows = [(number, feed, "download", "2024-10-20", content) for number, (feed, content) in enumerate(files, first_id)]
     return frame(spark, "export_files", rows)
 
 
 def test_sample_downloads_read_as_a_naive_reader_reads_them(spark, sample):
-    names = ["land_exports", "stream_export_landing", *(f"scan_{kind}" for kind in ("order_workbooks", "zipped_bills", "manifest_workbooks", "price_workbooks"))]
+    scans = ["scan_order_workbooks", "scan_zipped_bills", "scan_manifest_workbooks", "scan_price_workbooks"]
+    names = ["land_exports", "stream_export_landing", *scans]
     results = {name: started.result() for name, started in start_queries(spark, sample, names).items()}
     log, landed = spreadsheets.landed_by_hand(sample)
     assert_same(results["land_exports"], log)
     assert_same(results["scan_order_workbooks"], landed["orders"])
 
-    bills = [row | {"feed": feed, "amount": row[amount]} for feed, amount in exports.BILL_AMOUNTS.items() for row in landed[feed]]
-    assert_same(results["scan_zipped_bills"], [map(row.get, results["scan_zipped_bills"].column_names) for row in bills])
+    bills = [
+        row | {"feed": feed, "amount": row[amount]}
+        for feed, amount in exports.BILL_AMOUNTS.items()
+        for row in landed[feed]
+    ]
+    scanned = results["scan_zipped_bills"]
+    assert_same(scanned, [map(row.get, scanned.column_names) for row in bills])
 
     listed = [(row["trade_id"], row["export_id"]) for row in landed["manifest"] if row["trade_id"]]
     rows, files = Counter(order for order, _ in listed), Counter(order for order, _ in set(listed))
     assert_same(results["scan_manifest_workbooks"], [(order, rows[order], files[order]) for order in rows])
 
     prices = [
-        (row["export_id"], row["sheet"], row["row_idx"], row["cells"][0], *(spreadsheets.typed(row["cells"][at], MONEY) for at in (2, 3, 6)), row["cells"][10])
+        (
+            row["export_id"],
+            row["sheet"],
+            row["row_idx"],
+            row["cells"][0],
+            *(spreadsheets.typed(row["cells"][at], MONEY) for at in (2, 3, 6)),
+            row["cells"][10],
+        )
         for row in spreadsheets.saved_price_rows(sample)
     ]
     assert_same(results["scan_price_workbooks"], prices)
 
-    statuses, sums = Counter((feed, status) for _, feed, status, _ in log), {"orders": "sub_paid", **exports.BILL_AMOUNTS}
+    statuses = Counter((feed, status) for _, feed, status, _ in log)
+    sums = {"orders": "sub_paid", **exports.BILL_AMOUNTS}
     summary = [
         (
             feed,
@@ -64,16 +78,21 @@ def test_sample_downloads_read_as_a_naive_reader_reads_them(spark, sample):
 
 
 def test_every_way_of_storing_a_cell(spark):
-    strings = '<si><r><t>00</t></r><r><rPr><b/></rPr><t xml:space="preserve">7 </t></r><rPh><t>hint</t></rPh></si><si><t/></si>'
+    strings = (
+        '<si><r><t>00</t></r><r><rPr><b/></rPr><t xml:space="preserve">7 </t></r><rPh><t>hint</t></rPh></si>'
+        "<si><t/></si>"
+    )
     rows = (
         '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" s="1"><v>45599.0624999999</v></c></row>'
         '<row r="4"><c r="A4" t="s"><v>1</v></c><c r="B4" s="1"/></row>'
-        '<row><c><v>300000000015898718099999</v></c><c t="str"><f>A1</f><v>stored</v></c><c s="3"><v>45599</v></c></row>'
+        '<row><c><v>300000000015898718099999</v></c><c t="str"><f>A1</f><v>stored</v></c>'
+        '<c s="3"><v>45599</v></c></row>'
         '<row r="9"><c r="A9" t="inlineStr"><is><t>a_x000D_&amp;</t></is></c><c s="2"><v>45599</v></c>'
         '<c t="d"><v>2024-11-03T01:02:03</v></c></row>'
         '<row r="10"><c r="AB10"><v>1</v></c></row>'
     )
-    usual = workbook({"first": MANIFEST_HEADER + rows, "second": MANIFEST_HEADER + text_rows([["no"]], 2)}, strings, STYLES)
+    tabs = {"first": MANIFEST_HEADER + rows, "second": MANIFEST_HEADER + text_rows([["no"]], 2)}
+    usual = workbook(tabs, strings, STYLES)
     dated = MANIFEST_HEADER + '<row r="2"><c r="C2" s="1"><v>1.5</v></c></row>'
     from_1904 = workbook({"only": dated}, styles=STYLES, settings='<workbookPr date1904="1"/>')
     expected = [
@@ -121,7 +140,7 @@ def test_bad_files_are_listed_and_good_ones_are_landed_once(spark, store):
 
 
 def test_hand_kept_json(spark, tmp_path):
-    (tmp_path / "fake-1.json").write_text('﻿[\n"007", null,\n" 007", "007", 300000000015898718099999\n]', "utf-8")
+    (tmp_path / "fake-1.json").write_text('\ufeff[\n"007", null,\n" 007", "007", 300000000015898718099999\n]', "utf-8")
     (tmp_path / "fake-2.json").write_text("[]")
     (tmp_path / "rules.json").write_text('{"01": {"sheet": "甲", "replace_char": {"b": "", "a": ""}}}', "utf-8")
     (tmp_path / "broken.json").write_text('["007",')
