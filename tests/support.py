@@ -129,7 +129,6 @@ def assert_same(actual, expected) -> None:
     for got, wanted in zip(actual, expected):
         if got != wanted:
             assert got == tuple(map(_within_float_error, wanted))
-            assert got == close
     assert len(actual) == len(expected)
 
 

@@ -1,5 +1,6 @@
 """Models are judged on days that they did not learn from; exact results against brute force."""
 
+from bisect import bisect
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
