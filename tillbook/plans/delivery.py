@@ -58,7 +58,7 @@ def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
     Fails if a workbook cannot be read.
     """
     headers = {title: [column] for title, column in _CONTROL_COLUMNS.items()}
-    spread_out = files.repartition(2 * files.sparkSession.sparkContext.defaultParallelism)
+    spread_out = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism)
     unpacked = workbooks.unpack_by_header(with_content(spread_out, folder), "report", headers)
     sums = named(row_count="sum(row_count)", amount=total(workbooks.typed_cell(0, MONEY)))
     return workbooks.strictly(unpacked, "file").groupBy("period", "report").agg(*sums)

@@ -22,7 +22,7 @@ from tillbook.workspace import materialize
 send_with_tasks(__name__, xlsx.__name__)
 
 # Well below what a sheet can hold, so that a workbook opens quickly and a long report is written by many tasks.
-ROWS_PER_WORKBOOK = 50_000
+ROWS_PER_WORKBOOK = 25_000
 
 _WRITTEN = pa.schema([("folder", pa.string()), ("part", pa.int64()), ("file", pa.string())])
 
@@ -50,14 +50,14 @@ def write_workbooks(
         _parts=f"(_line_end - 1) div {rows_per_workbook} + 1",
     )
     openers = derive(folders.select("folder"), _line="0L", _part="1L", _parts="1L")
-    cells = ", ".join(_cell_xml(f"`{name}`", kind) for name, kind in columns)
+    row = f"concat('<row>', {', '.join(_cell_xml(f'`{name}`', kind) for name, kind in columns)}, '</row>')"
     rendered = (
         union_all([numbered, openers])
-        .repartition("folder", "_part")
+        .repartition(_writers(rows), "folder", "_part")
         .sortWithinPartitions("folder", "_part", "_line")
-        .select("folder", "_part", "_parts", *named(xml=f"if(_line = 0, '', concat('<row>', {cells}, '</row>'))"))
+        .select("folder", "_part", "_parts", *named(xml=f"binary(if(_line = 0, '', {row}))"))
     )
-    header = xlsx.text_row(name for name, _ in columns)
+    header = xlsx.header_row(name for name, _ in columns)
     uri = Folder(rows.sparkSession, root).uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,16 +75,18 @@ def write_workbooks(
     return materialize(rendered.mapInArrow(write_partition, "folder string, part bigint, file string"))
 
 
-def write_texts(texts: DataFrame, root: str) -> None:
-    """Write each row's `text` as UTF-8 to its `file` below `root`, replacing a file of that name."""
+def write_texts(texts: DataFrame, root: str) -> DataFrame:
+    """Write each row's `text` as UTF-8 to its `file` below `root`, replacing any of that name. Returns the names."""
     uri = Folder(texts.sparkSession, root).uri
 
-    def write_partition(rows) -> None:
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = _Target(uri)
-        for row in rows:
-            target.write(row.file, row.text.encode())
+        for batch in batches:
+            for row in batch.to_pylist():
+                target.write(row["file"], row["text"].encode())
+            yield batch.select(["file"])
 
-    texts.select("file", "text").foreachPartition(write_partition)
+    return materialize(texts.select("file", "text").mapInArrow(write_partition, "file string"))
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
@@ -123,7 +125,13 @@ class _Target:
         self._files.move(draft, f"{self._root}/{name}")
 
 
-def _empty_parts_after(target: _Target, folder: str, title: str, last_part: int, header: str) -> None:
+def _writers(rows: DataFrame) -> int:
+    """A fixed number of tasks. Spark would size them by bytes, which understates the work of rendering."""
+    spark = rows.sparkSession
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _empty_parts_after(target: _Target, folder: str, title: str, last_part: int, header: bytes) -> None:
     for part in count(last_part + 1):
         if not target.exists(name := _file_name(folder, title, part)):
             return
@@ -142,5 +150,7 @@ def _cell_xml(column: str, kind: str) -> str:
         cell = f"'<c><v>', {column}, '</v></c>'"
     else:
         text = f"replace(replace(replace(string({column}), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-        cell = f"'{xlsx.TEXT_CELL_START}', {text}, '{xlsx.TEXT_CELL_END}'"
+        bare = rf"btrim(string({column}), ' \t\n') = string({column})"
+        opening = f"""if({bare}, '<c t="inlineStr"><is><t>', '<c t="inlineStr"><is><t xml:space="preserve">')"""
+        cell = f"{opening}, {text}, '</t></is></c>'"
     return f"nvl(concat({cell}), '<c/>')"

@@ -12,12 +12,11 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 SHEET_ROW_LIMIT = 1_048_576
-TEXT_CELL_START = '<c t="inlineStr"><is><t xml:space="preserve">'
-TEXT_CELL_END = "</t></is></c>"
 
 # What a cut-off, corrupt, encrypted or foreign file raises while it is being read.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
@@ -27,7 +26,9 @@ _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_SUSPECT_BYTES = bytes([*range(0x20), ord("_"), 0xEF])
 
+_PIECE_BYTES = 16_384
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -57,6 +58,7 @@ class Workbook:
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         self._strings = [_text(item) for item in self._xml(by_kind.get("sharedStrings"))]
         self._date_styles = _date_styles(self._xml(by_kind.get("styles")))
+        self._position = cache(_position)
 
     @classmethod
     def from_zip(cls, content: bytes) -> "Workbook":
@@ -70,34 +72,43 @@ class Workbook:
 
     def rows(self, tab: str, columns: Collection[int] | None = None) -> Iterator[SheetRow]:
         """The rows of `tab` that have any non-empty cell, with only the wanted `columns` filled in."""
-        number, positions = 0, {}
+        number = 0
+        for row in self._row_elements(tab):
+            number = int(row.get("r", number + 1))
+            cells, moments, column = {}, {}, -1
+            for cell in row:
+                address = cell.get("r")
+                column = self._position(address.rstrip("0123456789")) if address else column + 1
+                if (columns is None or column in columns) and (text := self._stored(cell)):
+                    cells[column], kind = text, cell.get("t", "n")
+                    if kind == "d" or (kind == "n" and cell.get("s", "0") in self._date_styles):
+                        moments[column] = self._moment(text, kind)
+            if cells or any(map(self._stored, row)):
+                yield number, cells, moments
+
+    def _row_elements(self, tab: str) -> Iterator[ElementTree.Element]:
+        """Parse a tab piece by piece, letting go of each row once it is complete."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._zip.open(self.tabs[tab]) as sheet:
-            for _, row in ElementTree.iterparse(sheet):
-                if not row.tag.endswith("}row"):
-                    continue
-                number = int(row.get("r", number + 1))
-                value_tag, inline_tag = row.tag[:-3] + "v", row.tag[:-3] + "is"
-                cells, moments, column, filled = {}, {}, -1, False
-                for cell in row:
-                    letters = cell.get("r", "").rstrip("0123456789")
-                    if letters not in positions:
-                        positions[letters] = _position(letters)
-                    column = positions[letters] if letters else column + 1
-                    wanted = columns is None or column in columns
-                    if filled and not wanted:
-                        continue
-                    kind = cell.get("t", "n")
-                    text = _text(cell.find(inline_tag)) if kind == "inlineStr" else cell.findtext(value_tag)
-                    if text and kind in ("s", "b"):
-                        text = self._strings[int(text)] if kind == "s" else str(text in ("1", "true")).upper()
-                    filled = filled or bool(text)
-                    if text and wanted:
-                        cells[column] = text
-                        if kind == "d" or (kind == "n" and cell.get("s", "0") in self._date_styles):
-                            moments[column] = self._moment(text, kind)
-                row.clear()
-                if filled:
-                    yield number, cells, moments
+            while piece := sheet.read(_PIECE_BYTES):
+                parser.feed(piece)
+                for rows in document.iterfind("*/{*}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.iterfind("*/{*}sheetData/*")
+
+    def _stored(self, cell: ElementTree.Element) -> str | None:
+        kind, namespace = cell.get("t"), cell.tag[:-1]
+        if kind == "inlineStr":
+            return _text(cell.find(namespace + "is"))
+        value = cell.findtext(namespace + "v")
+        if value and kind == "s":
+            return self._strings[int(value)]
+        if value and kind == "b":
+            return "TRUE" if value in ("1", "true") else "FALSE"
+        return value
 
     def _moment(self, text: str, kind: str) -> str | None:
         """A date cell to the nearest second, or None if it is beyond the calendar."""
@@ -120,11 +131,12 @@ class Workbook:
         return relations
 
 
-def text_row(texts: Iterable[str]) -> str:
-    return "<row>" + "".join(TEXT_CELL_START + escape(text) + TEXT_CELL_END for text in texts) + "</row>"
+def header_row(texts: Iterable[str]) -> bytes:
+    cells = "".join(f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in texts)
+    return f"<row>{cells}</row>".encode()
 
 
-def pack(row_xml: Iterable[str]) -> bytes:
+def pack(row_xml: Iterable[bytes]) -> bytes:
     """A one-tab workbook around rendered `<row>` elements. Equal rows give equal bytes."""
     parts = {
         "[Content_Types].xml": (
@@ -147,14 +159,20 @@ def pack(row_xml: Iterable[str]) -> bytes:
         for name, xml in parts.items():
             with workbook.open(name, "w") as part:
                 part.write(xml.encode())
-        with workbook.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with io.BufferedWriter(workbook.open("xl/worksheets/sheet1.xml", "w"), _PIECE_BYTES) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for xml in row_xml:
-                sheet.write(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode())
+            sheet.writelines(map(_escaped, row_xml))
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()
 
 
+def _escaped(xml: bytes) -> bytes:
+    """Spell the characters that XML cannot hold as `_x0001_`, and protect any text that already looks like that."""
+    if len(xml.translate(None, _SUSPECT_BYTES)) == len(xml):
+        return xml
+    return _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml.decode()).encode()
+
+
 def _pointer(kind: str, target: str) -> str:
     link = f'<Relationship Id="rId1" Type="{_RELATION}/{kind}" Target="{target}"/>'
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{link}</Relationships>'
@@ -172,8 +190,8 @@ def _text(item: ElementTree.Element | None) -> str:
     """A string cell with its differently formatted pieces put together, without pronunciation hints."""
     if item is None:
         return ""
-    tag = item.tag[:-2] + "t"
-    text = "".join([piece.text or "" for run in item if not run.tag.endswith("rPh") for piece in run.iter(tag)])
+    namespace = item.tag[:-2]
+    text = "".join([piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r"))])
     return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
