@@ -41,16 +41,16 @@ def write_sellers_files(folder) -> None:
     (folder / "manifest.xlsx").write_bytes(workbook({"list": text_rows([["备注", "订单编号"], ["x", "T01"], ["y", "T06"]])}))
 
 
-def test_from_downloads_to_delivered_reports_and_reconciliation(spark, tmp_path):
-    write_sellers_files(tmp_path)
+def paths(folder, *options) -> list[str]:
+    return [f"--{option}={folder / option}" for option in options]
 
-    def paths(*options):
-        return [f"--{option}={tmp_path / option}" for option in options]
 
-    sources = paths("downloads", "rules", "prices", "fake-orders")
-    assert main(["close-downloads", *DATES, *sources, *paths("archive", "deliver-to")], spark) == 0
+def test_from_downloads_to_delivered_reports_and_reconciliation(spark, tmp_path):
+    write_sellers_files(tmp_path)
+    sources = paths(tmp_path, "downloads", "rules", "prices", "fake-orders")
+    assert main(["close-downloads", *DATES, *sources, *paths(tmp_path, "archive", "deliver-to")], spark) == 0
     manifest = f"--manifest={tmp_path}/manifest.xlsx"
-    assert main(["reconcile", *DATES, manifest, *paths("archive", "output", "deliver-to")], spark) == 0
+    assert main(["reconcile", *DATES, manifest, *paths(tmp_path, "archive", "output", "deliver-to")], spark) == 0
     lines = {file.read_text("utf-8") for file in (tmp_path / "deliver-to" / shop.SPAN.label).glob("*.txt")}
     assert lines == {
         "总货款: 66.0",
@@ -61,10 +61,21 @@ def test_from_downloads_to_delivered_reports_and_reconciliation(spark, tmp_path)
     }
 
 
+def test_landed_feeds_pass_a_strict_close_until_a_download_is_broken(spark, tmp_path, capsys):
+    write_sellers_files(tmp_path)
+    strict = [*DATES, *paths(tmp_path, "rules", "prices", "fake-orders", "archive", "findings")]
+    assert main(["land", *paths(tmp_path, "downloads"), f"--output={tmp_path}/landed"], spark) == 0
+    assert main(["close", *strict, *paths(tmp_path, "landed")], spark) == 0
+    assert "12.95" in capsys.readouterr().out
+
+    (tmp_path / "downloads" / "orders-2.xlsx").write_text("an error page, made up for the test")
+    assert main(["close-downloads", *strict, *paths(tmp_path, "downloads")], spark) == 1
+    assert "rejected_files (1)" in capsys.readouterr().err
+
+
 def test_a_strict_close_fails_without_touching_the_archive(spark, tmp_path, capsys):
-    folder = write_tables(tmp_path / "input", **shop.tables() | {"price_rows": []})
-    outputs = [f"--archive={tmp_path}/archive", f"--findings={tmp_path}/findings"]
-    assert main(["close", *DATES, "--input", folder, *outputs, "--empty", "refunds"], spark) == 1
+    write_tables(tmp_path / "input", **shop.tables() | {"price_rows": []})
+    assert main(["close", *DATES, *paths(tmp_path, "input", "archive", "findings"), "--empty", "refunds"], spark) == 1
     assert "catalog_coverage (2)" in capsys.readouterr().err
     assert not (tmp_path / "archive").exists()
 

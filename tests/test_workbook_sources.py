@@ -139,6 +139,12 @@ def test_bad_files_are_listed_and_good_ones_are_landed_once(spark, store):
     assert_same(rejected, [(number,) for number in range(3, len(files))])
 
 
+def test_an_export_saved_as_csv(spark, tmp_path):
+    (tmp_path / "bill.csv").write_text("备注,结算金额(元),账单日期,子订单号\nx,1.5,2024-11-03,007\ny,--,,\n", "utf-8")
+    rows = exports.conform(spark.read.csv(f"{tmp_path}/bill.csv", header=True), "credit_buy")
+    assert_same(rows, [amounts("007", 1.5, date(2024, 11, 3)), (None, None, None)])
+
+
 def test_hand_kept_json(spark, tmp_path):
     (tmp_path / "fake-1.json").write_text('\ufeff[\n"007", null,\n" 007", "007", 300000000015898718099999\n]', "utf-8")
     (tmp_path / "fake-2.json").write_text("[]")

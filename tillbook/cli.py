@@ -20,6 +20,7 @@ from tillbook.sources.feeds import Feeds
 
 _OPTIONS = {
     "input": "folder of landed tables, each named <table>.parquet",
+    "landed": "output folder of the land command, to take the portal's feeds from",
     "downloads": "folder of downloaded xlsx and zip files, each named after its feed",
     "rules": "JSON file of listing rules, keyed by listing id",
     "prices": "the price workbook",
@@ -34,6 +35,13 @@ _OPTIONS = {
     "save-as": "new Parquet folder for the result",
 }
 
+# The table that each of the seller's own files stands for, and its reader.
+_HAND_KEPT = {
+    "rules": ("listing_rules", hand_kept.read_listing_rules),
+    "prices": ("price_rows", hand_kept.read_price_workbook),
+    "fake_orders": ("fake_orders", hand_kept.read_fake_orders),
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and show the start of its result. Returns 1 if the inputs fail a strict validation."""
@@ -56,23 +64,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _close(spark: SparkSession, options: Namespace) -> DataFrame:
     """Close a date range from landed tables."""
-    feeds = Feeds(spark, options.input).without(*options.empty)
-    if options.findings:
-        gate.require_valid(Books(close.within_windows(feeds, options.span)), Store(spark, options.findings))
-    close.close_feeds(feeds, options.span, Store(spark, options.archive))
+    findings = options.findings and Store(spark, options.findings)
+    close.close_feeds(_feeds(spark, options), options.span, Store(spark, options.archive), findings)
     return _deliver(spark, options)
 
 
 def _close_downloads(spark: SparkSession, options: Namespace) -> DataFrame:
     """Close a date range straight from downloaded files and the seller's own lists."""
-    lists = Feeds(
-        spark,
-        listing_rules=hand_kept.read_listing_rules(spark, options.rules),
-        price_rows=hand_kept.read_price_workbook(spark, options.prices),
-        fake_orders=hand_kept.read_fake_orders(spark, options.fake_orders),
-    )
+    findings = options.findings and Store(spark, options.findings)
     downloads = exports.read_downloads(spark, options.downloads)
-    close.close_downloads(downloads, lists, options.start, options.end, options.archive)
+    close.close_downloads(downloads, _feeds(spark, options), options.start, options.end, options.archive, findings)
     return _deliver(spark, options)
 
 
@@ -132,6 +133,14 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
     print(*Store(spark, options.output).superseded(), sep="\n")
 
 
+def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
+    """The tables of the input folder, except those for which an option names another source."""
+    given = vars(options)
+    tables = landing.landed_tables(Store(spark, given["landed"])) if given.get("landed") else {}
+    tables |= {table: read(spark, given[option]) for option, (table, read) in _HAND_KEPT.items() if given.get(option)}
+    return Feeds(spark, given.get("input"), **tables).without(*given.get("empty", ()))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
@@ -145,10 +154,11 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(f"--{option}", required=option in required.split(), help=_OPTIONS[option])
         return subparser
 
-    command("close", _close, "input start end archive", "findings deliver-to").add_argument(
+    lists = "rules prices fake-orders"
+    command("close", _close, "start end archive", f"input landed {lists} findings deliver-to").add_argument(
         "--empty", nargs="+", default=[], choices=list(INPUT_TABLES), metavar="TABLE", help="tables that have no rows"
     )
-    command("close-downloads", _close_downloads, "downloads rules prices fake-orders start end archive", "deliver-to")
+    command("close-downloads", _close_downloads, f"downloads {lists} start end archive", "findings deliver-to")
     command("deliver", _deliver, "archive start end deliver-to")
     command("land", _land, "downloads output")
     command("gate", _gate, "input findings archive")

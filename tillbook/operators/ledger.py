@@ -60,21 +60,28 @@ def flag_fake_orders(orders: DataFrame, fake_orders: DataFrame) -> DataFrame:
     return derive(join_skewed(orders, listed, ["trade_id"], "left"), fake_trade="fake_trade IS NOT NULL")
 
 
-def allocate_postage(costed: DataFrame) -> DataFrame:
-    """Add `post_fee`: a waybill's postage is charged to its newest row that really shipped, its holder.
+def postage_bearers(rows: DataFrame) -> DataFrame:
+    """The `sub_trade_id` of each row that bears postage: a waybill's newest row that really shipped, its holder.
 
-    Rows refunded before shipping do not use up the charge, so those newer than the holder keep theirs too.
-    The holder is found by an aggregate and joined back by sub-order id, so a placeholder waybill on
-    a third of the rows is never gathered in one task. `costed` is read three times: materialize it first.
+    Rows refunded before shipping do not use up the charge, so those newer than the holder bear theirs too.
+    The holder is found by an aggregate, so a placeholder waybill on a third of the rows is never gathered
+    in one task.
     """
-    parcels = costed.where(measures.HAS_WAYBILL).select(
+    parcels = rows.where(measures.HAS_WAYBILL).select(
         "express_no", *named(recency=RECENCY, unshipped=measures.REFUNDED_UNSHIPPED)
     )
     holders = parcels.where("NOT unshipped").groupBy("express_no").agg(*named(holder="max(recency)"))
     unshipped = join_skewed(parcels.where("unshipped"), holders, ["express_no"], "left")
     ahead = unshipped.where("holder IS NULL OR recency > holder")
-    charged = holders.select("holder.sub_trade_id").union(ahead.select("recency.sub_trade_id"))
-    marked = costed.join(derive(charged, _charged="true"), "sub_trade_id", "left")
+    return holders.select("holder.sub_trade_id").union(ahead.select("recency.sub_trade_id"))
+
+
+def allocate_postage(costed: DataFrame) -> DataFrame:
+    """Add `post_fee`: the catalog's for `postage_bearers`, else 0. Materialize `costed`, which is read three times.
+
+    Only keys travel by waybill. Whole rows are joined by sub-order id, in the shuffle that bills use too.
+    """
+    marked = costed.join(derive(postage_bearers(costed), _charged="true"), "sub_trade_id", "left")
     return derive(marked, post_fee=money("if(_charged, catalog_post_fee, 0)")).drop("_charged")
 
 

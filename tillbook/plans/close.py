@@ -11,7 +11,7 @@ from tillbook.functions.columns import derive
 from tillbook.operators import checks, reports
 from tillbook.operators.feed_windows import WINDOWS, cut_to_window
 from tillbook.periods import DateRange
-from tillbook.plans import landing, tables
+from tillbook.plans import gate, landing, tables
 from tillbook.plans.archive import SUMMARIES, read_overview
 from tillbook.plans.books import CATALOG_SOURCES, LEDGER_SOURCES, UNCOSTED, Books
 from tillbook.sinks.store import Release, Store
@@ -30,30 +30,45 @@ def close_period(
 
 
 def close_downloads(
-    downloads: DataFrame, hand_kept: Feeds, start: date | str, end: date | str, archive_folder: str
+    downloads: DataFrame,
+    hand_kept: Feeds,
+    start: date | str,
+    end: date | str,
+    archive_folder: str,
+    findings: Store | None = None,
 ) -> DataFrame:
     """Close the days from `start` to `end` straight from downloaded files, and return the archive's overview.
 
     `hand_kept` supplies the listing rules, price rows and fake orders. Files that cannot be used add nothing
-    and are listed in the archive's quarantine.
+    and are listed in the archive's quarantine. With `findings` the close is strict, and they stop it.
     """
     spark, span = downloads.sparkSession, DateRange.of(start, end)
     landed, archive = Store(spark, new_folder(spark, "landed")), Store(spark, archive_folder)
     landing.land_exports(downloads, landed, landing.CLOSE_FEEDS)
+    rejected = landed.read(landing.REJECTED_FILES)
+    if findings:
+        gate.require_none("rejected_files", rejected, findings)
     feeds = hand_kept.replacing(**landing.landed_tables(landed, landing.CLOSE_FEEDS))
-    close_feeds(feeds, span, archive, {"export_files": landed.read(landing.REJECTED_FILES)})
+    close_feeds(feeds, span, archive, findings, {"export_files": rejected})
     return read_overview(archive)
 
 
 def close_feeds(
-    feeds: Feeds, span: DateRange, archive: Store, set_aside: Mapping[str, DataFrame] | None = None
+    feeds: Feeds,
+    span: DateRange,
+    archive: Store,
+    findings: Store | None = None,
+    set_aside: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Close `span` into `archive`: each of its days and the range as a whole.
 
     Faulty rows are left out and archived with their reasons, as are any tables in `set_aside`. The periods
     of `span` are replaced in one step, also those that have become empty; other periods stay as they are.
+    With `findings` the close is strict: any fault is written there, and raises `gate.ValidationFailed`.
     """
     books = Books(within_windows(feeds, span))
+    if findings:
+        gate.require_valid(books, findings)
     with archive.release() as release:
         release.progress[span.label] = release.number
         for source, rows in (set_aside or {}).items():

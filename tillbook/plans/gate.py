@@ -7,7 +7,7 @@ from tillbook.operators import checks, ledger, orders
 from tillbook.operators.relational import overall, union_all
 from tillbook.plans import tables
 from tillbook.plans.books import Books
-from tillbook.plans.stages import publish_detail
+from tillbook.plans.stages import publish, publish_detail
 from tillbook.sinks.store import Store, Table
 from tillbook.workspace import materialize
 
@@ -54,6 +54,12 @@ def require_valid(books: Books, findings: Store) -> None:
         raise ValidationFailed({check.check_name: check.violations for check in sorted(failed)})
 
 
+def require_none(check: str, violations: DataFrame, findings: Store) -> None:
+    """Write the `violations` of a further check, and raise `ValidationFailed` if there are any."""
+    if count := publish(findings, violations_table(check), violations).count():
+        raise ValidationFailed({check: count})
+
+
 def publish_if_valid(books: Books, findings: Store, archive: Store) -> DataFrame:
     """Publish and return the detail, or raise `ValidationFailed` and leave the archive as it is."""
     require_valid(books, findings)

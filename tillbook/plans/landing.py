@@ -49,6 +49,8 @@ def stage_exports(release: Release, files: DataFrame, feeds: Collection[str] = A
 
 def landed_tables(store: Store, feeds: Collection[str] = ALL_FEEDS) -> dict[str, DataFrame]:
     """The landed feeds under the names and in the layout of the input tables."""
+    if not store.has(LOAD_LOG):
+        raise FileNotFoundError(f"nothing has been landed in {store.folder.location}")
     parts: dict[str, list[DataFrame]] = {}
     for feed in feeds:
         rows = derive(store.read(feed_table(feed)), bill_type=f"'{feed}'")

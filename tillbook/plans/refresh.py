@@ -6,8 +6,9 @@ from tillbook.functions.columns import derive
 from tillbook.functions.measures import HAS_WAYBILL
 from tillbook.functions.times import parse_time
 from tillbook.operators import catalog, revisions
+from tillbook.operators.ledger import LEDGER_ORDER, postage_bearers
 from tillbook.operators.orders import paid_orders, screen_orders
-from tillbook.operators.relational import join_skewed
+from tillbook.operators.relational import join_skewed, union_all
 from tillbook.plans import tables
 from tillbook.plans.archive import read_detail
 from tillbook.plans.books import Books
@@ -15,7 +16,8 @@ from tillbook.schemas import CATALOG, INPUT_TABLES, MONEY, PAID_ORDERS, ddl
 from tillbook.sinks.store import Release, Store, Table
 from tillbook.sinks.upserts import KeyedTable
 from tillbook.sources.feeds import Feeds
-from tillbook.workspace import materialize
+from tillbook.tasks import concurrently
+from tillbook.workspace import materialize, materialize_table
 
 _EXPORT_ROW = INPUT_TABLES["order_reexports"]
 _STATE = {"order_status": "string", "refund_fee": MONEY, "express_no": "string"}
@@ -76,24 +78,20 @@ def record_order_history(store: Store, exports: DataFrame) -> DataFrame:
 def refresh_detail(store: Store, feeds: Feeds) -> DataFrame:
     """Bring the stored detail up to date with all order re-exports so far, and return the changes to its figures.
 
-    Only two kinds of rows are worked out again: those of the orders that the merge touches, and those that
-    share a waybill with them, whose postage may move. Days on which nothing differs are not written again.
+    Only two kinds of rows are worked out again: those of the orders that the merge touches, and their rivals
+    for a waybill's postage. Days on which nothing differs are not written again.
     """
-    orders, reexports = feeds["sub_orders"], feeds["order_reexports"]
-    touched = derive(materialize(revisions.orders_touched_by_merge(orders, reexports)), touched="true")
-    # A row without an order id reaches no detail, but it can still contradict a copy that has one.
-    in_play = join_skewed(orders, touched, ["trade_id"], "left").where("touched OR trade_id IS NULL").drop("touched")
-    seen = revisions.sightings(revisions.as_oldest_export(in_play).unionByName(reexports))
-    merged = materialize(revisions.newest_rows(seen.where("agreed")))
-    fresh = materialize(paid_orders(screen_orders(merged)))
-
-    stored = join_skewed(read_detail(store), touched, ["trade_id"], "left")
-    waybills = stored.where("touched").select("express_no").union(fresh.select("express_no"))
-    shared = derive(waybills.where(HAS_WAYBILL).distinct(), shares_waybill="true")
-    old = materialize(join_skewed(stored, shared, ["express_no"], "left").where("touched OR shares_waybill"))
-    new = Books(feeds, paid=fresh.unionByName(old.where("touched IS NULL").selectExpr(*PAID_ORDERS))).detail
-
-    differences = materialize(revisions.detail_differences(old, new))
+    orders, reexports, stored = feeds["sub_orders"], feeds["order_reexports"], read_detail(store)
+    touched = materialize_table(revisions.orders_touched_by_merge(orders, reexports))
+    stale, fresh = concurrently(
+        store.spark,
+        lambda: materialize(join_skewed(stored, touched, ["trade_id"], "left_semi")),
+        lambda: materialize(_paid_after_merge(orders, reexports, touched)),
+    )
+    rivals = materialize(_postage_rivals(stored, touched, union_all([stale, fresh])))
+    new = Books(feeds, paid=fresh.unionByName(rivals.selectExpr(*PAID_ORDERS))).detail
+
+    differences = materialize(revisions.detail_differences(stale.unionByName(rivals), new))
     days = _days(differences.selectExpr("explode(array_compact(array(old.order_date, new.order_date)))"))
     with store.release() as release:
         unchanged = release.read(tables.DETAIL, days).join(differences, "sub_trade_id", "left_anti")
@@ -143,6 +141,26 @@ def merge_settlement_exports(store: Store, exports: DataFrame, export_column: st
     return store.read(SETTLEMENT_HISTORY)
 
 
+def _paid_after_merge(orders: DataFrame, reexports: DataFrame, touched: DataFrame) -> DataFrame:
+    """The valid, paid sub-orders of the `touched` orders, once the re-exports are merged in."""
+    # A row without an order id reaches no detail, but it can still contradict a copy that has one.
+    in_play = join_skewed(orders, touched, ["trade_id"], "left_semi").unionByName(orders.where("trade_id IS NULL"))
+    seen = revisions.sightings(revisions.as_oldest_export(in_play).unionByName(reexports))
+    return paid_orders(screen_orders(materialize(revisions.newest_rows(seen.where("agreed")))))
+
+
+def _postage_rivals(stored: DataFrame, touched: DataFrame, moving: DataFrame) -> DataFrame:
+    """The stored rows of other orders that would bear the postage of a `moving` row's waybill if left alone on it.
+
+    The rows behind them bear none, before the merge or after, however many share the waybill.
+    """
+    waybills = materialize_table(moving.where(HAS_WAYBILL).select("express_no").distinct())
+    keys = stored.select("trade_id", "express_no", "shipping_status", *LEDGER_ORDER)
+    sharing = join_skewed(keys, waybills, ["express_no"], "left_semi")
+    bearers = postage_bearers(materialize(join_skewed(sharing, touched, ["trade_id"], "left_anti")))
+    return stored.join(materialize_table(bearers), "sub_trade_id", "left_semi")
+
+
 def _add_new(release: Release, table: Table, rows: DataFrame) -> None:
     release.append(table, rows.subtract(release.read(table)) if release.parts(table) else rows)
 

@@ -143,10 +143,7 @@ class Release:
         return {"tables": tables, "progress": self.progress}
 
     def _entry(self, name: str) -> dict | None:
-        if name in self._writing:
-            self._tables[name] = self._writing[name].result()
-            del self._writing[name]
-        return self._tables.get(name)
+        return self._writing[name].result() if name in self._writing else self._tables.get(name)
 
     def _start_writing(self, table: Table, rows: DataFrame, kept: list[str], allowed: Collection[str] | None) -> None:
         self._entry(table.name)

@@ -16,7 +16,7 @@ from tillbook import xlsx
 from tillbook.functions.columns import derive, named
 from tillbook.operators.relational import running, union_all
 from tillbook.sinks.folders import Folder
-from tillbook.tasks import send_with_tasks
+from tillbook.tasks import fixed_width, send_with_tasks
 from tillbook.workspace import materialize
 
 send_with_tasks(__name__, xlsx.__name__)
@@ -53,7 +53,7 @@ def write_workbooks(
     row = f"concat('<row>', {', '.join(_cell_xml(f'`{name}`', kind) for name, kind in columns)}, '</row>')"
     rendered = (
         union_all([numbered, openers])
-        .repartition(_writers(rows), "folder", "_part")
+        .repartition(2 * fixed_width(rows.sparkSession), "folder", "_part")
         .sortWithinPartitions("folder", "_part", "_line")
         .select("folder", "_part", "_parts", *named(xml=f"binary(if(_line = 0, '', {row}))"))
     )
@@ -125,12 +125,6 @@ class _Target:
         self._files.move(draft, f"{self._root}/{name}")
 
 
-def _writers(rows: DataFrame) -> int:
-    """A fixed number of tasks. Spark would size them by bytes, which understates the work of rendering."""
-    spark = rows.sparkSession
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _empty_parts_after(target: _Target, folder: str, title: str, last_part: int, header: bytes) -> None:
     for part in count(last_part + 1):
         if not target.exists(name := _file_name(folder, title, part)):

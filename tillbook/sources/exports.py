@@ -62,6 +62,13 @@ def feed_columns(feed: str) -> dict[str, str]:
     return {column: INPUT_TABLES[FEED_TABLES[feed]][column] for column in EXPORT_HEADERS[feed]}
 
 
+def conform(texts: DataFrame, feed: str) -> DataFrame:
+    """An export that is already a table of texts under the portal's headers, such as a CSV, as `feed`'s typed rows."""
+    cells = {column: f"nullif(`{header}`, '')" for column, header in EXPORT_HEADERS[feed].items()}
+    typed = {column: workbooks.typed_text(cells[column], kind) for column, kind in feed_columns(feed).items()}
+    return texts.select(*named(**typed))
+
+
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx and zip files below `folder`, shaped like the `export_files` table.
 

@@ -74,16 +74,16 @@ def typed_rows(unpacked: DataFrame, columns: Mapping[str, str], *keep: str) -> D
 def typed_cell(position: int | str, kind: str) -> str:
     """SQL for the cell at `position` of an unpacked row, read as `kind`."""
     moment = f"get(moments, {position})"
-    text = f"coalesce({moment}, get(cells, {position}))"
+    if kind == "date":
+        moment = f"left({moment}, 10)"
+    return typed_text(f"coalesce({moment}, get(cells, {position}))", kind)
+
+
+def typed_text(text: str, kind: str) -> str:
+    """SQL for an exported `text` read as `kind`; null if it does not fit."""
     if kind.startswith("decimal"):
         return parse_amount(text, kind)
-    readers = {
-        "string": text,
-        "int": parse_count(text),
-        "timestamp_ntz": parse_time(text),
-        "date": f"coalesce(try_cast({moment} AS date), {parse_date(text)})",
-    }
-    return readers.get(kind, f"try_cast({text} AS {kind})")
+    return {"string": text, "int": parse_count(text), "timestamp_ntz": parse_time(text), "date": parse_date(text)}[kind]
 
 
 def _unpack(files: DataFrame, extract: _Extractor) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sinks.store import Release, Store
+from tillbook.tasks import SHUFFLE_PARTITIONS, fixed_width
 
 Publisher = Callable[[Release, DataFrame], object]
 
@@ -33,6 +34,16 @@ def follow(stream: DataFrame, store: Store, name: str, publish: Publisher, every
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Start `writer` with its checkpoint beside the tables that it belongs to."""
+    """Start `writer` with its checkpoint beside the tables that it belongs to.
+
+    A query keeps the number of state partitions that it first starts with, so that is not left to Spark's default.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder.location}/checkpoints/{name}")
+    settings = store.spark.conf
+    configured = settings.get(SHUFFLE_PARTITIONS, None)
+    settings.set(SHUFFLE_PARTITIONS, fixed_width(store.spark))
+    try:
+        return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder.location}/checkpoints/{name}")
+    finally:
+        if configured is None:
+            settings.unset(SHUFFLE_PARTITIONS)

@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Result = TypeVar("Result")
 
 
@@ -24,6 +26,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
         return [step.result() for step in started]
 
 
+def fixed_width(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark cannot resize: as many as are configured, or else one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows that are costly to process to all cores, by a `key` without hot values.
 
