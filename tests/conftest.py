@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import support
+from tests.damage import roughen
 from tillbook.session import build_session
 from tillbook.sinks.store import Store
 
@@ -38,8 +38,8 @@ def sample(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def roughened(sample, tmp_path_factory) -> str:
-    """The sample shop with more nulls, repeated rows and fractions of a cent."""
-    return support.roughen(sample, tmp_path_factory.mktemp("roughened"))
+    """The sample shop with more nulls, repeated rows, fractions of a cent and odd rows."""
+    return roughen(sample, tmp_path_factory.mktemp("roughened"))
 
 
 @pytest.fixture

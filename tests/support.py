@@ -69,22 +69,6 @@ def local_files(folders: Iterable[str]) -> list[Path]:
     return [file for folder in folders for file in sorted(Path(folder.removeprefix("file:")).glob("part-*"))]
 
 
-def roughen(source: str, target: Path) -> str:
-    """A copy of the tables with made-up damage: scattered nulls, repeated rows, and fees in fractions of a cent."""
-    tables = {name: read_table(source, name) for name in INPUT_TABLES}
-    for name in set(tables) - {"listing_rules", "price_rows", "export_files"}:
-        nullable = [column for column in INPUT_TABLES[name] if column not in ("exported_at", "bill_type")]
-        for number, row in enumerate(tables[name][::13]):
-            row[nullable[number % len(nullable)]] = None
-        tables[name] += tables[name][5::41]
-    for bill in tables["fee_bills"][::3]:
-        bill["fee"] = bill["fee"] and bill["fee"] + Decimal("0.005")
-    for row in tables["price_rows"][::4]:
-        if len(row["cells"]) > 3 and "." in (row["cells"][3] or ""):
-            row["cells"][3] += "25"
-    return write_tables(target, **tables)
-
-
 def database(folder: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:

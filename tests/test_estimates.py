@@ -51,8 +51,8 @@ def test_advertising_is_shared_to_the_cent(spark, roughened):
     )
     for day, listings in grouped(shared, "order_date").items():
         sales = sum(max(row.gmv, 0) for row in listings)
-        assert sum(row.ad_share for row in listings) == spend.get(day, 0)
+        assert sum(row.ad_share for row in listings) == (spend.get(day, 0) if sales else 0)
         for row in listings:
-            exact = Fraction(spend.get(day, 0) * max(row.gmv, 0)) / Fraction(sales)
+            exact = Fraction(spend.get(day, 0) * max(row.gmv, 0)) / Fraction(sales or 1)
             assert abs(Fraction(row.ad_share) - exact) < Fraction(1, 100)
             assert row.net_profit == row.profit - row.ad_share
