@@ -7,18 +7,28 @@ from tests.damage import roughen
 from tillbook.session import build_session
 from tillbook.sinks.store import Store
 
+JAVA_OPTIONS = (
+    # A charset without Chinese, as on a node with no locale, so that anything that depends on it shows.
+    "-Dfile.encoding=US-ASCII",
+    # Test tables are too small for the optimizing compiler or a large young heap to pay off.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xmn512m",
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that anything that depends on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
-        # Test tables are too small for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

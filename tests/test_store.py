@@ -35,6 +35,16 @@ def test_named_partitions_are_replaced_or_emptied_and_others_kept(spark, store):
     assert reopened.superseded() == replaced
 
 
+def test_tagged_and_unfinished_releases_are_not_superseded(spark, store):
+    for value, tag in enumerate(["october", None]):
+        with store.release(tag) as release:
+            release.replace(WHOLE, frame(spark, COLUMNS, [("a", value)]))
+            release.read(WHOLE)
+            assert store.superseded() == []
+    assert store.superseded() == []
+    assert_same(store.read(WHOLE, release=store.tagged("october")), [("a", 0)])
+
+
 def test_a_failed_write_publishes_nothing(spark, store):
     rows = frame(spark, COLUMNS, [("a", 1)])
     with pytest.raises(PySparkException), store.release() as release:
@@ -67,6 +77,7 @@ def test_other_files_in_the_folder_are_left_alone(spark, tmp_path: Path):
         release.replace(WHOLE, frame(spark, COLUMNS, [("a", 1)]))
     assert_same(store.read(WHOLE), [("a", 1)])
     assert note.read_text() == "mine"
+    assert store.superseded() == []
 
 
 def test_upserts_keep_the_latest_row_of_each_key_through_folding(spark, store):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.columns import all_that_apply, any_null, derive, named
 from tillbook.functions.money import parse_amount
 from tillbook.functions.skus import catalog_name
-from tillbook.schemas import CATALOG
+from tillbook.schemas import CATALOG, ddl
 
 # Where each value stands in a row of a price sheet: columns A, C, D, G and K.
 PRICE_POSITIONS = {"sku_text": 0, "cost": 2, "post_fee": 3, "price": 6, "fac_name": 10}
@@ -15,6 +15,10 @@ PRICE_WIDTH = max(PRICE_POSITIONS.values()) + 1
 PRICE_AMOUNTS = ("cost", "post_fee", "price")
 CATALOG_REQUIRED = ("sku_name", *PRICE_AMOUNTS, "fac_name")
 
+_MEMBERS = {
+    **dict.fromkeys(("sheet", "start_row", "end_row", "fac_name", "use_v2"), "variant"),
+    **dict.fromkeys(("rename_cols", "replace_char"), "map<string,string>"),
+}
 _STRICT_JSON = "map('allowSingleQuotes', 'false')"
 _RULE_FAULTS = {"bad_sheet": "sheet IS NULL", "bad_start_row": "start_row IS NULL", "bad_end_row": "end_row IS NULL"}
 
@@ -91,16 +95,16 @@ def faulty_price_rows(cleaned: DataFrame) -> DataFrame:
 
 
 def _read_rules(listing_rules: DataFrame) -> DataFrame:
-    """Every rule as typed columns; a member of the wrong JSON type reads as absent."""
-    typed = (
-        "sheet variant, start_row variant, end_row variant, fac_name variant, use_v2 variant, "
-        "rename_cols map<string,string>, replace_char map<string,string>"
-    )
+    """Every rule as typed columns; a member of the wrong JSON type reads as absent.
+
+    A rule is parsed twice: as `written`, for its values, and as variants, which alone tell `3` from `"3"`.
+    Values are not taken from the variants, because Spark decodes their text in the machine's default charset.
+    """
     # Read as the only item of an array, the text is rejected if anything follows the object.
-    written = "array<struct<rename_cols:string,replace_char:string>>"
-    framed = derive(listing_rules, written=f"from_json(concat('[', rule_json, ']'), '{written}', {_STRICT_JSON})")
-    parsed = derive(framed, members=f"if(size(written) = 1, from_json(rule_json, '{typed}', {_STRICT_JSON}), NULL)")
-    return parsed.select(
+    as_text = f"array<struct<{', '.join(f'{member}:string' for member in _MEMBERS)}>>"
+    framed = derive(listing_rules, written=f"from_json(concat('[', rule_json, ']'), '{as_text}', {_STRICT_JSON})")
+    typed = f"if(size(written) = 1, from_json(rule_json, '{ddl(_MEMBERS)}', {_STRICT_JSON}), NULL)"
+    return derive(framed, typed=typed).select(
         "link_id",
         "rule_json",
         *named(
@@ -116,7 +120,7 @@ def _read_rules(listing_rules: DataFrame) -> DataFrame:
 
 
 def _member(name: str, json_type: str, kind: str) -> str:
-    return f"if(schema_of_variant(members.{name}) = '{json_type}', try_cast(members.{name} AS {kind}), NULL)"
+    return f"if(schema_of_variant(typed.{name}) = '{json_type}', try_cast(get(written, 0).{name} AS {kind}), NULL)"
 
 
 def _pairs(name: str) -> str:
@@ -124,7 +128,7 @@ def _pairs(name: str) -> str:
     as_map = f"from_json(get(written, 0).{name}, 'map<string,string>')"
     last_entry = f"element_at(filter(map_entries({as_map}), entry -> entry.key = wanted), -1)"
     pairs = f"transform(array_distinct(map_keys({as_map})), wanted -> {last_entry})"
-    return f"nvl(if(members.{name} IS NOT NULL, {pairs}, NULL), array())"
+    return f"nvl(if(typed.{name} IS NOT NULL, {pairs}, NULL), array())"
 
 
 def _block_of(row_idx: str) -> str:

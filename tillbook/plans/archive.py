@@ -30,7 +30,7 @@ def read_detail_by_period(archive: Store, span: DateRange) -> DataFrame:
 
     A later close may have replaced some of the days, but the range's own reports still rest on its own rows.
     """
-    closed_in = archive.progress.get(span.label)
+    closed_in = archive.tagged(span.label)
     if closed_in is None:
         raise ValueError(f"{span.label} has not been closed in {archive.folder.location}")
     days = derive(read_detail(archive, span), period="string(order_date)")

@@ -69,8 +69,7 @@ def close_feeds(
     books = Books(within_windows(feeds, span))
     if findings:
         gate.require_valid(books, findings)
-    with archive.release() as release:
-        release.progress[span.label] = release.number
+    with archive.release(tag=span.label) as release:
         for source, rows in (set_aside or {}).items():
             _archive_findings(release, source, rows, span)
         concurrently(

@@ -63,10 +63,9 @@ class Store:
             self._known_release += 1
         return self._known_release
 
-    @property
-    def progress(self) -> dict:
-        """The notes that jobs have published together with their tables."""
-        return self._index(self.latest_release)["progress"]
+    def tagged(self, tag: str) -> int | None:
+        """The number of the last release that was given `tag`."""
+        return self._index(self.latest_release)["tags"].get(tag)
 
     def has(self, table: Table) -> bool:
         return table.name in self._index(self.latest_release)["tables"]
@@ -80,6 +79,7 @@ class Store:
         return _load(self, table, index["tables"].get(table.name), partitions)
 
     def parts(self, table: Table) -> list[str]:
+        """The table's current folders, relative to its own."""
         entry = self._index(self.latest_release)["tables"].get(table.name)
         return entry["parts"] if entry else []
 
@@ -88,24 +88,35 @@ class Store:
         return [f"{self.folder.location}/{table.name}/{part}" for part in self.parts(table)]
 
     def superseded(self) -> list[str]:
-        """The release folders that no current table uses, which their owner may expire."""
-        unused = []
-        for name, entry in self._index(self.latest_release)["tables"].items():
-            in_use = {part.partition("/")[0] for part in entry["parts"]}
-            unused += [f"{self.folder.location}/{name}/{old}" for old in self.folder.names(name) if old not in in_use]
+        """The folders that their owner may expire: those of no current table, tagged release or running job."""
+        latest = self.latest_release
+        index, unused = self._index(latest), []
+        protected = tuple(map(_folder_prefix, [latest + 1, *index["tags"].values()]))
+        for name, entry in index["tables"].items():
+            replaced = set(self.folder.names(name)) - {part.partition("/")[0] for part in entry["parts"]}
+            expirable = (old for old in replaced if old.startswith("release=") and not old.startswith(protected))
+            unused += [f"{self.folder.location}/{name}/{old}" for old in expirable]
         return sorted(unused)
 
     @contextmanager
-    def release(self) -> Iterator[Release]:
-        """Collect changes, and publish them all when the block ends without an error."""
+    def release(self, tag: str | None = None) -> Iterator[Release]:
+        """Collect changes, and publish them all when the block ends without an error.
+
+        What a release with a `tag` writes can be found again, and is never counted as superseded.
+        """
         number = self.latest_release + 1
+        previous = self._index(number - 1)
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
-            release = Release(self, number, self._index(number - 1), writers)
+            release = Release(self, number, previous, writers)
             yield release
-            self.folder.create_text(_index_name(number), json.dumps(release.index(), ensure_ascii=False, indent=1))
+            tags = previous["tags"] | ({tag: number} if tag else {})
+            index = {"tables": release.entries(), "progress": release.progress, "tags": tags}
+        self.folder.create_text(_index_name(number), json.dumps(index, ensure_ascii=False, indent=1))
 
     def _index(self, number: int) -> dict:
-        return json.loads(self.folder.read_text(_index_name(number))) if number else {"tables": {}, "progress": {}}
+        if number == 0:
+            return {"tables": {}, "progress": {}, "tags": {}}
+        return json.loads(self.folder.read_text(_index_name(number)))
 
 
 class Release:
@@ -138,9 +149,9 @@ class Release:
         entry = self._entry(table.name)
         return entry["parts"] if entry else []
 
-    def index(self) -> dict:
-        tables = {name: self._entry(name) for name in sorted({*self._tables, *self._writing})}
-        return {"tables": tables, "progress": self.progress}
+    def entries(self) -> dict[str, dict]:
+        """Wait for all writes, and return the schema and folders of every table."""
+        return {name: self._entry(name) for name in sorted({*self._tables, *self._writing})}
 
     def _entry(self, name: str) -> dict | None:
         return self._writing[name].result() if name in self._writing else self._tables.get(name)
@@ -151,7 +162,7 @@ class Release:
         self._writing[table.name] = self._writers.submit(write, table, rows, kept, allowed)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str], allowed: Collection[str] | None) -> dict:
-        own = f"release=r{self.number:06d}-{uuid.uuid4().hex[:8]}"
+        own = _folder_prefix(self.number) + uuid.uuid4().hex[:8]
         writer = _arranged(rows, table).write.format(table.format).options(**table.options)
         writer.save(f"{self._store.folder.location}/{table.name}/{own}", partitionBy=list(table.partition_by) or None)
         parts = [own]
@@ -185,8 +196,13 @@ def _load(store: Store, table: Table, entry: dict | None, partitions: Collection
 
 
 def _value(part: str) -> str:
+    """The partition value of a folder like `release=<id>/order_date=2024-10-19`."""
     return part.rpartition("=")[2]
 
 
+def _folder_prefix(number: int) -> str:
+    return f"release=r{number:06d}-"
+
+
 def _index_name(number: int) -> str:
     return f"{_INDEX_FOLDER}/{number:08d}.json"
