@@ -102,9 +102,11 @@ def _read_rules(listing_rules: DataFrame) -> DataFrame:
     """
     # Read as the only item of an array, the text is rejected if anything follows the object.
     as_text = f"array<struct<{', '.join(f'{member}:string' for member in _MEMBERS)}>>"
-    framed = derive(listing_rules, written=f"from_json(concat('[', rule_json, ']'), '{as_text}', {_STRICT_JSON})")
-    typed = f"if(size(written) = 1, from_json(rule_json, '{ddl(_MEMBERS)}', {_STRICT_JSON}), NULL)"
-    return derive(framed, typed=typed).select(
+    written = f"from_json(concat('[', rule_json, ']'), '{as_text}', {_STRICT_JSON})"
+    typed = f"if(size({written}) = 1, from_json(rule_json, '{ddl(_MEMBERS)}', {_STRICT_JSON}), NULL)"
+    # Coming from a generator, the parses are not repeated in every filter on a member.
+    parsed = listing_rules.selectExpr("*", f"inline(array(struct({written} AS written, {typed} AS typed)))")
+    return parsed.select(
         "link_id",
         "rule_json",
         *named(
