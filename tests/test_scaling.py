@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import assert_same, frame
+from tests.support import assert_same, frame, write_tables
 from tillbook.operators.feed_windows import cut_to_window
 from tillbook.operators.relational import exact_quantiles, fill_days, join_skewed, running
+from tillbook.periods import DateRange
 from tillbook.plans.books import Books
 from tillbook.sources.feeds import Feeds
 from tillbook.streaming.hot_keys import collapse_copies, join_static
@@ -105,6 +106,15 @@ def test_feed_windows_reach_the_scan(spark, sample, capsys, feed, column):
     assert f"GreaterThanOrEqual({column}," in plan(cut_to_window(feed, Feeds(spark, sample)[feed], shop.SPAN), capsys)
 
 
+def test_the_order_window_skips_by_month_and_keeps_unpadded_times(spark, tmp_path, capsys):
+    inside = ["2024-12-31 00:00:00", "2025-1-1 0:0:0", "2025-01-2 23:59:59"]
+    outside = ["2024-12-30 23:59:59", "2025-1-3 0:0:0", "2025-11-01 00:00:00", "2025-01-01", None]
+    folder = write_tables(tmp_path, sub_orders=[{"paid_time": time} for time in inside + outside])
+    kept = cut_to_window("sub_orders", Feeds(spark, folder)["sub_orders"], DateRange.of("2024-12-31", "2025-01-02"))
+    assert_same(kept.select("paid_time"), [(time,) for time in inside])
+    assert "StringStartsWith(paid_time,2025-1-)" in plan(kept, capsys)
+
+
 def test_the_detail_needs_no_python_window_or_forced_broadcast(spark, sample, capsys):
     books = Books.open(spark, sample)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

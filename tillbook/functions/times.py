@@ -1,5 +1,7 @@
 """Times and days. Exports carry no zone, and nothing here depends on the session's."""
 
+from collections.abc import Iterable
+
 _TIME = r"^(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -14,6 +16,13 @@ def parse_date(text: str) -> str:
     return f"if({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)"
 
 
+def in_months_of(text: str, days: Iterable[str]) -> str:
+    """A loose test that a valid time `text` on one of the `days` always passes, and that Parquet can skip by."""
+    months = {day[:8] for day in days}
+    spellings = sorted(months | {month.replace("-0", "-") for month in months})
+    return "(" + " OR ".join(f"startswith({text}, '{month}')" for month in spellings) + ")"
+
+
 def epoch_seconds(moment: str, zone: str | None = None) -> str:
     """Seconds since 1970 of a zoneless moment, read on the clocks of `zone` or else of UTC."""
     in_utc = f"convert_timezone('{zone}', 'UTC', {moment})" if zone else moment

@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
 from tillbook.functions.money import money, total
-from tillbook.functions.times import parse_time
+from tillbook.functions.times import in_months_of, parse_time
 from tillbook.operators.relational import union_all
 from tillbook.periods import DateRange
 
 
 class FeedWindow(NamedTuple):
+    """A feed's `day` expression and money column, and the text column that the day is parsed from, if any."""
+
     day: str
     days_after_end: int
     amount: str | None
+    time_text: str | None = None
 
 
 # Bills and refunds trail the payment, so their windows run on past the end of the close.
 WINDOWS = {
-    "sub_orders": FeedWindow(f"date({parse_time('paid_time')})", 0, "sub_paid"),
+    "sub_orders": FeedWindow(f"date({parse_time('paid_time')})", 0, "sub_paid", time_text="paid_time"),
     "refunds": FeedWindow("date(apply_time)", 2, None),
     "settlements": FeedWindow("bill_date", 1, "settle_amount"),
     "marketing_bills": FeedWindow("bill_date", 1, "plan_fee"),
@@ -28,11 +31,17 @@ WINDOWS = {
     "ad_charges": FeedWindow("bill_date", 0, "amount"),
 }
 
+# A longer window has too many months to list, and little left to skip.
+_MOST_DAYS_TO_SKIP_BY = 731
+
 
 def cut_to_window(feed: str, rows: DataFrame, span: DateRange) -> DataFrame:
     """The rows of `feed` that a close of `span` sees. Undated rows are left out."""
     window = WINDOWS[feed]
-    return rows.where(span.extended(window.days_after_end).holds(window.day))
+    days = span.extended(window.days_after_end)
+    if window.time_text and len(days.days) <= _MOST_DAYS_TO_SKIP_BY:
+        rows = rows.where(in_months_of(window.time_text, days.days))
+    return rows.where(days.holds(window.day))
 
 
 def window_counts(feeds: Mapping[str, DataFrame], span: DateRange) -> DataFrame:

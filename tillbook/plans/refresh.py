@@ -64,13 +64,8 @@ def record_order_history(store: Store, exports: DataFrame) -> DataFrame:
     """
     states = revisions.order_states(revisions.sightings(exports).where("agreed"))
     with store.release() as release:
-        if release.parts(ORDER_STATES):
-            states = materialize(states.subtract(release.read(ORDER_STATES)))
-            release.append(ORDER_STATES, states)
-            affected = release.read(ORDER_STATES).join(states, "sub_trade_id", "left_semi")
-        else:
-            release.append(ORDER_STATES, states)
-            affected = release.read(ORDER_STATES)
+        _add_new(release, ORDER_STATES, states)
+        affected = release.read(ORDER_STATES).join(release.written(ORDER_STATES), "sub_trade_id", "left_semi")
         ORDER_HISTORY.upsert(release, revisions.state_versions(affected))
     return ORDER_HISTORY.read(store)
 
@@ -162,6 +157,7 @@ def _postage_rivals(stored: DataFrame, touched: DataFrame, moving: DataFrame) ->
 
 
 def _add_new(release: Release, table: Table, rows: DataFrame) -> None:
+    """Append those of the distinct `rows` that `table` does not hold yet."""
     release.append(table, rows.subtract(release.read(table)) if release.parts(table) else rows)
 
 

@@ -11,7 +11,8 @@ WITH counted AS (
     SELECT 'credit_buy' AS source, count(*) AS row_count, count(COLUMNS(['sub_trade_id', 'fee']))
     FROM fee_bills WHERE bill_type = 'credit_buy'
     UNION ALL BY NAME
-    SELECT 'freight_insurance' AS source, count(*) AS row_count, count(COLUMNS(['sub_trade_id', 'fee', 'category_name']))
+    SELECT 'freight_insurance' AS source, count(*) AS row_count,
+        count(COLUMNS(['sub_trade_id', 'fee', 'category_name']))
     FROM fee_bills WHERE bill_type = 'freight_insurance'
     UNION ALL BY NAME
     SELECT 'site_promotion' AS source, count(*) AS row_count, count(COLUMNS(['sub_trade_id', 'fee', 'promotion_rate']))

@@ -8,6 +8,7 @@ WITH queued AS (
 )
 SELECT sub_trade_id, express_no, fac_name,
     if(express_no != '' AND shipped_before = 0, catalog_post_fee, 0)::DECIMAL(18, 4) AS post_fee,
-    if(express_no = '' OR fake_trade OR (unshipped AND refund_fee = sub_paid), 0, cost * quantity + post_fee)::DECIMAL(18, 4)
+    if(express_no = '' OR fake_trade OR (unshipped AND refund_fee = sub_paid), 0,
+        cost * quantity + post_fee)::DECIMAL(18, 4)
         AS fac_payment
 FROM queued

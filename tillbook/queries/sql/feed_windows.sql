@@ -12,7 +12,8 @@ WITH windows(feed, last_day) AS (
 SELECT w.feed, count(*) FILTER (day BETWEEN DATE '2024-10-19' AND last_day) AS kept_rows,
     count(*) FILTER (day < DATE '2024-10-19') AS early_rows, count(*) FILTER (day > last_day) AS late_rows,
     count(d.feed) FILTER (day IS NULL) AS undated_rows,
-    if(w.feed = 'refunds', NULL, coalesce(sum(amount) FILTER (day BETWEEN DATE '2024-10-19' AND last_day), 0))::DECIMAL(18, 4)
+    if(w.feed = 'refunds', NULL,
+        coalesce(sum(amount) FILTER (day BETWEEN DATE '2024-10-19' AND last_day), 0))::DECIMAL(18, 4)
         AS kept_amount
 FROM windows w LEFT JOIN dated d ON d.feed = w.feed
 GROUP BY w.feed

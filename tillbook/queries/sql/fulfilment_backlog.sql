@@ -3,7 +3,8 @@ WITH ordered AS (
     LEFT JOIN (SELECT trade_id, min(shipped_at)::DATE AS ship_day FROM shipping_manifest GROUP BY ALL) USING (trade_id)
     WHERE NOT fake_trade
 ), days AS (
-    SELECT fac_name, unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM ordered))::DATE AS day
+    SELECT fac_name,
+        unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM ordered))::DATE AS day
     FROM (SELECT DISTINCT fac_name FROM ordered)
 ), judged AS (
     SELECT *, order_date <= day

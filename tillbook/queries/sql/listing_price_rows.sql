@@ -1,6 +1,7 @@
 WITH priced AS (
     SELECT *, [
-        CASE WHEN regexp_full_match(c, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN try_cast(c AS DECIMAL(18, 4)) END
+        CASE WHEN regexp_full_match(c, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            THEN try_cast(c AS DECIMAL(18, 4)) END
         FOR c IN cells
     ] AS amounts
     FROM price_rows

@@ -1,6 +1,7 @@
 WITH changes AS (
     SELECT sub_trade_id, exported_at,
-        {order_status: order_status, refund_fee: coalesce(refund_fee, 0)::DECIMAL(18, 4), express_no: coalesce(express_no, '')}
+        {order_status: order_status, refund_fee: coalesce(refund_fee, 0)::DECIMAL(18, 4),
+            express_no: coalesce(express_no, '')}
             AS state
     FROM agreed_export_rows
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY sub_trade_id ORDER BY exported_at NULLS FIRST)

@@ -7,5 +7,6 @@ WITH summed AS (
     GROUP BY ALL
 )
 SELECT period, link_id, sku_name, on_road, count,
-    round(exact - if(abs(exact) % 0.02 = 0.005, exact % 0.02, 0), 2)::DECIMAL(18, 2) AS fac_payment, sub_paid, refund_fee
+    round(exact - if(abs(exact) % 0.02 = 0.005, exact % 0.02, 0), 2)::DECIMAL(18, 2) AS fac_payment, sub_paid,
+    refund_fee
 FROM summed

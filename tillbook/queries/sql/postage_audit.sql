@@ -2,7 +2,8 @@ SELECT express_no, if(charged_count = 0, 'unpaid', 'repeated') AS finding, * EXC
 FROM (
     SELECT express_no, count(*) AS sub_order_count, count(*) FILTER (fac_payment != 0) AS payable_count,
         count(*) FILTER (fac_payment != 0 AND post_fee != 0) AS charged_count,
-        coalesce(sum(post_fee) FILTER (fac_payment != 0), 0)::DECIMAL(18, 4) AS postage_paid, bool_or(fake_trade) AS has_fake
+        coalesce(sum(post_fee) FILTER (fac_payment != 0), 0)::DECIMAL(18, 4) AS postage_paid,
+        bool_or(fake_trade) AS has_fake
     FROM owed_rows
     GROUP BY express_no
 )

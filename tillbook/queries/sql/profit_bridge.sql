@@ -2,7 +2,8 @@ WITH done AS (
     SELECT order_date, sum(sub_paid) FILTER (NOT fake_trade) AS gmv, sum(refund_fee) FILTER (NOT fake_trade) AS refunds,
         sum(commission_fee) FILTER (NOT fake_trade) AS commission,
         sum(list_sum([credit_buy_fee, plan_fee, freight_insurance_fee, promotion_fee])) FILTER (NOT fake_trade) AS fees,
-        sum(fac_payment) FILTER (NOT fake_trade) AS payables, sum(profit) FILTER (fake_trade) AS faked, sum(profit) AS earned
+        sum(fac_payment) FILTER (NOT fake_trade) AS payables, sum(profit) FILTER (fake_trade) AS faked,
+        sum(profit) AS earned
     FROM profit_detail
     WHERE trade_done
     GROUP BY order_date

@@ -3,7 +3,8 @@ WITH judged AS (
     UNION ALL
     SELECT 'uncosted_orders', 'no_catalog_row', sub_paid FROM paid_orders ANTI JOIN costed_orders USING (sub_trade_id)
     UNION ALL
-    SELECT 'settlements', 'null_field', settle_amount FROM settlements WHERE sub_trade_id IS NULL OR settle_amount IS NULL
+    SELECT 'settlements', 'null_field', settle_amount FROM settlements
+    WHERE sub_trade_id IS NULL OR settle_amount IS NULL
     UNION ALL
     SELECT 'marketing_bills', 'null_field', plan_fee FROM marketing_bills
     WHERE sub_trade_id IS NULL OR plan_id IS NULL OR plan_name IS NULL OR plan_fee IS NULL

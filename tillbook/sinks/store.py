@@ -145,6 +145,12 @@ class Release:
         """The table as it will be published."""
         return _load(self._store, table, self._entry(table.name), partitions)
 
+    def written(self, table: Table) -> DataFrame:
+        """Only the rows of the table that this release has written."""
+        entry = self._entry(table.name)
+        own = [part for part in entry["parts"] if part.startswith(_folder_prefix(self.number))]
+        return _load(self._store, table, entry | {"parts": own}, None)
+
     def parts(self, table: Table) -> list[str]:
         entry = self._entry(table.name)
         return entry["parts"] if entry else []

@@ -28,11 +28,13 @@ class KeyedTable:
         if len(release.parts(self.table)) >= self.fold_after:
             release.replace(self.table, self._latest(release.read(self.table)))
         release.append(self.table, rows.selectExpr(*self.keys, *self.values, f"{release.number}L AS written_in"))
-        return release.read(self.table).where(f"written_in = {release.number}").drop("written_in")
+        return release.written(self.table).where(f"written_in = {release.number}").drop("written_in")
 
-    def read(self, source: Store | Release) -> DataFrame:
-        """The current rows. A filter on key columns reaches the files."""
+    def read(self, source: Store | Release, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match `among` in its key columns. Filters on keys reach the files."""
         stored = source.read(self.table)
+        if among is not None:
+            stored = stored.join(among, among.columns, "left_semi").select(*stored.columns)
         return (self._latest(stored) if len(source.parts(self.table)) > 1 else stored).drop("written_in")
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -101,12 +101,12 @@ def _rematch(release: Release, changed_days: DataFrame) -> None:
     bill_days = changed.where("billed").select("day").union(release.read(_LATEST_BILL))
     release.replace(_LATEST_BILL, bill_days.agg(*named(day="max(day)")))
     (earliest,) = changed.selectExpr(f"string(min(day) - {SETTLEMENT_DAYS})").first()
-    nearby = _SUB_ORDER_DAYS.read(release).where(F.col("day") >= F.lit(earliest).cast("date"))
+    their_days = _SUB_ORDER_DAYS.read(release, among=changed.select("sub_trade_id"))
     until_deadline = (
         f"PARTITION BY sub_trade_id ORDER BY unix_date(day) RANGE BETWEEN CURRENT ROW AND {SETTLEMENT_DAYS} FOLLOWING"
     )
     matched = derive(
-        nearby.join(changed.select("sub_trade_id"), "sub_trade_id", "left_semi"),
+        their_days.where(F.col("day") >= F.lit(earliest).cast("date")),
         paid_date="day",
         line_count=f"sum(lines) OVER ({until_deadline})",
         settle_amount=money(f"sum(amount) OVER ({until_deadline})"),

@@ -65,7 +65,7 @@ def follow_shipped_payables(
         .agg(*named(shares="collect_list(struct(fac_name, sub_order_count, fac_payment))"))
     )
     ship_dates = first_shipments(manifest).selectExpr("trade_id", "date(shipped_at) AS ship_date")
-    return follow(ship_dates, store, ACCRUALS.name, partial(_accrue, materialize_table(shares)), every)
+    return follow(ship_dates, store, ACCRUALS.name, partial(_accrue, store, materialize_table(shares)), every)
 
 
 def read_unmatched_shipments(store: Store) -> DataFrame:
@@ -91,14 +91,13 @@ def _reassign_postage(store: Store, release: Release, changed_states: DataFrame)
     WAYBILL_POSTAGE.upsert(release, assigned)
 
 
-def _accrue(shares: DataFrame, release: Release, changed_orders: DataFrame) -> None:
+def _accrue(store: Store, shares: DataFrame, release: Release, changed_orders: DataFrame) -> None:
     """Take back what was booked for the changed orders, and book them on their present day.
 
     An order has one share per factory, so its list is bounded by the catalog.
     """
-    before = _SHIPPED_ORDERS.read(release)
     booked = _SHIPPED_ORDERS.upsert(release, changed_orders.join(shares, "trade_id", "left"))
-    taken_back = before.join(booked.select("trade_id"), "trade_id", "left_semi")
+    taken_back = _SHIPPED_ORDERS.read(store, among=booked.select("trade_id"))
     entries = (
         derive(booked, sign="1")
         .unionByName(derive(taken_back, sign="-1"))
