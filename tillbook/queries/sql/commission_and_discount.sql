@@ -8,7 +8,6 @@ WITH scaled AS (
 )
 SELECT sub_trade_id, commission_fee,
     ((commission_fee::DECIMAL(30, 4) * 1000000)::HUGEINT // nullif(paid, 0)) || '%' AS commission_rate,
-    ((sign(paid * listed) * (whole + (twice_rest + whole % 2 > abs(listed))::INT))::DECIMAL(20, 0) * 0.01)::DECIMAL(18,
-        2)
-        AS real_discount
+    ((sign(paid * listed) * (whole + (twice_rest + whole % 2 > abs(listed))::INT))::DECIMAL(20, 0)
+        * 0.01)::DECIMAL(18, 2) AS real_discount
 FROM scaled

@@ -6,6 +6,7 @@ so it imports nothing from the package.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -18,8 +19,9 @@ from xml.sax.saxutils import escape
 
 SHEET_ROW_LIMIT = 1_048_576
 
-# What a cut-off, corrupt, encrypted or foreign file raises while it is being read.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+# What a cut-off, corrupt, encrypted or foreign file raises. It is read from memory, so none of these is transient.
+_BROKEN_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, OverflowError, RuntimeError)
+UNREADABLE = (*_BROKEN_ZIP, ElementTree.ParseError, LookupError, ValueError)
 
 # The built-in number formats that show a date or a time, the East Asian ones included.
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -75,6 +77,8 @@ class Workbook:
         number = 0
         for row in self._row_elements(tab):
             number = int(row.get("r", number + 1))
+            if not 0 < number <= SHEET_ROW_LIMIT:
+                raise ValueError(f"no sheet has a row {number}")
             cells, moments, column = {}, {}, -1
             for cell in row:
                 address = cell.get("r")
