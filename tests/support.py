@@ -13,12 +13,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.queries.definitions import definition
 from tillbook.queries.index import named_queries
 from tillbook.schemas import CENTS, INPUT_TABLES, MONEY, ddl
+from tillbook.tasks import for_thread
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -128,7 +128,7 @@ def start_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dic
         return named_queries()[name](spark, folder).toArrow()
 
     with ThreadPoolExecutor(4) as threads:
-        return {name: threads.submit(inheritable_thread_target(spark)(run), name) for name in names}
+        return {name: threads.submit(for_thread(spark, run), name) for name in names}
 
 
 def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:

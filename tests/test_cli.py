@@ -82,7 +82,7 @@ def test_a_strict_close_fails_without_touching_the_archive(spark, tmp_path, caps
 
 def test_named_queries_are_listed_and_run(spark, tmp_path, capsys):
     folder = write_tables(tmp_path / "input", **shop.tables())
-    assert main(["queries"], spark) == 0
+    assert main(["queries"]) == 0
     assert "ad_spend: What the advertising account" in capsys.readouterr().out
     assert main(["query", "ad_spend", "--input", folder, f"--save-as={tmp_path}/result"], spark) == 0
     assert "42.50" in capsys.readouterr().out

@@ -47,6 +47,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and show the start of its result. Returns 1 if the inputs fail a strict validation."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.run is _queries:
+        _queries()
+        return 0
     start, end = vars(options).get("start"), vars(options).get("end")
     try:
         options.span = DateRange.of(start, end) if start or end else None
@@ -114,15 +117,17 @@ def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query."""
     query = named_queries()[options.name]
-    publishes = "output" in inspect.signature(query).parameters
-    result = query(spark, options.input, output=options.output) if publishes else query(spark, options.input)
+    given = {name: value for name in ("span", "output") if (value := getattr(options, name))}
+    if unknown := set(given) - set(inspect.signature(query).parameters):
+        sys.exit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, options.input, **given)
     if not options.save_as:
         return result
     result.write.parquet(options.save_as)
     return spark.read.parquet(options.save_as)
 
 
-def _queries(spark: SparkSession, options: Namespace) -> None:
+def _queries() -> None:
     """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -163,7 +168,7 @@ def _parser() -> ArgumentParser:
     command("land", _land, "downloads output")
     command("gate", _gate, "input findings archive")
     command("reconcile", _reconcile, "archive manifest output", "start end deliver-to")
-    command("query", _query, "input", "output save-as").add_argument(
+    command("query", _query, "input", "start end output save-as").add_argument(
         "name", choices=list(named_queries()), metavar="name", help="as listed by the queries command"
     )
     command("queries", _queries)

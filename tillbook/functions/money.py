@@ -10,6 +10,7 @@ _NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
 
 
 def money(amount: str) -> str:
+    """As an amount with four places."""
     return f"CAST({amount} AS {MONEY})"
 
 
@@ -30,6 +31,7 @@ def ratio(dividend: str, divisor: str) -> str:
 
 
 def same_amount(left: str, right: str) -> str:
+    """True if the two differ by less than the tolerance; null if either is missing."""
     return f"(abs(({left}) - ({right})) < {TOLERANCE})"
 
 

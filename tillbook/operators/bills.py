@@ -45,10 +45,12 @@ def settlements_by_day(settlements: DataFrame) -> DataFrame:
 
 
 def faulty_settlements(settlements: DataFrame) -> DataFrame:
+    """The lines without an id or an amount, with their `reasons`."""
     return derive(settlements.where(any_null(SETTLEMENT_REQUIRED)), reasons="'null_field'")
 
 
 def complete_marketing_bills(bills: DataFrame) -> DataFrame:
+    """The lines that name their sub-order, plan and fee."""
     return bills.where(f"NOT {any_null(MARKETING_REQUIRED)}")
 
 
@@ -63,6 +65,7 @@ def marketing_rollup(bills: DataFrame) -> DataFrame:
 
 
 def faulty_marketing_bills(bills: DataFrame) -> DataFrame:
+    """The lines that lack any of those, with their `reasons`."""
     return derive(bills.where(any_null(MARKETING_REQUIRED)), reasons="'null_field'")
 
 

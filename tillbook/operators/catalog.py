@@ -91,6 +91,7 @@ def usable_price_rows(cleaned: DataFrame, *extra: str) -> DataFrame:
 
 
 def faulty_price_rows(cleaned: DataFrame) -> DataFrame:
+    """The rows that lack a value, or share their listing and name with another."""
     return cleaned.where("reasons != ''")
 
 

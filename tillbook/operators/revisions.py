@@ -14,6 +14,7 @@ _COPIES_PER_TASK = 10_000
 
 
 def as_oldest_export(orders: DataFrame) -> DataFrame:
+    """The first order export in the layout of the later ones. Its null `exported_at` sorts before theirs."""
     return derive(orders, exported_at="CAST(NULL AS timestamp_ntz)")
 
 

@@ -24,10 +24,12 @@ class DateRange:
 
     @property
     def label(self) -> str:
+        """The name of the whole range as a period, like `2024-10-19To2024-12-15`."""
         return f"{self.start}To{self.end}"
 
     @property
     def days(self) -> list[str]:
+        """Every day of the range, as `yyyy-MM-dd`."""
         return [str(self.start + timedelta(offset)) for offset in range((self.end - self.start).days + 1)]
 
     @property
@@ -36,6 +38,7 @@ class DateRange:
         return [*self.days, self.label]
 
     def extended(self, days: int) -> DateRange:
+        """The same range with its end moved by `days`."""
         return DateRange(self.start, self.end + timedelta(days))
 
     def holds(self, day: str) -> str:

@@ -57,6 +57,7 @@ class Books:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Books:
+        """The books of the input tables in `folder`."""
         return cls(Feeds(spark, folder))
 
     @_stage
@@ -66,6 +67,7 @@ class Books:
 
     @_stage
     def rules(self) -> DataFrame:
+        """The usable listing rules."""
         return catalog.parse_listing_rules(self.feeds["listing_rules"])
 
     @_stage
@@ -75,14 +77,17 @@ class Books:
 
     @_stage
     def catalog(self) -> DataFrame:
+        """Cost, postage, list price and factory per listing and SKU."""
         return materialize_table(catalog.usable_price_rows(self.cleaned_prices))
 
     @_stage
     def screened(self) -> DataFrame:
+        """The whole order export, with repeated ids and unbalanced orders marked."""
         return orders.screen_orders(self.feeds["sub_orders"])
 
     @_stage
     def paid(self) -> DataFrame:
+        """The valid, paid sub-orders, one row each."""
         return orders.paid_orders(spread(self.screened, "sub_trade_id", scan=self.feeds["sub_orders"]))
 
     @_stage
@@ -97,6 +102,7 @@ class Books:
 
     @_stage
     def ledger(self) -> DataFrame:
+        """Paid sub-orders with their settlement, fees and refund."""
         return self.with_bills(self.with_refunds(self.paid)).selectExpr(*LEDGER)
 
     @_stage
@@ -121,6 +127,7 @@ class Books:
 
     @_stage
     def detail(self) -> DataFrame:
+        """Every figure of every costed sub-order, down to its profit."""
         return ledger.profit_detail(self.with_bills(self.payments))
 
     def with_refunds(self, rows: DataFrame) -> DataFrame:
@@ -136,9 +143,11 @@ class Books:
         return ledger.flag_fake_orders(rows, self.feeds["fake_orders"])
 
     def missing_values(self) -> DataFrame:
+        """How many values each required column lacks."""
         return checks.missing_values(self.feeds["sub_orders"], *self.bills, self.cleaned_prices)
 
     def duplicate_keys(self) -> DataFrame:
+        """The keys that a feed or the catalog repeats."""
         feeds = (self.feeds[name] for name in ("sub_orders", "fee_bills", "refunds"))
         return checks.duplicate_keys(*feeds, self.cleaned_prices)
 

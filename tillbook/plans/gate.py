@@ -25,6 +25,7 @@ class ValidationFailed(Exception):
 
 
 def violations_table(check: str) -> Table:
+    """Where the findings of `check` are written."""
     return Table(f"violations/{check}")
 
 

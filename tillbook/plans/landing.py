@@ -22,6 +22,7 @@ REJECTED_FILES = Table(
 
 
 def feed_table(feed: str) -> Table:
+    """The landed table of `feed`. Each row says which file and row it came from."""
     return Table(feed, ddl({"export_id": "bigint", "row_no": "int", **exports.feed_columns(feed)}))
 
 

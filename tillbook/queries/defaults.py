@@ -14,4 +14,5 @@ FOLLOW_UP_CLOSE = DateRange(date(2024, 11, 15), date(2024, 12, 15))
 
 
 def output_store(spark: SparkSession, output: str | None) -> Store:
+    """The store at `output`, or a new one in the workspace."""
     return Store(spark, output or new_folder(spark, "output"))

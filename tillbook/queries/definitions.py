@@ -11,6 +11,7 @@ _FILES = resources.files(__package__) / "sql"
 
 
 def defined_names() -> list[str]:
+    """The names of all statements, including the intermediate ones that no query returns."""
     return sorted(file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql"))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder that need not exist yet. Names are relative to it."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

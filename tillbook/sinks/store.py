@@ -15,13 +15,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sinks.folders import Folder
 from tillbook.sources.feeds import empty_table
+from tillbook.tasks import for_thread
 
 _INDEX_FOLDER = "_releases"
 _CONCURRENT_WRITES = 12
@@ -68,6 +68,7 @@ class Store:
         return self._index(self.latest_release)["tags"].get(tag)
 
     def has(self, table: Table) -> bool:
+        """Whether the table has ever been published, even without rows."""
         return table.name in self._index(self.latest_release)["tables"]
 
     def read(self, table: Table, partitions: Collection[str] | None = None, release: int | None = None) -> DataFrame:
@@ -139,6 +140,7 @@ class Release:
         self._start_writing(table, rows, others, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add `rows` to the table, leaving what it holds as it is."""
         self._start_writing(table, rows, self.parts(table), None)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
@@ -164,7 +166,7 @@ class Release:
 
     def _start_writing(self, table: Table, rows: DataFrame, kept: list[str], allowed: Collection[str] | None) -> None:
         self._entry(table.name)
-        write = inheritable_thread_target(self._store.spark)(self._write)
+        write = for_thread(self._store.spark, self._write)
         self._writing[table.name] = self._writers.submit(write, table, rows, kept, allowed)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str], allowed: Collection[str] | None) -> dict:

@@ -28,6 +28,7 @@ class Feeds:
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> Feeds:
+        """The same feeds, with some tables given directly."""
         return Feeds(self.spark, self.folder, **(self._tables | tables))
 
     def without(self, *names: str) -> Feeds:

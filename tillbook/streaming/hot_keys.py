@@ -11,7 +11,9 @@ from tillbook.workspace import materialize_table
 send_with_tasks(__name__)
 
 BROADCAST_ROWS = 500_000
-_SALTS = 64
+
+# Every batch shuffles this many copies of a large lookup, so there are only a few.
+_SALTS = 8
 
 
 def join_static(

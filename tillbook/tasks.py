@@ -19,10 +19,17 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def for_thread(spark: SparkSession, step: Callable[..., Result]) -> Callable[..., Result]:
+    """Let `step` run in another thread under this one's job group and pool, so that cancelling reaches it."""
+    inherit = inheritable_thread_target(spark)
+    # Without pinned threads there is nothing to inherit, and Spark hands the session back.
+    return inherit(step) if callable(inherit) else step
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps as simultaneous Spark jobs, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [threads.submit(for_thread(spark, step)) for step in steps]
         return [step.result() for step in started]
 
 

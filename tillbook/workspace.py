@@ -3,20 +3,21 @@
 import tempfile
 import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session falls back to a temporary one."""
+    """The folder named in `spark.checkpoint.dir`. Only a local session falls back to one that ends with it."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        folder = tempfile.mkdtemp(prefix="tillbook-", dir=SparkFiles.getRootDirectory())
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

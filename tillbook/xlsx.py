@@ -136,6 +136,7 @@ class Workbook:
 
 
 def header_row(texts: Iterable[str]) -> bytes:
+    """A rendered `<row>` of text cells."""
     cells = "".join(f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>' for text in texts)
     return f"<row>{cells}</row>".encode()
 
