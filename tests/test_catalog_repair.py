@@ -65,7 +65,7 @@ def test_spoiled_rules_are_recovered(spark, sample):
     assert {row.problem for row in proposals.values()} == {"no_rule", "unusable_rule", "wrong_rule"}
     assert all(row.costed_now < row.costed_if_applied <= row.sub_order_count for row in proposals.values())
     right_sheet = [name for name in held_out if name in proposals and proposals[name].sheet == rules[name]["sheet"]]
-    assert len(right_sheet) >= 0.95 * len(held_out)
+    assert len(right_sheet) >= 0.99 * len(held_out)
 
     applied = texts | {listing: row.rule_json for listing, row in proposals.items()}
     repaired = arrow_table("listing_rules", applied.items())

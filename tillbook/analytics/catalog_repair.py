@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.columns import derive, first_that_applies, named
+from tillbook.functions.columns import any_null, derive, first_that_applies, named
 from tillbook.functions.skus import catalog_name
-from tillbook.operators.catalog import clean_price_rows, parse_listing_rules, read_prices, usable_price_rows
+from tillbook.operators.catalog import (
+    clean_price_rows,
+    parse_listing_rules,
+    read_prices,
+    read_rule_members,
+    usable_price_rows,
+)
 from tillbook.operators.ledger import attach_catalog, choose_sku_names
 from tillbook.operators.orders import PAID, with_sku_names
 from tillbook.operators.relational import join_skewed, union_all
@@ -14,6 +20,9 @@ from tillbook.workspace import materialize
 # The order export shows goods at this multiple of the price sheet's list price.
 GOODS_MARKUP = "1.5"
 
+# Proposed where neither the old rule nor the sheet names a factory, for the seller to fill in.
+UNKNOWN_FACTORY = "UNKNOWN"
+
 # Most missing names are this few edits from a catalog name, and are settled without looking at the others.
 _NEARBY_EDITS = 2
 
@@ -58,10 +67,10 @@ def rule_proposals(orders: DataFrame, listing_rules: DataFrame, price_rows: Data
     troubled = standing.where("costed_now < sub_order_count")
     troubled_sales = join_skewed(sold, troubled.select("link_id"), ["link_id"], "left_semi")
     located = materialize(_locate(troubled_sales, _clues(prices, borrowed)))
-    variants = materialize(_variants(located, rules, prices, borrowed))
+    variants = materialize(_variants(located, read_rule_members(listing_rules), prices, borrowed))
     rank = "row_number() OVER (PARTITION BY link_id ORDER BY costed_if_applied DESC, preference, variant)"
     best = derive(variants.join(_try_variants(variants, sold, prices), "variant"), rank=rank).where("rank = 1")
-    problem = first_that_applies({"no_rule": "rule_json IS NULL", "unusable_rule": "NOT has_rule"}, "wrong_rule")
+    problem = first_that_applies({"no_rule": "was_usable IS NULL", "unusable_rule": "NOT was_usable"}, "wrong_rule")
     proposed_json = (
         "to_json(struct(sheet, fac_name, start_row, end_row, use_v2, "
         "map_from_entries(rename_cols) AS rename_cols, map_from_entries(replace_char) AS replace_char))"
@@ -69,13 +78,13 @@ def rule_proposals(orders: DataFrame, listing_rules: DataFrame, price_rows: Data
     return (
         best.join(troubled, "link_id")
         .where("costed_if_applied > costed_now")
-        .join(listing_rules, "link_id", "left")
         .select(
             "link_id",
             *named(problem=problem),
             "sheet",
             "start_row",
             "end_row",
+            "fac_name",
             "use_v2",
             *named(replace_char="to_json(map_from_entries(replace_char))", rule_json=proposed_json),
             "sub_order_count",
@@ -174,14 +183,17 @@ def _clues(prices: DataFrame, borrowed: DataFrame) -> DataFrame:
     return spellings.groupBy("letters", "list_price").agg(*clue)
 
 
-def _variants(located: DataFrame, rules: DataFrame, prices: DataFrame, borrowed: DataFrame) -> DataFrame:
-    """Each located listing's rule with its present, borrowed and learned replacements, each as one `variant`."""
-    present = rules.selectExpr("link_id", "fac_name", "rename_cols", "replace_char AS present", "true AS has_rule")
+def _variants(located: DataFrame, members: DataFrame, prices: DataFrame, borrowed: DataFrame) -> DataFrame:
+    """Each located listing's rule with its present, borrowed and learned replacements, each as one `variant`.
+
+    The factory and aliases of the old rule are kept, even if it was unusable as a whole.
+    """
+    usable = f"NOT {any_null(['sheet', 'start_row', 'end_row'])}"
+    present = members.select("link_id", "fac_name", "rename_cols", *named(present="replace_char", was_usable=usable))
     usual_factory = prices.where("cost IS NOT NULL").groupBy("sheet").agg(*named(usual_factory="mode(fac_name, true)"))
     drafts = derive(
         located.join(present, "link_id", "left").join(usual_factory, "sheet", "left"),
-        has_rule="has_rule IS NOT NULL",
-        fac_name="nvl(fac_name, usual_factory)",
+        fac_name=f"coalesce(fac_name, usual_factory, '{UNKNOWN_FACTORY}')",
         rename_cols=f"nvl(rename_cols, {_NO_PAIRS})",
     )
     options = union_all(

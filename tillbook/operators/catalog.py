@@ -27,14 +27,41 @@ _BLOCK_ROWS = 128
 _LAST_BLOCK = 8191
 
 
+def read_rule_members(listing_rules: DataFrame) -> DataFrame:
+    """Every rule as typed columns; a member of the wrong JSON type reads as absent.
+
+    A rule is parsed twice: as `written`, for its values, and as variants, which alone tell `3` from `"3"`.
+    Values are not taken from the variants, because Spark decodes their text in the machine's default charset.
+    """
+    # Read as the only item of an array, the text is rejected if anything follows the object.
+    as_text = f"array<struct<{', '.join(f'{member}:string' for member in _MEMBERS)}>>"
+    written = f"from_json(concat('[', rule_json, ']'), '{as_text}', {_STRICT_JSON})"
+    typed = f"if(size({written}) = 1, from_json(rule_json, '{ddl(_MEMBERS)}', {_STRICT_JSON}), NULL)"
+    # Coming from a generator, the parses are not repeated in every filter on a member.
+    parsed = listing_rules.selectExpr("*", f"inline(array(struct({written} AS written, {typed} AS typed)))")
+    return parsed.select(
+        "link_id",
+        "rule_json",
+        *named(
+            sheet=_member("sheet", "STRING", "string"),
+            start_row=_member("start_row", "BIGINT", "int"),
+            end_row=_member("end_row", "BIGINT", "int"),
+            fac_name=_member("fac_name", "STRING", "string"),
+            use_v2=f"nvl({_member('use_v2', 'BOOLEAN', 'boolean')}, false)",
+            rename_cols=_pairs("rename_cols"),
+            replace_char=_pairs("replace_char"),
+        ),
+    )
+
+
 def parse_listing_rules(listing_rules: DataFrame) -> DataFrame:
     """The usable rules as typed columns. Aliases and replacements keep their written order."""
-    return _read_rules(listing_rules).where(f"NOT ({' OR '.join(_RULE_FAULTS.values())})").drop("rule_json")
+    return read_rule_members(listing_rules).where(f"NOT ({' OR '.join(_RULE_FAULTS.values())})").drop("rule_json")
 
 
 def faulty_listing_rules(listing_rules: DataFrame) -> DataFrame:
     """The rules that do not name a sheet and a row range, with their `reasons`."""
-    judged = _read_rules(listing_rules).select("link_id", "rule_json", *named(reasons=all_that_apply(_RULE_FAULTS)))
+    judged = read_rule_members(listing_rules).select("link_id", "rule_json", *named(reasons=all_that_apply(_RULE_FAULTS)))
     return judged.where("reasons != ''")
 
 
@@ -95,33 +122,6 @@ def faulty_price_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where("reasons != ''")
 
 
-def _read_rules(listing_rules: DataFrame) -> DataFrame:
-    """Every rule as typed columns; a member of the wrong JSON type reads as absent.
-
-    A rule is parsed twice: as `written`, for its values, and as variants, which alone tell `3` from `"3"`.
-    Values are not taken from the variants, because Spark decodes their text in the machine's default charset.
-    """
-    # Read as the only item of an array, the text is rejected if anything follows the object.
-    as_text = f"array<struct<{', '.join(f'{member}:string' for member in _MEMBERS)}>>"
-    written = f"from_json(concat('[', rule_json, ']'), '{as_text}', {_STRICT_JSON})"
-    typed = f"if(size({written}) = 1, from_json(rule_json, '{ddl(_MEMBERS)}', {_STRICT_JSON}), NULL)"
-    # Coming from a generator, the parses are not repeated in every filter on a member.
-    parsed = listing_rules.selectExpr("*", f"inline(array(struct({written} AS written, {typed} AS typed)))")
-    return parsed.select(
-        "link_id",
-        "rule_json",
-        *named(
-            sheet=_member("sheet", "STRING", "string"),
-            start_row=_member("start_row", "BIGINT", "int"),
-            end_row=_member("end_row", "BIGINT", "int"),
-            fac_name=_member("fac_name", "STRING", "string"),
-            use_v2=f"nvl({_member('use_v2', 'BOOLEAN', 'boolean')}, false)",
-            rename_cols=_pairs("rename_cols"),
-            replace_char=_pairs("replace_char"),
-        ),
-    )
-
-
 def _member(name: str, json_type: str, kind: str) -> str:
     return f"if(schema_of_variant(typed.{name}) = '{json_type}', try_cast(get(written, 0).{name} AS {kind}), NULL)"
 
