@@ -1,6 +1,7 @@
 """What keeps the jobs parallel: pruned scans, split hot keys, and windows over slices."""
 
 import random
+import re
 from contextlib import contextmanager
 from itertools import accumulate, groupby
 from types import SimpleNamespace
@@ -123,6 +124,13 @@ def test_the_detail_needs_no_python_window_or_forced_broadcast(spark, sample, ca
     assert [word for word in unwanted if word in text] == []
 
 
+def test_whole_rows_are_shuffled_once_between_pricing_and_the_detail(spark, sample, capsys):
+    detail = Books.open(spark, sample).detail
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan(detail, capsys))
+    assert sum("created_time" in columns for columns in shuffled) == 1
+
+
 def test_the_workspace_is_the_configured_checkpoint_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")
 

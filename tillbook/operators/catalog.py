@@ -61,8 +61,8 @@ def parse_listing_rules(listing_rules: DataFrame) -> DataFrame:
 
 def faulty_listing_rules(listing_rules: DataFrame) -> DataFrame:
     """The rules that do not name a sheet and a row range, with their `reasons`."""
-    judged = read_rule_members(listing_rules).select("link_id", "rule_json", *named(reasons=all_that_apply(_RULE_FAULTS)))
-    return judged.where("reasons != ''")
+    judged = derive(read_rule_members(listing_rules), reasons=all_that_apply(_RULE_FAULTS))
+    return judged.where("reasons != ''").select("link_id", "rule_json", "reasons")
 
 
 def read_prices(price_rows: DataFrame) -> DataFrame:

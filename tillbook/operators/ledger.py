@@ -60,6 +60,12 @@ def flag_fake_orders(orders: DataFrame, fake_orders: DataFrame) -> DataFrame:
     return derive(join_skewed(orders, listed, ["trade_id"], "left"), fake_trade="fake_trade IS NOT NULL")
 
 
+def fake_sub_orders(rows: DataFrame, fake_orders: DataFrame) -> DataFrame:
+    """The `sub_trade_id` of each row whose order is on the hand-kept list."""
+    listed = fake_orders.select("trade_id").distinct()
+    return join_skewed(rows.select("trade_id", "sub_trade_id"), listed, ["trade_id"], "left_semi").drop("trade_id")
+
+
 def postage_bearers(rows: DataFrame) -> DataFrame:
     """The `sub_trade_id` of each row that bears postage: a waybill's newest row that really shipped, its holder.
 
@@ -77,17 +83,20 @@ def postage_bearers(rows: DataFrame) -> DataFrame:
 
 
 def allocate_postage(costed: DataFrame) -> DataFrame:
-    """Add `post_fee`: the catalog's for `postage_bearers`, else 0. Materialize `costed`, which is read three times.
+    """Add `post_fee`: the catalog's for `postage_bearers`, and 0 for all other rows."""
+    marked = _mark(costed, postage_bearers(costed), "bears_postage")
+    return derive(marked, post_fee=money("if(bears_postage, catalog_post_fee, 0)")).drop("bears_postage")
 
-    Only keys travel by waybill. Whole rows are joined by sub-order id, in the shuffle that bills use too.
-    """
-    marked = costed.join(derive(postage_bearers(costed), _charged="true"), "sub_trade_id", "left")
-    return derive(marked, post_fee=money("if(_charged, catalog_post_fee, 0)")).drop("_charged")
 
+def factory_payments(costed: DataFrame, refunds: DataFrame, fake_orders: DataFrame) -> DataFrame:
+    """Add the refund, `fake_trade`, `post_fee`, `fac_payment` and `on_road` to sub-orders that have a cost.
 
-def factory_payments(costed: DataFrame) -> DataFrame:
-    """Add `post_fee`, `fac_payment` and `on_road` to costed sub-orders that carry their refund."""
-    return derive(allocate_postage(costed), fac_payment=measures.FACTORY_PAYMENT, on_road=measures.ON_ROAD)
+    Only keys travel by waybill and by order. Whole rows are shuffled once, by sub-order id, and bills can
+    then be joined where they lie. In return `costed` is read several times: materialize it first.
+    """
+    posted = allocate_postage(attach_refunds(costed, refunds))
+    flagged = _mark(posted, fake_sub_orders(costed, fake_orders), "fake_trade")
+    return derive(flagged, fac_payment=measures.FACTORY_PAYMENT, on_road=measures.ON_ROAD)
 
 
 def profit_detail(billed_payments: DataFrame) -> DataFrame:
@@ -101,3 +110,9 @@ def profit_detail(billed_payments: DataFrame) -> DataFrame:
         trade_done=measures.TRADE_DONE,
         profit=measures.PROFIT,
     ).selectExpr(*DETAIL)
+
+
+def _mark(rows: DataFrame, sub_orders: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: whether the row is one of the distinct `sub_orders`."""
+    marked = rows.join(sub_orders.selectExpr("sub_trade_id", f"true AS {flag}"), "sub_trade_id", "left")
+    return derive(marked, **{flag: f"{flag} IS NOT NULL"})

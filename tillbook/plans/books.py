@@ -117,13 +117,14 @@ class Books:
 
     @_stage
     def priced(self) -> DataFrame:
-        """`catalogued` with `fake_trade`, computed once."""
-        return materialize(self.with_fake_flag(self.catalogued))
+        """`catalogued`, computed once."""
+        return materialize(self.catalogued)
 
     @_stage
     def payments(self) -> DataFrame:
         """Costed sub-orders with their postage and what the factory is owed."""
-        return ledger.factory_payments(self.with_refunds(self.priced.where(ledger.HAS_COST)))
+        costed = self.priced.where(ledger.HAS_COST)
+        return ledger.factory_payments(costed, self.feeds["refunds"], self.feeds["fake_orders"])
 
     @_stage
     def detail(self) -> DataFrame:

@@ -37,7 +37,7 @@ def run_checks(books: Books, findings: Store) -> DataFrame:
         release.replace(violations_table("order_totals"), orders.unbalanced_orders(books.feeds["sub_orders"]))
         release.replace(violations_table("unique_keys"), books.duplicate_keys())
         release.replace(violations_table("not_null"), books.missing_values().where("null_count > 0"))
-        settled = books.with_settlements(books.priced.where(ledger.HAS_COST))
+        settled = books.with_settlements(books.with_fake_flag(books.priced.where(ledger.HAS_COST)))
         release.replace(violations_table("lifecycle"), checks.done_but_unshipped(settled))
         release.replace(violations_table("catalog_coverage"), checks.uncovered_skus(books.priced, books.catalog))
         faulty = release.read(faulty_orders)

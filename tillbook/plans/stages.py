@@ -54,7 +54,7 @@ def publish_validated(store: Store, table: Table, rows: DataFrame, books: Books,
 
 def publish_costed_orders(store: Store, books: Books) -> DataFrame:
     """Replace the costed sub-orders and the quarantine of those without a cost, and return the former as stored."""
-    costed = books.priced.where(ledger.HAS_COST).selectExpr(*_COSTED_COLUMNS)
+    costed = books.with_fake_flag(books.priced.where(ledger.HAS_COST)).selectExpr(*_COSTED_COLUMNS)
     return publish_validated(store, COSTED_ORDERS, costed, books, [UNCOSTED])
 
 
