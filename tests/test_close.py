@@ -69,11 +69,21 @@ def closed_by_sql(folder: str, span: DateRange, **replaced) -> dict[str, tuple]:
 
 
 def test_closes_of_the_sample_shop(spark, roughened):
-    results = start_queries(spark, roughened, ["archive_rerun", "period_close", "close_from_workbooks"])
+    closes = ["archive_rerun", "close_restatement", "period_close", "close_from_workbooks"]
+    results = start_queries(spark, roughened, closes)
     assert_same(results["period_close"].result(), closed_by_sql(roughened, SEASON).values())
 
-    both = closed_by_sql(roughened, INTERIM_CLOSE) | closed_by_sql(roughened, FOLLOW_UP_CLOSE)
-    assert_same(results["archive_rerun"].result(), both.values())
+    first, second = closed_by_sql(roughened, INTERIM_CLOSE), closed_by_sql(roughened, FOLLOW_UP_CLOSE)
+    assert_same(results["archive_rerun"].result(), (first | second).values())
+
+    restated = [
+        (period, figure, was, now, now - was)
+        for period in set(first) & set(second)
+        for figure, was, now in zip(tables.TOTAL_AMOUNTS, first[period][2:], second[period][2:])
+        if was != now
+    ]
+    assert restated
+    assert_same(results["close_restatement"].result(), restated)
 
     landed = {name: [] for name in FEED_TABLES.values()}
     for feed, rows in spreadsheets.landed_by_hand(roughened)[1].items():

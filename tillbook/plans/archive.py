@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, first_that_applies, named
+from tillbook.functions.money import cents
 from tillbook.operators import reports
 from tillbook.periods import DateRange
 from tillbook.plans import tables
@@ -47,3 +48,11 @@ def read_total_lines(archive: Store, span: DateRange | None = None) -> DataFrame
 def read_overview(archive: Store) -> DataFrame:
     """One row per archived period, day or range: how many sub-orders it was closed with, and its totals."""
     return archive.read(tables.TOTALS)
+
+
+def read_restatements(archive: Store, since: int) -> DataFrame:
+    """Each total that release `since` published and a later close has changed: as it `was`, as it is `now`."""
+    figures = ", ".join(f"'{figure}', {figure}" for figure in tables.TOTAL_AMOUNTS)
+    was = archive.read(tables.TOTALS, release=since).selectExpr("period", f"explode(map({figures})) AS (figure, was)")
+    now = archive.read(tables.TOTALS).selectExpr("period", f"explode(map({figures})) AS (figure, now)")
+    return derive(was.join(now, ["period", "figure"]).where("was != now"), change=cents("now - was"))

@@ -21,8 +21,8 @@ GMV_REFUNDS_BY_SKU = Table(
     "gmv_refunds_by_sku", partition_by=_BY_PERIOD, order_by=("link_id", "count", "sku_name"), descending=True
 )
 
-_AMOUNTS = dict.fromkeys(("payables", "profit", "gmv", "refunds", "ad_charge"), CENTS)
-TOTALS = Table("totals", ddl({"period": "string", "detail_rows": "bigint", **_AMOUNTS}))
+TOTAL_AMOUNTS = dict.fromkeys(("payables", "profit", "gmv", "refunds", "ad_charge"), CENTS)
+TOTALS = Table("totals", ddl({"period": "string", "detail_rows": "bigint", **TOTAL_AMOUNTS}))
 TOTAL_LINES = Table(
     "total_lines",
     "period string, total string, line string",

@@ -42,6 +42,19 @@ def archive_rerun(
     return archive.read_overview(store)
 
 
+def close_restatement(
+    spark: SparkSession,
+    folder: str,
+    first: DateRange = INTERIM_CLOSE,
+    second: DateRange = FOLLOW_UP_CLOSE,
+    output: str | None = None,
+) -> DataFrame:
+    """Close two overlapping ranges, and show which published totals the second close changed, and by how much."""
+    store = output_store(spark, output)
+    archive_rerun(spark, folder, first, second, store.folder.location)
+    return archive.read_restatements(store, since=store.latest_release - 1)
+
+
 def close_validation_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run every check and publish the detail only if all pass; show each check's verdict either way."""
     output = output or new_folder(spark, "gate")
