@@ -26,10 +26,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     form a smaller graph, which is collapsed in turn. Leaders are drawn afresh by hash at each level, so
     even a long chain shrinks by a steady fraction and takes a logarithmic number of levels.
     """
+    name_type = edges.schema["node"].dataType.simpleString()
+    led_schema = f"node {name_type}, leader {name_type}"
     parents_by_level = []
     while not parents_by_level or not edges.isEmpty():
         collapse = partial(_collapse, edges_per_task, len(parents_by_level))
-        led = materialize(edges.hint("rebalance", "hub").mapInPandas(collapse, "node string, leader string"))
+        led = materialize(edges.hint("rebalance", "hub").mapInPandas(collapse, led_schema))
         parents = led.groupBy("node").agg(*named(component="min(leader)"))
         parents_by_level.append(parents)
         rivals = led.join(parents, "node").where("leader != component")
@@ -108,7 +110,7 @@ def _collapse(edges_per_task: int, level: int, batches: Iterator[pd.DataFrame])
 def _leaders(edges: pd.DataFrame, level: int) -> pd.DataFrame:
     """Union-find over arrays: each node's leader is the member of its local component with the least hash."""
     codes, nodes = pd.factorize(np.concatenate([edges["node"], edges["hub"]]))
-    by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{level:016d}", categorize=False))
+    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes, categorize=False) + np.uint64(level)))
     left, right = np.argsort(by_hash)[codes].reshape(2, -1)
     leader = np.arange(len(nodes))
     while (leader[left] != leader[right]).any():

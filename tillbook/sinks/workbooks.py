@@ -3,18 +3,17 @@
 Spark sorts and numbers the rows and renders them as XML; a task only zips the rows of one workbook at a time.
 """
 
-import uuid
 from collections.abc import Iterator, Sequence
 from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 
 from tillbook import xlsx
 from tillbook.functions.columns import derive, named
 from tillbook.operators.relational import running, union_all
+from tillbook.sinks.files import TaskFolder
 from tillbook.sinks.folders import Folder
 from tillbook.tasks import fixed_width, send_with_tasks
 from tillbook.workspace import materialize
@@ -61,7 +60,7 @@ def write_workbooks(
     uri = Folder(rows.sparkSession, root).uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Target(uri)
+        target = TaskFolder(uri)
         lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
         written = []
         for (folder, part), workbook in groupby(lines, itemgetter(0, 1)):
@@ -80,7 +79,7 @@ def write_texts(texts: DataFrame, root: str) -> DataFrame:
     uri = Folder(texts.sparkSession, root).uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Target(uri)
+        target = TaskFolder(uri)
         for batch in batches:
             for row in batch.to_pylist():
                 target.write(row["file"], row["text"].encode())
@@ -94,7 +93,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     uri = Folder(files.sparkSession, root).uri
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = _Target(uri)
+        target = TaskFolder(uri)
         for batch in batches:
             for at, name in enumerate(batch["file"].to_pylist()):
                 yield batch.slice(at, 1).append_column("content", pa.array([target.read(name)]))
@@ -102,30 +101,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read_partition, f"{files.schema.toNullable().toDDL()}, content binary")
 
 
-class _Target:
-    """A shared folder as a task sees it."""
-
-    def __init__(self, uri: str):
-        self._files, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-    def exists(self, name: str) -> bool:
-        return self._files.get_file_info(f"{self._root}/{name}").is_file
-
-    def read(self, name: str) -> bytes:
-        with self._files.open_input_stream(f"{self._root}/{name}") as stream:
-            return stream.read()
-
-    def write(self, name: str, content: bytes) -> None:
-        """The file appears whole, so a task that is lost or run twice leaves no half-written report."""
-        folder = f"{self._root}/{name}".rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        self._files.create_dir(folder)
-        with self._files.open_output_stream(draft) as stream:
-            stream.write(content)
-        self._files.move(draft, f"{self._root}/{name}")
-
-
-def _empty_parts_after(target: _Target, folder: str, title: str, last_part: int, header: bytes) -> None:
+def _empty_parts_after(target: TaskFolder, folder: str, title: str, last_part: int, header: bytes) -> None:
     for part in count(last_part + 1):
         if not target.exists(name := _file_name(folder, title, part)):
             return
