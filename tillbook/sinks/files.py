@@ -26,8 +26,7 @@ class TaskFolder:
         return f"{self._root}/{name}" if isinstance(self._files, fs.LocalFileSystem) else None
 
     def open(self, name: str) -> pa.NativeFile:
-        """A stream of the file's content, inflated if its name ends like that of a compressed file."""
-        return self._files.open_input_stream(f"{self._root}/{name}")
+        return self._files.open_input_stream(f"{self._root}/{name}", compression=None)
 
     def read(self, name: str) -> bytes:
         with self.open(name) as stream:

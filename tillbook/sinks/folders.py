@@ -18,6 +18,9 @@ class Folder:
     def uri(self) -> str:
         return self._root.toUri().toASCIIString()
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 
