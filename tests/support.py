@@ -1,10 +1,11 @@
 """Building small tables, running the SQL definitions, and comparing results."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from operator import attrgetter
 from pathlib import Path
 from types import SimpleNamespace
@@ -122,13 +123,18 @@ def amounts(*values) -> tuple:
 
 
 def start_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
-    """Run named queries a few at a time, since none of them fills the cores alone. Each future gives an Arrow table."""
+    """Run named queries side by side. Each future gives an Arrow table."""
 
     def run(name: str) -> pa.Table:
         return named_queries()[name](spark, folder).toArrow()
 
+    return start_all(spark, {name: partial(run, name) for name in names})
+
+
+def start_all(spark: SparkSession, jobs: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run jobs a few at a time, since none of them fills the cores alone."""
     with ThreadPoolExecutor(4) as threads:
-        return {name: threads.submit(for_thread(spark, run), name) for name in names}
+        return {name: threads.submit(for_thread(spark, job)) for name, job in jobs.items()}
 
 
 def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
