@@ -37,8 +37,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    """The probability that each pattern is positive. One that no labeler speaks for is negative."""
-    return np.where((votes > 0).any(axis=1), _sigmoid(votes @ log_odds(reliabilities)), 0.0)
+    """The probability that each pattern is positive. One without a vote in favour, or with a tie, is negative."""
+    evidence = votes @ log_odds(reliabilities)
+    return np.where((votes > 0).any(axis=1) & ~np.isclose(evidence, 0, atol=1e-3), _sigmoid(evidence), 0.0)
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:

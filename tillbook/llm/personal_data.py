@@ -18,9 +18,6 @@ from tillbook.llm.labelers import KINDS, TRAITS
 from tillbook.llm.spans import find_matches, replaced
 from tillbook.workspace import materialize_table
 
-# Above one half, so that a candidate whose votes cancel out is left alone.
-MIN_PROBABILITY = 0.6
-
 
 @dataclass(frozen=True)
 class SpanClassifier:
@@ -74,7 +71,7 @@ def train_classifier(candidates: DataFrame) -> SpanClassifier:
 
 
 def find_personal_data(
-    docs: DataFrame, classifier: SpanClassifier | None = None, min_probability: float = MIN_PROBABILITY
+    docs: DataFrame, classifier: SpanClassifier | None = None, min_probability: float = 0.5
 ) -> DataFrame:
     """Add each document's `personal_data`: spans with `kind`, `start`, `end`, `certain` and `probability`.
 
@@ -85,7 +82,7 @@ def find_personal_data(
     candidates = materialize_table(vote_on_candidates(docs))
     scored = derive(candidates, probability=(classifier or train_classifier(candidates)).probability)
     covered = "max(if(certain, end, 0)) OVER (PARTITION BY document ORDER BY start)"
-    accepted = derive(scored.where(f"certain OR probability >= {min_probability}"), covered=covered)
+    accepted = derive(scored.where(f"certain OR probability > {min_probability}"), covered=covered)
     ordered = f"struct(array_position(array{tuple(KINDS)}, kind), struct(kind, start, end, certain, probability) AS span)"
     found = (
         accepted.where("certain OR end > covered")
