@@ -10,7 +10,7 @@ from tillbook import xlsx
 from tillbook.operators.reports import catalog_template
 from tillbook.plans.stages import publish_catalog_template
 from tillbook.schemas import MONEY
-from tillbook.sinks.workbooks import write_workbooks
+from tillbook.sinks.workbooks import read_report_files, write_workbooks
 
 AWKWARD = [
     "007700000000000000015882",
@@ -45,12 +45,21 @@ def test_long_reports_continue_in_order_and_a_rerun_leaves_nothing_stale(spark,
     sheet = zipfile.ZipFile(tmp_path / parts[0]).read("xl/worksheets/sheet1.xml").decode()
     assert "<c><v>1.0000</v></c>" in sheet and f">{AWKWARD[0]}</t>" in sheet
 
+    assert {f"full/{row.file}" for row in read_report_files(spark, str(tmp_path / parts[0])).collect()} == set(parts)
+
     write_workbooks(rows.where("place = 0"), folders, str(tmp_path), "报表", ["place"], rows_per_workbook=4)
     assert [len(cells(tmp_path / part)) for part in parts] == [2, 1, 1]
     with pytest.raises(ValueError, match="at most"):
         write_workbooks(rows, folders, str(tmp_path), "报表", ["place"], rows_per_workbook=xlsx.SHEET_ROW_LIMIT)
 
 
+def test_a_report_that_fits_one_sheet_is_one_workbook(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("'range' AS folder", "id")
+    written = write_workbooks(rows, rows.select("folder").distinct(), str(tmp_path), "report", ["id"])
+    assert [row.file for row in written.collect()] == ["range/report.xlsx"]
+    assert [row[0] for row in cells(tmp_path / "range/report.xlsx")] == ["id", *map(str, range(60_000))]
+
+
 def test_catalog_template_keeps_every_name(spark, store):
     names = ["", " ", "null", *AWKWARD]
     sold = frame(spark, {"link_id": "string", "sku_name": "string"}, [(name, name) for name in names * 2])

@@ -1,14 +1,15 @@
 """Writing many xlsx workbooks and small text files at once, under names that a person can use.
 
-Spark sorts and numbers the rows and renders them as XML; a task only zips the rows of one workbook at a time.
+Spark sorts the rows and renders them as XML; a task only streams them into the zip of one workbook at a time.
 """
 
+import posixpath
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby
+from itertools import chain, count, groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook import xlsx
 from tillbook.functions.columns import derive, named
@@ -16,12 +17,15 @@ from tillbook.operators.relational import running, union_all
 from tillbook.sinks.files import TaskFolder
 from tillbook.sinks.folders import Folder
 from tillbook.tasks import fixed_width, send_with_tasks
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_table
 
 send_with_tasks(__name__, xlsx.__name__)
 
-# Well below what a sheet can hold, so that a workbook opens quickly and a long report is written by many tasks.
-ROWS_PER_WORKBOOK = 25_000
+# All that a sheet holds below its header.
+ROWS_PER_WORKBOOK = xlsx.SHEET_ROW_LIMIT - 1
+
+# With more rows, a sheet's XML may pass the 2 GB that a plain zip entry can hold.
+_PLAIN_ZIP_ROWS = 250_000
 
 _WRITTEN = pa.schema([("folder", pa.string()), ("part", pa.int64()), ("file", pa.string())])
 
@@ -36,25 +40,27 @@ def write_workbooks(
 ) -> DataFrame:
     """Write `<root>/<folder>/<title>.xlsx` for each `folder` in `folders`, holding the `rows` of that `folder`.
 
-    Every workbook has a header row, even without data. A long report continues in `<title>-2.xlsx` and so
-    on. Files of an earlier run are replaced, and its further parts emptied. Returns the `folder`, `part`
-    and relative `file` name of each workbook.
+    Every workbook has a header row, even without data. A report that is too long for one sheet continues in
+    `<title>-2.xlsx` and so on. Files of an earlier run are replaced, and its further parts emptied. Returns the
+    `folder`, `part` and relative `file` name of each workbook.
+
+    Only the rows of a report that continues have to be numbered; all others are shuffled once.
     """
-    if not 0 < rows_per_workbook < xlsx.SHEET_ROW_LIMIT:
-        raise ValueError(f"a sheet holds a header and at most {xlsx.SHEET_ROW_LIMIT - 1} rows")
+    if not 0 < rows_per_workbook <= ROWS_PER_WORKBOOK:
+        raise ValueError(f"a sheet holds a header and at most {ROWS_PER_WORKBOOK} rows")
     columns = [(name, kind) for name, kind in rows.dtypes if name != "folder"]
-    numbered = derive(
-        running(rows, ["folder"], order, sums={"_line": "1"}),
-        _part=f"(_line - 1) div {rows_per_workbook} + 1",
-        _parts=f"(_line_end - 1) div {rows_per_workbook} + 1",
-    )
-    openers = derive(folders.select("folder"), _line="0L", _part="1L", _parts="1L")
+    with_openers = union_all([derive(rows, _is_data="true"), folders.select("folder")])
+    sizes = materialize_table(with_openers.groupBy("folder").agg(*named(_rows="count(_is_data)")))
+    placed = derive(with_openers.join(sizes.where(f"_rows <= {rows_per_workbook}"), "folder"), _part="1L")
+    long_ones = sizes.where(f"_rows > {rows_per_workbook}")
+    if not long_ones.isEmpty():
+        numbered = running(rows.join(long_ones, "folder"), ["folder"], order, sums={"_line": "1"})
+        placed = union_all([placed, derive(numbered, _part=f"(_line - 1) div {rows_per_workbook} + 1", _is_data="true")])
     row = f"concat('<row>', {', '.join(_cell_xml(f'`{name}`', kind) for name, kind in columns)}, '</row>')"
     rendered = (
-        union_all([numbered, openers])
-        .repartition(2 * fixed_width(rows.sparkSession), "folder", "_part")
-        .sortWithinPartitions("folder", "_part", "_line")
-        .select("folder", "_part", "_parts", *named(xml=f"binary(if(_line = 0, '', {row}))"))
+        placed.repartition(2 * fixed_width(rows.sparkSession), "folder", "_part")
+        .sortWithinPartitions("folder", "_part", *order)
+        .select("folder", "_part", "_rows", *named(xml=f"binary(if(_is_data, {row}, ''))"))
     )
     header = xlsx.header_row(name for name, _ in columns)
     uri = Folder(rows.sparkSession, root).uri
@@ -63,17 +69,27 @@ def write_workbooks(
         target = TaskFolder(uri)
         lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
         written = []
-        for (folder, part), workbook in groupby(lines, itemgetter(0, 1)):
-            _, _, parts, row_xml = zip(*workbook)
-            written.append({"folder": folder, "part": part, "file": _file_name(folder, title, part)})
-            target.write(written[-1]["file"], xlsx.pack([header, *row_xml]))
-            if part == max(parts):
-                _empty_parts_after(target, folder, title, part, header)
+        for (folder, part, row_count), workbook in groupby(lines, itemgetter(0, 1, 2)):
+            written.append({"folder": folder, "part": part, "file": _file_name(f"{folder}/{title}", part)})
+            row_xml = chain([header], map(itemgetter(3), workbook))
+            target.write(written[-1]["file"], xlsx.pack(row_xml, large=row_count > _PLAIN_ZIP_ROWS))
+            if part * rows_per_workbook >= row_count:
+                for stale in _parts_from(target, f"{folder}/{title}", part + 1):
+                    target.write(stale, xlsx.pack([header]))
         yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
     return materialize(rendered.mapInArrow(write_partition, "folder string, part bigint, file string"))
 
 
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file` name and `content` of the workbook at `path`, and of each workbook in which it continues."""
+    root, name = posixpath.split(path)
+    names = list(_parts_from(TaskFolder(Folder(spark, root or ".").uri), name.removesuffix(".xlsx"), 1))
+    if not names:
+        raise FileNotFoundError(f"there is no workbook {path}")
+    return with_content(spark.createDataFrame(pa.table({"file": names})).repartition(len(names)), root or ".")
+
+
 def write_texts(texts: DataFrame, root: str) -> DataFrame:
     """Write each row's `text` as UTF-8 to its `file` below `root`, replacing any of that name. Returns the names."""
     uri = Folder(texts.sparkSession, root).uri
@@ -101,15 +117,13 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return files.mapInArrow(read_partition, f"{files.schema.toNullable().toDDL()}, content binary")
 
 
-def _empty_parts_after(target: TaskFolder, folder: str, title: str, last_part: int, header: bytes) -> None:
-    for part in count(last_part + 1):
-        if not target.exists(name := _file_name(folder, title, part)):
-            return
-        target.write(name, xlsx.pack([header]))
+def _parts_from(target: TaskFolder, stem: str, first_part: int) -> Iterator[str]:
+    """The names of a report's existing workbooks, from one part on."""
+    return takewhile(target.exists, (_file_name(stem, part) for part in count(first_part)))
 
 
-def _file_name(folder: str, title: str, part: int) -> str:
-    return f"{folder}/{title}.xlsx" if part == 1 else f"{folder}/{title}-{part}.xlsx"
+def _file_name(stem: str, part: int) -> str:
+    return f"{stem}.xlsx" if part == 1 else f"{stem}-{part}.xlsx"
 
 
 def _cell_xml(column: str, kind: str) -> str:

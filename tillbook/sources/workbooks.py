@@ -7,6 +7,7 @@ never fails the job: it gets a log row that says what is wrong with it.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,8 @@ _DATA_FIELDS = [
     ("moments", pa.list_(pa.string())),
 ]
 
-_Extractor = Callable[[xlsx.Workbook, dict], list[dict]]
+# Gives the `_DATA_FIELDS` of each row of an open workbook.
+_Extractor = Callable[[xlsx.Workbook, dict], Iterator[tuple]]
 
 
 class _MissingHeaders(Exception):
@@ -83,6 +85,8 @@ def typed_text(text: str, kind: str) -> str:
     """SQL for an exported `text` read as `kind`; null if it does not fit."""
     if kind.startswith("decimal"):
         return parse_amount(text, kind)
+    if kind == "boolean":
+        return f"try_cast({text} AS boolean)"
     return {"string": text, "int": parse_count(text), "timestamp_ntz": parse_time(text), "date": parse_date(text)}[kind]
 
 
@@ -91,33 +95,41 @@ def _unpack(files: DataFrame, extract: _Extractor) -> DataFrame:
     schema = pa.schema([*identity, *_LOG_FIELDS, *_DATA_FIELDS])
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for file in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
-            content, zipped = file.pop("content"), file.pop("zipped", False)
-            for row in _unpack_file(content, zipped, file, extract):
-                pending.append(file | row)
-                if len(pending) == _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending = []
-        yield pa.RecordBatch.from_pylist(pending, schema)
+        for file in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            for rows in _unpack_file(file.to_pylist()[0], extract):
+                repeated = [pa.repeat(file[name][0], len(rows)) for name in identity.names]
+                own = [
+                    rows[name] if name in rows.schema.names else pa.nulls(len(rows), kind)
+                    for name, kind in (*_LOG_FIELDS, *_DATA_FIELDS)
+                ]
+                yield pa.record_batch([*repeated, *own], schema=schema)
 
     return files.mapInArrow(unpack_batches, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
-def _unpack_file(content: bytes | None, zipped: bool, file: dict, extract: _Extractor) -> list[dict]:
-    """The file's data rows, then its log row."""
-    if content is None:
-        return [{"status": EMPTY, "row_count": 0}]
+def _unpack_file(file: dict, extract: _Extractor) -> list[pa.RecordBatch]:
+    """The file's data rows, held as compact columns until its end is known to be sound, and then its log row."""
+    if file["content"] is None:
+        return [_log_row(EMPTY)]
+    batches = []
     try:
-        rows = extract(xlsx.Workbook.from_zip(content) if zipped else xlsx.Workbook(content), file)
+        rows = extract((xlsx.Workbook.from_zip if file.get("zipped") else xlsx.Workbook)(file["content"]), file)
+        while some := list(islice(rows, _BATCH_ROWS)):
+            batches.append(pa.record_batch(list(zip(*some)), schema=pa.schema(_DATA_FIELDS)))
     except _MissingHeaders as missing:
-        return [{"status": MISSING_HEADER, "problem": str(missing), "row_count": 0}]
+        return [_log_row(MISSING_HEADER, str(missing))]
     except xlsx.UNREADABLE as error:
-        return [{"status": UNREADABLE, "problem": f"{type(error).__name__}: {error}", "row_count": 0}]
-    return [*rows, {"status": LANDED if rows else EMPTY, "row_count": len(rows)}]
+        return [_log_row(UNREADABLE, f"{type(error).__name__}: {error}")]
+    return [*batches, _log_row(LANDED if batches else EMPTY, row_count=sum(map(len, batches)))]
 
 
-def _rows_by_header(layout: str, headers: Mapping[str, Sequence[str]], book: xlsx.Workbook, file: dict) -> list[dict]:
+def _log_row(status: str, problem: str | None = None, row_count: int = 0) -> pa.RecordBatch:
+    return pa.record_batch([[status], [problem], [row_count]], schema=pa.schema(_LOG_FIELDS))
+
+
+def _rows_by_header(
+    layout: str, headers: Mapping[str, Sequence[str]], book: xlsx.Workbook, file: dict
+) -> Iterator[tuple]:
     tab, wanted = next(iter(book.tabs)), headers[file[layout]]
     with closing(book.rows(tab)) as rows:
         number, titles, _ = next(rows, (1, {}, {}))
@@ -125,20 +137,12 @@ def _rows_by_header(layout: str, headers: Mapping[str, Sequence[str]], book: xls
         if missing := [header for header in wanted if header not in found]:
             raise _MissingHeaders(f"row 1 lacks {', '.join(missing)}; {sum(1 for _ in rows)} further rows left out")
     columns = [found[header] for header in wanted]
-    return [
-        {
-            "row_no": number,
-            "cells": list(map(cells.get, columns)),
-            "moments": list(map(moments.get, columns)) if moments else None,
-        }
-        for number, cells, moments in book.rows(tab, set(columns))
-        if number > 1
-    ]
-
-
-def _rows_by_position(width: int, book: xlsx.Workbook, file: dict) -> list[dict]:
-    return [
-        {"sheet": tab, "row_no": number, "cells": list(map(cells.get, range(width)))}
-        for tab in book.tabs
-        for number, cells, _ in book.rows(tab, range(width))
-    ]
+    for number, cells, moments in book.rows(tab, set(columns)):
+        if number > 1:
+            yield None, number, list(map(cells.get, columns)), list(map(moments.get, columns)) if moments else None
+
+
+def _rows_by_position(width: int, book: xlsx.Workbook, file: dict) -> Iterator[tuple]:
+    for tab in book.tabs:
+        for number, cells, _ in book.rows(tab, range(width)):
+            yield tab, number, list(map(cells.get, range(width))), None

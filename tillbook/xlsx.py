@@ -66,11 +66,10 @@ class Workbook:
     def from_zip(cls, content: bytes) -> "Workbook":
         """The only workbook inside a zip, whatever its name."""
         bundle = zipfile.ZipFile(io.BytesIO(content))
-        members = (bundle.read(member) for member in bundle.infolist())
-        workbooks = [member for member in members if member.startswith(b"PK\x03\x04")]
+        workbooks = [member for member in bundle.infolist() if bundle.open(member).read(4) == b"PK\x03\x04"]
         if len(workbooks) != 1:
             raise ValueError(f"the zip holds {len(workbooks)} workbooks")
-        return cls(workbooks[0])
+        return cls(bundle.read(workbooks[0]))
 
     def rows(self, tab: str, columns: Collection[int] | None = None) -> Iterator[SheetRow]:
         """The rows of `tab` that have any non-empty cell, with only the wanted `columns` filled in."""
@@ -141,8 +140,11 @@ def header_row(texts: Iterable[str]) -> bytes:
     return f"<row>{cells}</row>".encode()
 
 
-def pack(row_xml: Iterable[bytes]) -> bytes:
-    """A one-tab workbook around rendered `<row>` elements. Equal rows give equal bytes."""
+def pack(row_xml: Iterable[bytes], large: bool = False) -> bytes:
+    """A one-tab workbook around rendered `<row>` elements, which are taken one at a time. Equal rows give equal bytes.
+
+    A `large` sheet is stored in the zip format that allows more than 2 GB.
+    """
     parts = {
         "[Content_Types].xml": (
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
@@ -164,7 +166,7 @@ def pack(row_xml: Iterable[bytes]) -> bytes:
         for name, xml in parts.items():
             with workbook.open(name, "w") as part:
                 part.write(xml.encode())
-        with io.BufferedWriter(workbook.open("xl/worksheets/sheet1.xml", "w"), _PIECE_BYTES) as sheet:
+        with io.BufferedWriter(workbook.open("xl/worksheets/sheet1.xml", "w", force_zip64=large), _PIECE_BYTES) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             sheet.writelines(map(_escaped, row_xml))
             sheet.write(b"</sheetData></worksheet>")
