@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
-from tillbook.operators.relational import join_skewed, union_all
+from tillbook.operators.relational import join_skewed
 from tillbook.tasks import send_with_tasks
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_table
 
 send_with_tasks(__name__)
 
@@ -24,18 +24,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Each task collapses the edges it holds to one leader per local component. Leaders that share a node
     form a smaller graph, which is collapsed in turn. Leaders are drawn afresh by hash at each level, so
-    even a long chain shrinks by a steady fraction and takes a logarithmic number of levels.
+    even a long chain shrinks by a steady fraction and takes a logarithmic number of levels. The last level
+    is the one whose edges are few enough for a single task.
     """
     name_type = edges.schema["node"].dataType.simpleString()
     led_schema = f"node {name_type}, leader {name_type}"
-    parents_by_level = []
-    while not parents_by_level or not edges.isEmpty():
+    edges, parents_by_level = materialize_table(edges), []
+    while edges.count() > edges_per_task:
         collapse = partial(_collapse, edges_per_task, len(parents_by_level))
         led = materialize(edges.hint("rebalance", "hub").mapInPandas(collapse, led_schema))
         parents = led.groupBy("node").agg(*named(component="min(leader)"))
         parents_by_level.append(parents)
         rivals = led.join(parents, "node").where("leader != component")
-        edges = materialize(rivals.selectExpr("leader AS node", "component AS hub").distinct())
+        edges = materialize_table(rivals.selectExpr("leader AS node", "component AS hub").distinct())
+    last_level = edges.coalesce(1).mapInPandas(partial(_collapse, edges_per_task, 0), led_schema)
+    parents_by_level.append(last_level.toDF("node", "component"))
     components = parents_by_level.pop()
     for parents in reversed(parents_by_level):
         above = join_skewed(parents, components.toDF("component", "merged"), ["component"], "left")
@@ -60,23 +63,22 @@ def nearest_marked(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         .groupBy("bucket")
         .applyInPandas(_search_in_memory, "node string, hops int, nearest string")
     )
-    return union_all([found, *_search_by_joins(sized.where(f"NOT {is_small}"))]) if counts.large else found
-
-
-def _search_by_joins(memberships: DataFrame) -> Iterator[DataFrame]:
-    """The nodes at one hop, at two hops and so on. A circle is passed through once, and then dropped."""
-    open_rows = memberships.selectExpr("node", "circle", "if(marked, node, NULL) AS nearest")
-    hops = 0
-    while True:
-        hops += 1
-        entered = open_rows.where("nearest IS NOT NULL").groupBy("circle").agg(*named(offer="min(nearest)"))
-        unreached = open_rows.where("nearest IS NULL").drop("nearest")
-        offered = materialize(join_skewed(unreached, entered, ["circle"], "left"))
-        if offered.where("offer IS NOT NULL").isEmpty():
-            return
-        reached = offered.where("offer IS NOT NULL").groupBy("node").agg(*named(nearest="min(offer)"))
-        yield derive(reached, hops=str(hops))
-        open_rows = join_skewed(offered.where("offer IS NULL").drop("offer"), reached, ["node"], "left")
+    return found.unionByName(_search_by_joins(sized.where(f"NOT {is_small}"))) if counts.large else found
+
+
+def _search_by_joins(memberships: DataFrame) -> DataFrame:
+    """Breadth first. The memberships are stored once, and each hop writes only its frontier and the nodes reached."""
+    memberships = materialize_table(memberships.select("node", "circle", "marked"))
+    edges, unmarked = memberships.drop("marked"), memberships.where("NOT marked")
+    frontier = memberships.where("marked").selectExpr("node", "0 AS hops", "node AS nearest").distinct()
+    reached = frontier.limit(0)
+    while not frontier.isEmpty():
+        step = named(hops="min(hops) + 1", nearest="min(nearest)")
+        entered = materialize_table(join_skewed(edges, frontier, ["node"]).groupBy("circle").agg(*step))
+        offers = join_skewed(unmarked, entered, ["circle"]).groupBy("node", "hops").agg(*named(nearest="min(nearest)"))
+        frontier = materialize_table(offers.join(reached, "node", "left_anti"))
+        reached = materialize_table(reached.unionByName(frontier))
+    return reached
 
 
 def _search_in_memory(memberships: pd.DataFrame) -> pd.DataFrame:
