@@ -79,7 +79,8 @@ def test_weeks_start_on_monday(spark):
 def test_amount_texts(spark):
     numbers = {"12.299999999999999": 12.3, " +1.23455 ": 1.2346, "-0.00005": -0.0001, "1.": 1, ".5": 0.5, "1.5E+2": 150}
     others = ["--", "1,000", "１２", "\t1", "1\n", "NaN", "Infinity", "1e", "1d", ".", "", "1e14", None]
-    check(spark, parse_amount("given"), numbers | {"1e-400": 0} | dict.fromkeys(others))
+    zeros = ["1e-400", "1e-10000", "0e50", "-0.0e99999999999"]
+    check(spark, parse_amount("given"), numbers | dict.fromkeys(zeros, 0) | dict.fromkeys([*others, "1e99999999999"]))
 
 
 def test_count_texts(spark):

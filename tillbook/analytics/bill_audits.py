@@ -8,6 +8,7 @@ from tillbook.functions.money import cents, money, total
 from tillbook.operators import bills
 from tillbook.operators.ledger import HAS_COST
 from tillbook.operators.relational import exact_quantiles, join_skewed, overall, union_all
+from tillbook.schemas import CENTS, MONEY
 from tillbook.workspace import materialize
 
 # The ledger column in which each bill feed's accepted amounts end up.
@@ -90,24 +91,28 @@ def unsettled_aging(settled: DataFrame) -> DataFrame:
 
 
 def promotion_fee_audit(paid: DataFrame, fees: DataFrame, tolerance: str = "0.01") -> DataFrame:
-    """Promotion fees that are further than `tolerance` from their printed rate, or whose rate cannot be read."""
-    percent = "try_cast(replace(promotion_rate, '%') AS decimal(24,16))"
-    expected = cents(f"if({_READABLE_RATE}, bround(sub_paid * {percent}, 0) * 0.01, NULL)")
+    """Promotion fees that are further than `tolerance` from their printed rate, or whose rate cannot be read.
+
+    If a readable rate implies more than any amount can hold, the finding stands without an expected fee.
+    """
+    percent = "replace(promotion_rate, '%')"
+    whole = f"try_cast(substring_index({percent}, '.', 1) AS decimal(19,0))"
+    fraction = f"try_cast('0.' || split_part({percent}, '.', 2) AS decimal(18,17))"
+    # Multiples of two cents are split off, which leaves room for every digit that the rounding depends on.
+    odd_part = f"(sub_paid * {whole}) % 2"
+    in_cents = f"(sub_paid * {whole} - {odd_part}) + bround({odd_part} + sub_paid * {fraction}, 0)"
+    expected = f"if({_READABLE_RATE}, try_cast(({in_cents}) * 0.01 AS {CENTS}), NULL)"
     promoted = paid.join(bills.sub_order_fees(fees.where("bill_type = 'site_promotion'")), "sub_trade_id")
-    compared = promoted.select(
-        "sub_trade_id",
-        "promotion_rate",
-        "promotion_fee",
-        *named(expected_fee=expected, difference=money(f"promotion_fee - {expected}")),
-    )
+    compared = derive(promoted, expected_fee=expected, difference=f"try_cast(promotion_fee - {expected} AS {MONEY})")
     finding = first_that_applies(
         {
-            "unreadable_rate": "difference IS NULL",
-            "overcharged": f"difference > {tolerance}",
-            "undercharged": f"difference < -{tolerance}",
+            "unreadable_rate": f"NOT {_READABLE_RATE}",
+            "overcharged": f"nvl(difference > {tolerance}, sub_paid < 0)",
+            "undercharged": f"nvl(difference < -{tolerance}, sub_paid > 0)",
         }
     )
-    return derive(compared, finding=finding).where("finding IS NOT NULL")
+    columns = ["sub_trade_id", "promotion_rate", "promotion_fee", "expected_fee", "difference"]
+    return compared.select(*columns, *named(finding=finding)).where("finding IS NOT NULL")
 
 
 def commission_outliers(settled: DataFrame, tolerance: str = "0.02") -> DataFrame:

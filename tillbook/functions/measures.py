@@ -1,6 +1,7 @@
 """The bookkeeping rules for one sub-order, over the columns of the ledger and the catalog."""
 
 from tillbook.functions.money import cents, money, same_amount
+from tillbook.schemas import MONEY
 from tillbook.vocabulary import CLOSED, NOT_SHIPPED, SUCCEEDED
 
 REAL = "NOT fake_trade"
@@ -23,7 +24,8 @@ COMMISSION_RATE = f"concat(string((100 * {COMMISSION_FEE}) div nullif(sub_paid,
 REAL_DISCOUNT = cents("try_divide(sub_paid, price * quantity)")
 
 OWES_FACTORY = f"({HAS_WAYBILL} AND {REAL} AND NOT ({REFUNDED_UNSHIPPED} AND {FULLY_REFUNDED}))"
-FACTORY_PAYMENT = money(f"if({OWES_FACTORY}, cost * quantity + post_fee, 0)")
+_ABSURD_COST = "raise_error(printf('the cost %s of SKU %s in listing %s is too large to book', cost, sku_name, link_id))"
+FACTORY_PAYMENT = money(f"if({OWES_FACTORY}, nvl(try_cast(cost * quantity + post_fee AS {MONEY}), {_ABSURD_COST}), 0)")
 
 FEES = "(nvl(credit_buy_fee, 0) + nvl(plan_fee, 0) + nvl(freight_insurance_fee, 0) + nvl(promotion_fee, 0))"
 

@@ -6,7 +6,7 @@ from tillbook.schemas import CENTS, MONEY
 TOLERANCE = "0.0001"
 
 # A spreadsheet number: ASCII digits with an optional sign, point, exponent and surrounding spaces.
-_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?0*\d{1,4})? *\z"
+_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 
 def money(amount: str) -> str:
@@ -36,8 +36,13 @@ def same_amount(left: str, right: str) -> str:
 
 
 def parse_amount(text: str, kind: str = MONEY) -> str:
-    """The number in `text`, rounded half up to fit `kind`; null if the text is anything else."""
-    return f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS {kind}), NULL)"
+    """The number in `text`, rounded half up to fit `kind`; null if it is too large or the text is anything else.
+
+    Its magnitude is judged as a double first, so that an absurd exponent is never written out in digits.
+    """
+    size = f"abs(try_cast({text} AS double))"
+    number = f"CASE WHEN {size} < 1e-40 THEN CAST(0 AS {kind}) WHEN {size} < 1e40 THEN try_cast({text} AS {kind}) END"
+    return f"if({text} RLIKE r'{_NUMBER}', {number}, NULL)"
 
 
 def parse_count(text: str) -> str:
