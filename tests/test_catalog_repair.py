@@ -2,6 +2,7 @@
 
 import json
 
+from tests import shop
 from tests.support import arrow_table, assert_same, defined_rows, frame, grouped, read_table
 from tillbook.analytics.catalog_repair import alias_suggestions, rule_proposals
 from tillbook.queries import audits
@@ -71,3 +72,20 @@ def test_spoiled_rules_are_recovered(spark, sample):
     repaired = arrow_table("listing_rules", applied.items())
     costed = grouped(defined_rows("costed_orders", sample, listing_rules=repaired), "link_id")
     assert sum(len(costed[listing]) for listing in held_out) >= 0.95 * sum(len(sold[listing]) for listing in held_out)
+
+
+def test_of_sheets_that_share_names_and_prices_the_fullest_is_proposed_and_a_tie_is_shown(spark):
+    sheets = {"A": "红黄蓝", "B": "红黄蓝绿", "C": "黑白", "D": "黑白"}
+    prices = [
+        (sheet, place, shop.price_cells(name, 4, 2, 10, f"F{sheet}"))
+        for sheet, names in sheets.items()
+        for place, name in enumerate(names)
+    ]
+    sold = [
+        shop.line(name, name, "19 09:00", listing, sku_attrs=f"颜色分类:{name}")
+        for listing, sheet in (("L1", "B"), ("L2", "C"))
+        for name in sheets[sheet]
+    ]
+    tables = frame(spark, "sub_orders", sold), frame(spark, "listing_rules", []), frame(spark, "price_rows", prices)
+    proposed = rule_proposals(*tables, goods_markup=1.0).select("link_id", "fac_name", "costed_if_applied", "tied_sheets")
+    assert_same(proposed, [("L1", "FB", 4, 1), ("L2", "FC", 2, 2)])

@@ -17,14 +17,16 @@ from tillbook.operators.relational import join_skewed, union_all
 from tillbook.tasks import concurrently
 from tillbook.workspace import materialize
 
-# The order export shows goods at this multiple of the price sheet's list price.
-GOODS_MARKUP = "1.5"
+# The usual multiple of the price sheet's list price at which the order export shows goods.
+GOODS_MARKUP = 1.5
 
 # Proposed where neither the old rule nor the sheet names a factory, for the seller to fill in.
 UNKNOWN_FACTORY = "UNKNOWN"
 
 # Most missing names are this few edits from a catalog name, and are settled without looking at the others.
 _NEARBY_EDITS = 2
+# The other names of a listing are dealt to tasks in groups of about this many.
+_NAMES_PER_GROUP = 100
 
 _LETTERS = r"\p{L}\p{Nd}"
 _NO_PAIRS = "CAST(array() AS array<struct<key:string,value:string>>)"
@@ -34,7 +36,8 @@ def alias_suggestions(uncovered: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each uncovered SKU, the nearest catalog name of its listing by edit distance, and how many are as near.
 
     Names are first compared only with those of about their length, with the edits cut off early. Only a
-    name without a near match goes on to meet its listing's whole sheet, so the answer is always exact.
+    name without a near match goes on to meet its listing's whole sheet, with the edits cut off at its distance
+    from the shortest name there. So the answer is always exact.
     Both inputs are read several times: materialize them first.
     """
     sku = ["link_id", "sku_name"]
@@ -45,22 +48,26 @@ def alias_suggestions(uncovered: DataFrame, catalog: DataFrame) -> DataFrame:
         join_skewed(derive(missing, size=sizes), names, ["link_id", "size"]),
         f"nullif(levenshtein(sku_name, candidate, {_NEARBY_EDITS}), -1)",
     )
-    unmatched = missing.join(near, sku, "left_anti")
-    far = _nearest(join_skewed(unmatched, names, ["link_id"]), "levenshtein(sku_name, candidate)")
+    near = materialize(near)
+    far = _nearest_anywhere(missing.join(near, sku, "left_anti"), names)
     return missing.join(near.unionByName(far), sku, "left").fillna(0, ["tied_count"])
 
 
-def rule_proposals(orders: DataFrame, listing_rules: DataFrame, price_rows: DataFrame) -> DataFrame:
+def rule_proposals(
+    orders: DataFrame, listing_rules: DataFrame, price_rows: DataFrame, goods_markup: float = GOODS_MARKUP
+) -> DataFrame:
     """A better rule for each listing whose sales would find more costs under it, ready to paste as `rule_json`.
 
     A listing's sheet and naming scheme are those on which most of its SKUs turn up with the same letters and
-    the same list price. Replacements are learned from what else differs in those names, or borrowed from
-    other listings. Every variant is tried with the real catalog steps, and the one that costs most sales wins.
+    the same list price, which is the exported price of the goods divided by `goods_markup`. Replacements are
+    learned from what else differs in those names, or borrowed from other listings. Every variant of every sheet
+    that ties for best is tried with the real catalog steps, and the one that costs most sales wins. If
+    `tied_sheets` is above 1, that many sheets do equally well, and only the seller can tell which is right.
     """
     rules, prices = materialize(parse_listing_rules(listing_rules)), read_prices(price_rows)
     sold, borrowed = concurrently(
         orders.sparkSession,
-        lambda: materialize(_sold_skus(orders, rules, prices)),
+        lambda: materialize(_sold_skus(orders, rules, prices, goods_markup)),
         lambda: materialize(_borrowable(rules, prices)),
     )
     standing = sold.groupBy("link_id").agg(*named(sub_order_count="sum(lines)", costed_now="sum(nvl2(cost, lines, 0))"))
@@ -68,8 +75,12 @@ def rule_proposals(orders: DataFrame, listing_rules: DataFrame, price_rows: Data
     troubled_sales = join_skewed(sold, troubled.select("link_id"), ["link_id"], "left_semi")
     located = materialize(_locate(troubled_sales, _clues(prices, borrowed)))
     variants = materialize(_variants(located, read_rule_members(listing_rules), prices, borrowed))
-    rank = "row_number() OVER (PARTITION BY link_id ORDER BY costed_if_applied DESC, preference, variant)"
-    best = derive(variants.join(_try_variants(variants, sold, prices), "variant"), rank=rank).where("rank = 1")
+    best_first = "costed_if_applied DESC, sheet <=> present_sheet DESC, use_v2, preference, variant"
+    best = derive(
+        variants.join(_try_variants(variants, sold, prices), "variant"),
+        rank=f"row_number() OVER (PARTITION BY link_id ORDER BY {best_first})",
+        tied_sheets="size(collect_set(sheet) OVER (PARTITION BY link_id, costed_if_applied))",
+    ).where("rank = 1")
     problem = first_that_applies({"no_rule": "was_usable IS NULL", "unusable_rule": "NOT was_usable"}, "wrong_rule")
     proposed_json = (
         "to_json(struct(sheet, fac_name, start_row, end_row, use_v2, "
@@ -90,10 +101,25 @@ def rule_proposals(orders: DataFrame, listing_rules: DataFrame, price_rows: Data
             "sub_order_count",
             "costed_now",
             "costed_if_applied",
+            "tied_sheets",
         )
     )
 
 
+def _nearest_anywhere(unmatched: DataFrame, names: DataFrame) -> DataFrame:
+    """The work grows in the join's output, where Spark cannot see it, so each listing's names are dealt out first."""
+    groups = unmatched.groupBy("link_id").agg(*named(groups=f"ceil(count(*) / {_NAMES_PER_GROUP})"))
+    listings = groups.join(names.groupBy("link_id").agg(*named(shortest="min_by(candidate, size)")), "link_id")
+    dealt = derive(
+        join_skewed(unmatched, listings, ["link_id"]),
+        group="pmod(xxhash64(sku_name), groups)",
+        bound="levenshtein(sku_name, shortest)",
+    )
+    offered = derive(join_skewed(names, groups, ["link_id"]), group="explode(sequence(0, groups - 1))")
+    pairs = dealt.join(offered, ["link_id", "group"]).where("abs(length(sku_name) - size) <= bound")
+    return _nearest(pairs, "nullif(levenshtein(sku_name, candidate, bound), -1)")
+
+
 def _nearest(pairs: DataFrame, distance: str) -> DataFrame:
     return (
         derive(pairs, distance=distance)
@@ -106,9 +132,9 @@ def _nearest(pairs: DataFrame, distance: str) -> DataFrame:
     )
 
 
-def _sold_skus(orders: DataFrame, rules: DataFrame, prices: DataFrame) -> DataFrame:
+def _sold_skus(orders: DataFrame, rules: DataFrame, prices: DataFrame, goods_markup: float) -> DataFrame:
     """Paid rows counted by listing, both SKU names and implied list price, with the `cost` that they find today."""
-    list_price = f"try_cast(try_divide(goods_fee, quantity * {GOODS_MARKUP}) AS decimal(18,2))"
+    list_price = f"try_cast(try_divide(goods_fee, quantity * {goods_markup}) AS decimal(18,2))"
     counted = (
         orders.where(f"{PAID} AND link_id IS NOT NULL")
         .groupBy("link_id", "sku_attrs", *named(list_price=list_price))
@@ -120,7 +146,7 @@ def _sold_skus(orders: DataFrame, rules: DataFrame, prices: DataFrame) -> DataFr
 
 
 def _locate(sold: DataFrame, clues: DataFrame) -> DataFrame:
-    """Per listing, the best-matching `sheet`, row range and `use_v2`, and the replacements `learned` from it."""
+    """Per listing, each best-matching `sheet`, row range and `use_v2`, and the replacements `learned` from it."""
     spellings = sold.selectExpr("link_id", "list_price", "stack(2, false, colour, true, sku_name_v2) AS (use_v2, name)")
     wanted = derive(spellings.distinct(), letters=_letters("name"))
     gaps = f"split(written, r'[{_LETTERS}]'), split(name, r'[{_LETTERS}]')"
@@ -145,7 +171,7 @@ def _locate(sold: DataFrame, clues: DataFrame) -> DataFrame:
     ranked = derive(
         sheets,
         learned="filter(seen, (pair, place) -> array_position(seen.key, pair.key) = place + 1)",
-        rank="row_number() OVER (PARTITION BY link_id ORDER BY evidence DESC, use_v2, sheet)",
+        rank="rank() OVER (PARTITION BY link_id ORDER BY evidence DESC)",
     )
     return ranked.where("rank = 1").select("link_id", "sheet", "start_row", "end_row", "use_v2", "learned")
 
@@ -161,8 +187,8 @@ def _borrowable(rules: DataFrame, prices: DataFrame) -> DataFrame:
 def _clues(prices: DataFrame, borrowed: DataFrame) -> DataFrame:
     """Where each name and list price is `found`: its sheet and its unbroken stretch of priced rows.
 
-    A name counts as written and as each borrowed list would spell it. One that stands in several places gets
-    a single row, with less `weight`, so a common name multiplies nothing.
+    A name counts as written and as each borrowed list would spell it. One that stands on several sheets
+    speaks for each of them, with less `weight`.
     """
     priced = derive(
         prices.where("sku_text IS NOT NULL AND coalesce(cost, price) IS NOT NULL"),
@@ -179,8 +205,8 @@ def _clues(prices: DataFrame, borrowed: DataFrame) -> DataFrame:
             place="struct(sheet, start_row, end_row, written)",
         )
     )
-    clue = named(found="min(place)", weight="1 / count(DISTINCT place)")
-    return spellings.groupBy("letters", "list_price").agg(*clue)
+    per_sheet = spellings.groupBy("letters", "list_price", "place.sheet").agg(*named(found="min(place)"))
+    return derive(per_sheet, weight="1 / count(*) OVER (PARTITION BY letters, list_price)").drop("sheet")
 
 
 def _variants(located: DataFrame, members: DataFrame, prices: DataFrame, borrowed: DataFrame) -> DataFrame:
@@ -189,7 +215,9 @@ def _variants(located: DataFrame, members: DataFrame, prices: DataFrame, borrowe
     The factory and aliases of the old rule are kept, even if it was unusable as a whole.
     """
     usable = f"NOT {any_null(['sheet', 'start_row', 'end_row'])}"
-    present = members.select("link_id", "fac_name", "rename_cols", *named(present="replace_char", was_usable=usable))
+    present = members.select(
+        "link_id", "fac_name", "rename_cols", *named(present="replace_char", present_sheet="sheet", was_usable=usable)
+    )
     usual_factory = prices.where("cost IS NOT NULL").groupBy("sheet").agg(*named(usual_factory="mode(fac_name, true)"))
     drafts = derive(
         located.join(present, "link_id", "left").join(usual_factory, "sheet", "left"),
@@ -203,7 +231,7 @@ def _variants(located: DataFrame, members: DataFrame, prices: DataFrame, borrowe
             derive(drafts, replace_char="learned", preference="3"),
         ]
     )
-    return derive(options, variant="to_json(struct(link_id, preference, replace_char))")
+    return derive(options, variant="to_json(struct(link_id, sheet, use_v2, preference, replace_char))")
 
 
 def _try_variants(variants: DataFrame, sold: DataFrame, prices: DataFrame) -> DataFrame:

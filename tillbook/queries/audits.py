@@ -85,7 +85,9 @@ def sku_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_repair.alias_suggestions(uncovered, books.catalog)
 
 
-def listing_rule_proposals(spark: SparkSession, folder: str) -> DataFrame:
+def listing_rule_proposals(
+    spark: SparkSession, folder: str, goods_markup: float = catalog_repair.GOODS_MARKUP
+) -> DataFrame:
     """A sheet, row range, naming scheme and replacements for listings whose rule is missing or wrong."""
     feeds = Feeds(spark, folder)
-    return catalog_repair.rule_proposals(feeds["sub_orders"], feeds["listing_rules"], feeds["price_rows"])
+    return catalog_repair.rule_proposals(feeds["sub_orders"], feeds["listing_rules"], feeds["price_rows"], goods_markup)
