@@ -1,21 +1,23 @@
 """Money as it moves, rather than as it is earned."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive, named
 from tillbook.functions.money import money, total
 from tillbook.operators.bills import ad_debits
-from tillbook.operators.relational import join_skewed, running, union_all
-from tillbook.operators.shipping import first_shipments
+from tillbook.operators.relational import running, union_all
+from tillbook.operators.shipping import with_parcel_times
 
 
 def cash_position(lines: DataFrame, ad_charges: DataFrame, payments: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per day with a movement: payouts in; fees, advertising and factory payables out; and the running balance.
 
     Raw `bill_lines` count on their bill day, whether or not the books accept them, because the money moved
-    either way. A factory's payable falls due on the day on which its order first shipped.
+    either way. A factory's payable falls due on the day on which its parcel shipped. Undated bills, and payables
+    whose parcel the manifest does not date, are in a last row without a `day`. So each column adds up to its source.
     """
-    due = join_skewed(payments.where("fac_payment != 0"), first_shipments(manifest), ["trade_id"])
+    due = with_parcel_times(payments.where("fac_payment != 0"), manifest)
     movements = union_all(
         [
             lines.select("amount", *named(day="bill_date", kind="if(source = 'settlements', 'payouts', 'fees')")),
@@ -25,8 +27,8 @@ def cash_position(lines: DataFrame, ad_charges: DataFrame, payments: DataFrame,
     )
     sums = {kind: total("amount", f"kind = '{kind}'") for kind in ("payouts", "fees", "advertising", "factories")}
     days = derive(
-        movements.dropna().groupBy("day").agg(*named(**sums)),
+        movements.where("amount IS NOT NULL").groupBy("day").agg(*named(**sums)),
         net_flow=money("payouts - fees - advertising - factories"),
     )
-    balances = running(days, [], ["day"], sums={"balance": "net_flow"})
+    balances = running(days, [], [F.asc_nulls_last("day")], sums={"balance": "net_flow"})
     return balances.select(*days.columns, *named(balance=money("balance")))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.columns import derive, named
+from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.functions.measures import HAS_WAYBILL, ON_ROAD, REAL
-from tillbook.functions.money import money, ratio, total
+from tillbook.functions.money import money, total
 from tillbook.functions.times import epoch_seconds
 from tillbook.operators.relational import exact_quantiles, fill_days, join_skewed, overall, running, union_all
-from tillbook.operators.shipping import first_shipments
-from tillbook.workspace import materialize
+from tillbook.operators.shipping import first_shipments, with_parcel_times
+from tillbook.workspace import materialize, materialize_table
 
 _PAYABLE = "fac_payment != 0"
 
@@ -81,20 +81,32 @@ def payable_audit_sample(payments: DataFrame, points: int = 50) -> DataFrame:
 
 
 def factory_lead_times(costed: DataFrame, manifest: DataFrame, promised_hours: int = 48) -> DataFrame:
-    """Per factory, the whole hours from a real sub-order's creation to its order's first shipment.
+    """Per factory, the exact median and 95th percentile of the hours from a real sub-order to its own parcel.
 
-    Gives their exact median and 95th percentile, and the share that took longer than `promised_hours`.
+    A sub-order is late if it shipped after more than `promised_hours`, or is overdue: still awaiting shipment that
+    long after its creation, as of the latest order or shipment. `late_share` is of the shipped and the overdue.
+    Sub-orders whose waybill the manifest does not date are only counted, as unconfirmed.
     """
-    hours = f"int(ceil(({epoch_seconds('shipped_at')} - created_ts) / 3600))"
-    waits = materialize(
-        join_skewed(costed.where(REAL), first_shipments(manifest), ["trade_id"])
-        .groupBy("fac_name", *named(hours=hours))
-        .agg(*named(lines="count(*)"))
+    state = first_that_applies({"shipped": "shipped_at IS NOT NULL", "open": ON_ROAD, "unconfirmed": HAS_WAYBILL})
+    rows = materialize_table(
+        with_parcel_times(costed.where(REAL), manifest).select(
+            "fac_name", "created_ts", *named(state=state, shipped_ts=epoch_seconds("shipped_at"))
+        )
+    )
+    as_of = rows.withColumn("now", overall(rows, "max(greatest(created_ts, shipped_ts))"))
+    waits = derive(as_of, hours="int(ceil((nvl(shipped_ts, now) - created_ts) / 3600))")
+    shipped, too_long = "state = 'shipped'", f"hours > {promised_hours}"
+    overdue = f"state = 'open' AND {too_long}"
+    counts = waits.groupBy("fac_name").agg(
+        *named(
+            shipped_count=f"count_if({shipped})",
+            overdue_count=f"count_if({overdue})",
+            unconfirmed_count="count_if(state = 'unconfirmed')",
+            late_share=f"avg(int({too_long})) FILTER (WHERE {shipped} OR {overdue})",
+        )
     )
-    late = f"sum(if(hours > {promised_hours}, lines, 0))"
-    counts = waits.groupBy("fac_name").agg(*named(shipped_count="sum(lines)", late_share=ratio(late, "sum(lines)")))
-    quantiles = exact_quantiles(waits, "fac_name", "hours", {"median_hours": 50, "p95_hours": 95}, weight="lines")
-    return counts.join(quantiles, "fac_name")
+    quantiles = exact_quantiles(waits.where(shipped), "fac_name", "hours", {"median_hours": 50, "p95_hours": 95})
+    return counts.join(quantiles, "fac_name", "left")
 
 
 def fulfilment_backlog(costed: DataFrame, manifest: DataFrame) -> DataFrame:

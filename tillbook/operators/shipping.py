@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
+from tillbook.functions.measures import HAS_WAYBILL
 from tillbook.functions.money import amount_text, cents, total
 from tillbook.operators.relational import join_skewed, overall
 from tillbook.vocabulary import SHIPPED_TOTAL_LINE, SHIPPING_VIEW_HEADERS
@@ -17,6 +18,12 @@ def first_shipments(manifest: DataFrame) -> DataFrame:
     return dated.groupBy("trade_id").agg(*named(shipped_at="min(shipped_at)"))
 
 
+def with_parcel_times(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add `shipped_at`: when the manifest first lists the row's order under the row's own waybill, or null."""
+    parcels = manifest.where(HAS_WAYBILL).groupBy("trade_id", "express_no").agg(*named(shipped_at="min(shipped_at)"))
+    return join_skewed(rows, parcels, ["trade_id", "express_no"], "left")
+
+
 def shipped_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every sub-order of the orders on the manifest, once, however often the manifest lists them."""
     return join_skewed(rows, manifest.select("trade_id").distinct(), ["trade_id"], "left_semi")
