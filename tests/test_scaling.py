@@ -131,6 +131,13 @@ def test_whole_rows_are_shuffled_once_between_pricing_and_the_detail(spark, samp
     assert sum("created_time" in columns for columns in shuffled) == 1
 
 
+def test_the_detail_reads_whole_priced_rows_once_and_no_raw_refunds(spark, sample, capsys):
+    text = plan(Books.open(spark, sample).detail, capsys)
+    scans = re.findall(r"ReadSchema: (.*)", text)
+    assert sum("payment_id" in columns for columns in scans) == 1
+    assert "ExistingRDD" not in text and "refunds.parquet" not in text
+
+
 def test_the_workspace_is_the_configured_checkpoint_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial-")
 

@@ -88,13 +88,14 @@ def allocate_postage(costed: DataFrame) -> DataFrame:
     return derive(marked, post_fee=money("if(bears_postage, catalog_post_fee, 0)")).drop("bears_postage")
 
 
-def factory_payments(costed: DataFrame, refunds: DataFrame, fake_orders: DataFrame) -> DataFrame:
+def factory_payments(costed: DataFrame, refunded: DataFrame, fake_orders: DataFrame) -> DataFrame:
     """Add the refund, `fake_trade`, `post_fee`, `fac_payment` and `on_road` to sub-orders that have a cost.
 
     Only keys travel by waybill and by order. Whole rows are shuffled once, by sub-order id, and bills can
-    then be joined where they lie. In return `costed` is read several times: materialize it first.
+    then be joined where they lie. In return the keys of `costed` and the successful refunds in `refunded` are
+    read several times: store both as tables first.
     """
-    posted = allocate_postage(attach_refunds(costed, refunds))
+    posted = allocate_postage(costed.join(refunded, "sub_trade_id", "left"))
     flagged = _mark(posted, fake_sub_orders(costed, fake_orders), "fake_trade")
     return derive(flagged, fac_payment=measures.FACTORY_PAYMENT, on_road=measures.ON_ROAD)
 

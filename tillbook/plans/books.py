@@ -12,7 +12,7 @@ from tillbook.operators import bills, catalog, checks, ledger, orders
 from tillbook.schemas import BILL_TABLES, LEDGER
 from tillbook.sources.feeds import Feeds
 from tillbook.tasks import concurrently, spread
-from tillbook.workspace import materialize, materialize_table
+from tillbook.workspace import materialize_table
 
 # The sources from which each stage sets rows aside.
 UNCOSTED = "uncosted_orders"
@@ -44,8 +44,8 @@ def _stage(build: Callable) -> property:
 class Books:
     """Each stage is built when it is first used, and reads only the feeds that it needs.
 
-    Most stages are lazy. The catalog and the keys of faulty orders are computed at once, so that joins know
-    their size, and so is `priced`, which the stages after it read several times.
+    Most stages are lazy. Those that are read several times are written as Parquet at once, so that each reader
+    takes only the columns that it needs, and joins know their size.
     """
 
     def __init__(self, feeds: Feeds, paid: DataFrame | None = None):
@@ -68,17 +68,17 @@ class Books:
     @_stage
     def rules(self) -> DataFrame:
         """The usable listing rules."""
-        return catalog.parse_listing_rules(self.feeds["listing_rules"])
+        return materialize_table(catalog.parse_listing_rules(self.feeds["listing_rules"]))
 
     @_stage
     def cleaned_prices(self) -> DataFrame:
         """Every listing's price rows, faulty ones included."""
-        return catalog.clean_price_rows(self.rules, catalog.read_prices(self.feeds["price_rows"]))
+        return materialize_table(catalog.clean_price_rows(self.rules, catalog.read_prices(self.feeds["price_rows"])))
 
     @_stage
     def catalog(self) -> DataFrame:
         """Cost, postage, list price and factory per listing and SKU."""
-        return materialize_table(catalog.usable_price_rows(self.cleaned_prices))
+        return catalog.usable_price_rows(self.cleaned_prices)
 
     @_stage
     def screened(self) -> DataFrame:
@@ -118,13 +118,18 @@ class Books:
     @_stage
     def priced(self) -> DataFrame:
         """`catalogued`, computed once."""
-        return materialize(self.catalogued)
+        return materialize_table(self.catalogued)
+
+    @_stage
+    def refunded(self) -> DataFrame:
+        """The one successful refund of each sub-order that has one, computed once."""
+        return materialize_table(bills.successful_refunds(self.feeds["refunds"]))
 
     @_stage
     def payments(self) -> DataFrame:
         """Costed sub-orders with their postage and what the factory is owed."""
-        costed = self.priced.where(ledger.HAS_COST)
-        return ledger.factory_payments(costed, self.feeds["refunds"], self.feeds["fake_orders"])
+        priced, refunded = concurrently(self.spark, lambda: self.priced, lambda: self.refunded)
+        return ledger.factory_payments(priced.where(ledger.HAS_COST), refunded, self.feeds["fake_orders"])
 
     @_stage
     def detail(self) -> DataFrame:
