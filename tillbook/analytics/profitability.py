@@ -7,7 +7,7 @@ from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.functions.measures import FEES, HIGH_REFUND, REAL, REAL_AND_DONE
 from tillbook.functions.money import cents, money, ratio, total
 from tillbook.operators import bills
-from tillbook.operators.relational import running, union_all
+from tillbook.operators.relational import join_skewed, running, union_all
 
 # A SKU is in the first class whose percentage of sales the better-selling SKUs have not yet reached.
 _ABC_LIMITS = {"A": 80, "B": 95}
@@ -94,7 +94,7 @@ def listing_profit_after_ads(detail: DataFrame, ad_charges: DataFrame) -> DataFr
     """Each day's advertising spread over the listings in proportion to their sales, and the profit after it.
 
     A listing's share is the step in the day's cumulative share, cut to whole cents. So every share is
-    within a cent of the exact one, and the shares add up to the spend. A window holds one row per listing.
+    within a cent of the exact one, and the shares add up to the spend.
     """
     spend = (
         bills.ad_debits(ad_charges)
@@ -104,12 +104,9 @@ def listing_profit_after_ads(detail: DataFrame, ad_charges: DataFrame) -> DataFr
     listings = detail.groupBy("order_date", "link_id").agg(
         *named(gmv=total("sub_paid", REAL), profit=cents(total("profit")))
     )
-    weighed = derive(
-        derive(listings.join(spend, "order_date", "left"), weight="greatest(gmv, 0)"),
-        reached="sum(weight) OVER (PARTITION BY order_date ORDER BY link_id)",
-        day_weight="sum(weight) OVER (PARTITION BY order_date)",
-    )
-    step = "(spent_cents * reached) div day_weight - (spent_cents * (reached - weight)) div day_weight"
+    weighed = materialize(derive(join_skewed(listings, spend, ["order_date"], "left"), weight="greatest(gmv, 0)"))
+    weighed = running(weighed, ["order_date"], ["link_id"], sums={"reached": "weight"})
+    step = "(spent_cents * reached) div reached_end - (spent_cents * (reached - weight)) div reached_end"
     share = cents(f"nvl(if(weight > 0, {step}, 0), 0) * 0.01")
     return weighed.select(*listings.columns, *named(ad_share=share, net_profit=cents(f"profit - {share}")))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
+from tillbook.tasks import fixed_width
 from tillbook.workspace import materialize
 
 TRAIN = "split = 'train'"
@@ -67,8 +68,7 @@ def _examples(
     examples = materialize(rows.select(*keep, *named(label=f"double({label})", weight=f"double({weight})", **features)))
     values = ["label", *features]
     alike = examples.where(TRAIN).groupBy(*values).agg(*named(weight="count(*) * max(weight)"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    training = materialize(alike.repartition(cores, *values).sortWithinPartitions(*values))
+    training = materialize(alike.repartition(fixed_width(rows.sparkSession), *values).sortWithinPartitions(*values))
     labels = training.agg(*named(weight="sum(weight)", least="nvl(min(label), 0D)", varies="min(label) < max(label)"))
     return examples, training, labels.first()
 
