@@ -140,7 +140,7 @@ def start_all(spark: SparkSession, jobs: Mapping[Hashable, Callable]) -> dict[Ha
 def selected(request: pytest.FixtureRequest, parameter: str) -> list[str]:
     """The values of `parameter` in the tests of this module that are going to run."""
     items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    return list(dict.fromkeys(item.callspec.params[parameter] for item in items))
+    return list(dict.fromkeys(item.callspec.params[parameter] for item in items if parameter in item.callspec.params))
 
 
 def _within_float_error(value):

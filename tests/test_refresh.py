@@ -75,6 +75,16 @@ def test_a_refresh_moves_postage_and_leaves_other_days_untouched(spark, tmp_path
     assert store.parts(tables.DETAIL) == parts
 
 
+def test_refreshing_export_by_export_ends_as_refreshing_once(spark, roughened, store):
+    feeds = Feeds(spark, roughened)
+    with store.release() as release:
+        release.replace(tables.DETAIL, Books(feeds).detail)
+    for arrived in ("day(exported_at) >= 24 OR quantity = 1", "true"):
+        refresh.refresh_detail(store, feeds.replacing(order_reexports=feeds["order_reexports"].where(arrived)))
+    merged = defined("merge_order_reexports", roughened).drop_columns("exported_at")
+    assert_same(store.read(tables.DETAIL), defined("profit_detail", roughened, sub_orders=merged))
+
+
 def test_late_bills_against_two_separate_details(spark, roughened):
     cut_off = date(2024, 11, 30)
     in_time = pc.field("bill_date") <= cut_off

@@ -8,7 +8,6 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support import assert_same, frame, local_files
 from tillbook.sinks.store import Store, Table
-from tillbook.sinks.upserts import KeyedTable
 from tillbook.sources.feeds import Feeds
 
 COLUMNS = {"day": "string", "value": "int"}
@@ -44,6 +43,10 @@ def test_tagged_and_unfinished_releases_are_not_superseded(spark, store):
     assert store.superseded() == []
     assert_same(store.read(WHOLE, release=store.tagged("october")), [("a", 0)])
 
+    store.retire("october")
+    assert ["release=r000001" in folder for folder in store.superseded()] == [True]
+    assert_same(store.read(WHOLE), [("a", 1)])
+
 
 def test_a_failed_write_publishes_nothing(spark, store):
     rows = frame(spark, COLUMNS, [("a", 1)])
@@ -80,13 +83,13 @@ def test_other_files_in_the_folder_are_left_alone(spark, tmp_path: Path):
     assert store.superseded() == []
 
 
-def test_upserts_keep_the_latest_row_of_each_key_through_folding(spark, store):
-    table = KeyedTable("keyed", {"day": "string"}, {"value": "int"}, fold_after=2)
-    for batch in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)], [("a", None)]):
+def test_the_index_does_not_grow_with_appends(spark, store, tmp_path: Path):
+    for value in range(4):
         with store.release() as release:
-            assert_same(table.upsert(release, frame(spark, COLUMNS, batch)), batch)
-    assert_same(table.read(store), [("a", None), ("b", 2), ("c", 2)])
-    assert len(store.parts(table.table)) == 2
+            release.append(WHOLE, frame(spark, COLUMNS, [("a", value)]))
+    assert_same(store.read(WHOLE), [("a", value) for value in range(4)])
+    assert store.superseded() == []
+    assert len({index.stat().st_size for index in sorted((tmp_path / "store/_releases").glob("0*.json"))[1:]}) == 1
 
 
 def test_a_missing_feed_is_an_error_unless_it_is_declared_empty(spark, tmp_path):

@@ -8,15 +8,29 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests import spreadsheets
-from tests.support import assert_same, defined, defined_rows, read_table
+from tests import shop, spreadsheets
+from tests.support import arrow_table, assert_same, defined, defined_rows, read_table, selected, start_all, write_tables
 from tillbook.operators.bills import bill_lines, successful_refunds
 from tillbook.plans import landing
 from tillbook.plans.books import Books
-from tillbook.schemas import BILL_TABLES
+from tillbook.queries import live
+from tillbook.schemas import BILL_TABLES, INPUT_TABLES
 from tillbook.sinks.folders import Folder
 from tillbook.sources.feeds import Feeds
 from tillbook.streaming import bills, exports, orders, shipping
+from tillbook.streaming.changes import ChangeLog
+
+# The tables to which rows are added between two runs of each named query.
+GROWING = {
+    "stream_export_landing": ["export_files"],
+    "stream_daily_gmv": ["sub_orders"],
+    "stream_order_milestones": ["order_reexports"],
+    "stream_refund_windows": ["refunds"],
+    "stream_sub_order_balance": BILL_TABLES,
+    "stream_settlement_match": ["sub_orders", "settlements"],
+    "stream_waybill_postage": ["sub_orders"],
+    "stream_shipped_payables": ["shipping_manifest"],
+}
 
 
 class Arrivals:
@@ -48,8 +62,8 @@ def books(spark, roughened):
 def run_with_a_stop(monkeypatch):
     """Deliver one half and stop just before or just after it is published; deliver the other and restart."""
 
-    def run(deliver, start, published_before_stop=True):
-        publish = Folder.create_text
+    def run(deliver, start, published_before_stop=True, publisher=(ChangeLog, "append")):
+        publish = getattr(*publisher)
 
         def stop(*arguments):
             if published_before_stop:
@@ -58,7 +72,7 @@ def run_with_a_stop(monkeypatch):
 
         deliver(0)
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped for the test"):
-            patched.setattr(Folder, "create_text", stop)
+            patched.setattr(*publisher, stop)
             start().awaitTermination()
         deliver(1)
         start().awaitTermination()
@@ -70,6 +84,7 @@ def test_export_landing(arrivals, store, run_with_a_stop, roughened):
     run_with_a_stop(
         lambda half: arrivals.deliver(half, "export_files"),
         lambda: exports.follow_exports(arrivals.feeds.stream("export_files"), store),
+        publisher=(Folder, "create_text"),
     )
     log, landed = spreadsheets.landed_by_hand(roughened)
     assert_same(store.read(landing.LOAD_LOG).drop("problem"), log)
@@ -128,15 +143,49 @@ def test_waybill_postage(spark, arrivals, store, run_with_a_stop, books, roughen
         return shipping.follow_waybill_postage(costed, successful_refunds(books.feeds["refunds"]), store)
 
     run_with_a_stop(partial(arrivals.deliver, costed=defined("costed_orders", roughened)), start)
-    assert_same(shipping.WAYBILL_POSTAGE.read(store), defined("stream_waybill_postage", roughened))
+    assert_same(shipping.read_waybill_postage(store), defined("stream_waybill_postage", roughened))
 
 
 def test_shipped_payables_and_unmatched_orders(arrivals, store, run_with_a_stop, books, roughened):
     run_with_a_stop(
         lambda half: arrivals.deliver(half, "shipping_manifest"),
         lambda: shipping.follow_shipped_payables(arrivals.feeds.stream("shipping_manifest"), books.payments, store),
+        publisher=(Folder, "create_text"),
     )
     assert_same(store.read(shipping.ACCRUALS), defined("stream_shipped_payables", roughened))
     dated = {row["trade_id"] for row in read_table(roughened, "shipping_manifest") if row["shipped_at"]}
     missing = [(row.trade_id,) for row in defined_rows("missing_shipments", roughened) if row.trade_id in dated]
     assert_same(shipping.read_unmatched_shipments(store).select("trade_id"), missing)
+
+
+@pytest.fixture(scope="module")
+def reruns(spark, tmp_path_factory, request):
+    """Each query's second result, after its last two rows arrived in two more files, and the number of its batches."""
+    data = shop.tables()
+    data["sub_orders"].append(shop.line("S13", "T13", "23 09:00", waybill="WB5"))
+    data["shipping_manifest"].append(("T01", None, "2024-10-20 08:00:00"))
+    data["order_reexports"] = [data["sub_orders"][0] | {"exported_at": f"2024-10-2{day}"} for day in (5, 4, 6)]
+    data["export_files"] = [
+        (number, "orders", "orders.xlsx", "2024-10-24", spreadsheets.export("orders", [order]))
+        for number, order in enumerate(data["sub_orders"][:3])
+    ]
+    whole = write_tables(tmp_path_factory.mktemp("whole"), **data)
+
+    def run(name: str, folder: Path):
+        for runs in ([slice(-2)], [slice(-2, -1), slice(-1, None)]):
+            for table in INPUT_TABLES:
+                (folder / f"{table}.parquet").mkdir(exist_ok=True)
+                for rows in runs if table in GROWING[name] else [slice(None)]:
+                    file = folder / f"{table}.parquet" / f"{rows.start}.parquet"
+                    pq.write_table(arrow_table(table, data.get(table, [])[rows]), file)
+            result = getattr(live, name)(spark, str(folder), f"{folder}/output", files_per_batch=1).toArrow()
+        return whole, result, min(len(list(log.glob("[0-9]"))) for log in folder.glob("output/checkpoints/*/commits"))
+
+    return start_all(spark, {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in selected(request, "name")})
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_a_named_query_resumes_and_takes_its_backlog_in_batches(reruns, name):
+    whole, result, batches = reruns[name].result()
+    assert_same(result, [("orders", 3, 0, 0, 3, 53)] if name == "stream_export_landing" else defined(name, whole))
+    assert batches >= (2 if name == "stream_waybill_postage" else 3)

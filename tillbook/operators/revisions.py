@@ -6,6 +6,8 @@ from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.functions.money import money
 from tillbook.operators.relational import join_skewed, repeated_keys, running, union_all
 from tillbook.schemas import DETAIL, SUB_ORDERS
+from tillbook.tasks import fixed_width
+from tillbook.workspace import materialize_table
 
 _ORDER_VALUES = f"struct({', '.join(column for column in SUB_ORDERS if column != 'sub_trade_id')})"
 _STATE = "struct(order_status, refund_fee, express_no)"
@@ -71,12 +73,23 @@ def state_versions(states: DataFrame) -> DataFrame:
     )
 
 
-def orders_touched_by_merge(orders: DataFrame, reexports: DataFrame) -> DataFrame:
-    """The `trade_id` of every order that may gain, lose or change a row when `reexports` are merged in."""
-    ids = union_all([reexports, repeated_keys(orders, "sub_trade_id")]).select("sub_trade_id").distinct()
-    lines = orders.select("trade_id", "sub_trade_id")
-    touched = [reexports, lines.where("sub_trade_id IS NULL"), join_skewed(lines, ids, ["sub_trade_id"], "left_semi")]
-    return union_all(rows.select("trade_id") for rows in touched).where("trade_id IS NOT NULL").distinct()
+def export_fingerprints(exports: DataFrame) -> DataFrame:
+    """The number of rows of each export and a checksum over them, whatever their order."""
+    checksum = f"sum(CAST(xxhash64(sub_trade_id, {_ORDER_VALUES}) AS decimal(28,0)))"
+    return exports.groupBy("exported_at").agg(*named(row_count="count(*)", checksum=checksum))
+
+
+def rows_that_merging_settles(orders: DataFrame) -> DataFrame:
+    """The ids of the rows of the first export that even a merge with nothing drops or unites."""
+    without_id = orders.where("sub_trade_id IS NULL").select("trade_id")
+    return union_all([without_id, repeated_keys(orders, "sub_trade_id").select("sub_trade_id")])
+
+
+def orders_touched_by(changes: DataFrame, exports: DataFrame) -> DataFrame:
+    """The `trade_id` of every order that the `changes` name, or under which any export has one of their sub-orders."""
+    ids = materialize_table(changes.select("sub_trade_id").distinct())
+    holders = join_skewed(exports.select("trade_id", "sub_trade_id"), ids, ["sub_trade_id"], "left_semi")
+    return holders.select("trade_id").union(changes.select("trade_id")).where("trade_id IS NOT NULL").distinct()
 
 
 def detail_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -139,5 +152,5 @@ def unseen_lines(exports: DataFrame, export_column: str, history: DataFrame) ->
     )
     lacking = counted.groupBy(*line).agg(*named(copies="max(offered) - nvl(max(stored), 0)")).where("copies > 0")
     batches = derive(lacking, done=f"explode(sequence(0L, copies - 1, {_COPIES_PER_TASK}))")
-    spread_out = batches.repartition(exports.sparkSession.sparkContext.defaultParallelism, *line, "done")
+    spread_out = batches.repartition(fixed_width(exports.sparkSession), *line, "done")
     return derive(spread_out, copy=f"explode(sequence(1L, least(copies - done, {_COPIES_PER_TASK})))").select(*line)

@@ -14,7 +14,6 @@ from tillbook.plans.archive import read_detail
 from tillbook.plans.books import Books
 from tillbook.schemas import CATALOG, INPUT_TABLES, MONEY, PAID_ORDERS, ddl
 from tillbook.sinks.store import Release, Store, Table
-from tillbook.sinks.upserts import KeyedTable
 from tillbook.sources.feeds import Feeds
 from tillbook.tasks import concurrently
 from tillbook.workspace import materialize, materialize_table
@@ -25,17 +24,16 @@ _STATE = {"order_status": "string", "refund_fee": MONEY, "express_no": "string"}
 ORDERS = Table("orders", ddl({**_EXPORT_ROW, "order_day": "string"}), partition_by=("order_day",))
 FAULTY_EXPORT_ROWS = Table("quarantine/order_exports", ddl({**_EXPORT_ROW, "reasons": "string"}))
 ORDER_STATES = Table("order_states", ddl({"sub_trade_id": "string", "exported_at": "timestamp_ntz", **_STATE}))
-ORDER_HISTORY = KeyedTable(
-    "order_history",
-    keys={"sub_trade_id": "string", "version_no": "int"},
-    values={**_STATE, "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"},
-)
+_VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
+ORDER_HISTORY = Table("order_history", ddl({"sub_trade_id": "string", "version_no": "int", **_STATE, **_VALIDITY}))
 DETAIL_CHANGES = Table("detail_changes")
+APPLIED_EXPORTS = Table("applied_exports")
 ORIGINAL_CATALOG = Table("original_catalog")
 REVISED_CATALOG = Table("catalog")
 SHEET_EDITIONS = Table("sheet_editions", "sheet string, exported_at timestamp_ntz, export_id bigint")
 SETTLEMENT_HISTORY = Table("settlement_history", ddl(INPUT_TABLES["settlements"]), partition_by=("bill_date",))
 
+_LAST_REFRESH = "last_refresh"
 _ORDER_DAY = f"nvl(string(date({parse_time('created_time')})), 'undated')"
 
 
@@ -65,19 +63,28 @@ def record_order_history(store: Store, exports: DataFrame) -> DataFrame:
     states = revisions.order_states(revisions.sightings(exports).where("agreed"))
     with store.release() as release:
         _add_new(release, ORDER_STATES, states)
-        affected = release.read(ORDER_STATES).join(release.written(ORDER_STATES), "sub_trade_id", "left_semi")
-        ORDER_HISTORY.upsert(release, revisions.state_versions(affected))
-    return ORDER_HISTORY.read(store)
+        changed = release.written(ORDER_STATES).select("sub_trade_id")
+        versions = revisions.state_versions(release.read(ORDER_STATES).join(changed, "sub_trade_id", "left_semi"))
+        unchanged = release.read(ORDER_HISTORY).join(changed, "sub_trade_id", "left_anti")
+        release.replace(ORDER_HISTORY, unchanged.unionByName(versions))
+    return store.read(ORDER_HISTORY)
 
 
 def refresh_detail(store: Store, feeds: Feeds) -> DataFrame:
     """Bring the stored detail up to date with all order re-exports so far, and return the changes to its figures.
 
-    Only two kinds of rows are worked out again: those of the orders that the merge touches, and their rivals
-    for a waybill's postage. Days on which nothing differs are not written again.
+    Exports that an earlier refresh applied are passed over, unless they have gained rows or another job has
+    replaced the detail since. Only two kinds of rows are worked out again: those of the orders that the new exports
+    touch, and their rivals for a waybill's postage. Days on which nothing differs are not written again.
     """
     orders, reexports, stored = feeds["sub_orders"], feeds["order_reexports"], read_detail(store)
-    touched = materialize_table(revisions.orders_touched_by_merge(orders, reexports))
+    received = materialize_table(revisions.export_fingerprints(reexports))
+    last = store.tagged(_LAST_REFRESH)
+    if last and store.parts(tables.DETAIL, last) == store.parts(tables.DETAIL):
+        unapplied = reexports.join(received.subtract(store.read(APPLIED_EXPORTS)), "exported_at", "left_semi")
+    else:
+        unapplied = union_all([reexports, revisions.rows_that_merging_settles(orders)])
+    touched = materialize_table(revisions.orders_touched_by(unapplied, union_all([orders, reexports])))
     stale, fresh = concurrently(
         store.spark,
         lambda: materialize(join_skewed(stored, touched, ["trade_id"], "left_semi")),
@@ -88,7 +95,8 @@ def refresh_detail(store: Store, feeds: Feeds) -> DataFrame:
 
     differences = materialize(revisions.detail_differences(stale.unionByName(rivals), new))
     days = _days(differences.selectExpr("explode(array_compact(array(old.order_date, new.order_date)))"))
-    with store.release() as release:
+    with store.release(_LAST_REFRESH) as release:
+        release.replace(APPLIED_EXPORTS, received)
         unchanged = release.read(tables.DETAIL, days).join(differences, "sub_trade_id", "left_anti")
         rewritten = differences.where("new IS NOT NULL").select("new.*")
         release.replace(tables.DETAIL, unchanged.unionByName(rewritten), days)
@@ -138,10 +146,11 @@ def merge_settlement_exports(store: Store, exports: DataFrame, export_column: st
 
 def _paid_after_merge(orders: DataFrame, reexports: DataFrame, touched: DataFrame) -> DataFrame:
     """The valid, paid sub-orders of the `touched` orders, once the re-exports are merged in."""
-    # A row without an order id reaches no detail, but it can still contradict a copy that has one.
-    in_play = join_skewed(orders, touched, ["trade_id"], "left_semi").unionByName(orders.where("trade_id IS NULL"))
-    seen = revisions.sightings(revisions.as_oldest_export(in_play).unionByName(reexports))
-    return paid_orders(screen_orders(materialize(revisions.newest_rows(seen.where("agreed")))))
+    exports = revisions.as_oldest_export(orders).unionByName(reexports)
+    ids = join_skewed(exports.select("trade_id", "sub_trade_id"), touched, ["trade_id"], "left_semi").drop("trade_id")
+    seen = revisions.sightings(join_skewed(exports, materialize_table(ids.distinct()), ["sub_trade_id"], "left_semi"))
+    merged = join_skewed(revisions.newest_rows(seen.where("agreed")), touched, ["trade_id"], "left_semi")
+    return paid_orders(screen_orders(materialize(merged)))
 
 
 def _postage_rivals(stored: DataFrame, touched: DataFrame, moving: DataFrame) -> DataFrame:

@@ -4,67 +4,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.bills import bill_lines, successful_refunds
 from tillbook.plans.books import Books
-from tillbook.plans.stages import COSTED_ORDERS, publish
 from tillbook.queries.defaults import output_store
 from tillbook.schemas import BILL_TABLES
-from tillbook.sources.feeds import Feeds
+from tillbook.sources.feeds import FILES_PER_BATCH, Feeds
 from tillbook.streaming import bills, exports, orders, shipping
 
 
-def stream_export_landing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_export_landing(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Land export files as they arrive, each exactly once, and show the files, rows and amount of each feed."""
     store = output_store(spark, output)
-    exports.follow_exports(Feeds(spark, folder).stream("export_files"), store).awaitTermination()
+    arriving = Feeds(spark, folder).stream("export_files", files_per_batch)
+    exports.follow_exports(arriving, store).awaitTermination()
     return exports.read_landing_summary(store)
 
 
-def stream_daily_gmv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_gmv(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Daily sales per listing as order rows arrive, without fake orders or repeated rows."""
     feeds, store = Feeds(spark, folder), output_store(spark, output)
-    orders.follow_daily_gmv(feeds.stream("sub_orders"), feeds["fake_orders"], store).awaitTermination()
+    arriving = feeds.stream("sub_orders", files_per_batch)
+    orders.follow_daily_gmv(arriving, feeds["fake_orders"], store).awaitTermination()
     return orders.DAILY_GMV.read(store)
 
 
-def stream_order_milestones(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_order_milestones(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """When successive exports first showed each sub-order paid, shipped, refunded and finished."""
     store = output_store(spark, output)
-    orders.follow_milestones(Feeds(spark, folder).stream("order_reexports"), store).awaitTermination()
+    arriving = Feeds(spark, folder).stream("order_reexports", files_per_batch)
+    orders.follow_milestones(arriving, store).awaitTermination()
     return orders.MILESTONES.read(store)
 
 
-def stream_refund_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_refund_windows(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Refund requests per listing in sliding windows, with an alert on a burst of returns."""
     books, store = Books.open(spark, folder), output_store(spark, output)
-    orders.follow_refund_windows(books.feeds.stream("refunds"), books.paid, store).awaitTermination()
+    arriving = books.feeds.stream("refunds", files_per_batch)
+    orders.follow_refund_windows(arriving, books.paid, store).awaitTermination()
     return orders.REFUND_WINDOWS.read(store)
 
 
-def stream_sub_order_balance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_sub_order_balance(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each sub-order's payout, fees and net proceeds, kept current as bills arrive."""
     feeds, store = Feeds(spark, folder), output_store(spark, output)
-    for query in bills.follow_balances(bill_lines(*map(feeds.stream, BILL_TABLES)), store):
+    arriving = (feeds.stream(table, files_per_batch) for table in BILL_TABLES)
+    for query in bills.follow_balances(bill_lines(*arriving), store):
         query.awaitTermination()
     return bills.BALANCES.read(store)
 
 
-def stream_settlement_match(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_settlement_match(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Payments matched with their settlement lines, and flagged when 15 days have passed without one."""
     feeds, store = Feeds(spark, folder), output_store(spark, output)
-    bills.follow_settlements(feeds.stream("sub_orders"), feeds.stream("settlements"), store).awaitTermination()
+    arriving = (feeds.stream(table, files_per_batch) for table in ("sub_orders", "settlements"))
+    bills.follow_settlements(*arriving, store).awaitTermination()
     return bills.read_settlement_matches(store)
 
 
-def stream_waybill_postage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each waybill's postage and its holder, from the costed sub-orders, which are stored once and then streamed."""
+def stream_waybill_postage(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Each waybill's postage and holder, from the costed sub-orders, each of which is stored and streamed once."""
     books, store = Books.open(spark, folder), output_store(spark, output)
-    costed = store.read(COSTED_ORDERS) if store.has(COSTED_ORDERS) else publish(store, COSTED_ORDERS, books.costed)
-    arriving = spark.readStream.schema(costed.schema).parquet(*store.paths(COSTED_ORDERS))
+    arriving = shipping.stream_costed_orders(books.costed, store, files_per_batch)
     shipping.follow_waybill_postage(arriving, successful_refunds(books.feeds["refunds"]), store).awaitTermination()
-    return shipping.WAYBILL_POSTAGE.read(store)
+    return shipping.read_waybill_postage(store)
 
 
-def stream_shipped_payables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_shipped_payables(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """What each factory is owed per shipping day as manifest rows arrive, paying no order twice."""
     books, store = Books.open(spark, folder), output_store(spark, output)
-    shipping.follow_shipped_payables(books.feeds.stream("shipping_manifest"), books.payments, store).awaitTermination()
+    arriving = books.feeds.stream("shipping_manifest", files_per_batch)
+    shipping.follow_shipped_payables(arriving, books.payments, store).awaitTermination()
     return store.read(shipping.ACCRUALS)

@@ -4,6 +4,8 @@ A job writes ordinary Spark tables into folders of its own, `<table>/release=<id
 small JSON index that names the current folders of every table. Nothing is overwritten or removed. So a job
 may read the table that it is replacing, a job that stops half-way changes nothing for readers, and every
 earlier state of the books can still be read. One job at a time may publish to a folder.
+
+An index names only the folders that were appended to a table since an `earlier` index, so it does not grow with them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.sinks.folders import Folder
 from tillbook.sources.feeds import empty_table
-from tillbook.tasks import for_thread
+from tillbook.tasks import fixed_width, for_thread
 
 _INDEX_FOLDER = "_releases"
 _CONCURRENT_WRITES = 12
@@ -76,13 +78,11 @@ class Store:
 
         A table with a declared schema is empty until it is first written.
         """
-        index = self._index(self.latest_release if release is None else release)
-        return _load(self, table, index["tables"].get(table.name), partitions)
+        return _load(self, table, self._entry(table, release), partitions)
 
-    def parts(self, table: Table) -> list[str]:
-        """The table's current folders, relative to its own."""
-        entry = self._index(self.latest_release)["tables"].get(table.name)
-        return entry["parts"] if entry else []
+    def parts(self, table: Table, release: int | None = None) -> list[str]:
+        """The table's folders, relative to its own."""
+        return _parts(self, table, self._entry(table, release))
 
     def paths(self, table: Table) -> list[str]:
         """The folders that now make up the table, for any other tool to read."""
@@ -93,27 +93,36 @@ class Store:
         latest = self.latest_release
         index, unused = self._index(latest), []
         protected = tuple(map(_folder_prefix, [latest + 1, *index["tags"].values()]))
-        for name, entry in index["tables"].items():
-            replaced = set(self.folder.names(name)) - {part.partition("/")[0] for part in entry["parts"]}
+        for name in index["tables"]:
+            replaced = set(self.folder.names(name)) - {part.partition("/")[0] for part in self.parts(Table(name))}
             expirable = (old for old in replaced if old.startswith("release=") and not old.startswith(protected))
             unused += [f"{self.folder.location}/{name}/{old}" for old in expirable]
         return sorted(unused)
 
+    def retire(self, tag: str) -> None:
+        """Forget `tag`, so that what its release wrote is superseded once it has been replaced."""
+        with self.release() as release:
+            if release.tags.pop(tag, None) is None:
+                raise ValueError(f"nothing is kept under {tag} in {self.folder.location}")
+
     @contextmanager
     def release(self, tag: str | None = None) -> Iterator[Release]:
         """Collect changes, and publish them all when the block ends without an error.
 
-        What a release with a `tag` writes can be found again, and is never counted as superseded.
+        What a release with a `tag` writes can be found again, and is not superseded until that is retired.
         """
         number = self.latest_release + 1
         previous = self._index(number - 1)
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
             release = Release(self, number, previous, writers)
             yield release
-            tags = previous["tags"] | ({tag: number} if tag else {})
+            tags = release.tags | ({tag: number} if tag else {})
             index = {"tables": release.entries(), "progress": release.progress, "tags": tags}
         self.folder.create_text(_index_name(number), json.dumps(index, ensure_ascii=False, indent=1))
 
+    def _entry(self, table: Table, release: int | None) -> dict | None:
+        return self._index(self.latest_release if release is None else release)["tables"].get(table.name)
+
     def _index(self, number: int) -> dict:
         if number == 0:
             return {"tables": {}, "progress": {}, "tags": {}}
@@ -129,6 +138,7 @@ class Release:
     def __init__(self, store: Store, number: int, previous: dict, writers: ThreadPoolExecutor):
         self.number = number
         self.progress: dict = previous["progress"]
+        self.tags: dict[str, int] = previous["tags"]
         self._store = store
         self._tables: dict[str, dict] = previous["tables"]
         self._writers = writers
@@ -137,11 +147,17 @@ class Release:
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the whole table, or only `partitions`. Those for which `rows` has nothing become empty."""
         others = [] if partitions is None else [part for part in self.parts(table) if _value(part) not in partitions]
-        self._start_writing(table, rows, others, partitions)
+        self._start_writing(table, rows, {"parts": others}, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table, leaving what it holds as it is."""
-        self._start_writing(table, rows, self.parts(table), None)
+        entry = self._entry(table.name) or {"parts": []}
+        if entry["parts"] and table.name not in self._writing:
+            entry = {"parts": [], "earlier": self.number - 1}
+        self._start_writing(table, rows, entry, None)
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._tables or table.name in self._writing
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it will be published."""
@@ -151,11 +167,10 @@ class Release:
         """Only the rows of the table that this release has written."""
         entry = self._entry(table.name)
         own = [part for part in entry["parts"] if part.startswith(_folder_prefix(self.number))]
-        return _load(self._store, table, entry | {"parts": own}, None)
+        return _load(self._store, table, {"schema": entry["schema"], "parts": own}, None)
 
     def parts(self, table: Table) -> list[str]:
-        entry = self._entry(table.name)
-        return entry["parts"] if entry else []
+        return _parts(self._store, table, self._entry(table.name))
 
     def entries(self) -> dict[str, dict]:
         """Wait for all writes, and return the schema and folders of every table."""
@@ -164,12 +179,12 @@ class Release:
     def _entry(self, name: str) -> dict | None:
         return self._writing[name].result() if name in self._writing else self._tables.get(name)
 
-    def _start_writing(self, table: Table, rows: DataFrame, kept: list[str], allowed: Collection[str] | None) -> None:
+    def _start_writing(self, table: Table, rows: DataFrame, kept: dict, allowed: Collection[str] | None) -> None:
         self._entry(table.name)
         write = for_thread(self._store.spark, self._write)
         self._writing[table.name] = self._writers.submit(write, table, rows, kept, allowed)
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str], allowed: Collection[str] | None) -> dict:
+    def _write(self, table: Table, rows: DataFrame, kept: dict, allowed: Collection[str] | None) -> dict:
         own = _folder_prefix(self.number) + uuid.uuid4().hex[:8]
         writer = _arranged(rows, table).write.format(table.format).options(**table.options)
         writer.save(f"{self._store.folder.location}/{table.name}/{own}", partitionBy=list(table.partition_by) or None)
@@ -178,13 +193,13 @@ class Release:
             parts = [f"{own}/{name}" for name in self._store.folder.names(f"{table.name}/{own}") if "=" in name]
         if allowed is not None and (strays := sorted(set(map(_value, parts)) - set(allowed))):
             raise ValueError(f"{table.name} was given rows of partitions that it is not replacing: {strays}")
-        return {"schema": rows.schema.toNullable().toDDL(), "parts": sorted([*kept, *parts])}
+        return kept | {"schema": rows.schema.toNullable().toDDL(), "parts": sorted([*kept["parts"], *parts])}
 
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Deal the rows to the writing tasks, so that small partitions get one file and large ones many."""
     if table.partition_by and table.order_by:
-        dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
+        dealt = rows.repartition(fixed_width(rows.sparkSession), *table.partition_by)
         return dealt.sortWithinPartitions(*table.partition_by, *table.ordering())
     if table.order_by:
         return rows.orderBy(*table.ordering())
@@ -195,7 +210,7 @@ def _load(store: Store, table: Table, entry: dict | None, partitions: Collection
     if not (entry or table.schema):
         raise FileNotFoundError(f"no table {table.name} has been published in {store.folder.location}")
     schema, base = table.schema or entry["schema"], f"{store.folder.location}/{table.name}"
-    parts = entry["parts"] if entry else []
+    parts = _parts(store, table, entry)
     paths = [f"{base}/{part}" for part in parts if partitions is None or _value(part) in partitions]
     if not paths:
         return empty_table(store.spark, schema)
@@ -203,6 +218,14 @@ def _load(store: Store, table: Table, entry: dict | None, partitions: Collection
     return rows.to(StructType.fromDDL(schema))
 
 
+def _parts(store: Store, table: Table, entry: dict | None) -> list[str]:
+    parts = []
+    while entry:
+        parts += entry["parts"]
+        entry = store._entry(table, entry.get("earlier", 0))
+    return sorted(parts)
+
+
 def _value(part: str) -> str:
     """The partition value of a folder like `release=<id>/order_date=2024-10-19`."""
     return part.rpartition("=")[2]

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import INPUT_TABLES, ddl
 
+# A backlog is taken in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 200
+
 
 class Feeds:
     """Input tables by name: those given as DataFrames, and otherwise `<folder>/<name>.parquet`.
@@ -35,11 +38,9 @@ class Feeds:
         """The same feeds, with `names` declared empty."""
         return self.replacing(**{name: empty_table(self.spark, ddl(INPUT_TABLES[name])) for name in names})
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table in the folder as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
         # Written as a pattern, the path may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

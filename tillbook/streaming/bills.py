@@ -1,7 +1,6 @@
 """Live views of bills: each sub-order's balance, and whether each payment was settled in time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.columns import any_null, derive, first_that_applies, named
@@ -10,30 +9,24 @@ from tillbook.functions.times import parse_time
 from tillbook.operators.orders import PAID
 from tillbook.operators.relational import overall, union_all
 from tillbook.schemas import MONEY
-from tillbook.sinks.store import Release, Store, Table
-from tillbook.sinks.upserts import KeyedTable
-from tillbook.streaming.runner import follow, start
+from tillbook.sinks.store import Store
+from tillbook.streaming.changes import ChangeLog
+from tillbook.streaming.runner import start
 from tillbook.vocabulary import CLOSED
 
 SETTLEMENT_DAYS = 15
 FAULTY_LINES_FOLDER = "quarantine/bill_lines"
 
-BALANCES = KeyedTable(
+BALANCES = ChangeLog(
     "sub_order_balances",
     keys={"sub_trade_id": "string"},
     values={"settled": MONEY, "fees": MONEY, "net_proceeds": MONEY, "bill_rows": "bigint"},
 )
-_MATCHES = KeyedTable(
+_MATCHES = ChangeLog(
     "settlement_matches",
     keys={"sub_trade_id": "string", "paid_date": "date"},
-    values={"line_count": "bigint", "settle_amount": MONEY},
+    values={"line_count": "bigint", "settle_amount": MONEY, "latest_bill": "date"},
 )
-_SUB_ORDER_DAYS = KeyedTable(
-    "sub_order_days",
-    keys={"sub_trade_id": "string", "day": "date"},
-    values={"paid": "boolean", "billed": "boolean", "lines": "bigint", "amount": MONEY},
-)
-_LATEST_BILL = Table("latest_bill", "day date")
 
 
 def follow_balances(lines: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -53,7 +46,7 @@ def follow_balances(lines: DataFrame, store: Store, every: str | None = None) ->
     faulty = derive(lines.where(incomplete), reasons="'null_field'")
     quarantine = faulty.writeStream.format("parquet").option("path", f"{store.folder.location}/{FAULTY_LINES_FOLDER}")
     return [
-        follow(derive(sums, net_proceeds=money("settled - fees")), store, BALANCES.name, BALANCES.upsert, every),
+        BALANCES.follow(derive(sums, net_proceeds=money("settled - fees")), store, every),
         start(quarantine, store, "faulty_bill_lines", every),
     ]
 
@@ -63,26 +56,41 @@ def follow_settlements(
 ) -> StreamingQuery:
     """Keep each payment's settlement lines of the following `SETTLEMENT_DAYS`, whichever side arrives first.
 
-    Both streams are reduced to one row of state per sub-order and day, so repeated rows take no room.
+    Spark keeps one row of state per sub-order and block of days. It says on which of those days the sub-order was
+    paid, and has for each of them the lines that would settle a payment. Repeated rows thus take no room, and a
+    batch touches only the state of its own sub-orders. A row without an id tracks the latest bill of all.
     """
+    block_days = SETTLEMENT_DAYS + 1
+
+    def block_of(day: str) -> str:
+        return f"{day} - pmod(unix_date({day}), {block_days})"
+
     payments = orders.where(f"sub_trade_id IS NOT NULL AND {PAID} AND NOT order_status <=> '{CLOSED}'").select(
-        "sub_trade_id", *named(day=f"date({parse_time('paid_time')})", is_payment="true")
+        "sub_trade_id", *named(paid_on=f"date({parse_time('paid_time')})")
     )
-    lines = settlements.select("sub_trade_id", "settle_amount", *named(day="bill_date", is_payment="false"))
-    days = (
-        union_all([payments, lines])
-        .where("day IS NOT NULL")
-        .groupBy("sub_trade_id", "day")
-        .agg(
-            *named(
-                paid="max(is_payment)",
-                billed="NOT min(is_payment)",
-                lines="count(settle_amount)",
-                amount=money("sum(settle_amount)"),
-            )
+    reachable = f"array_distinct(array({block_of('bill_date')}, {block_of(f'bill_date - {SETTLEMENT_DAYS}')}))"
+    lines = derive(settlements.dropna(), block=f"explode({reachable})")
+    events = union_all([derive(payments.dropna(), block=block_of("paid_on")), lines, settlements.select("bill_date")])
+    settling = [
+        f"if(bill_date BETWEEN block + {day} AND block + {day + SETTLEMENT_DAYS}, settle_amount, NULL)"
+        for day in range(block_days)
+    ]
+    blocks = events.groupBy("sub_trade_id", "block").agg(
+        *named(
+            paid_days="bit_or(shiftleft(1, datediff(paid_on, block)))",
+            line_counts=f"array({', '.join(f'count({amount})' for amount in settling)})",
+            amounts=f"array({', '.join(money(f'sum({amount})') for amount in settling)})",
+            latest_bill="max(bill_date)",
         )
     )
-    return follow(days, store, _MATCHES.name, _rematch, every)
+    days = derive(blocks, day=f"explode(sequence(0, {block_days - 1}))")
+    matches = derive(
+        days.where("bit_get(paid_days, day) = 1 OR (sub_trade_id IS NULL AND day = 0)"),
+        paid_date="block + day",
+        line_count="line_counts[day]",
+        settle_amount="amounts[day]",
+    )
+    return _MATCHES.follow(matches, store, every)
 
 
 def read_settlement_matches(store: Store) -> DataFrame:
@@ -91,24 +99,6 @@ def read_settlement_matches(store: Store) -> DataFrame:
     The status is worked out on reading, so the passing of a day rewrites no rows.
     """
     statuses = {"settled": "line_count > 0", "overdue": f"latest_bill > paid_date + {SETTLEMENT_DAYS}"}
-    matches = _MATCHES.read(store).withColumn("latest_bill", overall(store.read(_LATEST_BILL), "max(day)"))
+    latest_bill = overall(_MATCHES.read(store).where("sub_trade_id IS NULL"), "max(latest_bill)")
+    matches = _MATCHES.read(store).where("sub_trade_id IS NOT NULL").withColumn("latest_bill", latest_bill)
     return derive(matches, status=first_that_applies(statuses, otherwise="waiting")).drop("latest_bill")
-
-
-def _rematch(release: Release, changed_days: DataFrame) -> None:
-    """Match again the payments that the changed days can reach. A window holds one row per day."""
-    changed = _SUB_ORDER_DAYS.upsert(release, changed_days)
-    bill_days = changed.where("billed").select("day").union(release.read(_LATEST_BILL))
-    release.replace(_LATEST_BILL, bill_days.agg(*named(day="max(day)")))
-    (earliest,) = changed.selectExpr(f"string(min(day) - {SETTLEMENT_DAYS})").first()
-    their_days = _SUB_ORDER_DAYS.read(release, among=changed.select("sub_trade_id"))
-    until_deadline = (
-        f"PARTITION BY sub_trade_id ORDER BY unix_date(day) RANGE BETWEEN CURRENT ROW AND {SETTLEMENT_DAYS} FOLLOWING"
-    )
-    matched = derive(
-        their_days.where(F.col("day") >= F.lit(earliest).cast("date")),
-        paid_date="day",
-        line_count=f"sum(lines) OVER ({until_deadline})",
-        settle_amount=money(f"sum(amount) OVER ({until_deadline})"),
-    )
-    _MATCHES.upsert(release, matched.where("paid"))

@@ -12,9 +12,8 @@ from tillbook.operators.orders import PAID
 from tillbook.operators.relational import union_all
 from tillbook.schemas import MONEY
 from tillbook.sinks.store import Store
-from tillbook.sinks.upserts import KeyedTable
+from tillbook.streaming.changes import ChangeLog
 from tillbook.streaming.hot_keys import collapse_copies, join_static
-from tillbook.streaming.runner import follow
 from tillbook.vocabulary import NOT_SHIPPED
 from tillbook.workspace import materialize_table
 
@@ -25,15 +24,15 @@ _MILESTONE_CONDITIONS = {
     "finished_seen": FINISHED,
 }
 
-DAILY_GMV = KeyedTable(
+DAILY_GMV = ChangeLog(
     "daily_gmv", keys={"order_date": "date", "link_id": "string"}, values={"sub_order_count": "bigint", "gmv": MONEY}
 )
-MILESTONES = KeyedTable(
+MILESTONES = ChangeLog(
     "order_milestones",
     keys={"sub_trade_id": "string"},
     values={"export_count": "bigint", **dict.fromkeys(["last_seen", *_MILESTONE_CONDITIONS], "timestamp_ntz")},
 )
-REFUND_WINDOWS = KeyedTable(
+REFUND_WINDOWS = ChangeLog(
     "refund_windows",
     keys={"link_id": "string", "window_start": "timestamp_ntz"},
     values={"requested": "bigint", "after_shipping": "bigint", "alert": "boolean"},
@@ -54,7 +53,7 @@ def follow_daily_gmv(
         .groupBy(*named(order_date="date(created_at)"), "link_id")
         .agg(*named(sub_order_count="count(*)", gmv=total("sub_paid")))
     )
-    return follow(totals, store, DAILY_GMV.name, DAILY_GMV.upsert, every)
+    return DAILY_GMV.follow(totals, store, every)
 
 
 def follow_milestones(reexports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -69,7 +68,7 @@ def follow_milestones(reexports: DataFrame, store: Store, every: str | None = No
         .groupBy("sub_trade_id")
         .agg(*named(export_count="count(first_sighting)", last_seen="max(exported_at)", **firsts))
     )
-    return follow(milestones, store, MILESTONES.name, MILESTONES.upsert, every)
+    return MILESTONES.follow(milestones, store, every)
 
 
 def follow_refund_windows(
@@ -94,4 +93,4 @@ def follow_refund_windows(
         .agg(*named(requested="count_if(tally = 'requested')", after_shipping="count_if(tally = 'after_shipping')"))
     )
     judged = derive(windows, alert="after_shipping >= 3 AND 4 * after_shipping >= 3 * requested")
-    return follow(judged, store, REFUND_WINDOWS.name, REFUND_WINDOWS.upsert, every)
+    return REFUND_WINDOWS.follow(judged, store, every)

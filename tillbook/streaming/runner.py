@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillbook.sinks.store import Release, Store
 from tillbook.tasks import SHUFFLE_PARTITIONS, fixed_width
 
+CHECKPOINTS = "checkpoints"
+
 Publisher = Callable[[Release, DataFrame], object]
 
 
@@ -43,7 +45,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     configured = settings.get(SHUFFLE_PARTITIONS, None)
     settings.set(SHUFFLE_PARTITIONS, fixed_width(store.spark))
     try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder.location}/checkpoints/{name}")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder.location}/{CHECKPOINTS}/{name}")
     finally:
         if configured is None:
             settings.unset(SHUFFLE_PARTITIONS)

@@ -10,36 +10,42 @@ from tillbook.functions.measures import HAS_WAYBILL, REFUNDED_UNSHIPPED
 from tillbook.functions.money import money, total
 from tillbook.operators.ledger import LEDGER_ORDER
 from tillbook.operators.relational import join_skewed
-from tillbook.operators.shipping import first_shipments
 from tillbook.schemas import MONEY
 from tillbook.sinks.store import Release, Store, Table
-from tillbook.sinks.upserts import KeyedTable
+from tillbook.streaming.changes import ChangeLog
+from tillbook.streaming.hot_keys import collapse_copies
 from tillbook.streaming.runner import follow
-from tillbook.workspace import materialize_table
+from tillbook.workspace import materialize, materialize_table
 
 _CLAIM = f"struct({', '.join(LEDGER_ORDER)}, catalog_post_fee)"
 _CLAIM_TYPE = f"struct<created_ts:bigint,link_id:string,sub_trade_id:string,catalog_post_fee:{MONEY}>"
-_SHARES_TYPE = f"array<struct<fac_name:string,sub_order_count:bigint,fac_payment:{MONEY}>>"
+_COSTED_FOLDER = "costed_orders"
 
-WAYBILL_POSTAGE = KeyedTable(
-    "waybill_postage",
-    keys={"express_no": "string"},
-    values={"sub_order_count": "bigint", "holder_id": "string", "postage": MONEY},
-)
 ACCRUALS = Table(
     "shipped_accruals",
     f"ship_date date, fac_name string, order_count bigint, sub_order_count bigint, fac_payment {MONEY}",
 )
-_UNSHIPPED_CLAIMS = Table("unshipped_claims", f"express_no string, claim {_CLAIM_TYPE}")
-_SHIPPED_ORDERS = KeyedTable(
-    "shipped_orders", keys={"trade_id": "string"}, values={"ship_date": "date", "shares": _SHARES_TYPE}
+_UNMATCHED = ChangeLog("unmatched_shipments", keys={"trade_id": "string"}, values={"ship_date": "date"})
+_WAYBILL_CLAIMS = ChangeLog(
+    "waybill_claims",
+    keys={"express_no": "string", "single": "string"},
+    values={"sub_order_count": "bigint", "claim": _CLAIM_TYPE},
 )
 
 
+def stream_costed_orders(costed: DataFrame, store: Store, files_per_batch: int) -> DataFrame:
+    """Add the `costed` sub-orders that are new to a folder in `store`, and return the stream of that folder."""
+    folder, schema = f"{store.folder.location}/{_COSTED_FOLDER}", costed.schema
+    if store.folder.exists(_COSTED_FOLDER):
+        costed = costed.join(store.spark.read.schema(schema).parquet(folder), "sub_trade_id", "left_anti")
+    costed.write.parquet(folder, mode="append")
+    return store.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def follow_waybill_postage(
     costed: DataFrame, successful_refunds: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `WAYBILL_POSTAGE` from a stream of costed sub-orders, moving the charge when a newer one joins a parcel.
+    """Keep each waybill's holder from a stream of costed sub-orders, moving the charge when a newer one joins.
 
     A waybill's state is its count and its holder, however many rows it has. Only rows refunded before
     shipping are remembered singly, since each keeps its own postage for as long as it is newer than the holder.
@@ -51,57 +57,62 @@ def follow_waybill_postage(
         .groupBy("express_no", "single")
         .agg(*named(sub_order_count="count(*)", claim=f"max(if(unshipped AND single IS NULL, NULL, {_CLAIM}))"))
     )
-    return follow(states, store, WAYBILL_POSTAGE.name, partial(_reassign_postage, store), every)
+    return _WAYBILL_CLAIMS.follow(states, store, every)
+
+
+def read_waybill_postage(store: Store) -> DataFrame:
+    """Each waybill's rows and holder, and as `postage` that of the holder and of the unshipped rows ahead of it."""
+    claims = _WAYBILL_CLAIMS.read(store)
+    waybills = claims.where("single IS NULL").selectExpr("express_no", "sub_order_count", "claim AS holder")
+    ahead = (
+        join_skewed(claims.where("single IS NOT NULL").select("express_no", "claim"), waybills, ["express_no"])
+        .where("holder IS NULL OR claim > holder")
+        .groupBy("express_no")
+        .agg(*named(ahead="sum(claim.catalog_post_fee)"))
+    )
+    return waybills.join(ahead, "express_no", "left").select(
+        "express_no",
+        "sub_order_count",
+        *named(holder_id="holder.sub_trade_id", postage=money("nvl(holder.catalog_post_fee, 0) + nvl(ahead, 0)")),
+    )
 
 
 def follow_shipped_payables(
     manifest: DataFrame, payments: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `ACCRUALS`: what each factory is owed for the orders that first shipped on each day."""
+    """Keep `ACCRUALS`: what each factory is owed for the orders that first shipped on each day.
+
+    An order's state lists the days on which the manifest has shown it, each with the batch that did and with the
+    order's share for each factory. That alone tells a batch what to take back and what to book.
+    """
     shares = (
         payments.groupBy("trade_id", "fac_name")
         .agg(*named(sub_order_count="count(*)", fac_payment=total("fac_payment")))
         .groupBy("trade_id")
         .agg(*named(shares="collect_list(struct(fac_name, sub_order_count, fac_payment))"))
     )
-    ship_dates = first_shipments(manifest).selectExpr("trade_id", "date(shipped_at) AS ship_date")
-    return follow(ship_dates, store, ACCRUALS.name, partial(_accrue, store, materialize_table(shares)), every)
+    shipments = collapse_copies(manifest.selectExpr("trade_id", "date(shipped_at) AS ship_date")).dropna()
+    # In a stream, the current time is that at which the batch was first planned, also if it is replayed.
+    sightings = derive(shipments.join(materialize_table(shares), "trade_id", "left"), batch="current_timestamp()")
+    orders = sightings.groupBy("trade_id").agg(*named(seen="collect_set(struct(ship_date, batch, shares))"))
+    before = "array_min(filter(seen, sighting -> sighting.batch < array_max(seen.batch)))"
+    moves = orders.select("trade_id", *named(booked="array_min(seen)", taken_back=before))
+    return follow(moves, store, ACCRUALS.name, partial(_accrue, store), every)
 
 
 def read_unmatched_shipments(store: Store) -> DataFrame:
     """The shipped orders that added nothing to `ACCRUALS`, because the books lacked them."""
-    return _SHIPPED_ORDERS.read(store).where("shares IS NULL").drop("shares")
+    return _UNMATCHED.read(store)
 
 
-def _reassign_postage(store: Store, release: Release, changed_states: DataFrame) -> None:
-    changed = materialize_table(changed_states, session=store.spark)
-    release.append(_UNSHIPPED_CLAIMS, changed.where("single IS NOT NULL").select("express_no", "claim"))
-    waybills = changed.where("single IS NULL").selectExpr("express_no", "sub_order_count", "claim AS holder")
-    ahead = (
-        join_skewed(release.read(_UNSHIPPED_CLAIMS), waybills, ["express_no"])
-        .where("holder IS NULL OR claim > holder")
-        .groupBy("express_no")
-        .agg(*named(ahead="sum(claim.catalog_post_fee)"))
-    )
-    assigned = derive(
-        waybills.join(ahead, "express_no", "left"),
-        holder_id="holder.sub_trade_id",
-        postage=money("nvl(holder.catalog_post_fee, 0) + nvl(ahead, 0)"),
-    )
-    WAYBILL_POSTAGE.upsert(release, assigned)
-
-
-def _accrue(store: Store, shares: DataFrame, release: Release, changed_orders: DataFrame) -> None:
-    """Take back what was booked for the changed orders, and book them on their present day.
-
-    An order has one share per factory, so its list is bounded by the catalog.
-    """
-    booked = _SHIPPED_ORDERS.upsert(release, changed_orders.join(shares, "trade_id", "left"))
-    taken_back = _SHIPPED_ORDERS.read(store, among=booked.select("trade_id"))
+def _accrue(store: Store, release: Release, moves: DataFrame) -> None:
+    """Add a batch's moves to the accruals, whose size is bounded by the calendar and the factories."""
+    moves = materialize(moves)
+    unmatched = moves.where("booked.shares IS NULL").select("trade_id", "booked.ship_date")
+    _UNMATCHED.append(store, unmatched, release.number)
     entries = (
-        derive(booked, sign="1")
-        .unionByName(derive(taken_back, sign="-1"))
-        .selectExpr("sign", "ship_date", "1L AS order_count", "inline(shares)")
+        moves.selectExpr("explode(map(1, booked, -1, taken_back)) AS (sign, entry)")
+        .selectExpr("sign", "entry.ship_date", "1L AS order_count", "inline(entry.shares)")
         .unionByName(derive(release.read(ACCRUALS), sign="1"))
     )
     accruals = entries.groupBy("ship_date", "fac_name").agg(
