@@ -10,6 +10,8 @@ from tests.support import read_table, write_tables
 from tillbook.schemas import INPUT_TABLES
 from tillbook.vocabulary import CLOSED, DEBIT, NOT_SHIPPED, REFUNDED, SUCCEEDED
 
+NEVER_NULL = ("exported_at", "bill_type", "invoice_id", "line_no")
+
 # Texts that sort differently as numbers, by UTF-16 unit or after trimming, or that look like nothing.
 ODD_NAMES = ["", " ", "9", "10", "010", "\U0001f381", "ｚ", "null", "a/b=%", "A", "a"]
 AMOUNTS = [Decimal(text) for text in "0 0.0001 0.005 0.015 -0.025 1.0025 2 4 -4 8 12.345 99999.9999".split()]
@@ -23,7 +25,7 @@ def roughen(source: str, target: Path) -> str:
     """Copy the tables with scattered nulls, repeated rows and fractions of a cent, and add `odd_rows`."""
     tables = {name: read_table(source, name) for name in INPUT_TABLES}
     for name in set(tables) - {"listing_rules", "price_rows", "export_files"}:
-        nullable = [column for column in INPUT_TABLES[name] if column not in ("exported_at", "bill_type")]
+        nullable = [column for column in INPUT_TABLES[name] if column not in NEVER_NULL]
         for number, row in enumerate(tables[name][::13]):
             row[nullable[number % len(nullable)]] = None
         tables[name] += tables[name][5::41]

@@ -11,6 +11,7 @@ from tillbook.queries import (
     closing,
     ingest,
     insights,
+    invoices,
     live,
     predictions,
     quality,
@@ -18,7 +19,7 @@ from tillbook.queries import (
     updates,
 )
 
-AREAS = (closing, ingest, bookkeeping, quality, shipping, audits, insights, updates, live, predictions)
+AREAS = (closing, ingest, bookkeeping, quality, shipping, invoices, audits, insights, updates, live, predictions)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -58,6 +58,17 @@ INPUT_TABLES = {
     "fake_orders": {"trade_id": "string"},
     "listing_rules": {"link_id": "string", "rule_json": "string"},
     "price_rows": {"sheet": "string", "row_idx": "int", "cells": "array<string>"},
+    "factory_invoices": {
+        "invoice_id": "bigint",
+        "line_no": "int",
+        "fac_name": "string",
+        "invoice_date": "date",
+        "express_no": "string",
+        "charge_type": "string",
+        "sku_name": "string",
+        "quantity": "int",
+        "amount": MONEY,
+    },
     "export_files": {
         "export_id": "bigint",
         "feed": "string",
