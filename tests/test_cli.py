@@ -2,14 +2,20 @@
 
 import io
 import json
+import os
+import shutil
 import zipfile
 
 import pytest
 
 from tests import shop
 from tests.spreadsheets import export, text_rows, workbook
-from tests.support import arrow_table, write_tables
+from tests.support import arrow_table, assert_same, write_tables
 from tillbook.cli import main
+from tillbook.plans import landing, sync
+from tillbook.plans.archive import read_detail
+from tillbook.plans.reconciliation import MISSING_SHIPMENTS
+from tillbook.sinks.store import Store
 from tillbook.sources.exports import FEED_TABLES
 
 DATES = ["--start", "2024-10-19", "--end", "2024-10-21"]
@@ -25,10 +31,10 @@ SAVED_AS = {
 }
 
 
-def write_sellers_files(folder) -> None:
+def write_sellers_files(folder, **other_names) -> None:
     data = shop.tables()
     (folder / "downloads").mkdir()
-    for feed, name in SAVED_AS.items():
+    for feed, name in (SAVED_AS | other_names).items():
         rows = arrow_table(FEED_TABLES[feed], data[FEED_TABLES[feed]]).to_pylist()
         content = export(feed, [row for row in rows if row.get("bill_type", feed) == feed])
         unpacked = zipfile.ZipFile(io.BytesIO(content)).read("bill.xlsx") if feed == "credit_buy" else content
@@ -48,7 +54,11 @@ def paths(folder, *options) -> list[str]:
 def test_from_downloads_to_delivered_reports_and_reconciliation(spark, tmp_path):
     write_sellers_files(tmp_path)
     sources = paths(tmp_path, "downloads", "rules", "prices", "fake-orders")
-    assert main(["close-downloads", *DATES, *sources, *paths(tmp_path, "archive", "deliver-to")], spark) == 0
+    closing = [*DATES, "--zone=+08:00", *paths(tmp_path, "archive", "deliver-to")]
+    assert main(["close-downloads", *sources, *closing], spark) == 0
+    first = read_detail(Store(spark, f"{tmp_path}/archive")).where("sub_trade_id = 'S12'").first()
+    assert (first.created_time, first.created_ts % 86_400) == ("2024-10-19 08:00:00", 0)
+
     manifest = f"--manifest={tmp_path}/manifest.xlsx"
     assert main(["reconcile", *DATES, manifest, *paths(tmp_path, "archive", "output", "deliver-to")], spark) == 0
     lines = {file.read_text("utf-8") for file in (tmp_path / "deliver-to" / shop.SPAN.label).glob("*.txt")}
@@ -60,6 +70,64 @@ def test_from_downloads_to_delivered_reports_and_reconciliation(spark, tmp_path)
         "发货总货款: 34.0",
     }
 
+    detail = f"--detail={tmp_path}/deliver-to/{shop.SPAN.label}/详情.xlsx"
+    assert main(["reconcile-detail", detail, manifest, f"--output={tmp_path}/again"], spark) == 0
+    assert (tmp_path / "again" / "all" / "详情-发货视角-汇总.txt").read_text("utf-8") == "发货总货款: 34.0"
+
+    raw = write_tables(tmp_path / "raw", **shop.tables() | {"shipping_manifest": [("T08",), ("T99",)]})
+    tables = [f"--manifest={raw}/shipping_manifest.parquet", f"--export={raw}/sub_orders.parquet"]
+    assert main(["reconcile", *tables, *paths(tmp_path, "archive", "output")], spark) == 0
+    assert_same(Store(spark, f"{tmp_path}/output").read(MISSING_SHIPMENTS), [("T08", 1, True), ("T99", 1, False)])
+
+
+def test_a_touched_download_changes_nothing_and_a_new_one_replaces_its_rows(spark, tmp_path, store):
+    write_sellers_files(tmp_path)
+    download, orders = tmp_path / "downloads" / "orders.xlsx", landing.feed_table("orders")
+
+    def land() -> tuple[int, int]:
+        assert main(["land", *paths(tmp_path, "downloads"), f"--output={store.folder.location}"], spark) == 0
+        return store.read(orders).count(), store.read(landing.LOAD_LOG).count()
+
+    assert land() == (12, 8)
+    parts = store.parts(orders)
+    os.utime(download, (1, 1))
+    assert land() == (12, 8) and store.parts(orders) == parts
+    download.write_bytes(export("orders", arrow_table("sub_orders", shop.tables()["sub_orders"][:5]).to_pylist()))
+    assert land() == (5, 8)
+
+
+def test_a_misnamed_download_fails_a_strict_close_until_it_is_gone_and_declared_empty(spark, tmp_path, capsys):
+    write_sellers_files(tmp_path, settlements="2024-10-settle_bill.zip")
+    options = paths(tmp_path, "rules", "prices", "fake-orders", "archive", "findings")
+    assert main(["close-downloads", *DATES, *options, *paths(tmp_path, "downloads")], spark) == 1
+    assert "rejected_files (1), absent_feeds (1)" in capsys.readouterr().err
+    assert not (tmp_path / "archive").exists()
+
+    others = f"--downloads={tmp_path}/downloads/[^2]*"
+    assert main(["close-downloads", *DATES, *options, others, "--empty", "settlements"], spark) == 0
+
+
+def test_synced_downloads_follow_the_folder_and_close_only_when_complete(spark, tmp_path, store, capsys):
+    write_sellers_files(tmp_path)
+    folder = shutil.copytree(tmp_path / "downloads", tmp_path / "2024-10-22")
+    whole, orders = (folder / "orders.xlsx").read_bytes(), sync.feed_table("orders")
+    synced = [f"--synced={store.folder.location}", "--download-date=2024-10-22"]
+    close = ["close-synced", *DATES, *synced, *paths(tmp_path, "rules", "prices", "fake-orders", "archive")]
+
+    def download(content: bytes) -> int:
+        (folder / "orders.xlsx").write_bytes(content)
+        sync.sync_folders([str(folder)], store)
+        return store.read(orders).count()
+
+    assert main(["sync", str(folder), f"--output={store.folder.location}"], spark) == 0
+    parts = store.parts(orders)
+    assert download(whole) == 12 and store.parts(orders) == parts
+    assert download(b"an error page, made up for the test") == 0
+    assert_same(store.read(sync.PROBLEMS).select("file_name", "status"), [("orders.xlsx", "unreadable")])
+    assert main(close, spark) == 1 and not (tmp_path / "archive").exists()
+    assert download(whole) == 12 and main(close, spark) == 0
+    assert "12.95" in capsys.readouterr().out
+
 
 def test_landed_feeds_pass_a_strict_close_until_a_download_is_broken(spark, tmp_path, capsys):
     write_sellers_files(tmp_path)

@@ -4,9 +4,21 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import shop, spreadsheets
-from tests.support import amounts, arrow_table, assert_same, database, frame, local_files, start_queries, write_tables
+from tests.support import (
+    amounts,
+    arrow_table,
+    assert_same,
+    database,
+    frame,
+    grouped,
+    local_files,
+    read_table,
+    start_queries,
+    write_tables,
+)
 from tillbook import xlsx
 from tillbook.periods import DateRange
 from tillbook.plans import close, delivery, reconciliation, tables
@@ -14,6 +26,8 @@ from tillbook.plans.archive import read_detail, read_detail_by_period, read_over
 from tillbook.queries.bookkeeping import order_ledger
 from tillbook.queries.defaults import FOLLOW_UP_CLOSE, INTERIM_CLOSE, SEASON
 from tillbook.queries.definitions import definition
+from tillbook.queries.quality import quarantine_summary
+from tillbook.queries.shipping import reconcile_delivered_detail
 from tillbook.sinks.store import Store
 from tillbook.sources.exports import FEED_TABLES
 from tillbook.sources.feeds import Feeds
@@ -40,8 +54,8 @@ def archive(spark, inputs, tmp_path_factory):
     return Store(spark, folder)
 
 
-def closed_by_sql(folder: str, span: DateRange, **replaced) -> dict[str, tuple]:
-    """The overview of one close, from the SQL definitions over feeds that are cut to their windows."""
+def seen_by_close(folder: str, span: DateRange, **replaced):
+    """A database in which the feeds are cut to their windows."""
     whole = database(folder, **replaced)
     whole.register("timed", whole.sql(definition("timed_rows")).to_arrow_table())
     windows = {
@@ -56,7 +70,12 @@ def closed_by_sql(folder: str, span: DateRange, **replaced) -> dict[str, tuple]:
         .to_arrow_table()
         for name, (source, time, days) in windows.items()
     }
-    seen = database(folder, **cut)
+    return database(folder, **cut)
+
+
+def closed_by_sql(folder: str, span: DateRange, **replaced) -> dict[str, tuple]:
+    """The overview of one close, from the SQL definitions."""
+    seen = seen_by_close(folder, span, **replaced)
     totals = definition("period_totals").replace(str(SEASON.start), str(span.start))
     totals = totals.replace(str(SEASON.end), str(span.end))
     days = [str(day) for (day,) in seen.sql(definition("costed_orders")).select("order_date").fetchall()]
@@ -68,6 +87,13 @@ def closed_by_sql(folder: str, span: DateRange, **replaced) -> dict[str, tuple]:
     }
 
 
+def landed_tables(folder: str) -> dict:
+    landed = {name: [] for name in FEED_TABLES.values()}
+    for feed, rows in spreadsheets.landed_by_hand(folder)[1].items():
+        landed[FEED_TABLES[feed]] += [row | {"bill_type": feed} for row in rows]
+    return {name: arrow_table(name, rows) for name, rows in landed.items()}
+
+
 def test_closes_of_the_sample_shop(spark, roughened):
     closes = ["archive_rerun", "close_restatement", "period_close", "close_from_workbooks"]
     results = start_queries(spark, roughened, closes)
@@ -85,14 +111,54 @@ def test_closes_of_the_sample_shop(spark, roughened):
     assert restated
     assert_same(results["close_restatement"].result(), restated)
 
-    landed = {name: [] for name in FEED_TABLES.values()}
-    for feed, rows in spreadsheets.landed_by_hand(roughened)[1].items():
-        landed[FEED_TABLES[feed]] += [row | {"bill_type": feed} for row in rows]
-    expected = closed_by_sql(roughened, SEASON, **{name: arrow_table(name, rows) for name, rows in landed.items()})
+    expected = closed_by_sql(roughened, SEASON, **landed_tables(roughened))
     assert expected[SEASON.label][1] > 0
     assert_same(results["close_from_workbooks"].result(), expected.values())
 
 
+def test_the_quarantine_summary_is_what_a_close_sets_aside_and_cannot_date(spark, roughened, store):
+    summary = quarantine_summary(spark, roughened).collect()
+    faulty = [row for row in summary if row.reasons != "undated"]
+    assert_same(faulty, seen_by_close(roughened, SEASON).sql(definition("faulty_row_totals")).fetchall())
+
+    close.close_feeds(Feeds(spark, roughened), SEASON, store)
+    for source, rows in grouped(faulty, "source").items():
+        assert store.read(tables.quarantine(source, by_period=True)).count() == sum(row.row_count for row in rows)
+    undated = {row.source: row.row_count for row in summary if row.reasons == "undated"}
+    assert undated["settlements"] == sum(not line["bill_date"] for line in read_table(roughened, "settlements")) > 0
+
+
+def test_a_delivered_detail_reconciles_as_the_books_do(spark, sample, tmp_path):
+    landed = landed_tables(sample)
+    shipped = set(landed["shipping_manifest"]["trade_id"].drop_null().to_pylist())
+    books = seen_by_close(sample, SEASON, **landed).sql(definition("profit_detail")).to_arrow_table().to_pylist()
+    detail = [row for row in books if SEASON.start <= row["order_date"] <= SEASON.end]
+    found = [
+        (*(None if row[name] == "" else row[name] for name in SHIPPING_VIEW_HEADERS), row["created_ts"] - 8 * 3600, True)
+        for row in detail
+        if row["trade_id"] in shipped
+    ]
+    missing = [("", order, *[None] * 12, False) for order in shipped - {row["trade_id"] for row in detail}]
+    assert found and missing
+    assert_same(reconcile_delivered_detail(spark, sample, output=str(tmp_path)), found + missing)
+    line = (tmp_path / "shipping" / "all" / "详情-发货视角-汇总.txt").read_text("utf-8")
+    assert line == f"发货总货款: {float(round(sum(row[11] for row in found), 2))}"
+
+
+@pytest.mark.parametrize("content", [b"an error page, made up for the test", spreadsheets.export("manifest", [])])
+def test_an_unusable_detail_workbook_stops_the_reconciliation(spark, tmp_path, content):
+    (tmp_path / "detail.xlsx").write_bytes(content)
+    with pytest.raises(PySparkException, match="detail.xlsx: "):
+        delivery.read_delivered_detail(spark, str(tmp_path / "detail.xlsx"))
+
+
+def test_an_absurd_cost_stops_the_close_and_names_its_price_row(spark, tmp_path):
+    data = shop.tables()
+    data["price_rows"][0] = ("A", 3, shop.price_cells("红色", 69012345678901, 2, 10, "FA"))
+    with pytest.raises(PySparkException, match="SKU 红色 in listing L1"):
+        close.close_period(spark, write_tables(tmp_path, **data), "2024-10-19", "2024-10-21", f"{tmp_path}/archive")
+
+
 def test_overview_has_every_day_and_the_range(archive):
     assert_same(read_overview(archive), OVERVIEW)
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.periods import DateRange
-from tillbook.plans import close, delivery, gate, landing, reconciliation
+from tillbook.plans import close, delivery, gate, landing, reconciliation, sync
 from tillbook.plans.archive import read_overview
 from tillbook.plans.books import Books
 from tillbook.queries.index import named_queries
@@ -26,6 +26,11 @@ _OPTIONS = {
     "prices": "the price workbook",
     "fake-orders": "JSON file with the array of fake order ids",
     "manifest": "the shipping manifest: xlsx files, or a Parquet table",
+    "detail": "a delivered detail workbook; those in which it continues are read too",
+    "export": "Parquet table of the raw order export, to tell orders that were set aside from unknown ones",
+    "synced": "output folder of the sync command, to take the portal's feeds from",
+    "download-date": "the day of the synced download to close, as yyyy-MM-dd",
+    "zone": "the shop's time zone, such as +08:00 or Asia/Shanghai; UTC by default",
     "start": "first day, as yyyy-MM-dd",
     "end": "last day, as yyyy-MM-dd",
     "archive": "folder of the archive",
@@ -58,7 +63,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         result = options.run(spark or build_session(options.master), options)
     except gate.ValidationFailed as failure:
-        print(f"{failure}; see {options.findings}", file=sys.stderr)
+        print(f"{failure}; see {options.findings or options.synced}", file=sys.stderr)
         return 1
     if result is not None:
         result.show(options.rows, truncate=False)
@@ -68,7 +73,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _close(spark: SparkSession, options: Namespace) -> DataFrame:
     """Close a date range from landed tables."""
     findings = options.findings and Store(spark, options.findings)
-    close.close_feeds(_feeds(spark, options), options.span, Store(spark, options.archive), findings)
+    if findings and options.landed:
+        gate.require_complete(Store(spark, options.landed), findings, options.empty)
+    feeds = _feeds(spark, options).without(*(table for table in options.empty if table in INPUT_TABLES))
+    close.close_feeds(feeds, options.span, Store(spark, options.archive), findings, zone=options.zone)
     return _deliver(spark, options)
 
 
@@ -76,7 +84,16 @@ def _close_downloads(spark: SparkSession, options: Namespace) -> DataFrame:
     """Close a date range straight from downloaded files and the seller's own lists."""
     findings = options.findings and Store(spark, options.findings)
     downloads = exports.read_downloads(spark, options.downloads)
-    close.close_downloads(downloads, _feeds(spark, options), options.start, options.end, options.archive, findings)
+    lists, span = _feeds(spark, options), options.span
+    close.close_downloads(downloads, lists, span.start, span.end, options.archive, findings, options.empty, options.zone)
+    return _deliver(spark, options)
+
+
+def _close_synced(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Close a date range from one day's synced download, if all its feeds are there."""
+    findings = options.findings and Store(spark, options.findings)
+    feeds = _feeds(spark, options).replacing(**sync.complete_tables(Store(spark, options.synced), options.download_date))
+    close.close_feeds(feeds, options.span, Store(spark, options.archive), findings, zone=options.zone)
     return _deliver(spark, options)
 
 
@@ -89,9 +106,18 @@ def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Land downloaded files as typed tables, skipping those landed before."""
-    log = landing.land_exports(exports.read_downloads(spark, options.downloads), Store(spark, options.output))
-    return log.groupBy("feed", "status").count().orderBy("feed", "status")
+    """Land downloaded files as typed tables. An unchanged file is skipped, and a changed one replaces its rows."""
+    store = Store(spark, options.output)
+    log = landing.land_exports(exports.read_downloads(spark, options.downloads), store)
+    files = log.unionByName(store.read(landing.UNKNOWN_FILES), allowMissingColumns=True)
+    return files.groupBy("feed", "status").count().orderBy("feed", "status")
+
+
+def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the latest file of each feed in each day's download folder."""
+    store = Store(spark, options.output)
+    sync.sync_folders(options.folders, store)
+    return sync.read_status(store).orderBy("download_date", "feed")
 
 
 def _gate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -103,17 +129,20 @@ def _gate(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Reconcile an archive with the warehouse manifest."""
-    if options.manifest.endswith(".xlsx"):
-        manifest = exports.read_manifest_workbooks(spark, options.manifest)
-    else:
-        manifest = spark.read.schema("trade_id string").parquet(options.manifest)
-    output = Store(spark, options.output)
-    reconciliation.reconcile_shipping(Store(spark, options.archive), manifest, output, options.span)
+    archive, output = Store(spark, options.archive), Store(spark, options.output)
+    export = _order_ids(spark, options.export) if options.export else None
+    reconciliation.reconcile_shipping(archive, _order_ids(spark, options.manifest), output, options.span, export)
     if options.deliver_to:
         delivery.deliver_reconciliation(output, options.deliver_to, options.span.label if options.span else "all")
     return output.read(reconciliation.SHIPPED_PAYABLES).orderBy("fac_name")
 
 
+def _reconcile_detail(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Reconcile a delivered detail workbook with the warehouse manifest, and show the orders that it lacks."""
+    rows = delivery.reconcile_delivered(options.detail, _order_ids(spark, options.manifest), options.output)
+    return rows.where("NOT found").select("trade_id")
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query."""
     query = named_queries()[options.name]
@@ -138,12 +167,23 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
     print(*Store(spark, options.output).superseded(), sep="\n")
 
 
+def _retire(spark: SparkSession, options: Namespace) -> None:
+    """Stop keeping a closed range's own detail, so that it is superseded once later closes have replaced its days."""
+    Store(spark, options.archive).retire(options.span.label)
+
+
+def _order_ids(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".xlsx"):
+        return exports.read_manifest_workbooks(spark, path)
+    return spark.read.schema("trade_id string").parquet(path)
+
+
 def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
     """The tables of the input folder, except those for which an option names another source."""
     given = vars(options)
     tables = landing.landed_tables(Store(spark, given["landed"])) if given.get("landed") else {}
     tables |= {table: read(spark, given[option]) for option, (table, read) in _HAND_KEPT.items() if given.get(option)}
-    return Feeds(spark, given.get("input"), **tables).without(*given.get("empty", ()))
+    return Feeds(spark, given.get("input"), **tables)
 
 
 def _parser() -> ArgumentParser:
@@ -154,23 +194,31 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, required: str = "", optional: str = "") -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, zone="UTC")
         for option in (*required.split(), *optional.split()):
             subparser.add_argument(f"--{option}", required=option in required.split(), help=_OPTIONS[option])
         return subparser
 
     lists = "rules prices fake-orders"
-    command("close", _close, "start end archive", f"input landed {lists} findings deliver-to").add_argument(
-        "--empty", nargs="+", default=[], choices=list(INPUT_TABLES), metavar="TABLE", help="tables that have no rows"
-    )
-    command("close-downloads", _close_downloads, f"downloads {lists} start end archive", "findings deliver-to")
+    closing, may_be_empty = "findings deliver-to zone", sorted({*INPUT_TABLES, *landing.CLOSE_FEEDS})
+    for subparser in (
+        command("close", _close, "start end archive", f"input landed {lists} {closing}"),
+        command("close-downloads", _close_downloads, f"downloads {lists} start end archive", closing),
+    ):
+        subparser.add_argument(
+            "--empty", nargs="+", default=[], choices=may_be_empty, metavar="NAME", help="tables or feeds without rows"
+        )
+    command("sync", _sync, "output").add_argument("folders", nargs="+", help="download folders, each named yyyy-MM-dd")
+    command("close-synced", _close_synced, f"synced download-date {lists} start end archive", closing)
     command("deliver", _deliver, "archive start end deliver-to")
     command("land", _land, "downloads output")
     command("gate", _gate, "input findings archive")
-    command("reconcile", _reconcile, "archive manifest output", "start end deliver-to")
+    command("reconcile", _reconcile, "archive manifest output", "start end export deliver-to")
+    command("reconcile-detail", _reconcile_detail, "detail manifest output")
     command("query", _query, "input", "start end output save-as").add_argument(
         "name", choices=list(named_queries()), metavar="name", help="as listed by the queries command"
     )
     command("queries", _queries)
+    command("retire", _retire, "archive start end")
     command("superseded", _superseded, "output")
     return parser

@@ -1,6 +1,6 @@
 """Data-quality checks. Each returns its findings as a table, so one run shows every fault."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,7 @@ _SOURCE_AMOUNTS = {
     "settlements": "settle_amount",
     "marketing_bills": "plan_fee",
     "fee_bills": "fee",
+    "ad_charges": "amount",
 }
 
 
@@ -73,11 +74,11 @@ def uncovered_skus(catalogued: DataFrame, catalog: DataFrame) -> DataFrame:
     return derive(join_skewed(missing, listings, ["link_id"], "left"), listing_known="listing_known IS NOT NULL")
 
 
-def quarantine_summary(set_aside: Mapping[str, DataFrame]) -> DataFrame:
+def quarantine_summary(set_aside: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     """Per source and combination of `reasons`, the rows set aside and the money on them, if the source has any."""
     rows = union_all(
         faulty.select("reasons", *named(source=f"'{source}'", amount=money(_SOURCE_AMOUNTS.get(source, "NULL"))))
-        for source, faulty in set_aside.items()
+        for source, faulty in set_aside
     )
     return rows.groupBy("source", "reasons").agg(*named(row_count="count(*)", amount=money("sum(amount)")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.columns import derive, named
 from tillbook.functions.money import money, total
 from tillbook.functions.times import in_months_of, parse_time
+from tillbook.operators.orders import PAID
 from tillbook.operators.relational import union_all
 from tillbook.periods import DateRange
 
@@ -44,6 +45,12 @@ def cut_to_window(feed: str, rows: DataFrame, span: DateRange) -> DataFrame:
     return rows.where(days.holds(window.day))
 
 
+def undated_rows(feed: str, rows: DataFrame) -> DataFrame:
+    """The rows of `feed` that no close ever sees, with their `reasons`. An unpaid order rightly has no date."""
+    undated = rows.where(f"{WINDOWS[feed].day} IS NULL")
+    return derive(undated.where(PAID) if feed == "sub_orders" else undated, reasons="'undated'")
+
+
 def window_counts(feeds: Mapping[str, DataFrame], span: DateRange) -> DataFrame:
     """Per feed, how many rows are inside its window, before it, after it and undated, and the amount kept."""
     return union_all(_count_around_window(feed, rows, span) for feed, rows in feeds.items())

@@ -1,6 +1,6 @@
 """The close: from the feeds of a date range to the archived detail, summaries and totals."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive
+from tillbook.functions.times import epoch_seconds
 from tillbook.operators import checks, reports
 from tillbook.operators.feed_windows import WINDOWS, cut_to_window
 from tillbook.periods import DateRange
@@ -21,11 +22,11 @@ from tillbook.workspace import materialize, new_folder
 
 
 def close_period(
-    spark: SparkSession, input_folder: str, start: date | str, end: date | str, archive_folder: str
+    spark: SparkSession, input_folder: str, start: date | str, end: date | str, archive_folder: str, zone: str = "UTC"
 ) -> DataFrame:
     """Close the days from `start` to `end` from landed tables, and return the archive's overview."""
     span, archive = DateRange.of(start, end), Store(spark, archive_folder)
-    close_feeds(Feeds(spark, input_folder), span, archive)
+    close_feeds(Feeds(spark, input_folder), span, archive, zone=zone)
     return read_overview(archive)
 
 
@@ -36,20 +37,23 @@ def close_downloads(
     end: date | str,
     archive_folder: str,
     findings: Store | None = None,
+    empty: Collection[str] = (),
+    zone: str = "UTC",
 ) -> DataFrame:
     """Close the days from `start` to `end` straight from downloaded files, and return the archive's overview.
 
-    `hand_kept` supplies the listing rules, price rows and fake orders. Files that cannot be used add nothing
-    and are listed in the archive's quarantine. With `findings` the close is strict, and they stop it.
+    `hand_kept` supplies the listing rules, price rows and fake orders. Files that cannot be read or recognised
+    add nothing, and are listed in the archive's quarantine, as are feeds without a file. With `findings` the close
+    is strict: either stops it, unless the feed is declared `empty`.
     """
     spark, span = downloads.sparkSession, DateRange.of(start, end)
     landed, archive = Store(spark, new_folder(spark, "landed")), Store(spark, archive_folder)
     landing.land_exports(downloads, landed, landing.CLOSE_FEEDS)
-    rejected = landed.read(landing.REJECTED_FILES)
     if findings:
-        gate.require_none("rejected_files", rejected, findings)
+        gate.require_complete(landed, findings, empty)
+    absent = landing.absent_feeds(landed, landing.CLOSE_FEEDS)
     feeds = hand_kept.replacing(**landing.landed_tables(landed, landing.CLOSE_FEEDS))
-    close_feeds(feeds, span, archive, findings, {"export_files": rejected})
+    close_feeds(feeds, span, archive, findings, {"export_files": landing.unusable_files(landed), "feeds": absent}, zone)
     return read_overview(archive)
 
 
@@ -59,12 +63,14 @@ def close_feeds(
     archive: Store,
     findings: Store | None = None,
     set_aside: Mapping[str, DataFrame] | None = None,
+    zone: str = "UTC",
 ) -> None:
     """Close `span` into `archive`: each of its days and the range as a whole.
 
     Faulty rows are left out and archived with their reasons, as are any tables in `set_aside`. The periods
     of `span` are replaced in one step, also those that have become empty; other periods stay as they are.
     With `findings` the close is strict: any fault is written there, and raises `gate.ValidationFailed`.
+    The shop's time `zone` decides `created_ts` in the detail, and nothing else.
     """
     books = Books(within_windows(feeds, span))
     if findings:
@@ -74,7 +80,7 @@ def close_feeds(
             _archive_findings(release, source, rows, span)
         concurrently(
             books.spark,
-            partial(_archive_books, release, books, span),
+            partial(_archive_books, release, books, span, zone),
             partial(_archive_quarantine, release, books, span),
         )
 
@@ -84,9 +90,10 @@ def within_windows(feeds: Feeds, span: DateRange) -> Feeds:
     return feeds.replacing(**{name: cut_to_window(name, feeds[name], span) for name in WINDOWS})
 
 
-def _archive_books(release: Release, books: Books, span: DateRange) -> None:
+def _archive_books(release: Release, books: Books, span: DateRange, zone: str) -> None:
     """The detail is written first, and everything else is worked out from what was written."""
-    release.replace(tables.DETAIL, reports.period_detail(books.detail, span), span.days)
+    zoned = derive(books.detail, created_ts=epoch_seconds("CAST(created_time AS timestamp_ntz)", zone))
+    release.replace(tables.DETAIL, reports.period_detail(zoned, span), span.days)
     detail = release.read(tables.DETAIL, span.days)
     _archive_findings(release, "done_but_unshipped", checks.done_but_unshipped(detail), span)
     days = materialize(reports.sku_days(detail, span))

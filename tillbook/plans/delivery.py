@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import vocabulary
@@ -12,15 +12,16 @@ from tillbook.functions.money import total
 from tillbook.functions.times import parse_time
 from tillbook.operators import reports
 from tillbook.operators.relational import union_all
+from tillbook.operators.shipping import shipped_rows
 from tillbook.periods import DateRange
 from tillbook.plans import reconciliation, tables
 from tillbook.plans.archive import SUMMARIES, read_detail_by_period, read_total_lines
-from tillbook.schemas import MONEY
+from tillbook.schemas import DETAIL, MONEY
 from tillbook.sinks.store import Store
-from tillbook.sinks.workbooks import ROWS_PER_WORKBOOK, with_content, write_texts, write_workbooks
+from tillbook.sinks.workbooks import ROWS_PER_WORKBOOK, read_report_files, with_content, write_texts, write_workbooks
 from tillbook.sources import workbooks
 from tillbook.tasks import concurrently
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, materialize_table
 
 _TITLES = vocabulary.REPORT_TITLES
 _ROW_ORDER = {"detail": tables.LEDGER, **{table.name: table for table, _ in SUMMARIES}}
@@ -75,6 +76,14 @@ def deliver_archive(
     return deliver_reports(archived, span, folder, rows_per_workbook)
 
 
+def deliver_range_detail(archive: Store, span: DateRange, folder: str) -> str:
+    """Deliver only the detail of a closed range as a whole, and return the path of its first workbook."""
+    detail = read_detail_by_period(archive, span).where(F.col("period") == span.label)
+    whole_range = archive.spark.range(1, numPartitions=1).select(F.lit(span.label))
+    _deliver({_TITLES["detail"]: (detail, tables.LEDGER.ordering())}, whole_range, folder, ROWS_PER_WORKBOOK)
+    return f"{folder}/{span.label}/{_TITLES['detail']}.xlsx"
+
+
 def deliver_reconciliation(reconciled: Store, folder: str, period: str) -> DataFrame:
     """Deliver a shipping reconciliation into `<folder>/<period>/`: the view, the payables per factory and the total.
 
@@ -95,6 +104,32 @@ def deliver_reconciliation(reconciled: Store, folder: str, period: str) -> DataF
     return _deliver(by_title, spark.range(1, numPartitions=1).select(place), folder, ROWS_PER_WORKBOOK)
 
 
+def read_delivered_detail(spark: SparkSession, path: str) -> DataFrame:
+    """The shipping view's columns and `created_ts`, from the detail workbook at `path` and its continuations.
+
+    Empty text reads back as null. Fails if a workbook cannot be read or lacks one of those headers.
+    """
+    columns = {name: DETAIL[name] for name in (*vocabulary.SHIPPING_VIEW_HEADERS, "created_ts")}
+    files = derive(read_report_files(spark, path), report="'detail'")
+    unpacked = workbooks.unpack_by_header(files, "report", {"detail": list(columns)})
+    return materialize_table(workbooks.typed_rows(workbooks.strictly(unpacked, "file"), columns))
+
+
+def reconcile_delivered(detail_workbook: str, manifest: DataFrame, output: str) -> DataFrame:
+    """Reconcile a delivered detail with a `manifest`, without an archive, and deliver the result to `<output>/all/`.
+
+    Returns the detail's rows of the manifest's orders as `found`, and a row without a sub-order for each other id.
+    """
+    spark = manifest.sparkSession
+    detail, reconciled = read_delivered_detail(spark, detail_workbook), Store(spark, output)
+    manifest = materialize_table(manifest.select("trade_id"))
+    reconciliation.reconcile_detail(detail, manifest, reconciled)
+    deliver_reconciliation(reconciled, output, "all")
+    missing = reconciled.read(reconciliation.MISSING_SHIPMENTS).select("trade_id")
+    found = derive(shipped_rows(detail, manifest).select(detail.columns), found="true")
+    return union_all([found, derive(missing, sub_trade_id="''", found="false")])
+
+
 def _deliver(
     by_title: Mapping[str, tuple[DataFrame, list]], periods: DataFrame, folder: str, rows_per_workbook: int
 ) -> DataFrame:

@@ -1,14 +1,17 @@
 """The strict close: publish only if every check passes."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import named
 from tillbook.operators import checks, ledger, orders
 from tillbook.operators.relational import overall, union_all
-from tillbook.plans import tables
+from tillbook.plans import landing, tables
 from tillbook.plans.books import Books
-from tillbook.plans.stages import publish, publish_detail
+from tillbook.plans.stages import publish_detail
 from tillbook.sinks.store import Store, Table
+from tillbook.sources.exports import FEED_TABLES
 from tillbook.workspace import materialize
 
 ROW_CHECKS = ("bad_sku", "bad_time", "line_total")
@@ -55,10 +58,24 @@ def require_valid(books: Books, findings: Store) -> None:
         raise ValidationFailed({check.check_name: check.violations for check in sorted(failed)})
 
 
-def require_none(check: str, violations: DataFrame, findings: Store) -> None:
-    """Write the `violations` of a further check, and raise `ValidationFailed` if there are any."""
-    if count := publish(findings, violations_table(check), violations).count():
-        raise ValidationFailed({check: count})
+def require_none(violations: Mapping[str, DataFrame], findings: Store) -> None:
+    """Write the `violations` of further checks, and raise `ValidationFailed` if there are any."""
+    with findings.release() as release:
+        for check, rows in violations.items():
+            release.replace(violations_table(check), rows)
+    counts = {check: findings.read(violations_table(check)).count() for check in violations}
+    if any(counts.values()):
+        raise ValidationFailed({check: count for check, count in counts.items() if count})
+
+
+def require_complete(landed: Store, findings: Store, empty: Collection[str] = ()) -> None:
+    """Raise `ValidationFailed` if a download was unusable, or a feed has no file without being declared `empty`.
+
+    A feed is declared by its own name or by that of its input table.
+    """
+    needed = [feed for feed in landing.CLOSE_FEEDS if feed not in empty and FEED_TABLES[feed] not in empty]
+    absent = landing.absent_feeds(landed, needed)
+    require_none({"rejected_files": landing.unusable_files(landed), "absent_feeds": absent}, findings)
 
 
 def publish_if_valid(books: Books, findings: Store, archive: Store) -> DataFrame:

@@ -1,8 +1,9 @@
 """Landing downloaded workbooks and zips as typed tables, each file once."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive
 from tillbook.operators.relational import union_all
@@ -19,6 +20,8 @@ REJECTED_FILES = Table(
     "rejected_files",
     "export_id bigint, feed string, status string, problem string, file_name string, exported_at timestamp_ntz",
 )
+UNKNOWN_FILES = Table("unknown_files", REJECTED_FILES.schema)
+FILE_PATHS = Table("file_paths", "path string, export_id bigint, feed string")
 
 
 def feed_table(feed: str) -> Table:
@@ -27,35 +30,77 @@ def feed_table(feed: str) -> Table:
 
 
 def land_exports(files: DataFrame, store: Store, feeds: Collection[str] = ALL_FEEDS) -> DataFrame:
-    """Land the files of `feeds` that `store` has not seen, and return its whole load log."""
+    """Land the files of `feeds` that `store` has not seen, and return its whole load log.
+
+    If the files have a `path`, new content at a known path replaces all that came from the old content.
+    Files of no known feed are listed in `UNKNOWN_FILES`.
+    """
     with store.release() as release:
+        if "path" in files.columns:
+            _withdraw_overwritten(release, files)
+        release.replace(UNKNOWN_FILES, unknown_files(files))
         stage_exports(release, files, feeds)
     return store.read(LOAD_LOG)
 
 
 def stage_exports(release: Release, files: DataFrame, feeds: Collection[str] = ALL_FEEDS) -> None:
-    """Add the rows, log entries and rejections of unseen files to `release`, which publishes them as one."""
-    if release.parts(LOAD_LOG):
+    """Add the rows, log entries and rejections of unseen files to `release`, which publishes them as one.
+
+    A table to which the files add nothing is written only if it does not exist yet.
+    """
+    is_first = not release.has(LOAD_LOG)
+    if not is_first:
         # Ids are compared on their own first: while the unseen ones are few, no content has to be shuffled.
         unseen = files.select("export_id").join(release.read(LOAD_LOG), "export_id", "left_anti")
         files = files.join(materialize_table(unseen), "export_id", "left_semi")
+    log, rows = unpack(files, feeds)
+    filled, any_file, any_rejected = log.selectExpr(
+        "collect_set(feed) FILTER (WHERE row_count > 0)", "count(*) > 0", f"some({workbooks.REJECTED})"
+    ).first()
+    for feed in feeds if is_first else filled:
+        release.append(feed_table(feed), rows[feed])
+    if is_first or any_file:
+        release.append(LOAD_LOG, log)
+    if is_first or any_rejected:
+        release.append(REJECTED_FILES, _rejections(log, files))
+
+
+def unpack(files: DataFrame, feeds: Collection[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Open each file of `feeds` once. Returns the log, and the typed rows of each feed."""
     unpacked = derive(exports.unpack_exports(files, feeds), shelf=f"if({workbooks.IS_LOG_ROW}, 'log', feed)")
     unpacked = materialize_table(unpacked, "shelf")
-    for feed in feeds:
-        release.append(feed_table(feed), exports.feed_rows(unpacked.where(f"shelf = '{feed}'"), feed))
-    log = workbooks.load_log(unpacked.where("shelf = 'log'"))
-    release.append(LOAD_LOG, log)
-    release.append(REJECTED_FILES, _rejections(log, files))
+    rows = {feed: exports.feed_rows(unpacked.where(f"shelf = '{feed}'"), feed) for feed in feeds}
+    return workbooks.load_log(unpacked.where("shelf = 'log'")).drop("shelf"), rows
+
+
+def unknown_files(files: DataFrame) -> DataFrame:
+    """The files that belong to no feed, in the layout of the rejected ones."""
+    listed = derive(files.where(f"NOT {exports.KNOWN_FEED}"), status="'unknown'", problem="'the file is of no known feed'")
+    return listed.select("export_id", "feed", "status", "problem", "file_name", "exported_at")
+
+
+def unusable_files(store: Store) -> DataFrame:
+    """The files that were rejected or not recognised, with their `problem`."""
+    return store.read(REJECTED_FILES).unionByName(store.read(UNKNOWN_FILES))
+
+
+def absent_feeds(store: Store, feeds: Collection[str]) -> DataFrame:
+    """Each `feed` among `feeds` of which no file has arrived, not even an empty one."""
+    required = store.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(feeds))).alias("feed"))
+    return required.selectExpr("string(feed) AS feed").subtract(store.read(LOAD_LOG).select("feed"))
 
 
 def landed_tables(store: Store, feeds: Collection[str] = ALL_FEEDS) -> dict[str, DataFrame]:
     """The landed feeds under the names and in the layout of the input tables."""
     if not store.has(LOAD_LOG):
         raise FileNotFoundError(f"nothing has been landed in {store.folder.location}")
+    return as_input_tables({feed: store.read(feed_table(feed)) for feed in feeds})
+
+
+def as_input_tables(by_feed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     parts: dict[str, list[DataFrame]] = {}
-    for feed in feeds:
-        rows = derive(store.read(feed_table(feed)), bill_type=f"'{feed}'")
-        parts.setdefault(exports.FEED_TABLES[feed], []).append(rows)
+    for feed, rows in by_feed.items():
+        parts.setdefault(exports.FEED_TABLES[feed], []).append(derive(rows, bill_type=f"'{feed}'"))
     return {name: union_all(rows).selectExpr(*INPUT_TABLES[name]) for name, rows in parts.items()}
 
 
@@ -67,6 +112,17 @@ def skip_rejected(unpacked: DataFrame, files: DataFrame, store: Store) -> DataFr
     return unpacked
 
 
+def _withdraw_overwritten(release: Release, files: DataFrame) -> None:
+    """Take back the rows and log entries of each known path that now holds something else."""
+    known = release.read(FILE_PATHS)
+    present = materialize_table(files.where(F.col("feed").isin(*ALL_FEEDS)).select(known.columns))
+    stale = materialize_table(known.join(present, "path", "left_semi").join(present, "export_id", "left_anti"))
+    feeds = stale.selectExpr("collect_set(feed)").first()[0]
+    for table in [*map(feed_table, feeds), LOAD_LOG, REJECTED_FILES] if feeds else []:
+        release.replace(table, release.read(table).join(stale, "export_id", "left_anti"))
+    release.replace(FILE_PATHS, known.join(present, "path", "left_anti").unionByName(present))
+
+
 def _rejections(log: DataFrame, files: DataFrame) -> DataFrame:
     rejected = log.where(workbooks.REJECTED).select("export_id", "status", "problem")
     return rejected.join(files.select("export_id", "feed", "file_name", "exported_at"), "export_id")

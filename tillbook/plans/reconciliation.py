@@ -22,7 +22,13 @@ def reconcile_shipping(
     Only reads `archive`: all its days, or those of `span`. With the raw order `export`, each missing order
     also says whether it was exported at all. Returns the stored view under the detail's column names.
     """
-    detail = read_detail(archive, span)
+    return reconcile_detail(read_detail(archive, span), manifest, output, export)
+
+
+def reconcile_detail(
+    detail: DataFrame, manifest: DataFrame, output: Store, export: DataFrame | None = None
+) -> DataFrame:
+    """The same from any stored `detail` that has the columns of the shipping view."""
     with output.release() as release:
         release.replace(SHIPPING_VIEW, shipping.shipping_view(shipping.shipped_rows(detail, manifest)))
         release.replace(MISSING_SHIPMENTS, shipping.missing_shipments(manifest, detail, export))

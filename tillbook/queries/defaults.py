@@ -11,6 +11,7 @@ from tillbook.workspace import new_folder
 SEASON = DateRange(date(2024, 10, 19), date(2024, 12, 15))
 INTERIM_CLOSE = DateRange(date(2024, 10, 19), date(2024, 11, 30))
 FOLLOW_UP_CLOSE = DateRange(date(2024, 11, 15), date(2024, 12, 15))
+SHOP_ZONE = "+08:00"
 
 
 def output_store(spark: SparkSession, output: str | None) -> Store:

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.columns import derive, named
 from tillbook.operators.catalog import read_prices
-from tillbook.plans import landing
+from tillbook.plans import landing, sync
 from tillbook.queries.defaults import output_store
 from tillbook.sources import exports
 from tillbook.sources.feeds import Feeds
+from tillbook.workspace import materialize_table
 
 
 def land_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -14,6 +16,16 @@ def land_exports(spark: SparkSession, folder: str, output: str | None = None) ->
     return landing.land_exports(Feeds(spark, folder)["export_files"], output_store(spark, output)).drop("problem")
 
 
+def sync_downloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store each day's first downloads and then let the later ones replace them; show which days may be closed."""
+    files = derive(Feeds(spark, folder)["export_files"], download_date="date(exported_at)", path="string(export_id)")
+    firsts = files.groupBy("download_date", "feed").agg(*named(export_id="min(struct(exported_at, export_id)).export_id"))
+    store = output_store(spark, output)
+    sync.sync_files(files.join(materialize_table(firsts), "export_id", "left_semi"), store)
+    sync.sync_files(files, store)
+    return sync.read_status(store)
+
+
 def scan_order_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The typed rows of all order workbooks."""
     return exports.feed_rows(_scan(spark, folder, output, "orders"), "orders")

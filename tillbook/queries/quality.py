@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import checks, orders
+from tillbook.operators.feed_windows import WINDOWS, undated_rows
+from tillbook.periods import DateRange
 from tillbook.plans import stages, tables
 from tillbook.plans.books import LEDGER_SOURCES, UNCOSTED, Books
-from tillbook.queries.defaults import output_store
+from tillbook.plans.close import within_windows
+from tillbook.queries.defaults import SEASON, output_store
 from tillbook.sources.feeds import Feeds
 
 
@@ -16,10 +19,12 @@ def order_quarantine(spark: SparkSession, folder: str, output: str | None = None
     return stored.select("sub_trade_id", "trade_id", "reasons")
 
 
-def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How many orders, bills and refunds the books set aside, for which reasons, and how much money is on them."""
-    books = Books.open(spark, folder)
-    return checks.quarantine_summary({source: books.quarantined(source) for source in (UNCOSTED, *LEDGER_SOURCES)})
+def quarantine_summary(spark: SparkSession, folder: str, span: DateRange = SEASON) -> DataFrame:
+    """How many orders, bills and refunds a lenient close sets aside or cannot date, and how much money is on them."""
+    feeds = Feeds(spark, folder)
+    books = Books(within_windows(feeds, span))
+    faulty = [(source, books.quarantined(source)) for source in (UNCOSTED, *LEDGER_SOURCES)]
+    return checks.quarantine_summary([*faulty, *((feed, undated_rows(feed, feeds[feed])) for feed in WINDOWS)])
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ledger, shipping
-from tillbook.plans import delivery, tables
+from tillbook.periods import DateRange
+from tillbook.plans import close, delivery, tables
 from tillbook.plans.books import Books
 from tillbook.plans.reconciliation import reconcile_shipping
+from tillbook.queries import ingest
+from tillbook.queries.defaults import SEASON, SHOP_ZONE
 from tillbook.sinks.store import Store
+from tillbook.sources.feeds import Feeds
 from tillbook.workspace import new_folder
 
 
@@ -27,6 +31,17 @@ def shipping_workbooks(spark: SparkSession, folder: str, output: str | None = No
     return delivery.verify_delivery(files, f"{output}/workbooks").drop("period")
 
 
+def reconcile_delivered_detail(
+    spark: SparkSession, folder: str, span: DateRange = SEASON, zone: str = SHOP_ZONE, output: str | None = None
+) -> DataFrame:
+    """Close from the downloads, deliver the detail, and reconcile that workbook alone with the manifest workbooks."""
+    feeds, output = Feeds(spark, folder), output or new_folder(spark, "reconciliation")
+    close.close_downloads(feeds["export_files"], feeds, span.start, span.end, f"{output}/archive", zone=zone)
+    workbook = delivery.deliver_range_detail(Store(spark, f"{output}/archive"), span, f"{output}/reports")
+    manifest = ingest.scan_manifest_workbooks(spark, folder, f"{output}/manifest")
+    return delivery.reconcile_delivered(workbook, manifest, f"{output}/shipping")
+
+
 def missing_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that the warehouse shipped but the books do not hold."""
     books = Books.open(spark, folder)

@@ -1,3 +1,4 @@
+-- What the books set aside from whichever feeds they are given.
 WITH judged AS (
     SELECT 'sub_orders' AS source, reasons, sub_paid AS amount FROM judged_rows
     UNION ALL

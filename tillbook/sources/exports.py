@@ -35,6 +35,10 @@ BILL_AMOUNTS = {
     "ad_charges": "amount",
 }
 PRICE_FEED = "price"
+KNOWN_FEED = f"feed IN {(*FEED_TABLES, PRICE_FEED)}"
+
+# The column of each feed that is added up as a control total.
+CONTROL_AMOUNTS = {"orders": "sub_paid", **BILL_AMOUNTS}
 
 # The names under which downloads are commonly saved, besides the feed's own.
 _OTHER_FILE_NAMES = {
@@ -70,10 +74,10 @@ def conform(texts: DataFrame, feed: str) -> DataFrame:
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx and zip files below `folder`, shaped like the `export_files` table.
+    """The xlsx and zip files below `folder`, shaped like the `export_files` table, each with its `path`.
 
     A file's name must begin with its feed's, as in `orders-2024-11.xlsx`; others get the feed `unknown`.
-    The `export_id` stands for the file's path and modification time. Bills may be zipped or unpacked.
+    The `export_id` stands for the file's path and content. Bills may be zipped or unpacked.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{xlsx,zip}")
     name = "substring_index(path, '/', -1)"
@@ -83,12 +87,13 @@ def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     }
     return files.select(
         *named(
-            export_id="xxhash64(path, modificationTime)",
+            export_id="xxhash64(path, sha2(content, 256))",
             feed=first_that_applies(feeds, otherwise="unknown"),
             file_name=name,
             exported_at="CAST(modificationTime AS timestamp_ntz)",
             content="content",
             zipped="endswith(path, '.zip')",
+            path="path",
         )
     )
 

@@ -85,8 +85,8 @@ def typed_text(text: str, kind: str) -> str:
     """SQL for an exported `text` read as `kind`; null if it does not fit."""
     if kind.startswith("decimal"):
         return parse_amount(text, kind)
-    if kind == "boolean":
-        return f"try_cast({text} AS boolean)"
+    if kind in ("boolean", "bigint"):
+        return f"try_cast({text} AS {kind})"
     return {"string": text, "int": parse_count(text), "timestamp_ntz": parse_time(text), "date": parse_date(text)}[kind]
 
 

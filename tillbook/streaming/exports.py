@@ -11,8 +11,6 @@ from tillbook.sinks.store import Store
 from tillbook.sources import exports, workbooks
 from tillbook.streaming.runner import follow
 
-_CONTROL_AMOUNTS = {"orders": "sub_paid", **exports.BILL_AMOUNTS}
-
 
 def follow_exports(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Land each arriving file once, into the same tables as the batch job. A bad file is listed and passed over."""
@@ -31,12 +29,12 @@ def read_landing_summary(store: Store) -> DataFrame:
                 empty_files=f"count_if(status = '{workbooks.EMPTY}')",
                 rejected_files=f"count_if({workbooks.REJECTED})",
                 row_count="count_if(status IS NULL)",
-                amount=f"if(feed IN {tuple(_CONTROL_AMOUNTS)}, {total('amount')}, NULL)",
+                amount=f"if(feed IN {tuple(exports.CONTROL_AMOUNTS)}, {total('amount')}, NULL)",
             )
         )
     )
 
 
 def _landed_amounts(store: Store, feed: str) -> DataFrame:
-    amount = money(_CONTROL_AMOUNTS.get(feed, "NULL"))
+    amount = money(exports.CONTROL_AMOUNTS.get(feed, "NULL"))
     return store.read(landing.feed_table(feed)).select(*named(feed=f"'{feed}'", amount=amount))
