@@ -20,16 +20,17 @@ from tillbook.llm.frames import DOCUMENT, annotate, attach
 from tillbook.operators.relational import join_skewed
 from tillbook.workspace import materialize_table
 
-# For each kind of credential: a pattern whose only group is the secret, and the fewest characters that it has.
+# For each kind of credential: a pattern, and the fewest characters that the secret has. The pattern's last group is
+# the secret, and the span that is reported begins with its first.
 GENERIC_KINDS = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 SPECIFIC_KINDS = {
     "vendor": (r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]+)", 24),
     "web_token": (r"(?:^|[^A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)", 40),
-    "bearer": (r"Bearer +([A-Za-z0-9+/_.=~-]+)", 20),
+    "bearer": (r"(Bearer) +([A-Za-z0-9+/_.=~-]+)", 20),
     "url_password": (r"://[^\s/:@]+:([^\s/@]+)@", 6),
     "private_key": (r"PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\r\n]*)", 64),
 }
@@ -42,13 +43,13 @@ EXAMPLE_OWNERS = 3
 _STAND_IN = re.compile("example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|xxxx|123456", re.I)
 _LEAST_ENTROPY = 2.5
 
-_CANDIDATES = "candidates array<struct<kind: string, start: int, end: int, secret_hash: string, random: boolean>>"
+_CANDIDATE = "kind: string, start: int, end: int, secret_start: int, secret_hash: string, random: boolean"
 
 
 def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     """Every match, with its `document`, `owner`, `repository`, `kind`, span, `secret_hash`, and if it looks `random`."""
     texts = docs.select("text", *named(document=DOCUMENT), owner.alias("owner"), repository.alias("repository"))
-    scanned = annotate(texts, _scan, ["text"], _CANDIDATES)
+    scanned = annotate(texts, _scan, ["text"], f"candidates array<struct<{_CANDIDATE}>>")
     return scanned.selectExpr("document", "owner", "repository", "inline(candidates)")
 
 
@@ -73,13 +74,14 @@ def ownership(candidates: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> Da
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Add each document's `secrets`, ordered by start and then as in `KINDS`.
 
-    Each has its `kind`, the `start` and `end` of the secret value, its `secret_hash`, `n_owners`, `n_repositories`
-    and `verdict`. Matches of different kinds may overlap. A null text has an empty list.
+    Each has its `kind`, `start` and `end`, the `secret_start` after any name that it is assigned to, and its
+    `secret_hash`, `n_owners`, `n_repositories` and `verdict`. Matches of different kinds may overlap. A null text has
+    an empty list.
     """
     candidates = materialize_table(find_candidates(docs, owner, repository))
     judged = join_skewed(candidates, ownership(candidates, example_owners), ["secret_hash"])
     rank = f"array_position(array{tuple(KINDS)}, kind)"
-    secret = "struct(kind, start, end, secret_hash, n_owners, n_repositories, verdict) AS secret"
+    secret = "struct(kind, start, end, secret_start, secret_hash, n_owners, n_repositories, verdict) AS secret"
     found = judged.groupBy("document").agg(*named(secrets=f"sort_array(collect_set(struct(start, {rank}, {secret})))"))
     return attach(docs, derive(found, secrets="secrets.secret")).withColumn("secrets", F.nvl("secrets", F.array()))
 
@@ -93,8 +95,10 @@ def _scan(texts: pa.Array) -> dict:
 def _matches(text: str) -> Iterator[tuple]:
     for kind, (pattern, least_length) in KINDS.items():
         for match in re.finditer(pattern, text, re.ASCII):
-            if len(value := match[1]) >= least_length:
-                yield kind, *match.span(1), hashlib.sha256(value.encode()).hexdigest(), _looks_random(value)
+            secret_start, end = match.span(match.lastindex)
+            if len(secret := text[secret_start:end]) >= least_length:
+                secret_hash = hashlib.sha256(secret.encode()).hexdigest()
+                yield kind, match.start(1), end, secret_start, secret_hash, _looks_random(secret)
 
 
 def _looks_random(value: str) -> bool:
