@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-ODD_TEXTS = [None, "", " \t\n\r\v\f", "one", "Two words", "\x00 \x01\n\n", "😀 É é x y ﻿z İ K"]
+ODD_TEXTS = [None, "", " \t\n\r\v\f", "one", "Two words", "\x00 \x01\n\n", "😀 É é\u00a0x\u2028y \ufeffz İ K"]
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

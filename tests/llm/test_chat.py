@@ -13,13 +13,15 @@ from tillbook.llm.chat_templates import CONTROL_STRINGS, Turn, read_instructions
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
-fragments = [*CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", " ", "\n", "😀", "0"]
+fragments = [*CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", " ", "\n", "😀", "\ue0000\ue000"]
 tricky_texts = st.lists(st.sampled_from(fragments), max_size=6).map("".join)
-conversations = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant"]) | tricky_texts, tricky_texts), max_size=5)
+roles = st.sampled_from(["user", "assistant"]) | tricky_texts
+conversations = st.lists(st.builds(Turn, roles, tricky_texts), max_size=5)
 
 
 def texts_of(rendering):
-    return [None if turn.text_start is None else rendering.formatted[turn.text_start : turn.text_end] for turn in rendering.turns]
+    text = rendering.formatted
+    return [None if turn.text_start is None else text[turn.text_start : turn.text_end] for turn in rendering.turns]
 
 
 def sha256(text):
@@ -69,4 +71,5 @@ def test_digests_read_back_from_the_output_match_the_input(spark):
         said = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         trained = "".join(text for _, role, text in turns if role == "assistant")
         assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha256(said))
-        assert (row["loss_chars"], row["loss_sha256"], row["rewrites_history"]) == (len(trained), sha256(trained), False)
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(trained), sha256(trained))
+        assert not row["rewrites_history"]

@@ -52,7 +52,7 @@ def test_overlaps_match_brute_force(spark, automaton_bytes):
     draw = random.Random(1)
 
     def babble(count):
-        return "".join(draw.choice(["a", "B", "é", "É", "7"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(count))
+        return "".join(draw.choice("aBéÉ7") + draw.choice([" ", ", ", "_", "\n"]) for _ in range(count))
 
     items = [(number, babble(draw.randint(4, 30))) for number in range(25)]
     items += [(3, "two WORDS"), (None, "one"), (40, None), (41, "?!"), items[0], (42, items[1][1])]

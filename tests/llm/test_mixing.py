@@ -36,7 +36,7 @@ def mixes(spark):
     draw = random.Random(1)
     sources = ["hot"] * 6000 + ["B"] * 3 + ["a"] * 700 + ["é"] * 350 + [""] * 900 + [None] * 400
     rows = [(number, "w\t" * draw.randint(0, 40), source) for number, source in enumerate(sources)]
-    rows += [(-1, None, "silent"), (-2, "long word " * 50_000, "a")]
+    rows += [(-1, None, "silent"), (-2, "long\u00a0word " * 50_000, "a")]
     sizes = materialize_table(mixing.measure(table(spark, SCHEMA, rows)).drop("text"))
     plan = mixing.plan_mix(sizes, mixing.cycled_weights(sizes, (5, 2, 1)), BUDGETS)
     return {budget: by_id(mixing.apply_plan(sizes, plan, budget)) for budget in BUDGETS}

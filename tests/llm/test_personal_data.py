@@ -43,12 +43,21 @@ def labelled_sentences(count, seed):
     """Sentences whose candidates no validator can decide, and whether each holds personal data."""
     draw = random.Random(seed)
     personal = [
-        "Please call {phone} today", "Tel: {phone}", "my SSN is {id}", "Dear {rare} {rare},", "we met Maria {rare} there",
-        "said Dr. {rare} Smith", "she lives at {house} {rare} Street, Apt 4",
+        "Please call {phone} today",
+        "Tel: {phone}",
+        "my SSN is {id}",
+        "Dear {rare} {rare},",
+        "we met Maria {rare} there",
+        "said Dr. {rare} Smith",
+        "she lives at {house} {rare} Street, Apt 4",
     ]
     harmless = [
-        "order 1{serial} shipped", "part 900-{serial_id}", "under the General Public License", "see {rare} {rare} again",
-        "at the John {rare} Museum", "in {house} {rare} {rare} opened",
+        "order 1{serial} shipped",
+        "part 900-{serial_id}",
+        "under the General Public License",
+        "see {rare} {rare} again",
+        "at the John {rare} Museum",
+        "in {house} {rare} {rare} opened",
     ]
 
     def filled(template):
@@ -66,7 +75,7 @@ def labelled_sentences(count, seed):
 
 def test_certain_spans_match_brute_force(spark):
     draw = random.Random(1)
-    pieces = ["a", "_", "@x.y", "@", ".", ".1", ".255", ".256", ".007", "+4", "4111", "1111", "1111 ", "-", "(0)", "😀\x00"]
+    pieces = [*"a _ @x.y @ . .1 .255 .256 .007 +4 4111 1111".split(), "1111 ", "-", "(0)", "😀\x00"]
     babble = ["".join(draw.choices(pieces, k=size)) for size in [*range(150), 30_000]]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111 1111 1111 1111", "4111 1111 1111 1111 1111", "1.2.3.4.5.6.7.8", *babble]
     found = certain_spans(documents(spark, texts))
@@ -96,6 +105,6 @@ def test_reliabilities_are_recovered_from_votes_alone():
 
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
-    texts = ["﻿😀 write 10.1.2.3@mail.example.com﻿ or +1 (212) 555-0100", "a@example.com", prose(30, 1), None]
+    texts = ["\ufeff😀 write 10.1.2.3@mail.example.com\ufeff or +1 (212) 555-0100", "a@example.com", prose(30, 1), None]
     redacted = [row["text"] for row in by_id(redact(documents(spark, texts), "[x]"))]
-    assert redacted == ["﻿😀 write [x]﻿ or [x]", "[x]", prose(30, 1), None]
+    assert redacted == ["\ufeff😀 write [x]\ufeff or [x]", "[x]", prose(30, 1), None]

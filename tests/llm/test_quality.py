@@ -21,7 +21,7 @@ JUNK = {
     "bullet_list": lines(6, "• {}"),
     "cut_off_lines": lines(6, "{}..."),
     "shouting": prose(60, 1).upper(),
-    "garbled": prose(60, 1).replace("e", "�"),
+    "garbled": prose(60, 1).replace("e", "\ufffd"),
     "abusive": f"Idiot! {prose(60, 1)} moron.",
 }
 
@@ -43,7 +43,7 @@ def measured_by_hand(text):
 
 def test_measurements_match_brute_force(spark):
     draw = random.Random(1)
-    pieces = ["a", "A", "é😀", "<#>", " ", " ", " ", "\n", "\r\n", "\t", " ", "\x1c"]
+    pieces = ["a", "A", "é😀", "<#>", " ", " ", " ", "\n", "\r\n", "\t", "\u00a0", "\x1c"]
     babble = ["".join(draw.choices(pieces, k=size)) for size in [*range(0, 300, 3), 900_000]]
     texts = [*ODD_TEXTS, "x y", "x y", "a a a a", *babble]
     for text, row in zip(texts, by_id(quality.write_ledger(documents(spark, texts))), strict=True):
@@ -69,5 +69,6 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
 def test_the_structural_rules_agree_with_labels_that_they_never_saw(spark, sample):
     ledger = quality.write_ledger(read_table(spark, sample, "documents"))
     judged = quality.apply_policy(ledger, quality.STRUCTURAL).join(read_table(spark, sample, "labels"), "doc_id")
-    kept = dict(judged.where("n_words >= 50").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    long_enough = judged.where("n_words >= 50").selectExpr("quality", "int(kept)")
+    kept = dict(long_enough.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.95 and kept[0] < 0.1

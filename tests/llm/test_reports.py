@@ -59,7 +59,10 @@ def test_benchmark_overlap(reports):
 
 def test_secret_spans(reports):
     spans = "assign:16:46,hex:22:46"
-    assert reports(queries.secret_spans)[9:] == [(9, 1, 0, 1, sha256(spans), spans, 0, 0), (10, 0, 0, 0, sha256(""), "", 0, 0)]
+    assert reports(queries.secret_spans)[9:] == [
+        (9, 1, 0, 1, sha256(spans), spans, 0, 0),
+        (10, 0, 0, 0, sha256(""), "", 0, 0),
+    ]
 
 
 def test_personal_data_spans(reports):

@@ -32,7 +32,7 @@ def scanned(docs):
 
 def test_generic_spans_match_brute_force(spark):
     draw = random.Random(1)
-    pieces = ["Token", "API_key", "toKen", "passwd", "=", " : ", '"', "😀 ", "AKIA", "TEST0FAKE", "0123abcdef12"]
+    pieces = ["Token", "API_key", "to\u212aen", "passwd", "=", " : ", '"', "😀 ", "AKIA", "TEST0FAKE", "0123abcdef12"]
     texts = [*ODD_TEXTS, "f" * 500_000, *("".join(draw.choices(pieces, k=size)) for size in [*range(200), 50_000])]
     found = [[(one["kind"], one["start"], one["end"]) for one in own] for own in scanned(documents(spark, texts))]
     assert found == [brute_force(text) for text in texts]

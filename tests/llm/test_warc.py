@@ -35,7 +35,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     captures = resolve_revisits(assemble_captures(read_records(spark, folder))).toArrow().to_pylist()
     stored = {capture["capture_id"]: capture["response"]["payload"] for capture in captures}
     read_back = sorted((one["metadata"][0]["head"], stored[one["original"]["capture_id"]]) for one in captures)
-    assert read_back == sorted((f"page-id: {page}\r\n" if page else "", (html or "").encode()) for page, _, html in pages)
+    written = [(f"page-id: {page}\r\n" if page else "", (html or "").encode()) for page, _, html in pages]
+    assert read_back == sorted(written)
     revisits = [capture for capture in captures if capture["response"]["record_type"] == "revisit"]
     assert [capture["original"]["metadata"][0]["head"] for capture in revisits] == ["page-id: 2\r\n"] * 2
     assert revisits[0]["original"]["payload_digest"] == hashlib.sha256(shared.encode()).hexdigest()

@@ -26,7 +26,8 @@ _FORMATTED = (
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>, "
     "loss_mask array<struct<start: int, end: int>>"
 )
-_PRIVATE_USE = 0xE000
+# A number between two private-use characters, which no template has a reason to alter.
+_PROBE = "\ue000{}\ue001"
 
 
 class LocatedTurn(NamedTuple):
@@ -53,13 +54,14 @@ def render_incrementally(turns: Sequence[Turn], template: Template) -> Rendering
     of their own, and each text is located by a probe within the whole conversation.
     """
     whole = template(turns)
-    probe = next(probe for number in count() if (probe := f"{chr(_PRIVATE_USE)}{number}{chr(_PRIVATE_USE)}") not in whole)
+    probe = next(text for text in map(_PROBE.format, count()) if text not in whole)
     located, before = [], ""
     for number, turn in enumerate(turns):
         after = template(turns[: number + 1])
         if not after.startswith(before):
             texts = (_text_span(turns, at, whole, template, probe) for at in range(len(turns)))
-            return Rendering(whole, number, [LocatedTurn(one.role, None, None, *text) for one, text in zip(turns, texts)])
+            located = [LocatedTurn(one.role, None, None, *text) for one, text in zip(turns, texts)]
+            return Rendering(whole, number, located)
         text = _text_span(turns[: number + 1], number, after, template, probe)
         located.append(LocatedTurn(turn.role, len(before), len(after), *text))
         before = after

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.llm.chat_templates import read_instructions, unescape
 from tillbook.llm.frames import map_rows
+from tillbook.operators.relational import union_all
 
 _DIGESTS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, "
@@ -26,8 +27,7 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
     columns = ["conv_id", "formatted", "loss_mask", "first_rewrite"]
     schema = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_DIGESTS}"
     gathered = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    whole, continued = (map_rows(rows.select(columns), _digest, schema) for rows in (formatted.where("whole"), gathered))
-    return whole.unionByName(continued)
+    return union_all(map_rows(rows.select(columns), _digest, schema) for rows in (formatted.where("whole"), gathered))
 
 
 def _digest(segments: Iterator[dict]) -> Iterator[dict]:

@@ -40,8 +40,8 @@ def render_instructions(turns: Sequence[Turn]) -> str:
 def read_instructions(formatted: str) -> list[Turn]:
     """The turns from which `render_instructions` made this text."""
     return [
-        Turn(unescape(match["role"]) if match.lastgroup == "other" else match.lastgroup, unescape(match[match.lastgroup]))
-        for match in _TURN.finditer(formatted)
+        Turn(unescape(turn["role"]) if turn.lastgroup == "other" else turn.lastgroup, unescape(turn[turn.lastgroup]))
+        for turn in _TURN.finditer(formatted)
     ]
 
 

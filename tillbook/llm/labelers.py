@@ -24,6 +24,7 @@ GREETINGS = "Ask Call Contact Dear Hello Hi Regards Sincerely Thanks"
 STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road St Street Way"
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton protonmail qq web yahoo yandex"
 ROLE_MAILBOXES = "abuse admin contact git help info no-reply noreply office postmaster sales support webmaster"
+REFERENCE_WORDS = "build invoice isbn order part ref section serial sku tracking version"
 CARD_ISSUER_PREFIXES = "2[2-7] 3[04-8] 4 5[1-5] 6[0245]"
 
 
@@ -65,7 +66,7 @@ _PHONE_CUE = _vote(_follows("call cell fax mobile phone tel telefon teléfono t
 
 _FOR_NUMBERS = {
     "regex_filler": _vote(against=_has("digits", r"^(?:(.)\1*+$|0?12345678)")),
-    "context_reference": _vote(against=_follows("build invoice isbn order part ref section serial sku tracking version")),
+    "context_reference": _vote(against=_follows(REFERENCE_WORDS)),
     "context_embedded": _vote(against=_has("before", r"\w\z") + " OR " + _has("after", r"^(?:\w|[.,][0-9])")),
 }
 
@@ -139,7 +140,8 @@ UNCERTAIN_KINDS = {
     ),
     "name": Kind(
         Pattern(
-            rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_either(f'{TITLES} {GREETINGS}')}\b)\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)++",
+            rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_either(f'{TITLES} {GREETINGS}')}\b)"
+            r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++",
             r" (?<=\p{Ll} )\p{Lu}\p{Ll}",
         ),
         {

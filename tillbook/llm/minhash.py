@@ -1,4 +1,4 @@
-"""MinHash signatures of word shingles, and the sequential Bayesian test of BayesLSH (Satuluri & Parthasarathy, 2012)."""
+"""MinHash signatures of word shingles, and the sequential test of BayesLSH (Satuluri & Parthasarathy, 2012)."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -29,7 +29,8 @@ class SpanClassifier:
     @property
     def probability(self) -> str:
         """SQL for the probability that a candidate is personal data."""
-        weights = _by_kind({kind: f"array({', '.join(f'{one}D' for one in own)})" for kind, own in self.weights.items()})
+        listed = {kind: ", ".join(f"{weight}D" for weight in own) for kind, own in self.weights.items()}
+        weights = _by_kind({kind: f"array({own})" for kind, own in listed.items()})
         terms = f"zip_with(concat(array(1), votes, traits), {weights}, (feature, weight) -> feature * weight)"
         return f"1 / (1 + exp(-aggregate({terms}, 0D, (total, term) -> total + term)))"
 
@@ -83,7 +84,8 @@ def find_personal_data(
     scored = derive(candidates, probability=(classifier or train_classifier(candidates)).probability)
     covered = "max(if(certain, end, 0)) OVER (PARTITION BY document ORDER BY start)"
     accepted = derive(scored.where(f"certain OR probability > {min_probability}"), covered=covered)
-    ordered = f"struct(array_position(array{tuple(KINDS)}, kind), struct(kind, start, end, certain, probability) AS span)"
+    rank = f"array_position(array{tuple(KINDS)}, kind)"
+    ordered = f"struct({rank}, struct(kind, start, end, certain, probability) AS span)"
     found = (
         accepted.where("certain OR end > covered")
         .groupBy("document")

@@ -47,7 +47,7 @@ _CANDIDATE = "kind: string, start: int, end: int, secret_start: int, secret_hash
 
 
 def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
-    """Every match, with its `document`, `owner`, `repository`, `kind`, span, `secret_hash`, and if it looks `random`."""
+    """Each match's `document`, `owner`, `repository`, `kind`, span, `secret_hash`, and if it looks `random`."""
     texts = docs.select("text", *named(document=DOCUMENT), owner.alias("owner"), repository.alias("repository"))
     scanned = annotate(texts, _scan, ["text"], f"candidates array<struct<{_CANDIDATE}>>")
     return scanned.selectExpr("document", "owner", "repository", "inline(candidates)")

@@ -70,7 +70,8 @@ def replaced(text: str, spans: str, replacement: str) -> str:
         'gap_ends', concat(array_sort({spans}.start), array(length({text}))))"""
     gap = f"substring(cut.fixed, {width} * gap_start + 1, {width} * (cut.gap_ends[gap] - gap_start))"
     is_real = "gap_start < cut.gap_ends[gap] OR gap IN (0, size(cut.gap_ends) - 1)"
-    gaps = f"transform(cut.gap_starts, (gap_start, gap) -> if({is_real}, decode({byte_order_mark} || {gap}, 'UTF-32'), NULL))"
+    decoded = f"decode({byte_order_mark} || {gap}, 'UTF-32')"
+    gaps = f"transform(cut.gap_starts, (gap_start, gap) -> if({is_real}, {decoded}, NULL))"
     joined = f"transform(array({edges}), cut -> array_join({gaps}, {sql_text(replacement)}))[0]"
     return f"if(size({spans}) > 0, {joined}, {text})"
 

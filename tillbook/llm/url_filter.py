@@ -130,7 +130,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     )
     # Each path length multiplies the keys that a slice of hosts asks for.
     slice_bytes = SLICE_BYTES // max(1, len(index.path_lengths))
-    return annotate(parts, partial(_judge, index, default), ["host", "path"], "rule string, verdict string", slice_bytes)
+    judge = partial(_judge, index, default)
+    return annotate(parts, judge, ["host", "path"], "rule string, verdict string", slice_bytes)
 
 
 def _judge(index: RuleIndex, default: str, hosts: pa.Array, paths: pa.Array) -> dict:

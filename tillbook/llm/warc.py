@@ -75,7 +75,8 @@ def write_archives(
     )
     captures = derive(payloads.join(originals, "digest", "left"), original="nullif(original, struct(page_id, url))")
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return materialize_table(captures.mapInArrow(partial(_write_file, target.uri, date), "file string, captures bigint"))
+    written = captures.mapInArrow(partial(_write_file, target.uri, date), "file string, captures bigint")
+    return materialize_table(written)
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -113,9 +114,8 @@ def _capture(
     beside = common | {"WARC-Concurrent-To": main_id}
     host, _, resource = uri.partition("://")[2].partition("#")[0].partition("/")
     request = _message(f"GET /{resource} HTTP/1.1", {"Host": host})
-    yield _record(
-        "request", _record_id(main_id, "request"), beside | {"Content-Type": "application/http;msgtype=request"}, request
-    )
+    fields = beside | {"Content-Type": "application/http;msgtype=request"}
+    yield _record("request", _record_id(main_id, "request"), fields, request)
     fields = common | {"Content-Type": "application/http;msgtype=response", "WARC-Payload-Digest": f"sha256:{digest}"}
     head = _message("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     if original:
