@@ -87,5 +87,6 @@ def test_of_sheets_that_share_names_and_prices_the_fullest_is_proposed_and_a_tie
         for name in sheets[sheet]
     ]
     tables = frame(spark, "sub_orders", sold), frame(spark, "listing_rules", []), frame(spark, "price_rows", prices)
-    proposed = rule_proposals(*tables, goods_markup=1.0).select("link_id", "fac_name", "costed_if_applied", "tied_sheets")
-    assert_same(proposed, [("L1", "FB", 4, 1), ("L2", "FC", 2, 2)])
+    proposed = rule_proposals(*tables, goods_markup=1.0)
+    outcomes = proposed.select("link_id", "fac_name", "costed_if_applied", "tied_sheets")
+    assert_same(outcomes, [("L1", "FB", 4, 1), ("L2", "FC", 2, 2)])

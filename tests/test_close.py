@@ -134,7 +134,7 @@ def test_a_delivered_detail_reconciles_as_the_books_do(spark, sample, tmp_path):
     books = seen_by_close(sample, SEASON, **landed).sql(definition("profit_detail")).to_arrow_table().to_pylist()
     detail = [row for row in books if SEASON.start <= row["order_date"] <= SEASON.end]
     found = [
-        (*(None if row[name] == "" else row[name] for name in SHIPPING_VIEW_HEADERS), row["created_ts"] - 8 * 3600, True)
+        (*(None if row[key] == "" else row[key] for key in SHIPPING_VIEW_HEADERS), row["created_ts"] - 8 * 3600, True)
         for row in detail
         if row["trade_id"] in shipped
     ]

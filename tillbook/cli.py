@@ -84,15 +84,16 @@ def _close_downloads(spark: SparkSession, options: Namespace) -> DataFrame:
     """Close a date range straight from downloaded files and the seller's own lists."""
     findings = options.findings and Store(spark, options.findings)
     downloads = exports.read_downloads(spark, options.downloads)
-    lists, span = _feeds(spark, options), options.span
-    close.close_downloads(downloads, lists, span.start, span.end, options.archive, findings, options.empty, options.zone)
+    lists, start, end = _feeds(spark, options), options.start, options.end
+    close.close_downloads(downloads, lists, start, end, options.archive, findings, options.empty, options.zone)
     return _deliver(spark, options)
 
 
 def _close_synced(spark: SparkSession, options: Namespace) -> DataFrame:
     """Close a date range from one day's synced download, if all its feeds are there."""
     findings = options.findings and Store(spark, options.findings)
-    feeds = _feeds(spark, options).replacing(**sync.complete_tables(Store(spark, options.synced), options.download_date))
+    downloaded = sync.complete_tables(Store(spark, options.synced), options.download_date)
+    feeds = _feeds(spark, options).replacing(**downloaded)
     close.close_feeds(feeds, options.span, Store(spark, options.archive), findings, zone=options.zone)
     return _deliver(spark, options)
 

@@ -24,7 +24,7 @@ COMMISSION_RATE = f"concat(string((100 * {COMMISSION_FEE}) div nullif(sub_paid,
 REAL_DISCOUNT = cents("try_divide(sub_paid, price * quantity)")
 
 OWES_FACTORY = f"({HAS_WAYBILL} AND {REAL} AND NOT ({REFUNDED_UNSHIPPED} AND {FULLY_REFUNDED}))"
-_ABSURD_COST = "raise_error(printf('the cost %s of SKU %s in listing %s is too large to book', cost, sku_name, link_id))"
+_ABSURD_COST = "raise_error(printf('the cost %s of SKU %s in listing %s is too large', cost, sku_name, link_id))"
 FACTORY_PAYMENT = money(f"if({OWES_FACTORY}, nvl(try_cast(cost * quantity + post_fee AS {MONEY}), {_ABSURD_COST}), 0)")
 
 FEES = "(nvl(credit_buy_fee, 0) + nvl(plan_fee, 0) + nvl(freight_insurance_fee, 0) + nvl(promotion_fee, 0))"

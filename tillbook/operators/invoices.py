@@ -68,6 +68,5 @@ def approve_lines(lines: DataFrame, shipped: DataFrame) -> DataFrame:
 
 def payment_advice(approved: DataFrame) -> DataFrame:
     """What was `billed` on each invoice of each factory, and how much of it is `approved` and `held`."""
-    return approved.groupBy("invoice_id", "fac_name").agg(
-        *named(line_count="count(*)", billed=total("amount"), approved=total("approved"), held=total("amount - approved"))
-    )
+    sums = {"billed": total("amount"), "approved": total("approved"), "held": total("amount - approved")}
+    return approved.groupBy("invoice_id", "fac_name").agg(*named(line_count="count(*)", **sums))

@@ -75,7 +75,8 @@ def unpack(files: DataFrame, feeds: Collection[str]) -> tuple[DataFrame, dict[st
 
 def unknown_files(files: DataFrame) -> DataFrame:
     """The files that belong to no feed, in the layout of the rejected ones."""
-    listed = derive(files.where(f"NOT {exports.KNOWN_FEED}"), status="'unknown'", problem="'the file is of no known feed'")
+    unknown = files.where(f"NOT {exports.KNOWN_FEED}")
+    listed = derive(unknown, status="'unknown'", problem="'the file is of no known feed'")
     return listed.select("export_id", "feed", "status", "problem", "file_name", "exported_at")
 
 

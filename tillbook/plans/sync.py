@@ -26,7 +26,7 @@ DOWNLOADS = Table(
     "export_id bigint, download_date date, feed string, path string, file_name string, exported_at timestamp_ntz, "
     "status string, problem string, row_count bigint, overwritten boolean",
 )
-PROBLEMS = Table("download_problems", "download_date date, feed string, file_name string, status string, problem string")
+PROBLEMS = Table("problems", "download_date date, feed string, file_name string, status string, problem string")
 
 _USABLE = f"status IN ('{workbooks.LANDED}', '{workbooks.EMPTY}')"
 
@@ -38,9 +38,12 @@ def feed_table(feed: str) -> Table:
 
 def sync_folders(folders: Sequence[str], store: Store) -> None:
     """Sync the files of download `folders`, each of which is named by its day."""
-    days = {folder.rstrip("/"): date.fromisoformat(posixpath.basename(folder.rstrip("/"))) for folder in folders}
-    files = (exports.read_downloads(store.spark, one).withColumn("download_date", F.lit(day)) for one, day in days.items())
-    sync_files(union_all(files), store)
+
+    def files_of(folder: str) -> DataFrame:
+        day = date.fromisoformat(posixpath.basename(folder.rstrip("/")))
+        return exports.read_downloads(store.spark, folder).withColumn("download_date", F.lit(day))
+
+    sync_files(union_all(map(files_of, folders)), store)
 
 
 def sync_files(files: DataFrame, store: Store) -> None:
@@ -57,7 +60,8 @@ def sync_files(files: DataFrame, store: Store) -> None:
         rewritten = unseen.selectExpr("path", "true AS rewritten")
         earlier = known.join(unseen, "export_id", "left_anti").join(rewritten, "path", "left")
         both = union_all([earlier, unseen.join(outcomes, "export_id", "left")])
-        release.replace(DOWNLOADS, derive(both, overwritten="coalesce(rewritten, overwritten, false)").drop("rewritten"))
+        both = derive(both, overwritten="coalesce(rewritten, overwritten, false)")
+        release.replace(DOWNLOADS, both.drop("rewritten"))
 
         downloads = release.read(DOWNLOADS)
         latest = materialize_table(_latest_files(downloads))
@@ -71,7 +75,7 @@ def sync_files(files: DataFrame, store: Store) -> None:
 
 
 def read_status(store: Store) -> DataFrame:
-    """For each day and required feed: its latest file, what that replaced, what is stored, and if the day `may_close`."""
+    """Per day and required feed: its latest file, what that replaced, what is stored, and if the day `may_close`."""
     stored = union_all(
         store.read(feed_table(feed)).select(
             "download_date", *named(feed=f"'{feed}'", amount=money(exports.CONTROL_AMOUNTS.get(feed, "NULL")))

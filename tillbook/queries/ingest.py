@@ -19,7 +19,8 @@ def land_exports(spark: SparkSession, folder: str, output: str | None = None) ->
 def sync_downloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each day's first downloads and then let the later ones replace them; show which days may be closed."""
     files = derive(Feeds(spark, folder)["export_files"], download_date="date(exported_at)", path="string(export_id)")
-    firsts = files.groupBy("download_date", "feed").agg(*named(export_id="min(struct(exported_at, export_id)).export_id"))
+    earliest = "min(struct(exported_at, export_id)).export_id"
+    firsts = files.groupBy("download_date", "feed").agg(*named(export_id=earliest))
     store = output_store(spark, output)
     sync.sync_files(files.join(materialize_table(firsts), "export_id", "left_semi"), store)
     sync.sync_files(files, store)

@@ -55,7 +55,8 @@ def write_workbooks(
     long_ones = sizes.where(f"_rows > {rows_per_workbook}")
     if not long_ones.isEmpty():
         numbered = running(rows.join(long_ones, "folder"), ["folder"], order, sums={"_line": "1"})
-        placed = union_all([placed, derive(numbered, _part=f"(_line - 1) div {rows_per_workbook} + 1", _is_data="true")])
+        continued = derive(numbered, _part=f"(_line - 1) div {rows_per_workbook} + 1", _is_data="true")
+        placed = union_all([placed, continued])
     row = f"concat('<row>', {', '.join(_cell_xml(f'`{name}`', kind) for name, kind in columns)}, '</row>')"
     rendered = (
         placed.repartition(2 * fixed_width(rows.sparkSession), "folder", "_part")

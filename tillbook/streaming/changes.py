@@ -42,6 +42,7 @@ class ChangeLog:
         columns = {**self.keys, **self.values}
         if not store.folder.exists(self.name):
             return empty_table(store.spark, ddl(columns))
-        log = store.spark.read.schema(ddl(columns | {"batch": "bigint"})).parquet(f"{store.folder.location}/{self.name}")
+        reader = store.spark.read.schema(ddl(columns | {"batch": "bigint"}))
+        log = reader.parquet(f"{store.folder.location}/{self.name}")
         latest = log.groupBy(*self.keys).agg(*named(latest=f"max_by(struct({', '.join(self.values)}), batch)"))
         return latest.select(*self.keys, "latest.*")

@@ -166,7 +166,8 @@ def pack(row_xml: Iterable[bytes], large: bool = False) -> bytes:
         for name, xml in parts.items():
             with workbook.open(name, "w") as part:
                 part.write(xml.encode())
-        with io.BufferedWriter(workbook.open("xl/worksheets/sheet1.xml", "w", force_zip64=large), _PIECE_BYTES) as sheet:
+        entry = workbook.open("xl/worksheets/sheet1.xml", "w", force_zip64=large)
+        with io.BufferedWriter(entry, _PIECE_BYTES) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             sheet.writelines(map(_escaped, row_xml))
             sheet.write(b"</sheetData></worksheet>")
