@@ -4,6 +4,8 @@
 and returns the same columns; the last adds `epoch`. Odd rows are treated as `tillbook.llm` describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.quality import drop_rejected
 from tillbook.llm.queries import SOURCE_WEIGHTS
 from tillbook.llm.tables import read_table
+from tillbook.session import build_session
 from tillbook.workspace import materialize_table
 
 
@@ -63,3 +66,12 @@ def _with_current_length(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the training mix")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.corpus).write.parquet(options.output)
