@@ -1,6 +1,6 @@
 """Preparing text for training language models: filtering, deduplicating, scrubbing, formatting and mixing.
 
-Unless it says otherwise, an operator takes documents with `doc_id` and `text` and treats odd input alike:
+Unless it says otherwise, an operator takes documents with an integer `doc_id` and a `text`, and treats odd input alike:
 
 - A null text is an empty one, and a text is processed whole however long it is.
 - Rows equal in id and text are one document, and each of them gets that document's result. Ids may be null.
