@@ -54,7 +54,7 @@ ANNOTATORS = {
     "mixing": (_planned, "taken"),
 }
 STAGES = dict(corpus_pipeline.STAGES) | {"redaction": lambda spark, docs, folder: redact(docs)}
-ROWS_KEPT = {"quality_rules": 4, "line_dedup": 7, "near_dedup": 6, "decontamination": 6, "source_mixing": 4, "redaction": 7}
+ROWS_KEPT = dict(quality_rules=4, line_dedup=7, near_dedup=6, decontamination=6, source_mixing=4, redaction=7)
 
 
 def odd_table(spark, rows, *clashing):
@@ -82,7 +82,7 @@ def staged(spark, request, tmp_path_factory):
         return tables[0].columns, *(STAGES[name](spark, docs, str(folder)).toArrow() for docs in tables)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frames, "BROADCAST_ROWS", -1)
+        patch.setattr(frames, "BROADCAST_BYTES", -1)
         return start_all(spark, {name: partial(run, name) for name in selected(request, "stage")})
 
 

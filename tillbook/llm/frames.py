@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,8 +18,9 @@ DOCUMENT = "named_struct('anonymous', doc_id IS NULL, 'doc_id', doc_id, 'text_ha
 # The text that a task works on at a time: little enough for its arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
-# The most rows of a few numbers each that are sent to every executor; about 100 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
+# The largest hash table that is sent to every executor, and what a row of a few numbers takes in one.
+BROADCAST_BYTES = 100_000_000
+_ROW_BYTES = 100
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -116,10 +116,17 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return docs.drop(*findings.columns).withColumn(key, F.expr(DOCUMENT)).join(findings, key, "left").drop(key)
 
 
-def lookup_table(numbers: DataFrame) -> DataFrame:
-    """Write down rows of a few fixed-width columns for a join: a broadcast if they count few enough, else a shuffle."""
-    numbers = materialize_table(numbers)
-    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+def small_side(stored: DataFrame, extra_bytes: int = 0) -> DataFrame:
+    """Stored rows for a join: a broadcast if they count few enough, and otherwise a shuffle.
+
+    Each row has a few numbers, and at most `extra_bytes` of anything else.
+    """
+    return F.broadcast(stored) if stored.count() * (_ROW_BYTES + extra_bytes) <= BROADCAST_BYTES else stored
+
+
+def lookup_table(rows: DataFrame, extra_bytes: int = 0) -> DataFrame:
+    """Store `rows`, and make them the `small_side` of a join."""
+    return small_side(materialize_table(rows), extra_bytes)
 
 
 def sql_text(text: str) -> str:

@@ -15,19 +15,19 @@ from math import inf
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
-from tillbook.llm.frames import DOCUMENT, annotate, lookup_table, revise
+from tillbook.llm.frames import DOCUMENT, annotate, lookup_table, revise, small_side
 from tillbook.llm.minhash import Similarity
-from tillbook.llm.tiles import BOTH, LEFT, RIGHT, confirmed_links
+from tillbook.llm.tiles import BOTH, LEFT, RIGHT, confirm, screen
 from tillbook.llm.words import utf8
 from tillbook.operators.graphs import connected_components
-from tillbook.operators.relational import join_skewed
+from tillbook.operators.relational import union_all
 from tillbook.workspace import materialize_table
 
 # A side of a tile holds about this many texts. A long text counts as one per so many words.
 BLOCK_TEXTS = 500
 WORDS_PER_TEXT = 1000
 
-# A bucket is crowded if more nodes than this are outside its largest component.
+# A bucket with more nodes is crowded. It is tried by pivots while as many are outside its largest component.
 CROWD = 100
 
 
@@ -70,15 +70,14 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_texts: int) ->
     nodes = materialize_table(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "signature", "n_words")
-        .agg(*named(document="min(document)"))
+        .agg(*named(document="min(document)", copies="count(*)"))
         .selectExpr("*", "monotonically_increasing_id() AS node")
     )
     components = _link(nodes, texts, similarity, block_texts)
-    grouped = derive(nodes.join(components, "node", "left"), component="nvl(component, node)")
-    grouped = materialize_table(grouped.select("digest", "document", "component"))
-    leaders = grouped.groupBy("component").agg(*named(leader="min(document)"))
-    led = join_skewed(grouped, leaders, ["component"]).select("digest", "leader")
-    return join_skewed(sketches, led, ["digest"], "left").selectExpr(
+    leaders = nodes.join(small_side(components), "node").groupBy("component").agg(*named(leader="min(document)"))
+    led = nodes.join(lookup_table(components.join(lookup_table(leaders), "component")), "node", "left")
+    followers = led.where("copies > 1 OR leader != document").selectExpr("digest", "nvl(leader, document) AS leader")
+    return sketches.join(lookup_table(followers), "digest", "left").selectExpr(
         "document", "n_shingles", "nvl(leader, document) AS leader"
     )
 
@@ -86,25 +85,29 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_texts: int) ->
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The `component` of each `node` that shares a bucket."""
     members = materialize_table(_in_shared_buckets(nodes, similarity))
-    sharing = materialize_table(nodes.join(members.select("node").distinct(), "node").select("node", "document"))
-    candidates = materialize_table(
-        texts.join(lookup_table(sharing), "document").dropDuplicates(["document"]).select("node", "text")
-    )
-    components = sharing.selectExpr("node", "node AS component")
-
-    def merged(seats: DataFrame) -> DataFrame:
-        links = confirmed_links(seats, nodes, candidates, similarity)
-        moved = join_skewed(components, connected_components(links).toDF("component", "merged"), ["component"], "left")
-        return materialize_table(moved.selectExpr("node", "nvl(merged, component) AS component"))
+    sharing = nodes.join(lookup_table(members.groupBy("node").agg(*named(crowded="some(crowded)"))), "node")
+    wanted = lookup_table(sharing.select("document", "node", "crowded", "signature"), extra_bytes=similarity.hashes)
+    candidates = materialize_table(texts.join(wanted, "document").dropDuplicates(["document"]).drop("document"))
 
-    crowded_pairs = inf
+    components = candidates.selectExpr("node", "node AS component")
+    crowds, open_pairs = members.where("crowded"), inf
     for draw in count():
-        members = _in_open_buckets(members.select("bucket", "band", "node", "weight").join(components, "node"), draw)
-        crowded = members.where(f"size - main.size > {CROWD} AND component != main.component")
-        before, crowded_pairs = crowded_pairs, crowded.selectExpr("nvl(sum(double(size)), 0)").first()[0]
-        if not 0 < crowded_pairs <= before / 2:
-            return merged(_seats_for_all_pairs(members, block_texts))
-        components = merged(_seats_around_pivots(crowded, block_texts))
+        crowds = _in_open_buckets(crowds, components, draw)
+        outsiders = crowds.where(f"size - main.size > {CROWD} AND component != main.component")
+        before, open_pairs = open_pairs, outsiders.selectExpr("nvl(sum(double(size)), 0)").first()[0]
+        if not 0 < open_pairs <= before / 2:
+            break
+        seats = _seats_around_pivots(outsiders, block_texts)
+        components = _merged(components, confirm(seats, candidates.where("crowded"), similarity))
+
+    small = _in_distinct_buckets(members.where("NOT crowded")).join(small_side(components), "node")
+    seats = screen(_seats_for_all_pairs(union_all([crowds, small]), block_texts), candidates, similarity)
+    return _merged(components, confirm(seats, candidates, similarity))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    moved = components.join(lookup_table(connected_components(links).toDF("component", "merged")), "component", "left")
+    return materialize_table(moved.selectExpr("node", "nvl(merged, component) AS component"))
 
 
 def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,21 +120,29 @@ def _in_shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             weight=f"n_words div {WORDS_PER_TEXT} + 1",
         ),
     )
-    return banded.join(lookup_table(banded.groupBy("bucket").count().where("count > 1").select("bucket")), "bucket")
+    shared = banded.groupBy("bucket").count().where("count > 1").selectExpr("bucket", f"count > {CROWD} AS crowded")
+    return banded.join(lookup_table(shared), "bucket")
+
+
+def _in_distinct_buckets(members: DataFrame) -> DataFrame:
+    """Of small buckets with the very same members, as near copies have in most bands, only that of the first band."""
+    buckets = members.groupBy("bucket", "band").agg(*named(nodes="sort_array(collect_list(node))", load="sum(weight)"))
+    distinct = buckets.groupBy("nodes", "load").agg(*named(band="min(band)", bucket="min(bucket)"))
+    return distinct.selectExpr("bucket", "band", "load", "explode(nodes) AS node")
 
 
-def _in_open_buckets(members: DataFrame, draw: int) -> DataFrame:
+def _in_open_buckets(members: DataFrame, components: DataFrame, draw: int) -> DataFrame:
     """The members of buckets that span several components, with the bucket's `size`, `load` and `main` component.
 
     The main component is the largest, and has a `pivot` that is another of its nodes for each `draw`.
     """
-    members = materialize_table(members)
+    members = members.select("bucket", "band", "node", "weight").join(small_side(components), "node")
     parts = members.groupBy("bucket", "component").agg(
         *named(size="count(*)", load="sum(weight)", pivot=f"min_by(node, xxhash64(node, {draw}))")
     )
     ranked = f"struct(size, xxhash64(component, {draw}) AS lot, component, load, pivot)"
     buckets = parts.groupBy("bucket").agg(*named(size="sum(size)", load="sum(load)", main=f"max({ranked})"))
-    return materialize_table(join_skewed(members, buckets.where("size > main.size"), ["bucket"]))
+    return materialize_table(members.join(lookup_table(buckets.where("size > main.size")), "bucket"))
 
 
 def _seats_around_pivots(outsiders: DataFrame, block_texts: int) -> DataFrame:
@@ -145,13 +156,13 @@ def _seats_around_pivots(outsiders: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _seats_for_all_pairs(members: DataFrame, block_texts: int) -> DataFrame:
-    """Make a small bucket one tile. Cut a large one into blocks, and pair any two unless both are of the main component."""
-    is_small = f"load <= {block_texts}"
+    """Cut each bucket into blocks, and make a tile of any two unless both are of its `main` component."""
     counted = derive(
         members,
-        outer_blocks=f"ceil((load - main.load) / {block_texts})",
-        main_blocks=f"if({is_small}, 0, ceil(main.load / {block_texts}))",
-        in_main=f"NOT {is_small} AND component = main.component",
+        main_load=f"if(load > {block_texts}, nvl(main.load, 0), 0)",
+        main_blocks=f"ceil(main_load / {block_texts})",
+        outer_blocks=f"ceil((load - main_load) / {block_texts})",
+        in_main="main_load > 0 AND component = main.component",
     )
     own = "if(in_main, outer_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), outer_blocks))"
     facing = "explode(sequence(0, outer_blocks + if(in_main, 0, main_blocks) - 1))"

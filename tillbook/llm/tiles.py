@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.llm.arrays import bounds_of, chunks, ranges, run_starts
-from tillbook.llm.frames import text_slices
+from tillbook.llm.frames import lookup_table, text_slices
 from tillbook.llm.minhash import ShingleSets, Similarity
 from tillbook.llm.words import utf8
 
@@ -21,20 +21,24 @@ LEFT, RIGHT, BOTH = 0, 1, 2
 PAIRS_AT_A_TIME = 50_000
 
 
-def confirmed_links(seats: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (`node`, `hub`) between components, enough to connect all near duplicates that share a tile.
+def screen(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `seats` that have a likely partner, judged on signatures alone, so that only those need their text.
 
-    `seats` has `tile`, `side`, `band`, `node` and `component`; the other tables have each node's `signature` and `text`.
-    Tiles are first screened on signatures alone, and texts are sent only to the seats that keep a likely partner.
+    A seat is a `node` and its `component` in a `tile`, with a `side` and the tile's `band`. `candidates` has each
+    node's `signature` and `text`.
     """
-    signed = seats.join(signatures.select("node", "signature"), "node")
-    screened = _by_tile(signed).mapInArrow(partial(_screen, similarity), signed.schema.toNullable())
-    with_texts = _by_tile(screened.join(texts, "node"))
+    signed = _by_tile(seats, candidates.select("node", "signature"))
+    return signed.mapInArrow(partial(_screen, similarity), signed.schema.toNullable()).drop("signature")
+
+
+def confirm(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (`node`, `hub`) between components, enough to connect all near duplicates that share a tile."""
+    with_texts = _by_tile(seats, candidates.select("node", "signature", "text"))
     return with_texts.mapInArrow(partial(_confirm, similarity), "node bigint, hub bigint")
 
 
-def _by_tile(seats: DataFrame) -> DataFrame:
-    return seats.repartition("tile").sortWithinPartitions("tile", "side")
+def _by_tile(seats: DataFrame, candidates: DataFrame) -> DataFrame:
+    return candidates.join(lookup_table(seats), "node").repartition("tile").sortWithinPartitions("tile", "side")
 
 
 class _Tiles:
