@@ -20,6 +20,8 @@ from tillbook.sources.feeds import Feeds
 from tillbook.streaming import bills, exports, orders, shipping
 from tillbook.streaming.changes import ChangeLog
 
+MANIFEST_ROW = {"trade_id": "T01", "express_no": "WB1", "shipped_at": None}
+
 # The tables to which rows are added between two runs of each named query.
 GROWING = {
     "stream_export_landing": ["export_files"],
@@ -92,6 +94,15 @@ def test_export_landing(arrivals, store, run_with_a_stop, roughened):
         assert_same(store.read(landing.feed_table(feed)), rows)
 
 
+def test_a_batch_of_downloads_adds_parts_only_to_the_feeds_that_it_has(spark, tmp_path, store):
+    (tmp_path / "export_files.parquet").mkdir()
+    for number in range(3):
+        file = (number, "manifest", "manifest.xlsx", "2024-10-24", spreadsheets.export("manifest", [MANIFEST_ROW]))
+        pq.write_table(arrow_table("export_files", [file]), tmp_path / "export_files.parquet" / f"{number}.parquet")
+    live.stream_export_landing(spark, str(tmp_path), store.folder.location, files_per_batch=1)
+    assert [len(store.parts(landing.feed_table(feed))) for feed in ("manifest", "orders")] == [3, 1]
+
+
 def test_daily_gmv(arrivals, store, run_with_a_stop, books, roughened):
     run_with_a_stop(
         lambda half: arrivals.deliver(half, "sub_orders"),

@@ -43,17 +43,20 @@ def land_exports(files: DataFrame, store: Store, feeds: Collection[str] = ALL_FE
     return store.read(LOAD_LOG)
 
 
-def stage_exports(release: Release, files: DataFrame, feeds: Collection[str] = ALL_FEEDS) -> None:
+def stage_exports(
+    release: Release, files: DataFrame, feeds: Collection[str] = ALL_FEEDS, transient: bool = False
+) -> None:
     """Add the rows, log entries and rejections of unseen files to `release`, which publishes them as one.
 
-    A table to which the files add nothing is written only if it does not exist yet.
+    A table to which the files add nothing is written only if it does not exist yet. With `transient`, as for
+    the batches of a stream, intermediate results are checkpoints that Spark cleans up, rather than tables.
     """
     is_first = not release.has(LOAD_LOG)
     if not is_first:
         # Ids are compared on their own first: while the unseen ones are few, no content has to be shuffled.
         unseen = files.select("export_id").join(release.read(LOAD_LOG), "export_id", "left_anti")
-        files = files.join(materialize_table(unseen), "export_id", "left_semi")
-    log, rows = unpack(files, feeds)
+        files = files.join(materialize(unseen) if transient else materialize_table(unseen), "export_id", "left_semi")
+    log, rows = unpack(files, feeds, transient)
     filled, any_file, any_rejected = log.selectExpr(
         "collect_set(feed) FILTER (WHERE row_count > 0)", "count(*) > 0", f"some({workbooks.REJECTED})"
     ).first()
@@ -65,10 +68,10 @@ def stage_exports(release: Release, files: DataFrame, feeds: Collection[str] = A
         release.append(REJECTED_FILES, _rejections(log, files))
 
 
-def unpack(files: DataFrame, feeds: Collection[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+def unpack(files: DataFrame, feeds: Collection[str], transient: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Open each file of `feeds` once. Returns the log, and the typed rows of each feed."""
     unpacked = derive(exports.unpack_exports(files, feeds), shelf=f"if({workbooks.IS_LOG_ROW}, 'log', feed)")
-    unpacked = materialize_table(unpacked, "shelf")
+    unpacked = materialize(unpacked) if transient else materialize_table(unpacked, "shelf")
     rows = {feed: exports.feed_rows(unpacked.where(f"shelf = '{feed}'"), feed) for feed in feeds}
     return workbooks.load_log(unpacked.where("shelf = 'log'")).drop("shelf"), rows
 

@@ -1,5 +1,7 @@
 """Landing downloads as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,7 @@ from tillbook.streaming.runner import follow
 
 def follow_exports(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Land each arriving file once, into the same tables as the batch job. A bad file is listed and passed over."""
-    return follow(files, store, "export_landing", landing.stage_exports, every)
+    return follow(files, store, "export_landing", partial(landing.stage_exports, transient=True), every)
 
 
 def read_landing_summary(store: Store) -> DataFrame:
