@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import by_id, lowered, table
 from tillbook.llm import url_filter
 from tillbook.llm.url_filter import build_index, judge_urls
+from tillbook.sinks.files import TaskFolder
 
 RULES = "host string, path string, verdict string"
 
@@ -58,3 +59,14 @@ def test_incomplete_and_contradictory_rules(spark):
 
 def test_without_rules_everything_is_allowed(spark):
     assert judged(spark, [], ["http://a.example/"]) == [("a.example", "/", None, "allow")]
+
+
+def test_an_index_in_a_remote_store_is_cached_and_then_mapped(spark, monkeypatch):
+    index = build_index(table(spark, RULES, [("example", "/x", "block")]))
+    mounted_path, shared = TaskFolder.mounted_path, spark.conf.get("spark.checkpoint.dir")
+
+    def only_outside_the_shared_folder(folder, name):
+        return None if shared in mounted_path(folder, name) else mounted_path(folder, name)
+
+    monkeypatch.setattr(TaskFolder, "mounted_path", only_outside_the_shared_folder)
+    assert index.judge(["a.example", "a.example"], ["/xy", "/y"]) == [("example/x", True), None]
