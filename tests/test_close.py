@@ -189,8 +189,8 @@ def test_overview_has_every_day_and_the_range(archive):
     ],
 )
 def test_summaries_are_stored_in_report_order(archive, table, expected):
-    (file,) = local_files(path for path in archive.paths(table) if path.endswith(RANGE))
-    assert [tuple(row.values()) for row in pq.ParquetFile(file).read().to_pylist()] == expected
+    files = local_files(path for path in archive.paths(table) if path.endswith(RANGE))
+    assert [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()] == expected
 
 
 def test_the_ledger_is_stored_newest_first(spark, inputs, store):

@@ -83,6 +83,15 @@ def test_other_files_in_the_folder_are_left_alone(spark, tmp_path: Path):
     assert store.superseded() == []
 
 
+def test_a_large_sorted_partition_is_written_in_order_by_several_tasks(spark, store):
+    table = Table("report", partition_by=("day",), order_by=("value",), descending=True)
+    with store.release() as release:
+        release.replace(table, frame(spark, COLUMNS, [("range", value) for value in range(1000)]))
+    files = local_files(store.paths(table))
+    assert len(files) > 4
+    assert [value for file in files for value in pq.read_table(file)["value"].to_pylist()] == list(range(999, -1, -1))
+
+
 def test_the_index_does_not_grow_with_appends(spark, store, tmp_path: Path):
     for value in range(4):
         with store.release() as release:

@@ -33,8 +33,7 @@ _CONCURRENT_WRITES = 12
 class Table:
     """How a stored table is laid out. The first `partition_by` column is the unit that a rerun replaces.
 
-    With both `partition_by` and `order_by`, each partition is one sorted file. That is for reports, whose
-    partitions are bounded by the catalog or the calendar, and not for tables of sub-orders.
+    With `order_by`, the rows of a partition are sorted through its files, taken in the order of their names.
     """
 
     name: str
@@ -199,8 +198,8 @@ class Release:
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Deal the rows to the writing tasks, so that small partitions get one file and large ones many."""
     if table.partition_by and table.order_by:
-        dealt = rows.repartition(fixed_width(rows.sparkSession), *table.partition_by)
-        return dealt.sortWithinPartitions(*table.partition_by, *table.ordering())
+        order = [*table.partition_by, *table.ordering()]
+        return rows.repartitionByRange(fixed_width(rows.sparkSession), *order).sortWithinPartitions(*order)
     if table.order_by:
         return rows.orderBy(*table.ordering())
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
