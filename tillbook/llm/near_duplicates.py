@@ -9,7 +9,7 @@
 Step 4 leaves out no candidate, so step 3 changes only the cost. No bucket is capped.
 """
 
-from itertools import count
+from itertools import chain, count
 from math import inf
 
 from pyspark.sql import DataFrame
@@ -85,24 +85,25 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_texts: int) ->
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The `component` of each `node` that shares a bucket."""
     members = materialize_table(_in_shared_buckets(nodes, similarity))
-    sharing = nodes.join(lookup_table(members.groupBy("node").agg(*named(crowded="some(crowded)"))), "node")
-    wanted = lookup_table(sharing.select("document", "node", "crowded", "signature"), extra_bytes=similarity.hashes)
+    sharing = nodes.join(lookup_table(members.groupBy("node").agg(*named(crowds="count_if(crowded)"))), "node")
+    wanted = lookup_table(sharing.select("document", "node", "crowds", "signature"), extra_bytes=similarity.hashes)
     candidates = materialize_table(texts.join(wanted, "document").dropDuplicates(["document"]).drop("document"))
 
-    components = candidates.selectExpr("node", "node AS component")
-    crowds, open_pairs = members.where("crowded"), inf
-    for draw in count():
-        crowds = _in_open_buckets(crowds, components, draw)
-        outsiders = crowds.where(f"size - main.size > {CROWD} AND component != main.component")
-        before, open_pairs = open_pairs, outsiders.selectExpr("nvl(sum(double(size)), 0)").first()[0]
-        if not 0 < open_pairs <= before / 2:
+    components, open_pairs = candidates.selectExpr("node", "node AS component", "crowds"), inf
+    # The node in the most crowded buckets is nearest to the middle of its group, and so the best first pivot.
+    for lot in chain(["crowds"], (f"xxhash64(node, {draw})" for draw in count())):
+        crowded = materialize_table(members.where("crowded").join(small_side(components), "node"))
+        buckets = lookup_table(_open_buckets(crowded, lot))
+        unsettled = buckets.where(f"size - main.size > {CROWD}")
+        before, open_pairs = open_pairs, unsettled.selectExpr("sum(double(size) * (size - main.size))").first()[0]
+        if not open_pairs or open_pairs > before / 2:
             break
-        seats = _seats_around_pivots(outsiders, block_texts)
-        components = _merged(components, confirm(seats, candidates.where("crowded"), similarity))
+        seats = _seats_around_pivots(crowded.join(unsettled, "bucket"), block_texts)
+        components = _merged(components, confirm(seats, candidates.where("crowds > 0"), similarity))
 
     small = _in_distinct_buckets(members.where("NOT crowded")).join(small_side(components), "node")
-    seats = screen(_seats_for_all_pairs(union_all([crowds, small]), block_texts), candidates, similarity)
-    return _merged(components, confirm(seats, candidates, similarity))
+    seats = _seats_for_all_pairs(union_all([crowded.join(buckets, "bucket"), small]), block_texts)
+    return _merged(components, confirm(screen(seats, candidates, similarity), candidates, similarity))
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -131,26 +132,23 @@ def _in_distinct_buckets(members: DataFrame) -> DataFrame:
     return distinct.selectExpr("bucket", "band", "load", "explode(nodes) AS node")
 
 
-def _in_open_buckets(members: DataFrame, components: DataFrame, draw: int) -> DataFrame:
-    """The members of buckets that span several components, with the bucket's `size`, `load` and `main` component.
+def _open_buckets(members: DataFrame, lot: str) -> DataFrame:
+    """The buckets that span several components, with their `size`, `load` and `main` component.
 
-    The main component is the largest, and has a `pivot` that is another of its nodes for each `draw`.
+    The main component is the largest, and its `pivot` is the node with the greatest `lot`.
     """
-    members = members.select("bucket", "band", "node", "weight").join(small_side(components), "node")
     parts = members.groupBy("bucket", "component").agg(
-        *named(size="count(*)", load="sum(weight)", pivot=f"min_by(node, xxhash64(node, {draw}))")
+        *named(size="count(*)", load="sum(weight)", lot=f"max({lot})", pivot=f"max_by(node, {lot})")
     )
-    ranked = f"struct(size, xxhash64(component, {draw}) AS lot, component, load, pivot)"
-    buckets = parts.groupBy("bucket").agg(*named(size="sum(size)", load="sum(load)", main=f"max({ranked})"))
-    return materialize_table(members.join(lookup_table(buckets.where("size > main.size")), "bucket"))
+    main = "max(struct(size, lot, component, load, pivot))"
+    return parts.groupBy("bucket").agg(*named(size="sum(size)", load="sum(load)", main=main)).where("size > main.size")
 
 
-def _seats_around_pivots(outsiders: DataFrame, block_texts: int) -> DataFrame:
-    """Seat each node opposite one pivot only: that of the largest component with which it shares a bucket."""
+def _seats_around_pivots(members: DataFrame, block_texts: int) -> DataFrame:
+    """Seat each outsider opposite one pivot only: that of the largest component with which it shares a bucket."""
     block = f"pmod(xxhash64(node), ceil((load - main.load) / {block_texts}))"
-    chosen = outsiders.groupBy("node", "component").agg(
-        *named(choice=f"max(struct(main, xxhash64(bucket, {block}) AS tile))")
-    )
+    choice = f"max(struct(main, xxhash64(bucket, {block}) AS tile))"
+    chosen = members.where("component != main.component").groupBy("node", "component").agg(*named(choice=choice))
     both = f"stack(2, {RIGHT}, node, component, {LEFT}, choice.main.pivot, choice.main.component)"
     return chosen.selectExpr("choice.tile", "0 AS band", f"{both} AS (side, node, component)").distinct()
 
