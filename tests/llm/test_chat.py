@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, table
 from tillbook.llm.chat import format_conversations, render_incrementally
@@ -73,3 +75,11 @@ def test_digests_read_back_from_the_output_match_the_input(spark):
         assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha256(said))
         assert (row["loss_chars"], row["loss_sha256"]) == (len(trained), sha256(trained))
         assert not row["rewrites_history"]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 0, "user", "hello")]], ids=["empty", "one turn"])
+def test_other_columns_are_ignored(spark, rows):
+    foreign = {name: F.lit(name) for name in ("segment", "conv_hash", "count", "whole", "formatted")}
+    formatted = format_conversations(table(spark, TURNS, rows).withColumns(foreign), render_instructions)
+    assert [row.formatted for row in formatted.collect()] == ["<s>[INST] hello [/INST]"] * len(rows)
+    assert read_back_digests(formatted).count() == len(rows)

@@ -81,7 +81,8 @@ def format_conversations(
     in further segments, which different tasks render.
 
     Turns are ordered by number with null last, and then by role and text. Repeated rows are repeated turns. A null
-    role or text is empty, and all rows without an id are one conversation. Other columns are ignored.
+    role or text is empty, and all rows without an id are one conversation. Texts of any length are rendered whole.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     turns = turns.select(
         "conv_id", "turn", *named(role="nvl(role, '')", text="nvl(text, '')", conv_hash="xxhash64(conv_id)")

@@ -2,6 +2,9 @@
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lowered, so that a passage is found whatever
 its case and punctuation. The items' suffix automaton is broadcast, and the corpus is never shuffled.
+
+Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 from __future__ import annotations

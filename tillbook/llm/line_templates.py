@@ -3,6 +3,9 @@
 Lines are parsed as Drain parses logs (He et al., 2017). A tree of fixed depth sends a line to a leaf by its number
 of tokens and its leading tokens. Drain then merges the lines of a leaf one after the other; here they vote, so that
 the result depends on no order and a huge leaf needs no single task. Everything is Spark SQL.
+
+Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 from dataclasses import dataclass

@@ -3,6 +3,9 @@
 Every document has a fixed random `draw`. A source is repeated whole as often as its target allows, and the rest is
 made up by its documents whose draw is below a threshold. A larger budget only raises thresholds, so the mix for a
 small trial run is contained in the mix for the full one.
+
+Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 from collections.abc import Sequence

@@ -3,6 +3,9 @@
 Patterns propose candidate spans, and the labelers of `labelers` vote on them. The counts of all vote patterns in
 the corpus give each labeler's reliability, and so a soft label for each candidate. A classifier trained on those
 labels has the last word. Every step over the corpus is Spark SQL, the classifier included.
+
+Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 from collections.abc import Mapping

@@ -2,6 +2,9 @@
 
 Text is read once, to fill the ledger. Applying a policy, or asking what each rule costs, reads only the ledger.
 The rules follow those published for Gopher (Rae et al., 2021) and C4 (Raffel et al., 2020).
+
+Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 from collections.abc import Iterable, Sequence

@@ -2,6 +2,9 @@
 
 A key from a tutorial is copied by many unrelated owners. A real one stays with its owner, in however many of that
 owner's repositories. Candidates leave the scanning task only as hashes, so no shuffle or table holds a secret.
+
+Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 import hashlib

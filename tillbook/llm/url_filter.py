@@ -2,6 +2,9 @@
 
 The rules are kept in files as a sorted array of 64-bit digests beside their full text. Tasks map those files into
 memory, so all workers of a machine share one copy, and only the pages that a search touches are loaded.
+
+URLs of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
+unless a result of the same name replaces them. An empty table gives an empty result.
 """
 
 from __future__ import annotations

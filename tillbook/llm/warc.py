@@ -59,6 +59,7 @@ def write_archives(
     A page becomes a request, a response and a metadata record that names its `page-id`. Of pages with the same
     payload, that with the least id and then URL is the response, and the others revisit it. Null html is an empty
     payload, a null URL is written as about:blank, and a null id ranks last. A repeated row is written again.
+    Pages of any length are stored whole. Other columns are ignored, and an empty table gives no files.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names("."):
