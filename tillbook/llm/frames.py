@@ -109,22 +109,24 @@ def revise(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has at most one row per `document`; they are null for other documents.
 
-    The findings are written down first. Spark thus knows their size, and moves no text if they are few.
+    No text is moved if the findings are small enough for a broadcast. Twice their length as JSON bounds their size.
     """
     key = unused_name(docs, "document")
-    findings = materialize_table(findings).withColumnRenamed("document", key)
+    size = f"2 * octet_length(to_json(struct({', '.join(findings.drop('document').columns)})))"
+    findings = lookup_table(findings, extra_bytes=size).withColumnRenamed("document", key)
     return docs.drop(*findings.columns).withColumn(key, F.expr(DOCUMENT)).join(findings, key, "left").drop(key)
 
 
-def small_side(stored: DataFrame, extra_bytes: int = 0) -> DataFrame:
-    """Stored rows for a join: a broadcast if they count few enough, and otherwise a shuffle.
+def small_side(stored: DataFrame, extra_bytes: int | str = 0) -> DataFrame:
+    """Stored rows for a join: a broadcast if they measure small enough, and otherwise a shuffle.
 
-    Each row has a few numbers, and at most `extra_bytes` of anything else.
+    Each row has a few numbers, and at most `extra_bytes` of anything else: a constant, or SQL over the row.
     """
-    return F.broadcast(stored) if stored.count() * (_ROW_BYTES + extra_bytes) <= BROADCAST_BYTES else stored
+    (size,) = stored.selectExpr(f"nvl(sum({_ROW_BYTES} + {extra_bytes}), 0)").first()
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
-def lookup_table(rows: DataFrame, extra_bytes: int = 0) -> DataFrame:
+def lookup_table(rows: DataFrame, extra_bytes: int | str = 0) -> DataFrame:
     """Store `rows`, and make them the `small_side` of a join."""
     return small_side(materialize_table(rows), extra_bytes)
 
