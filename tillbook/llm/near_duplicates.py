@@ -13,6 +13,7 @@ from itertools import chain, count
 from math import inf
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive, named
 from tillbook.llm.frames import DOCUMENT, annotate, lookup_table, revise, small_side
@@ -101,8 +102,10 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_text
         seats = _seats_around_pivots(crowded.join(unsettled, "bucket"), block_texts)
         components = _merged(components, confirm(seats, candidates.where("crowds > 0"), similarity))
 
-    small = _in_distinct_buckets(members.where("NOT crowded")).join(small_side(components), "node")
-    seats = _seats_for_all_pairs(union_all([crowded.join(buckets, "bucket"), small]), block_texts)
+    remaining = _in_distinct_buckets(members.where("NOT crowded")).join(small_side(components), "node")
+    if not buckets.isEmpty():
+        remaining = union_all([remaining, _in_united_buckets(crowded.join(buckets, "bucket"))])
+    seats = _seats_for_all_pairs(remaining, block_texts)
     return _merged(components, confirm(screen(seats, candidates, similarity), candidates, similarity))
 
 
@@ -129,7 +132,24 @@ def _in_distinct_buckets(members: DataFrame) -> DataFrame:
     """Of small buckets with the very same members, as near copies have in most bands, only that of the first band."""
     buckets = members.groupBy("bucket", "band").agg(*named(nodes="sort_array(collect_list(node))", load="sum(weight)"))
     distinct = buckets.groupBy("nodes", "load").agg(*named(band="min(band)", bucket="min(bucket)"))
-    return distinct.selectExpr("bucket", "band", "load", "explode(nodes) AS node")
+    return distinct.selectExpr("bucket", "band", "load", "0 AS main_load", "NULL AS main", "explode(nodes) AS node")
+
+
+def _in_united_buckets(members: DataFrame) -> DataFrame:
+    """Replace crowded buckets that have the same `main` component by their union, wherever that has fewer pairs.
+
+    The buckets of one group of near copies overlap widely, and would each need their own copy of its texts.
+    """
+    members = derive(members, main_load="main.load").withColumn("main", F.col("main.component"))
+    unions = materialize_table(
+        members.groupBy("main", "node", "component", "weight").agg(*named(partners="sum(load - main_load)"))
+    )
+    loads = named(
+        load="sum(weight)", main_load="sum(if(component = main, weight, 0))", pairs="sum(double(partners) * weight)"
+    )
+    cheaper = lookup_table(unions.groupBy("main").agg(*loads).where("double(load) * (load - main_load) <= pairs"))
+    united = derive(unions.join(cheaper, "main"), bucket="xxhash64(main)", band="0")
+    return union_all([united, members.join(cheaper, "main", "anti")])
 
 
 def _open_buckets(members: DataFrame, lot: str) -> DataFrame:
@@ -156,11 +176,10 @@ def _seats_around_pivots(members: DataFrame, block_texts: int) -> DataFrame:
 def _seats_for_all_pairs(members: DataFrame, block_texts: int) -> DataFrame:
     """Cut each bucket into blocks, and make a tile of any two unless both are of its `main` component."""
     counted = derive(
-        members,
-        main_load=f"if(load > {block_texts}, nvl(main.load, 0), 0)",
+        derive(members, main_load=f"if(load > {block_texts}, main_load, 0)"),
         main_blocks=f"ceil(main_load / {block_texts})",
         outer_blocks=f"ceil((load - main_load) / {block_texts})",
-        in_main="main_load > 0 AND component = main.component",
+        in_main="main_load > 0 AND component = main",
     )
     own = "if(in_main, outer_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), outer_blocks))"
     facing = "explode(sequence(0, outer_blocks + if(in_main, 0, main_blocks) - 1))"
