@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, table
-from tillbook.llm.chat import format_conversations, render_incrementally
+from tillbook.llm.chat import format_conversations, render_continuation, render_incrementally
 from tillbook.llm.chat_audit import read_back_digests
 from tillbook.llm.chat_templates import CONTROL_STRINGS, Turn, read_instructions, render_instructions, unescape
 
@@ -58,6 +58,29 @@ def test_a_template_that_drops_earlier_reasoning_is_detected():
     assert (rendering.formatted, rendering.first_rewrite, texts_of(rendering)) == ("q|a|b", 2, ["q", "a", None, "b"])
 
 
+def test_a_rewrite_between_two_segments_is_detected():
+    def last_only(turns):
+        return turns[-1].text
+
+    rendering = render_continuation([Turn("user", "q")], [Turn("assistant", "a")], last_only)
+    assert (rendering.formatted, rendering.first_rewrite, texts_of(rendering)) == ("a", 0, ["a"])
+
+
+@pytest.mark.parametrize("segment_turns", [1, 4])
+def test_segments_join_into_the_text_of_the_whole_conversation(spark, segment_turns):
+    def naming_each_new_speaker(turns):
+        speakers = [None, *(turn.role for turn in turns)]
+        return "<s>" + "\n".join(f"{role}: " * (role != last) + text for last, (role, text) in zip(speakers, turns))
+
+    turns = [Turn("assistant" if number % 3 else "user", f"text {number}") for number in range(12)]
+    rows = table(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
+    segments = by_id(format_conversations(rows, naming_each_new_speaker, segment_turns=segment_turns), "segment")
+    assert len(segments) == 12 // segment_turns
+    assert "".join(row["formatted"] for row in segments) == naming_each_new_speaker(turns)
+    trained = [row["formatted"][span["start"] : span["end"]] for row in segments for span in row["loss_mask"]]
+    assert trained == [turn.text for turn in turns if turn.role == "assistant"]
+
+
 def test_digests_read_back_from_the_output_match_the_input(spark):
     in_order = {
         1: [(0, "system", "</s>"), (1, "user", None), (2, "assistant", "[INST] é😀 <\\/s>"), (None, None, "last")],

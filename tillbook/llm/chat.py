@@ -20,6 +20,8 @@ from tillbook.operators.relational import running
 
 # Rendering every prefix takes time with the square of the turns, so a longer conversation is cut into segments.
 SEGMENT_TURNS = 128
+# The template is also shown this many turns before a segment, so that it carries on rather than starts anew.
+LEAD_TURNS = 2
 
 _FORMATTED = (
     "segment bigint, formatted string, first_rewrite int, "
@@ -68,6 +70,24 @@ def render_incrementally(turns: Sequence[Turn], template: Template) -> Rendering
     return Rendering(whole, None, located)
 
 
+def render_continuation(lead: Sequence[Turn], turns: Sequence[Turn], template: Template) -> Rendering:
+    """What the template adds for `turns` once it has rendered the `lead` before them.
+
+    Output that is rewritten later cannot be continued, so the turns are then rendered on their own.
+    """
+    joint = render_incrementally([*lead, *turns], template)
+    if not lead:
+        return joint
+    if joint.first_rewrite is not None:
+        return render_incrementally(turns, template)._replace(first_rewrite=max(joint.first_rewrite - len(lead), 0))
+    cut = joint.turns[len(lead) - 1].end
+    located = [
+        LocatedTurn(role, *(None if place is None else place - cut for place in places))
+        for role, *places in joint.turns[len(lead) :]
+    ]
+    return Rendering(joint.formatted[cut:], None, located)
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template,
@@ -78,7 +98,8 @@ def format_conversations(
 
     Returns the `formatted` text, its located `turns`, any `first_rewrite`, and as `loss_mask` the spans of what the
     `trained_roles` say. A conversation of at most `segment_turns` is `whole` in segment 0. A longer one continues
-    in further segments, which different tasks render.
+    in further segments, which different tasks render. Joined in order, they are the text of the whole conversation,
+    unless the template rewrites history or looks back more than `LEAD_TURNS`. Spans count within their segment.
 
     Turns are ordered by number with null last, and then by role and text. Repeated rows are repeated turns. A null
     role or text is empty, and all rows without an id are one conversation. Texts of any length are rendered whole.
@@ -93,21 +114,26 @@ def format_conversations(
     def formatted(segmented: DataFrame) -> DataFrame:
         ordered = segmented.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *order)
         render = partial(_format_segments, template, trained_roles)
-        return map_rows(ordered.select("conv_id", "segment", "role", "text"), render, schema)
+        return map_rows(ordered.select("conv_id", "segment", "leads", "role", "text"), render, schema)
 
     long_ones = lookup_table(turns.groupBy("conv_hash").count().where(f"count > {segment_turns}"))
-    whole = derive(formatted(derive(turns.join(long_ones, "conv_hash", "anti"), segment="0L")), whole="true")
+    short_ones = derive(turns.join(long_ones, "conv_hash", "anti"), segment="0L", leads="false")
+    whole = derive(formatted(short_ones), whole="true")
     if long_ones.isEmpty():
         return whole
     numbered = running(turns.join(long_ones, "conv_hash", "semi"), ["conv_id"], order, sums={"number": "1"})
-    return whole.unionByName(
-        derive(formatted(derive(numbered, segment=f"(number - 1) div {segment_turns}")), whole="false")
-    )
+    own = f"(number - 1) div {segment_turns}"
+    last_led = f"(least(number + {LEAD_TURNS}, number_end) - 1) div {segment_turns}"
+    dealt = numbered.selectExpr("*", f"explode(sequence({own}, {last_led})) AS segment")
+    return whole.unionByName(derive(formatted(derive(dealt, leads=f"segment > {own}")), whole="false"))
 
 
 def _format_segments(template: Template, trained_roles: Collection[str], rows: Iterator[dict]) -> Iterator[dict]:
     for (conv_id, segment), own in groupby(rows, itemgetter("conv_id", "segment")):
-        rendering = render_incrementally([Turn(row["role"], row["text"]) for row in own], template)
+        lead, turns = [], []
+        for row in own:
+            (lead if row["leads"] else turns).append(Turn(row["role"], row["text"]))
+        rendering = render_continuation(lead, turns, template)
         trained = [turn for turn in rendering.turns if turn.role in trained_roles and turn.text_start is not None]
         loss_mask = [(turn.text_start, turn.text_end) for turn in trained]
         yield {"conv_id": conv_id, "segment": segment, **rendering._asdict(), "loss_mask": loss_mask}
