@@ -56,6 +56,11 @@ def test_each_rule_sets_its_own_bit(spark):
     assert [row["failures"] for row in ledger] == [*(1 << bit for bit in range(len(JUNK))), 1, 1, 0]
 
 
+def test_a_header_that_returns_as_the_footer_fails_no_rule(spark):
+    header = "Home About\nLog in"
+    assert quality.evaluate_rules(documents(spark, [f"{header}\n{prose(60, 1)}\n{header}"])).first().failures == 0
+
+
 def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     texts = [*JUNK.values(), prose(60, 2), prose(10, 1).upper()]
     quality.write_ledger(documents(spark, texts), str(tmp_path / "ledger"))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, named
+from tillbook.llm.abusive_words import ENGLISH_INSULTS
 from tillbook.llm.arrays import row_keys, run_sums
 from tillbook.llm.frames import annotate, revise, sql_text
 from tillbook.llm.words import Words, split_words, utf8
@@ -33,7 +34,7 @@ MEASUREMENTS = {
     "n_cut_lines": "lines that end in an ellipsis",
     "n_letter_words": "words with a letter",
     "n_upper_words": "words whose letters are all capitals",
-    "n_abusive_words": "words among ABUSIVE_WORDS, whatever their case and punctuation",
+    "n_abusive_words": "words on the list of abusive ones, whatever their case and punctuation",
     "n_undecodable": "replacement characters, which a failed decoding leaves behind",
 }
 
@@ -44,7 +45,7 @@ RULES = {
     "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
     "symbol_heavy": "100 * n_symbols > 10 * n_words",
     "few_letters": "100 * n_letter_words < 80 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_dup_lines >= 3 AND 100 * n_dup_lines > 30 * n_lines",
     "bullet_list": "100 * n_bullet_lines > 90 * n_lines",
     "cut_off_lines": "100 * n_cut_lines > 30 * n_lines",
     "shouting": "100 * n_upper_words > 50 * n_words",
@@ -56,12 +57,6 @@ SYMBOLS = b"#*$%&|<>"
 BULLETS = tuple(bullet.encode() for bullet in ("- ", "* ", "•", "‣", "◦", "▪", "●"))
 ELLIPSES = (b"...", "…".encode())
 
-# Common English insults. Pass a list of your own for other languages or a stricter standard.
-ABUSIVE_WORDS = tuple(
-    """asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers moron morons
-    pathetic scum scumbag slut stupid trash whore worthless""".split()
-)
-
 REPEAT_WINDOW = 3
 
 
@@ -89,7 +84,7 @@ CURRENT = Policy("v3", (*STRUCTURAL.rules, "abusive"))
 POLICIES = (BASE, STRUCTURAL, CURRENT)
 
 
-def evaluate_rules(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> DataFrame:
+def evaluate_rules(docs: DataFrame, abusive_words: Sequence[str] = ENGLISH_INSULTS) -> DataFrame:
     """Add the `MEASUREMENTS`, and in `failures` a bit for each of the `RULES` that the document fails.
 
     Each row is judged alone. A null or empty text measures zero throughout, and fails only as too short.
@@ -100,7 +95,7 @@ def evaluate_rules(docs: DataFrame, abusive_words: Sequence[str] = ABUSIVE_WORDS
     return derive(measured, failures=bits)
 
 
-def write_ledger(docs: DataFrame, path: str | None = None, abusive_words: Sequence[str] = ABUSIVE_WORDS) -> DataFrame:
+def write_ledger(docs: DataFrame, path: str | None = None, abusive_words: Sequence[str] = ENGLISH_INSULTS) -> DataFrame:
     """Store each row's `doc_id`, measurements and `failures` as Parquet at a new `path`, and return that table."""
     path = path or new_folder(docs.sparkSession, "quality-ledger")
     ledger = evaluate_rules(docs, abusive_words).select("doc_id", *MEASUREMENTS, "failures")
@@ -135,9 +130,11 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
 
-def drop_rejected(docs: DataFrame, policy: Policy = CURRENT) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, policy: Policy = CURRENT, abusive_words: Sequence[str] = ENGLISH_INSULTS
+) -> DataFrame:
     """The documents that pass the `policy`, in one pass and without a shuffle."""
-    return revise(docs, lambda rows: apply_policy(evaluate_rules(rows), policy).where("kept"))
+    return revise(docs, lambda rows: apply_policy(evaluate_rules(rows, abusive_words), policy).where("kept"))
 
 
 def _measure(texts: list[bytes], abusive_words: Sequence[str]) -> dict:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive, named
 from tillbook.llm import mixing, quality
+from tillbook.llm.abusive_words import ENGLISH_INSULTS, learn_abusive_words
 from tillbook.llm.captures import assemble_captures, header_field, resolve_revisits
 from tillbook.llm.decontamination import find_overlaps
 from tillbook.llm.labelers import VALIDATED_KINDS
@@ -16,7 +17,7 @@ from tillbook.llm.minhash import Similarity
 from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.personal_data import find_personal_data
 from tillbook.llm.secret_scan import GENERIC_KINDS, find_secrets
-from tillbook.llm.tables import read_table
+from tillbook.llm.tables import has_table, read_table
 from tillbook.llm.warc import read_records, write_archives
 from tillbook.workspace import materialize_table, new_folder
 
@@ -87,9 +88,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *_span_summary("personal_data", VALIDATED_KINDS, "span.certain"))
 
 
+def abusive_words_of(docs: DataFrame, folder: str) -> tuple[str, ...]:
+    """The English insults, and the words that the `labels` in the folder, if it has any, show to be abusive."""
+    if not has_table(docs.sparkSession, folder, "labels"):
+        return ENGLISH_INSULTS
+    return ENGLISH_INSULTS + learn_abusive_words(docs, read_table(docs.sparkSession, folder, "labels"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measurements, its failure bits, and its fate under the base and the current policy."""
-    judged = quality.apply_policy(quality.write_ledger(read_table(spark, folder, "documents")))
+    judged = quality.apply_policy(_quality_ledger(spark, folder))
     measurements = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = derive(judged, base_failed=quality.BASE.rejects)
     return verdicts.select("doc_id", *measurements, "base_failed", "kept", "policy", "failures")
@@ -97,7 +105,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """For each quality policy and rule, the documents that fail it and those that only it rejects."""
-    return quality.ablations(quality.write_ledger(read_table(spark, folder, "documents")))
+    return quality.ablations(_quality_ledger(spark, folder))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +116,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.apply_plan(sizes, plan).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def _quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_table(spark, folder, "documents")
+    return quality.write_ledger(docs, abusive_words=abusive_words_of(docs, folder))
+
+
 def _span_summary(spans: str, base_kinds: Iterable[str], is_base: str) -> list[Column]:
     """A count for each of the base kinds, a digest of the base spans, and a list of all spans."""
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format

@@ -2,12 +2,19 @@
 
 - `documents`: `doc_id`, `text`, `source`, and perhaps the text's length as `n_chars`
 - `benchmark`: `item_id`, `text`
+- `labels`, which may be absent: `doc_id`, and `toxic` as 0 or 1, for some of the documents
 - `pages`: `page_id`, `url`, `html`
 - `conversations`: `conv_id`, `turn`, `role`, `text`
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sinks.folders import Folder
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return Folder(spark, folder).exists(f"{name}.parquet")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
