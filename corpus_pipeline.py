@@ -1,7 +1,7 @@
 """From raw documents to a training mix: quality rules, line and document deduplication, decontamination, mixing.
 
-`run` reads `documents` and `benchmark` from a corpus folder. Every stage takes all that the stage before it kept
-and returns the same columns; the last adds `epoch`. Odd rows are treated as `tillbook.llm` describes.
+`run` reads `documents`, `benchmark` and any `labels` from a corpus folder. Every stage takes all that the stage before
+it kept and returns the same columns; the last adds `epoch`. Odd rows are treated as `tillbook.llm` describes.
 """
 
 from argparse import ArgumentParser
@@ -14,7 +14,7 @@ from tillbook.llm.line_templates import drop_boilerplate
 from tillbook.llm.mixing import cycled_weights, mix
 from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.quality import drop_rejected
-from tillbook.llm.queries import SOURCE_WEIGHTS
+from tillbook.llm.queries import SOURCE_WEIGHTS, abusive_words_of
 from tillbook.llm.tables import read_table
 from tillbook.session import build_session
 from tillbook.workspace import materialize_table
@@ -22,7 +22,7 @@ from tillbook.workspace import materialize_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current policy rejects, among them those with a null or empty text."""
-    return drop_rejected(docs)
+    return drop_rejected(docs, abusive_words=abusive_words_of(docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
