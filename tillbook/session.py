@@ -13,6 +13,8 @@ SETTINGS = {
     # Joins on unique ids need no sort wherever every partition of the smaller side measures below this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every sort and hash table begins by zeroing a page. Pages of this size still let a task address 16 GB.
+    "spark.buffer.pageSize": "2m",
     # A close compiles several hundred classes, and its jobs have most of them in common.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -26,8 +28,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine the JVM is set up for throughput and for much generated code. A cluster's JVMs are left as they are.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    )
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Results are the same in any other session; only speed depends on the settings."""
-    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if master and master.startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("tillbook").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
