@@ -1,6 +1,8 @@
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose, table
 from tillbook.llm.decontamination import decontaminate, find_overlaps
 from tillbook.llm.suffix_automaton import SuffixAutomaton
+from tillbook.workspace import shared_folder
 
 
 def benchmark(spark, items):
@@ -69,6 +72,22 @@ def test_overlaps_match_brute_force(spark, automaton_bytes):
     assert 10 < sum(row["contaminated"] for row in found) < 80
 
 
+def test_a_divided_benchmark_gives_the_same_rows_without_storing_the_corpus(spark):
+    passages = [prose(20, seed) for seed in range(3)]
+    both = f"{passages[0]} {passages[2]} and {passages[1]}"
+    rows = [(1, both, "a"), (1, both, "b"), (1, passages[1], "c"), (None, passages[0], "d"), (2, None, "e")]
+    docs = table(spark, "doc_id bigint, text string, earlier string", rows)
+    items = benchmark(spark, enumerate(passages))
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    divided = by_id(find_overlaps(docs, items, automaton_bytes=100))
+    assert [row["n_hit"] for row in divided] == [60, 60, 20, 0, 20]
+    assert divided == by_id(find_overlaps(docs, items))
+    files = [file for folder in set(shared.iterdir()) - before for file in folder.glob("*.parquet")]
+    stored = [set(pq.read_schema(file).names) for file in files]
+    assert stored and all("item_id" in columns for columns in stored if "text" in columns)
+
+
 def test_a_document_goes_at_five_percent_and_loses_only_the_passage_below(spark):
     passage = prose(13, seed=1)
     at_limit, below = (f"😀 {passage.upper()}! {prose(count, seed=2)}" for count in (246, 247))

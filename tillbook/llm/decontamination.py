@@ -1,7 +1,7 @@
 """Finding and removing the text of benchmark items in training documents.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lowered, so that a passage is found whatever
-its case and punctuation. The items' suffix automaton is broadcast, and the corpus is never shuffled.
+its case and punctuation. The items' suffix automaton is broadcast, and texts are searched where they lie.
 
 Texts of any length are processed whole, and repeated rows each get the same result. Further columns pass through,
 unless a result of the same name replaces them. An empty table gives an empty result.
@@ -20,13 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillbook.functions.columns import derive
-from tillbook.llm.frames import annotate, revise
+from tillbook.functions.columns import derive, named
+from tillbook.llm.frames import DOCUMENT, annotate, attach, revise, unused_name
 from tillbook.llm.spans import replaced
 from tillbook.llm.suffix_automaton import SuffixAutomaton
 from tillbook.llm.words import NOT_ALPHANUMERIC, Words, split_words, utf8
+from tillbook.operators.relational import running, union_all
 from tillbook.workspace import materialize_table
 
 WINDOW = 13
@@ -58,20 +58,18 @@ def find_overlaps(
     the sorted `item_ids` as text, and `contaminated`: whether hit words make up `coverage_percent` of the document.
 
     Null and empty texts have no words and match nothing. Items with one id count as one, and a null id reads as
-    empty. A benchmark of more than `automaton_bytes` is divided, and the corpus is passed over once per part.
+    empty. A benchmark of more than `automaton_bytes` is divided. The corpus is then read once per part, and only
+    the places of hits are stored in between.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    items = benchmark.selectExpr("nvl(string(item_id), '') AS item_id", "text").where("text != ''").distinct()
-    size = items.selectExpr("nvl(sum(octet_length(text)), 1)").first()[0]
-    parts = math.ceil(size / automaton_bytes)
-    earlier = F.lit(None).cast("string")
-    for part in range(parts):
-        some_items = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index(some_items, window))
-        docs = annotate(materialize_table(docs) if part else docs, partial(_scan, index), ["text", earlier], _FINDINGS)
-        earlier = F.expr("if(n_hit > 0, struct(longest_match, item_ids, overlaps), NULL)")
-    return derive(docs, contaminated=f"n_hit > 0 AND 100 * n_hit >= {coverage_percent} * n_words")
+    *first_parts, last_part = _parts(benchmark, automaton_bytes)
+    inputs, earlier = ["text"], unused_name(docs, "earlier")
+    if first_parts:
+        docs = attach(docs, _hits(docs, first_parts, window).withColumnRenamed("hits", earlier))
+        inputs.append(earlier)
+    found = annotate(docs, partial(_scan, _broadcast_index(last_part, window)), inputs, _FINDINGS).drop(earlier)
+    return derive(found, contaminated=f"n_hit > 0 AND 100 * n_hit >= {coverage_percent} * n_words")
 
 
 def decontaminate(
@@ -86,6 +84,34 @@ def decontaminate(
     return revise(docs, clean)
 
 
+def _parts(benchmark: DataFrame, automaton_bytes: int) -> list[DataFrame]:
+    """The distinct items, in one or more parts that hold less than `automaton_bytes` besides their last item."""
+    items = benchmark.selectExpr("nvl(string(item_id), '') AS item_id", "text").where("text != ''").distinct()
+    if items.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0] <= automaton_bytes:
+        return [items]
+    filled = running(items, [], ["item_id", "text"], sums={"filled": "octet_length(text)"})
+    part = f"(filled - octet_length(text)) div {automaton_bytes}"
+    placed = materialize_table(filled.select("item_id", "text", *named(part=part)))
+    return [placed.where(f"part = {row.part}") for row in placed.select("part").distinct().collect()]
+
+
+def _hits(docs: DataFrame, parts: Iterable[DataFrame], window: int) -> DataFrame:
+    """The `hits` in each `document` that shares text with some of the `parts`. One automaton is held at a time."""
+    texts, stored = docs.select("text", *named(document=DOCUMENT)), []
+    for items in parts:
+        index = _broadcast_index(items, window)
+        found = annotate(texts, partial(_scan, index), ["text"], _FINDINGS).where("n_hit > 0")
+        stored.append(materialize_table(found.select("document", "longest_match", "item_ids", "overlaps")))
+        index.unpersist()
+    gathered = ", ".join(f"flatten(collect_set({name})) AS {name}" for name in ("item_ids", "overlaps"))
+    hits = f"struct(max(longest_match) AS longest_match, {gathered})"
+    return union_all(stored).groupBy("document").agg(*named(hits=hits))
+
+
+def _broadcast_index(items: DataFrame, window: int) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window))
+
+
 def _index(items: pa.Table, window: int) -> dict:
     """The automaton and what screens text for it, as plain values that a worker can load without this package."""
     words = split_words(utf8(items["text"]), NOT_ALPHANUMERIC, fold_case=True)
@@ -102,8 +128,8 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first.astype(np.int64) << 32 | second
 
 
-def _scan(index: Broadcast, texts: pa.Array, earlier: pa.Array) -> dict:
-    """The findings in a slice of texts, merged with those for `earlier` parts of the benchmark."""
+def _scan(index: Broadcast, texts: pa.Array, earlier: pa.Array = pa.nulls(0)) -> dict:
+    """The findings in a slice of texts, merged with any hits for `earlier` parts of the benchmark."""
     automaton = SuffixAutomaton(**index.value["automaton"])
     texts = utf8(texts)
     words = split_words(texts, NOT_ALPHANUMERIC, fold_case=True)
