@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table
-from tillbook.llm.secret_scan import find_secrets
+from tillbook.llm.secret_scan import find_secrets, redact_secrets
 
 
 def made_up(label, length=32):
@@ -67,3 +67,16 @@ def test_ownership_separates_examples_from_leaks(spark):
     }
     verdicts = [(3, 3, "example"), (1, 7, "live"), (2, 2, "shared"), (1, 1, "placeholder")]
     assert found == {(f"secret={secret}", *verdict) for secret, verdict in zip(holders, verdicts)}
+
+
+def test_redaction_masks_leaks_and_leaves_their_names_and_copied_examples(spark):
+    leak, example = made_up("leak"), made_up("tutorial")
+    texts = [f"😀 token='{leak}' or {example}, {leak}", f"try {example}", example, "password: changeme", "", None]
+    found = find_secrets(documents(spark, texts), owner=F.col("doc_id"), repository=F.col("doc_id"))
+
+    def redacted(**options):
+        return [row["text"] for row in by_id(redact_secrets(found, **options))]
+
+    assert redacted() == [f"😀 token='[secret]' or {example}, [secret]", *texts[1:]]
+    assert redacted(verdicts=["example", "placeholder"], mask="*")[1:] == ["try *", "*", "password: *", "", None]
+    assert redacted(verdicts=[]) == texts

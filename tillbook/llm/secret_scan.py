@@ -11,7 +11,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import derive, first_that_applies, named
-from tillbook.llm.frames import DOCUMENT, annotate, attach
+from tillbook.llm.frames import DOCUMENT, annotate, attach, sql_text
+from tillbook.llm.spans import replaced
 from tillbook.operators.relational import join_skewed
 from tillbook.workspace import materialize_table
 
@@ -42,6 +43,10 @@ KINDS = GENERIC_KINDS | SPECIFIC_KINDS
 # A secret that this many owners have is taken for a published example.
 EXAMPLE_OWNERS = 3
 
+# The verdicts of secrets that may still open something, and what stands in their place once they are redacted.
+LEAKS = ("live", "shared")
+MASK = "[secret]"
+
 # Signs that a value was typed as a stand-in, and the entropy per character below which it is one anyway.
 _STAND_IN = re.compile("example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|xxxx|123456", re.I)
 _LEAST_ENTROPY = 2.5
@@ -89,6 +94,18 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     return attach(docs, derive(found, secrets="secrets.secret")).withColumn("secrets", F.nvl("secrets", F.array()))
 
 
+def redact_secrets(found: DataFrame, verdicts: Collection[str] = LEAKS, mask: str = MASK) -> DataFrame:
+    """Put `mask` in `text` in place of the secrets that `find_secrets` gave one of the `verdicts`.
+
+    The name that a secret is assigned to stays, and so by default do examples and placeholders, which tutorials
+    need. Overlapping secrets get one mask, and a null text stays null. `secrets` is dropped, as its spans have moved.
+    """
+    wanted = " OR ".join(["false", *(f"secret.verdict = {sql_text(verdict)}" for verdict in verdicts)])
+    span = "named_struct('start', secret.secret_start, 'end', secret.end)"
+    spans = f"transform(filter(secrets, secret -> {wanted}), secret -> {span})"
+    return derive(found, text=replaced("text", spans, mask)).drop("secrets")
+
+
 def _scan(texts: pa.Array) -> dict:
     """One pass of a linear-time matcher over all patterns picks out the few texts worth searching kind by kind."""
     suspect = pc.match_substring_regex(texts, "|".join(pattern for pattern, _ in KINDS.values())).to_pylist()
