@@ -33,7 +33,9 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-    )
+    ),
+    # Listing a few years of day folders on one machine takes less time than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
 
