@@ -57,3 +57,11 @@ def test_the_first_document_keeps_its_lines_and_emptied_documents_go(spark):
     texts = [*(f"{prose(9, seed)}\nAll rights reserved." for seed in range(4)), "All rights reserved.\n ", None]
     kept = by_id(drop_boilerplate(documents(spark, texts)))
     assert [row["text"] for row in kept] == [texts[0], prose(9, 1), prose(9, 2), prose(9, 3), None]
+
+
+def test_lines_share_a_template_however_their_tokens_are_spaced(spark):
+    gaps, blank = [" ", "  ", "\t", "\v", "\f", "\r", " \t "], " \t\v\f\r"
+    texts = [f"{gap}{gap.join('all rights are reserved'.split())}{gap}\n{blank}" for gap in gaps]
+    joined = "all\u00a0rights are reserved"
+    cleaned = by_id(remove_recurring_lines(documents(spark, [*texts, joined])))
+    assert [row["text"] for row in cleaned] == [blank] * len(gaps) + [joined]

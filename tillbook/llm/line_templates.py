@@ -20,6 +20,9 @@ from tillbook.workspace import materialize_table
 
 WILDCARD = "<*>"
 
+# What separates the tokens of a line, besides the space.
+_OTHER_BLANKS = "\t\v\f\r"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -87,9 +90,11 @@ def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = (
         docs.select("text", *named(document=DOCUMENT))
         .selectExpr("document", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(r"line RLIKE r'\S'")
+        .where(f"trim(LEADING ' {_OTHER_BLANKS}' FROM line) != ''")
     )
-    lines = derive(lines, line=r"trim(regexp_replace(line, r'\s(?:\s+|(?<! ))', ' '))")
+    # Few lines are spaced unevenly, and plain searches find those much faster than a pattern does.
+    uneven = " OR ".join(f"contains(line, '{blank}')" for blank in ("  ", *_OTHER_BLANKS))
+    lines = derive(lines, line=rf"trim(if({uneven}, regexp_replace(line, r'\s+', ' '), line))")
     lines = derive(lines, width="octet_length(line) - octet_length(replace(line, ' ')) + 1")
     leading = _masked(f"substring_index(line, ' ', {tree.leading_tokens})")
     return derive(lines, leaf=f"xxhash64(width, {leading})")
