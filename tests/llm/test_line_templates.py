@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, prose, words_of
+from tillbook.llm import line_templates
 from tillbook.llm.line_templates import drop_boilerplate, recurring_lines, remove_recurring_lines
 
 
@@ -15,15 +18,20 @@ def brute_force(texts):
     lines = [(text, line) for text in texts for line in (text or "").split("\n") if words_of(line)]
     parsed = [leaf_and_tokens(line) for _, line in lines]
     support = Counter((leaf, *field) for leaf, tokens in parsed for field in enumerate(tokens))
-    holders, templates = defaultdict(set), {}
+    holders, copies, templates = defaultdict(set), defaultdict(set), {}
     for (text, line), (leaf, tokens) in zip(lines, parsed):
         own = [support[(leaf, *field)] for field in enumerate(tokens)]
         cut = sorted(own, reverse=True)[(70 * len(own) + 99) // 100 - 1]
         templates[line] = tuple(token if count >= cut else "<*>" for token, count in zip(tokens, own))
         holders[templates[line]].add(text)
-    return [
-        text and "\n".join(line for line in text.split("\n") if len(holders[templates.get(line)]) < 5) for text in texts
-    ]
+        copies[tuple(words_of(line))].add(text)
+
+    def recurs(line):
+        template, words = templates.get(line, ()), tuple(words_of(line))
+        quorum = 2 if len(template) - template.count("<*>") >= 13 else 5
+        return len(holders[template]) >= quorum or (len(words) >= 13 and len(copies[words]) >= 2)
+
+    return [text and "\n".join(line for line in text.split("\n") if not recurs(line)) for text in texts]
 
 
 def test_cleaned_texts_match_brute_force(spark):
@@ -40,6 +48,38 @@ def test_cleaned_texts_match_brute_force(spark):
     assert [(row["n_lines"], row["n_dropped_lines"]) for row in cleaned[:2]] == [(0, 0), (0, 0)]
 
 
+@pytest.mark.parametrize("small_leaf_lines", [0, 8, 1000])
+def test_long_lines_match_brute_force_however_their_leaf_votes(spark, monkeypatch, small_leaf_lines):
+    monkeypatch.setattr(line_templates, "_SMALL_LEAF_LINES", small_leaf_lines)
+    draw = random.Random(2)
+
+    def line():
+        seed, edited = draw.randrange(200), draw.choice([0, 0.1, 0.4])
+        words = invented_words(8 + seed % 50, seed)
+        return "So the " + " ".join(draw.choice(["é", "7", "8"]) if draw.random() < edited else word for word in words)
+
+    texts = ["\n".join(line() for _ in range(3)) for _ in range(150)]
+    texts += texts[:10]
+    cleaned = by_id(remove_recurring_lines(documents(spark, texts)))
+    assert [row["text"] for row in cleaned] == brute_force(texts)
+    assert 0.1 < sum(row["n_dropped_lines"] for row in cleaned) / sum(row["n_lines"] for row in cleaned) < 0.9
+
+
+def test_a_long_line_recurs_from_two_different_texts(spark):
+    short, passages = prose(12, 1), f"{prose(13, 2)}\n{prose(51, 3)}"
+    rests = [f"{prose(60, seed)}\n{short}" for seed in (4, 5, 5, 5)]
+    docs = documents(spark, [f"{rest}\n{passages}" for rest in rests])
+    assert [row["text"] for row in by_id(remove_recurring_lines(docs))] == rests
+    assert [row["text"] for row in by_id(drop_boilerplate(docs))] == [f"{rests[0]}\n{passages}", *rests[1:]]
+
+
+def test_a_long_line_of_figures_recurs_from_two_texts_only_word_for_word(spark):
+    rows = ["Total " + " ".join(map(str, range(start, start + 60))) for start in (0, 0, 100)]
+    texts = [f"{prose(9, seed)}\n{row}" for seed, row in enumerate(rows)]
+    cleaned = by_id(remove_recurring_lines(documents(spark, texts)))
+    assert [row["text"] for row in cleaned] == [prose(9, 0), prose(9, 1), texts[2]]
+
+
 def test_words_and_numbers_that_vary_become_wildcards(spark):
     names, days = invented_words(12, 1), ["Monday", "Friday"] * 6
     bylines = [f"Posted by {name} on {day} in the news section, 1{len(name)} views" for name, day in zip(names, days)]

@@ -22,6 +22,9 @@ WILDCARD = "<*>"
 
 # What separates the tokens of a line, besides the space.
 _OTHER_BLANKS = "\t\v\f\r"
+# A leaf of at most so many lines votes within one row, which spares shuffling its tokens. The outcome is the same.
+_SMALL_LEAF_LINES = 32
+_N_DOCUMENTS = "count(DISTINCT document.text_hash)"
 
 
 @dataclass(frozen=True)
@@ -32,31 +35,49 @@ class TemplateTree:
     `shared_percent` of its tokens that most lines have in the same place, and any that are as common; the others
     become variable too. A template recurs if `min_documents` different texts have it. Exact copies count as one,
     since thinning them out is the work of document deduplication.
+
+    Only short lines coincide by chance. So two different texts are enough for a template with `passage_tokens` fixed
+    tokens or more, and for any line of that many tokens that both have word for word.
     """
 
     leading_tokens: int = 2
     shared_percent: int = 70
     min_documents: int = 5
+    passage_tokens: int = 13
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 1 or not 0 < self.shared_percent <= 100 or self.min_documents < 2:
             raise ValueError("needs a leading token, a percentage between 1 and 100, and at least two documents")
+        if self.passage_tokens < 1:
+            raise ValueError("a passage needs a token")
+
+    def quorum(self, n_tokens: str) -> str:
+        """SQL for the number of different texts that must share so many tokens."""
+        return f"if({n_tokens} >= {self.passage_tokens}, 2, {self.min_documents})"
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The lines of recurring templates: `document`, `line_no` from 0, `template`, `n_documents`, `first_document`."""
     lines = _lines(docs, tree)
-    n_documents = "count(DISTINCT document.text_hash)"
-    recurs = f"n_documents >= {tree.min_documents}"
-    busy_leaves = lines.groupBy("leaf").agg(*named(n_documents=n_documents)).where(recurs).select("leaf")
-    shaped = derive(lines.join(lookup_table(busy_leaves), "leaf"), shape=_masked("line"))
+    leaves = lines.groupBy("leaf", "width").agg(
+        *named(n_documents=_N_DOCUMENTS, small=f"count(*) <= {_SMALL_LEAF_LINES}")
+    )
+    busy_leaves = leaves.where(f"n_documents >= {tree.quorum('width')}").select("leaf", "small")
+    shaped = derive(lines.join(lookup_table(busy_leaves), "leaf"), shape=_masked("line"), line_id="xxhash64(line)")
     # A row of figures would be nothing but wildcards, and so match every other. It is compared as it stands.
     shaped = derive(shaped, shape=f"if(trim(replace(shape, '{WILDCARD}')) = '', line, shape)").drop("line")
     candidates = materialize_table(derive(shaped, shape_id="xxhash64(shape)"))
     templates = materialize_table(derive(_templates(candidates, tree), template_id="xxhash64(template)"))
-    matched = candidates.select("document", "line_no", "shape_id").join(templates, "shape_id")
-    counts = matched.groupBy("template_id").agg(*named(n_documents=n_documents, first_document="min(document)"))
-    return join_skewed(matched, counts.where(recurs), ["template_id"]).drop("shape_id", "template_id")
+    matched = candidates.select("document", "line_no", "line_id", "shape_id").join(templates, "shape_id")
+    holders = named(n_documents=_N_DOCUMENTS, first_document="min(document)")
+    counts = matched.groupBy("template_id", "n_fixed").agg(*holders)
+    recurring = materialize_table(counts.where(f"n_documents >= {tree.quorum('n_fixed')}").drop("n_fixed"))
+    # A long line whose template is mostly wildcards is still a passage where it is copied word for word.
+    loose = matched.where(f"width >= {tree.passage_tokens} AND n_fixed < {tree.passage_tokens}")
+    loose = join_skewed(loose, recurring.select("template_id"), ["template_id"], "anti")
+    copied = loose.groupBy("line_id").agg(*holders).where("n_documents >= 2")
+    found = join_skewed(matched, recurring, ["template_id"]).unionByName(join_skewed(loose, copied, ["line_id"]))
+    return found.select("document", "line_no", "template", "n_documents", "first_document")
 
 
 def remove_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
@@ -105,22 +126,40 @@ def _masked(tokens: str) -> str:
 
 
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each `shape_id` that has enough common tokens for one that might recur."""
-    shapes = candidates.groupBy("shape_id", "shape", "leaf", "width").count()
-    votes = shapes.selectExpr("*", "posexplode(split(shape, ' ')) AS (place, token)").selectExpr(
-        "shape_id", "width", "count", "place", "token", "xxhash64(leaf, place, token) AS field"
-    )
-    common = votes.groupBy("field").agg(*named(support="sum(count)")).where(f"support >= {tree.min_documents}")
+    """The `template`, `width` and `n_fixed` tokens of each `shape_id` that has enough common tokens to recur."""
+    shapes = candidates.groupBy("shape_id", "shape", "leaf", "width", "small").count()
+    voted = _vote_by_leaf(shapes.where("small"), tree).unionByName(_vote_by_field(shapes.where("NOT small"), tree))
     needed = f"int(({tree.shared_percent}L * width + 99) div 100)"
-    ranked = (
-        join_skewed(votes.drop("count"), common, ["field"])
-        .groupBy("shape_id", "width")
-        .agg(*named(tokens="sort_array(collect_list(struct(support, place, token)), false)"))
-        .where(f"size(tokens) >= {needed}")
-    )
+    ranked = derive(voted.where(f"size(tokens) >= {needed}"), tokens="sort_array(tokens, false)")
     constants = f"filter(tokens, token -> token.support >= tokens[{needed} - 1].support)"
     placed = derive(ranked, fixed=f"sort_array(transform({constants}, token -> struct(token.place, token.token)))")
     skipped = "token.place - if(number = 0, 0, fixed[number - 1].place + 1)"
     spelled = f"array_join(transform(fixed, (token, number) -> repeat('{WILDCARD} ', {skipped}) || token.token), ' ')"
     trailing = f"repeat(' {WILDCARD}', width - 1 - element_at(fixed, -1).place)"
-    return placed.select("shape_id", *named(template=f"{spelled} || {trailing}"))
+    n_fixed = f"size(array_remove(fixed.token, '{WILDCARD}'))"
+    return placed.select("shape_id", "width", *named(template=f"{spelled} || {trailing}", n_fixed=n_fixed))
+
+
+def _vote_by_field(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The common `tokens` of each `shape_id`, with `support` and `place`. A leaf is spread over all tasks."""
+    votes = shapes.selectExpr("*", "posexplode(split(shape, ' ')) AS (place, token)").selectExpr(
+        "shape_id", "width", "count", "place", "token", "xxhash64(leaf, place, token) AS field"
+    )
+    supports = votes.groupBy("field", "width").agg(*named(support="sum(count)"))
+    common = supports.where(f"support >= {tree.quorum('width')}").drop("width")
+    return (
+        join_skewed(votes.drop("count"), common, ["field"])
+        .groupBy("shape_id", "width")
+        .agg(*named(tokens="collect_list(struct(support, place, token))"))
+    )
+
+
+def _vote_by_leaf(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The same as `_vote_by_field`, with all shapes of a leaf in one row."""
+    leaves = shapes.groupBy("leaf", "width").agg(*named(own="collect_list(struct(shape_id, count, shape))"))
+    peers = "transform(own, one -> struct(one.shape_id, one.count, split(one.shape, ' ') AS tokens))"
+    support = "aggregate(peers, 0L, (votes, peer) -> if(peer.tokens[place] = token, votes + peer.count, votes))"
+    tokens = f"transform(one.tokens, (token, place) -> struct({support} AS support, place AS place, token AS token))"
+    common = f"filter({tokens}, token -> token.support >= {tree.quorum('width')})"
+    voted = f"transform(peers, one -> struct(one.shape_id, {common} AS tokens))"
+    return leaves.selectExpr("width", f"inline(transform(array({peers}), peers -> {voted})[0])")
