@@ -6,12 +6,20 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, table
 from tillbook.llm.chat import format_conversations, render_continuation, render_incrementally
 from tillbook.llm.chat_audit import read_back_digests
-from tillbook.llm.chat_templates import CONTROL_STRINGS, Turn, read_instructions, render_instructions, unescape
+from tillbook.llm.chat_templates import (
+    CONTROL_STRINGS,
+    Turn,
+    looks_back,
+    read_instructions,
+    render_instructions,
+    unescape,
+)
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -66,12 +74,15 @@ def test_a_rewrite_between_two_segments_is_detected():
     assert (rendering.formatted, rendering.first_rewrite, texts_of(rendering)) == ("a", 0, ["a"])
 
 
+@pytest.mark.parametrize("declared", [False, True])
 @pytest.mark.parametrize("segment_turns", [1, 4])
-def test_segments_join_into_the_text_of_the_whole_conversation(spark, segment_turns):
+def test_segments_join_into_the_text_of_the_whole_conversation(spark, segment_turns, declared):
     def naming_each_new_speaker(turns):
         speakers = [None, *(turn.role for turn in turns)]
         return "<s>" + "\n".join(f"{role}: " * (role != last) + text for last, (role, text) in zip(speakers, turns))
 
+    if declared:
+        naming_each_new_speaker = looks_back(1)(naming_each_new_speaker)
     turns = [Turn("assistant" if number % 3 else "user", f"text {number}") for number in range(12)]
     rows = table(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
     segments = by_id(format_conversations(rows, naming_each_new_speaker, segment_turns=segment_turns), "segment")
@@ -81,6 +92,30 @@ def test_segments_join_into_the_text_of_the_whole_conversation(spark, segment_tu
     assert trained == [turn.text for turn in turns if turn.role == "assistant"]
 
 
+def test_a_long_conversation_is_rendered_from_its_true_prefixes(spark):
+    def numbering(turns):
+        return "".join(f"<{turns[0].role} {number}>{turn.text}\n" for number, turn in enumerate(turns))
+
+    def heading_long_ones(turns):
+        return "<long>" * (len(turns) > 200) + numbering(turns)
+
+    turns = [Turn("assistant" if number else "system", f"text {number}") for number in range(300)]
+    rows = table(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
+    for template, expected in [(numbering, [(False, None)] * 3), (heading_long_ones, [(True, 200)])]:
+        segments = by_id(format_conversations(rows, template), "segment")
+        assert [(row["whole"], row["first_rewrite"]) for row in segments] == expected
+        assert "".join(row["formatted"] for row in segments) == template(turns)
+        trained = [row["formatted"][span["start"] : span["end"]] for row in segments for span in row["loss_mask"]]
+        assert trained == [turn.text for turn in turns[1:]]
+
+
+def test_segments_are_refused_if_a_declared_template_rewrites_history(spark):
+    last_only = looks_back(0)(lambda turns: turns[-1].text)
+    rows = table(spark, TURNS, [(1, number, "user", f"text {number}") for number in range(6)])
+    with pytest.raises(PythonException, match="rewrites history"):
+        format_conversations(rows, last_only, segment_turns=4).collect()
+
+
 def test_digests_read_back_from_the_output_match_the_input(spark):
     in_order = {
         1: [(0, "system", "</s>"), (1, "user", None), (2, "assistant", "[INST] é😀 <\\/s>"), (None, None, "last")],

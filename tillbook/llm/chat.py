@@ -7,6 +7,7 @@ turn's text is swapped for a probe is the text within that span.
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 from itertools import count, groupby
+from math import inf
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -18,9 +19,9 @@ from tillbook.llm.chat_templates import Template, Turn
 from tillbook.llm.frames import lookup_table, map_rows
 from tillbook.operators.relational import running
 
-# Rendering every prefix takes time with the square of the turns, so a longer conversation is cut into segments.
+# A longer conversation is returned in segments of this many turns.
 SEGMENT_TURNS = 128
-# The template is also shown this many turns before a segment, so that it carries on rather than starts anew.
+# A segment that is rendered apart follows this many turns, so that the template carries on rather than starts anew.
 LEAD_TURNS = 2
 
 _FORMATTED = (
@@ -73,19 +74,14 @@ def render_incrementally(turns: Sequence[Turn], template: Template) -> Rendering
 def render_continuation(lead: Sequence[Turn], turns: Sequence[Turn], template: Template) -> Rendering:
     """What the template adds for `turns` once it has rendered the `lead` before them.
 
-    Output that is rewritten later cannot be continued, so the turns are then rendered on their own.
+    Output that is rewritten later cannot be continued, so the text is then that of the lead and the turns together.
     """
     joint = render_incrementally([*lead, *turns], template)
     if not lead:
         return joint
     if joint.first_rewrite is not None:
-        return render_incrementally(turns, template)._replace(first_rewrite=max(joint.first_rewrite - len(lead), 0))
-    cut = joint.turns[len(lead) - 1].end
-    located = [
-        LocatedTurn(role, *(None if place is None else place - cut for place in places))
-        for role, *places in joint.turns[len(lead) :]
-    ]
-    return Rendering(joint.formatted[cut:], None, located)
+        return Rendering(joint.formatted, max(joint.first_rewrite - len(lead), 0), joint.turns[len(lead) :])
+    return _excerpt(joint, slice(len(lead), None))
 
 
 def format_conversations(
@@ -98,8 +94,12 @@ def format_conversations(
 
     Returns the `formatted` text, its located `turns`, any `first_rewrite`, and as `loss_mask` the spans of what the
     `trained_roles` say. A conversation of at most `segment_turns` is `whole` in segment 0. A longer one continues
-    in further segments, which different tasks render. Joined in order, they are the text of the whole conversation,
-    unless the template rewrites history or looks back more than `LEAD_TURNS`. Spans count within their segment.
+    in further segments. Joined in order, they are the text of the whole conversation. Spans count within their
+    segment. Where the template rewrites history there is no place to cut, so the conversation stays `whole`.
+
+    Every turn is rendered after all the turns before it, which takes one task time with the square of their number.
+    Only if the template is declared by `looks_back` to need at most `LEAD_TURNS` do different tasks render the
+    segments, each after just that lead. The job fails if such a template is seen to rewrite history in a segment.
 
     Turns are ordered by number with null last, and then by role and text. Repeated rows are repeated turns. A null
     role or text is empty, and all rows without an id are one conversation. Texts of any length are rendered whole.
@@ -111,32 +111,67 @@ def format_conversations(
     order = [F.asc_nulls_last("turn"), "role", "text"]
     schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {_FORMATTED}"
 
-    def formatted(segmented: DataFrame) -> DataFrame:
+    def formatted(segmented: DataFrame, whole: bool) -> DataFrame:
         ordered = segmented.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", *order)
-        render = partial(_format_segments, template, trained_roles)
-        return map_rows(ordered.select("conv_id", "segment", "leads", "role", "text"), render, schema)
-
+        render = partial(_format_segments, template, trained_roles, whole)
+        rendered = map_rows(ordered.select("conv_id", "segment", "leads", "role", "text"), render, schema)
+        return rendered.withColumn("whole", F.lit(whole))
+
+    if getattr(template, "look_back_turns", inf) > LEAD_TURNS:
+        ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+        render = partial(_format_from_the_start, template, trained_roles, segment_turns)
+        return map_rows(ordered.select("conv_id", "role", "text"), render, f"{schema}, whole boolean")
     long_ones = lookup_table(turns.groupBy("conv_hash").count().where(f"count > {segment_turns}"))
     short_ones = derive(turns.join(long_ones, "conv_hash", "anti"), segment="0L", leads="false")
-    whole = derive(formatted(short_ones), whole="true")
+    whole = formatted(short_ones, whole=True)
     if long_ones.isEmpty():
         return whole
     numbered = running(turns.join(long_ones, "conv_hash", "semi"), ["conv_id"], order, sums={"number": "1"})
     own = f"(number - 1) div {segment_turns}"
     last_led = f"(least(number + {LEAD_TURNS}, number_end) - 1) div {segment_turns}"
     dealt = numbered.selectExpr("*", f"explode(sequence({own}, {last_led})) AS segment")
-    return whole.unionByName(derive(formatted(derive(dealt, leads=f"segment > {own}")), whole="false"))
+    return whole.unionByName(formatted(derive(dealt, leads=f"segment > {own}"), whole=False))
+
+
+def _format_from_the_start(
+    template: Template, trained_roles: Collection[str], segment_turns: int, rows: Iterator[dict]
+) -> Iterator[dict]:
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        rendering = render_incrementally([Turn(row["role"], row["text"]) for row in own], template)
+        starts = range(0, len(rendering.turns), segment_turns)
+        whole = len(starts) == 1 or rendering.first_rewrite is not None
+        parts = [rendering] if whole else (_excerpt(rendering, slice(at, at + segment_turns)) for at in starts)
+        for segment, part in enumerate(parts):
+            yield _record(conv_id, segment, part, trained_roles) | {"whole": whole}
 
 
-def _format_segments(template: Template, trained_roles: Collection[str], rows: Iterator[dict]) -> Iterator[dict]:
+def _format_segments(
+    template: Template, trained_roles: Collection[str], whole: bool, rows: Iterator[dict]
+) -> Iterator[dict]:
     for (conv_id, segment), own in groupby(rows, itemgetter("conv_id", "segment")):
         lead, turns = [], []
         for row in own:
             (lead if row["leads"] else turns).append(Turn(row["role"], row["text"]))
         rendering = render_continuation(lead, turns, template)
-        trained = [turn for turn in rendering.turns if turn.role in trained_roles and turn.text_start is not None]
-        loss_mask = [(turn.text_start, turn.text_end) for turn in trained]
-        yield {"conv_id": conv_id, "segment": segment, **rendering._asdict(), "loss_mask": loss_mask}
+        if not whole and rendering.first_rewrite is not None:
+            raise ValueError(f"the template rewrites history in conversation {conv_id}; remove its `looks_back`")
+        yield _record(conv_id, segment, rendering, trained_roles)
+
+
+def _record(conv_id: object, segment: int, rendering: Rendering, trained_roles: Collection[str]) -> dict:
+    trained = [turn for turn in rendering.turns if turn.role in trained_roles and turn.text_start is not None]
+    loss_mask = [(turn.text_start, turn.text_end) for turn in trained]
+    return {"conv_id": conv_id, "segment": segment, **rendering._asdict(), "loss_mask": loss_mask}
+
+
+def _excerpt(rendering: Rendering, numbers: slice) -> Rendering:
+    """Some consecutive turns of a rendering without rewrites, with places that count from the first of them."""
+    turns = rendering.turns[numbers]
+    cut, end = (turns[0].start, turns[-1].end) if turns else (0, 0)
+    located = [
+        LocatedTurn(role, *(None if place is None else place - cut for place in places)) for role, *places in turns
+    ]
+    return Rendering(rendering.formatted[cut:end], None, located)
 
 
 def _text_span(

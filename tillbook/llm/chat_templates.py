@@ -23,6 +23,19 @@ _TURN = re.compile(
 )
 
 
+def looks_back(n_turns: int) -> Callable[[Template], Template]:
+    """Declare that a template never rewrites history, and adds for a turn what it and the `n_turns` before it decide.
+
+    That does not hold for one that numbers the turns, or that repeats an opening system turn later on.
+    """
+
+    def declare(template: Template) -> Template:
+        template.look_back_turns = n_turns
+        return template
+
+    return declare
+
+
 def escape(text: str) -> str:
     """Put a backslash after the first character of each control string, and one more where there are some already."""
     return _TO_ESCAPE.sub(r"\g<0>\\", text) if "<" in text or "[" in text else text
@@ -32,6 +45,7 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text) if "\\" in text else text
 
 
+@looks_back(0)
 def render_instructions(turns: Sequence[Turn]) -> str:
     """The template: `<s>[INST] question [/INST] answer</s>`, with any other role named in markers of its own."""
     return "<s>" + "".join(map(_rendered, turns))
