@@ -1,6 +1,8 @@
 """Live tables end up as their SQL definitions say, whatever the order of arrival, the batches and the stops."""
 
 import random
+from datetime import date
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -16,6 +18,7 @@ from tillbook.plans.books import Books
 from tillbook.queries import live
 from tillbook.schemas import BILL_TABLES, INPUT_TABLES
 from tillbook.sinks.folders import Folder
+from tillbook.sinks.store import Store
 from tillbook.sources.feeds import Feeds
 from tillbook.streaming import bills, exports, orders, shipping
 from tillbook.streaming.changes import ChangeLog
@@ -147,6 +150,21 @@ def test_settlement_match(arrivals, store, run_with_a_stop, roughened):
     assert_same(bills.read_settlement_matches(store), defined("stream_settlement_match", roughened))
 
 
+def test_state_stays_off_the_heap_in_a_session_that_chose_no_state_store(spark, tmp_path):
+    provider, plain = "spark.sql.streaming.stateStore.providerClass", spark.newSession()
+    plain.conf.unset(provider)
+    paid = {"sub_trade_id": "1", "payment_id": "P", "paid_time": "2024-10-19 09:00:00"}
+    lines = [("1", "99999999999999.9999", "2024-10-19"), ("1", "-0.0001", "2024-11-03"), ("1", 5, "2024-11-04")]
+    feeds = Feeds(plain, write_tables(tmp_path / "shop", sub_orders=[paid], settlements=lines))
+    store = Store(plain, str(tmp_path / "store"))
+    query = bills.follow_settlements(*map(feeds.stream, ("sub_orders", "settlements")), store)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert plain.conf.get(provider, None) is None
+    expected = ("1", date(2024, 10, 19), 2, Decimal("99999999999999.9998"), "settled")
+    assert_same(bills.read_settlement_matches(store), [expected])
+
+
 def test_waybill_postage(spark, arrivals, store, run_with_a_stop, books, roughened):
     def start():
         folder = f"{arrivals.feeds.folder}/costed.parquet"

@@ -59,6 +59,7 @@ def follow_settlements(
     Spark keeps one row of state per sub-order and block of days. It says on which of those days the sub-order was
     paid, and has for each of them the lines that would settle a payment. Repeated rows thus take no room, and a
     batch touches only the state of its own sub-orders. A row without an id tracks the latest bill of all.
+    Amounts are added as whole ten-thousandths, which take a quarter of the room of decimal sums.
     """
     block_days = SETTLEMENT_DAYS + 1
 
@@ -69,17 +70,17 @@ def follow_settlements(
         "sub_trade_id", *named(paid_on=f"date({parse_time('paid_time')})")
     )
     reachable = f"array_distinct(array({block_of('bill_date')}, {block_of(f'bill_date - {SETTLEMENT_DAYS}')}))"
-    lines = derive(settlements.dropna(), block=f"explode({reachable})")
+    lines = derive(settlements.dropna(), units="bigint(settle_amount * 10000)", block=f"explode({reachable})")
     events = union_all([derive(payments.dropna(), block=block_of("paid_on")), lines, settlements.select("bill_date")])
     settling = [
-        f"if(bill_date BETWEEN block + {day} AND block + {day + SETTLEMENT_DAYS}, settle_amount, NULL)"
+        f"if(bill_date BETWEEN block + {day} AND block + {day + SETTLEMENT_DAYS}, units, NULL)"
         for day in range(block_days)
     ]
     blocks = events.groupBy("sub_trade_id", "block").agg(
         *named(
             paid_days="bit_or(shiftleft(1, datediff(paid_on, block)))",
             line_counts=f"array({', '.join(f'count({amount})' for amount in settling)})",
-            amounts=f"array({', '.join(money(f'sum({amount})') for amount in settling)})",
+            amounts=f"array({', '.join(f'sum({amount})' for amount in settling)})",
             latest_bill="max(bill_date)",
         )
     )
@@ -88,7 +89,7 @@ def follow_settlements(
         days.where("bit_get(paid_days, day) = 1 OR (sub_trade_id IS NULL AND day = 0)"),
         paid_date="block + day",
         line_count="line_counts[day]",
-        settle_amount="amounts[day]",
+        settle_amount=money("amounts[day] * 0.0001"),
     )
     return _MATCHES.follow(matches, store, every)
 

@@ -1,15 +1,20 @@
 """Publishing a stream's batches to a store, each exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.session import STATE_SETTINGS
 from tillbook.sinks.store import Release, Store
 from tillbook.tasks import SHUFFLE_PARTITIONS, fixed_width
 
 CHECKPOINTS = "checkpoints"
 
+# A query copies the settings of the session as it starts, so two must not change them at once.
+_STARTING = Lock()
+
 Publisher = Callable[[Release, DataFrame], object]
 
 
@@ -38,14 +43,18 @@ def follow(stream: DataFrame, store: Store, name: str, publish: Publisher, every
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
     """Start `writer` with its checkpoint beside the tables that it belongs to.
 
-    A query keeps the number of state partitions that it first starts with, so that is not left to Spark's default.
+    A query keeps the state store and the number of state partitions that it first starts with, so neither is left to
+    Spark's default, which holds all state on the executors' heaps. What the session sets itself is respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     settings = store.spark.conf
-    configured = settings.get(SHUFFLE_PARTITIONS, None)
-    settings.set(SHUFFLE_PARTITIONS, fixed_width(store.spark))
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder.location}/{CHECKPOINTS}/{name}")
-    finally:
-        if configured is None:
-            settings.unset(SHUFFLE_PARTITIONS)
+    with _STARTING:
+        wanted = STATE_SETTINGS | {SHUFFLE_PARTITIONS: fixed_width(store.spark)}
+        unset = [setting for setting in wanted if settings.get(setting, None) is None]
+        try:
+            for setting in unset:
+                settings.set(setting, wanted[setting])
+            return writer.trigger(**trigger).start(checkpointLocation=f"{store.folder.location}/{CHECKPOINTS}/{name}")
+        finally:
+            for setting in unset:
+                settings.unset(setting)
