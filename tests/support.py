@@ -122,6 +122,19 @@ def amounts(*values) -> tuple:
     return tuple(Decimal(str(value)) if isinstance(value, float) else value for value in values)
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes the shuffles of `job` write."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def start_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
     """Run named queries side by side. Each future gives an Arrow table."""
 

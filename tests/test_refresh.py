@@ -1,5 +1,6 @@
 """Stored tables after later exports, against rebuilding them from everything."""
 
+import random
 from datetime import date, datetime
 
 import pyarrow.compute as pc
@@ -15,6 +16,7 @@ from tests.support import (
     frame,
     grouped,
     read_table,
+    shuffled_bytes,
     write_tables,
 )
 from tillbook.operators.catalog import read_prices
@@ -28,6 +30,11 @@ from tillbook.sources.feeds import Feeds
 SAVED_PRICES = {"export_id": "bigint", "exported_at": "timestamp_ntz", **INPUT_TABLES["price_rows"]}
 
 
+def bulky_order(size: int) -> dict:
+    """An order whose payment id, made up for the tests, is so long that any shuffle of the row shows."""
+    return shop.line("S90", "T90", "21 09:00", waybill="WB90") | {"payment_id": random.Random(1).randbytes(size).hex()}
+
+
 def test_order_exports_may_be_applied_in_any_order_and_twice(spark, roughened, store):
     feeds = Feeds(spark, roughened)
     later = feeds["order_reexports"]
@@ -75,6 +82,18 @@ def test_a_refresh_moves_postage_and_leaves_other_days_untouched(spark, tmp_path
     assert store.parts(tables.DETAIL) == parts
 
 
+def test_a_refresh_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path, store):
+    data, bulky = shop.tables(), bulky_order(1_000_000)
+    data["sub_orders"].append(bulky)
+    newcomer = shop.line("S13", "T13", "21 10:00", waybill="WB13", exported_at="2024-10-24")
+    feeds = Feeds(spark, write_tables(tmp_path / "shop", **data, order_reexports=[newcomer]))
+    with store.release() as release:
+        release.replace(tables.DETAIL, Books(feeds).detail)
+    assert 0 < shuffled_bytes(spark, lambda: refresh.refresh_detail(store, feeds)) < 1_000_000
+    day = {row.sub_trade_id: row.payment_id for row in store.read(tables.DETAIL, ["2024-10-21"]).collect()}
+    assert "S13" in day and day["S90"] == bulky["payment_id"]
+
+
 def test_refreshing_export_by_export_ends_as_refreshing_once(spark, roughened, store):
     feeds = Feeds(spark, roughened)
     with store.release() as release:

@@ -77,7 +77,8 @@ def postage_bearers(rows: DataFrame) -> DataFrame:
         "express_no", *named(recency=RECENCY, unshipped=measures.REFUNDED_UNSHIPPED)
     )
     holders = parcels.where("NOT unshipped").groupBy("express_no").agg(*named(holder="max(recency)"))
-    unshipped = join_skewed(parcels.where("unshipped"), holders, ["express_no"], "left")
+    contested = holders.join(parcels.where("unshipped").select("express_no").distinct(), "express_no")
+    unshipped = join_skewed(parcels.where("unshipped"), contested, ["express_no"], "left")
     ahead = unshipped.where("holder IS NULL OR recency > holder")
     return holders.select("holder.sub_trade_id").union(ahead.select("recency.sub_trade_id"))
 
@@ -95,7 +96,8 @@ def factory_payments(costed: DataFrame, refunded: DataFrame, fake_orders: DataFr
     then be joined where they lie. In return the keys of `costed` and the successful refunds in `refunded` are
     read several times: store both as tables first.
     """
-    posted = allocate_postage(costed.join(refunded, "sub_trade_id", "left"))
+    # Every costed row has an id. Saying so lets all readers of this join share one shuffle of the keys.
+    posted = allocate_postage(costed.where("sub_trade_id IS NOT NULL").join(refunded, "sub_trade_id", "left"))
     flagged = _mark(posted, fake_sub_orders(costed, fake_orders), "fake_trade")
     return derive(flagged, fac_payment=measures.FACTORY_PAYMENT, on_road=measures.ON_ROAD)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.functions.money import money
 from tillbook.operators.relational import join_skewed, repeated_keys, running, union_all
+from tillbook.operators.sieve import Sieve, split_repeated
 from tillbook.schemas import DETAIL, SUB_ORDERS
 from tillbook.tasks import fixed_width
 from tillbook.workspace import materialize_table
@@ -21,14 +22,18 @@ def as_oldest_export(orders: DataFrame) -> DataFrame:
 
 
 def sightings(exports: DataFrame) -> DataFrame:
-    """One row per sub-order and export. It is `agreed` unless the export shows the sub-order in different ways."""
-    return (
-        exports.where("sub_trade_id IS NOT NULL")
-        .selectExpr("sub_trade_id", "exported_at", f"{_ORDER_VALUES} AS row_values")
+    """One row per sub-order and export. It is `agreed` unless the export shows the sub-order in different ways.
+
+    Only the rows of sub-orders that an export repeats are brought together and compared.
+    """
+    several, single = split_repeated(exports.where("sub_trade_id IS NOT NULL"), "sub_trade_id", "exported_at")
+    compared = materialize_table(
+        several.selectExpr("sub_trade_id", "exported_at", f"{_ORDER_VALUES} AS row_values")
         .groupBy("sub_trade_id", "exported_at")
         .agg(*named(shown="min(row_values)", agreed="min(row_values) = max(row_values)"))
         .select("sub_trade_id", "shown.*", "exported_at", "agreed")
     )
+    return compared.union(derive(single, agreed="true").select(compared.columns))
 
 
 def faulty_export_rows(exports: DataFrame, seen: DataFrame) -> DataFrame:
@@ -87,8 +92,8 @@ def rows_that_merging_settles(orders: DataFrame) -> DataFrame:
 
 def orders_touched_by(changes: DataFrame, exports: DataFrame) -> DataFrame:
     """The `trade_id` of every order that the `changes` name, or under which any export has one of their sub-orders."""
-    ids = materialize_table(changes.select("sub_trade_id").distinct())
-    holders = join_skewed(exports.select("trade_id", "sub_trade_id"), ids, ["sub_trade_id"], "left_semi")
+    ids = Sieve(materialize_table(changes.select("sub_trade_id").distinct()))
+    holders = ids.matching(exports.select("trade_id", "sub_trade_id"))
     return holders.select("trade_id").union(changes.select("trade_id")).where("trade_id IS NOT NULL").distinct()
 
 

@@ -9,10 +9,11 @@ from tillbook.operators import catalog, revisions
 from tillbook.operators.ledger import LEDGER_ORDER, postage_bearers
 from tillbook.operators.orders import paid_orders, screen_orders
 from tillbook.operators.relational import join_skewed, union_all
+from tillbook.operators.sieve import Sieve
 from tillbook.plans import tables
 from tillbook.plans.archive import read_detail
 from tillbook.plans.books import Books
-from tillbook.schemas import CATALOG, INPUT_TABLES, MONEY, PAID_ORDERS, ddl
+from tillbook.schemas import BILL_TABLES, CATALOG, INPUT_TABLES, MONEY, PAID_ORDERS, ddl
 from tillbook.sinks.store import Release, Store, Table
 from tillbook.sources.feeds import Feeds
 from tillbook.tasks import concurrently
@@ -75,7 +76,8 @@ def refresh_detail(store: Store, feeds: Feeds) -> DataFrame:
 
     Exports that an earlier refresh applied are passed over, unless they have gained rows or another job has
     replaced the detail since. Only two kinds of rows are worked out again: those of the orders that the new exports
-    touch, and their rivals for a waybill's postage. Days on which nothing differs are not written again.
+    touch, and their rivals for a waybill's postage. Days on which nothing differs are not written again, and on the
+    others the unchanged rows are copied without a shuffle.
     """
     orders, reexports, stored = feeds["sub_orders"], feeds["order_reexports"], read_detail(store)
     received = materialize_table(revisions.export_fingerprints(reexports))
@@ -84,22 +86,22 @@ def refresh_detail(store: Store, feeds: Feeds) -> DataFrame:
         unapplied = reexports.join(received.subtract(store.read(APPLIED_EXPORTS)), "exported_at", "left_semi")
     else:
         unapplied = union_all([reexports, revisions.rows_that_merging_settles(orders)])
-    touched = materialize_table(revisions.orders_touched_by(unapplied, union_all([orders, reexports])))
-    stale, fresh = concurrently(
+    touched = Sieve(materialize_table(revisions.orders_touched_by(unapplied, union_all([orders, reexports]))))
+    (stale, untouched), fresh = concurrently(
         store.spark,
-        lambda: materialize(join_skewed(stored, touched, ["trade_id"], "left_semi")),
-        lambda: materialize(_paid_after_merge(orders, reexports, touched)),
+        lambda: touched.split(stored),
+        lambda: materialize_table(_paid_after_merge(orders, reexports, touched)),
     )
-    rivals = materialize(_postage_rivals(stored, touched, union_all([stale, fresh])))
-    new = Books(feeds, paid=fresh.unionByName(rivals.selectExpr(*PAID_ORDERS))).detail
+    rivals = materialize_table(_postage_rivals(stored, untouched, union_all([stale, fresh])))
+    new = _detail_of(fresh.unionByName(rivals.selectExpr(*PAID_ORDERS)), feeds)
 
-    differences = materialize(revisions.detail_differences(stale.unionByName(rivals), new))
+    differences = materialize_table(revisions.detail_differences(stale.unionByName(rivals), new))
     days = _days(differences.selectExpr("explode(array_compact(array(old.order_date, new.order_date)))"))
     with store.release(_LAST_REFRESH) as release:
         release.replace(APPLIED_EXPORTS, received)
-        unchanged = release.read(tables.DETAIL, days).join(differences, "sub_trade_id", "left_anti")
+        _, unchanged = Sieve(differences.select("sub_trade_id")).split(release.read(tables.DETAIL, days))
         rewritten = differences.where("new IS NOT NULL").select("new.*")
-        release.replace(tables.DETAIL, unchanged.unionByName(rewritten), days)
+        release.replace(tables.DETAIL, rewritten, days, carried=unchanged)
         release.replace(DETAIL_CHANGES, revisions.figure_changes(differences))
     return store.read(DETAIL_CHANGES)
 
@@ -147,22 +149,27 @@ def merge_settlement_exports(store: Store, exports: DataFrame, export_column: st
 def _paid_after_merge(orders: DataFrame, reexports: DataFrame, touched: DataFrame) -> DataFrame:
     """The valid, paid sub-orders of the `touched` orders, once the re-exports are merged in."""
     exports = revisions.as_oldest_export(orders).unionByName(reexports)
-    ids = join_skewed(exports.select("trade_id", "sub_trade_id"), touched, ["trade_id"], "left_semi").drop("trade_id")
-    seen = revisions.sightings(join_skewed(exports, materialize_table(ids.distinct()), ["sub_trade_id"], "left_semi"))
-    merged = join_skewed(revisions.newest_rows(seen.where("agreed")), touched, ["trade_id"], "left_semi")
-    return paid_orders(screen_orders(materialize(merged)))
+    ids = Sieve(touched.candidates(exports).select("sub_trade_id"))
+    seen = revisions.sightings(ids.candidates(exports))
+    merged, _ = touched.split(materialize_table(revisions.newest_rows(seen.where("agreed"))))
+    return paid_orders(screen_orders(merged))
 
 
-def _postage_rivals(stored: DataFrame, touched: DataFrame, moving: DataFrame) -> DataFrame:
-    """The stored rows of other orders that would bear the postage of a `moving` row's waybill if left alone on it.
+def _postage_rivals(stored: DataFrame, untouched: DataFrame, moving: DataFrame) -> DataFrame:
+    """The `untouched` stored rows that would bear the postage of a `moving` row's waybill if left alone on it.
 
     The rows behind them bear none, before the merge or after, however many share the waybill.
     """
-    waybills = materialize_table(moving.where(HAS_WAYBILL).select("express_no").distinct())
-    keys = stored.select("trade_id", "express_no", "shipping_status", *LEDGER_ORDER)
-    sharing = join_skewed(keys, waybills, ["express_no"], "left_semi")
-    bearers = postage_bearers(materialize(join_skewed(sharing, touched, ["trade_id"], "left_anti")))
-    return stored.join(materialize_table(bearers), "sub_trade_id", "left_semi")
+    waybills = Sieve(materialize_table(moving.where(HAS_WAYBILL).select("express_no").distinct()))
+    sharing = waybills.matching(untouched.select("express_no", "shipping_status", *LEDGER_ORDER))
+    return Sieve(materialize_table(postage_bearers(materialize_table(sharing)))).matching(stored)
+
+
+def _detail_of(paid: DataFrame, feeds: Feeds) -> DataFrame:
+    """The detail of some `paid` sub-orders, without adding up the bills and refunds of all the others."""
+    ids = Sieve(paid.select("sub_trade_id"))
+    relevant = {name: ids.candidates(feeds[name]) for name in (*BILL_TABLES, "refunds")}
+    return Books(feeds.replacing(**relevant), paid=paid).detail
 
 
 def _add_new(release: Release, table: Table, rows: DataFrame) -> None:

@@ -9,7 +9,7 @@ from tillbook.sinks.store import Table
 _BY_PERIOD = ("period",)
 
 LEDGER = Table("ledger", order_by=LEDGER_ORDER, descending=True)
-DETAIL = Table("detail", ddl(DETAIL_COLUMNS), partition_by=("order_date",))
+DETAIL = Table("detail", ddl(DETAIL_COLUMNS), partition_by=("order_date",), options={"compression": "zstd"})
 DONE_BUT_UNSHIPPED = Table("done_but_unshipped")
 
 PAYABLES_BY_SKU = Table(

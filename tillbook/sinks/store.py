@@ -143,17 +143,24 @@ class Release:
         self._writers = writers
         self._writing: dict[str, Future] = {}
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Replace the whole table, or only `partitions`. Those for which `rows` has nothing become empty."""
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, carried: DataFrame | None = None
+    ) -> None:
+        """Replace the whole table, or only `partitions`. Those for which `rows` has nothing become empty.
+
+        Rows that are `carried` over from a table without `order_by` already lie by partition. They are written beside
+        `rows` by the tasks that read them, in files of their own.
+        """
         others = [] if partitions is None else [part for part in self.parts(table) if _value(part) not in partitions]
-        self._start_writing(table, rows, {"parts": others}, partitions)
+        arranged = _arranged(rows, table) if carried is None else carried.unionByName(_arranged(rows, table))
+        self._start_writing(table, arranged, {"parts": others}, partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add `rows` to the table, leaving what it holds as it is."""
         entry = self._entry(table.name) or {"parts": []}
         if entry["parts"] and table.name not in self._writing:
             entry = {"parts": [], "earlier": self.number - 1}
-        self._start_writing(table, rows, entry, None)
+        self._start_writing(table, _arranged(rows, table), entry, None)
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables or table.name in self._writing
@@ -185,7 +192,7 @@ class Release:
 
     def _write(self, table: Table, rows: DataFrame, kept: dict, allowed: Collection[str] | None) -> dict:
         own = _folder_prefix(self.number) + uuid.uuid4().hex[:8]
-        writer = _arranged(rows, table).write.format(table.format).options(**table.options)
+        writer = rows.write.format(table.format).options(**table.options)
         writer.save(f"{self._store.folder.location}/{table.name}/{own}", partitionBy=list(table.partition_by) or None)
         parts = [own]
         if table.partition_by:
