@@ -50,6 +50,16 @@ def test_order_exports_may_be_applied_in_any_order_and_twice(spark, roughened, s
     assert_same(store.read(refresh.FAULTY_EXPORT_ROWS), set_aside)
 
 
+def test_an_order_is_shuffled_once_when_stored_and_not_when_others_are_merged(spark, tmp_path, store):
+    bulky, first = bulky_order(1_000_000), shop.line("S01", "T01", "21 10:00", waybill="WB1")
+    later = first | {"express_no": "WB2", "exported_at": "2024-10-24"}
+    feeds = Feeds(spark, write_tables(tmp_path / "shop", sub_orders=[bulky, first, first], order_reexports=[later]))
+    oldest = as_oldest_export(feeds["sub_orders"])
+    assert 0 < shuffled_bytes(spark, lambda: refresh.merge_order_exports(store, oldest)) < 3_000_000
+    assert 0 < shuffled_bytes(spark, lambda: refresh.merge_order_exports(store, feeds["order_reexports"])) < 1_000_000
+    assert_same(store.read(refresh.ORDERS).drop("order_day"), arrow_table("order_reexports", [bulky, later]))
+
+
 def test_a_refreshed_detail_equals_one_built_from_the_merged_orders(spark, roughened, store):
     changes = updates.incremental_detail_refresh(spark, roughened, store.folder.location)
     merged = defined("merge_order_reexports", roughened).drop_columns("exported_at")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.columns import derive, first_that_applies, named
 from tillbook.functions.money import money
-from tillbook.operators.relational import join_skewed, repeated_keys, running, union_all
+from tillbook.operators.relational import repeated_keys, running, union_all
 from tillbook.operators.sieve import Sieve, split_repeated
 from tillbook.schemas import DETAIL, SUB_ORDERS
 from tillbook.tasks import fixed_width
@@ -39,8 +39,8 @@ def sightings(exports: DataFrame) -> DataFrame:
 def faulty_export_rows(exports: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows without an id, and those behind the `sightings` that are not agreed, with their `reasons`."""
     key = "struct(sub_trade_id, exported_at) AS _sighting"
-    disputed = seen.where("NOT agreed").selectExpr(key)
-    conflicting = join_skewed(exports.selectExpr("*", key), disputed, ["_sighting"], "left_semi").drop("_sighting")
+    disputed = Sieve(seen.where("NOT agreed").selectExpr(key))
+    conflicting = disputed.matching(exports.selectExpr("*", key)).drop("_sighting")
     faulty = exports.where("sub_trade_id IS NULL").unionByName(conflicting).distinct()
     return derive(faulty, reasons="if(sub_trade_id IS NULL, 'null_id', 'conflicting_rows')")
 

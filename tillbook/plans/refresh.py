@@ -9,7 +9,7 @@ from tillbook.operators import catalog, revisions
 from tillbook.operators.ledger import LEDGER_ORDER, postage_bearers
 from tillbook.operators.orders import paid_orders, screen_orders
 from tillbook.operators.relational import join_skewed, union_all
-from tillbook.operators.sieve import Sieve
+from tillbook.operators.sieve import Sieve, split_repeated
 from tillbook.plans import tables
 from tillbook.plans.archive import read_detail
 from tillbook.plans.books import Books
@@ -22,7 +22,9 @@ from tillbook.workspace import materialize, materialize_table
 _EXPORT_ROW = INPUT_TABLES["order_reexports"]
 _STATE = {"order_status": "string", "refund_fee": MONEY, "express_no": "string"}
 
-ORDERS = Table("orders", ddl({**_EXPORT_ROW, "order_day": "string"}), partition_by=("order_day",))
+ORDERS = Table(
+    "orders", ddl({**_EXPORT_ROW, "order_day": "string"}), partition_by=("order_day",), options={"compression": "zstd"}
+)
 FAULTY_EXPORT_ROWS = Table("quarantine/order_exports", ddl({**_EXPORT_ROW, "reasons": "string"}))
 ORDER_STATES = Table("order_states", ddl({"sub_trade_id": "string", "exported_at": "timestamp_ntz", **_STATE}))
 _VALIDITY = {"valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz", "is_current": "boolean"}
@@ -41,18 +43,23 @@ _ORDER_DAY = f"nvl(string(date({parse_time('created_time')})), 'undated')"
 def merge_order_exports(store: Store, exports: DataFrame) -> DataFrame:
     """Upsert whole `exports` into the stored orders, and return those: each sub-order once, in its newest state.
 
-    Orders are stored by creation day, and only the days that the exports touch are written again.
+    Orders are stored by creation day, and only the days that the exports touch are written again. Only sub-orders with
+    several rows to choose from are shuffled by id, and stored rows that no export repeats are copied without a shuffle.
     """
-    seen = materialize(revisions.sightings(exports))
+    seen = revisions.sightings(exports)
     incoming = seen.where("agreed").drop("agreed")
     with store.release() as release:
         _add_new(release, FAULTY_EXPORT_ROWS, revisions.faulty_export_rows(exports, seen))
-        days = None
+        days = unchanged = None
         if release.parts(ORDERS):
-            holding = release.read(ORDERS).join(incoming.select("sub_trade_id"), "sub_trade_id", "left_semi")
+            ids = Sieve(materialize_table(incoming.select("sub_trade_id").distinct()))
+            holding = ids.matching(release.read(ORDERS))
             days = _days(holding.select("order_day").union(incoming.selectExpr(_ORDER_DAY)))
-            incoming = release.read(ORDERS, days).drop("order_day").unionByName(incoming)
-        release.replace(ORDERS, derive(revisions.newest_rows(incoming), order_day=_ORDER_DAY), days)
+            stored = release.read(ORDERS, days)
+            incoming, unchanged = ids.candidates(stored).drop("order_day").unionByName(incoming), ids.strangers(stored)
+        several, single = split_repeated(incoming, "sub_trade_id")
+        newest = revisions.newest_rows(several).unionByName(single)
+        release.replace(ORDERS, derive(newest, order_day=_ORDER_DAY), days, carried=unchanged)
     return store.read(ORDERS).drop("order_day")
 
 
