@@ -3,14 +3,21 @@
 import zipfile
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, frame
 from tillbook import xlsx
 from tillbook.operators.reports import catalog_template
+from tillbook.plans.delivery import verify_delivery
 from tillbook.plans.stages import publish_catalog_template
 from tillbook.schemas import MONEY
+from tillbook.sinks.files import TaskFolder
 from tillbook.sinks.workbooks import read_report_files, write_workbooks
+from tillbook.tasks import send_with_tasks
+from tillbook.vocabulary import REPORT_TITLES
+
+send_with_tasks(__name__)
 
 AWKWARD = [
     "007700000000000000015882",
@@ -60,6 +67,25 @@ def test_a_report_that_fits_one_sheet_is_one_workbook(spark, tmp_path):
     assert [row[0] for row in cells(tmp_path / "range/report.xlsx")] == ["id", *map(str, range(60_000))]
 
 
+def test_tasks_write_and_verify_a_workbook_without_holding_it_whole(spark, tmp_path, monkeypatch):
+    class StreamsOnly(TaskFolder):
+        read = write = None
+
+    for module in ("sinks", "sources"):
+        monkeypatch.setattr(f"tillbook.{module}.workbooks.TaskFolder", StreamsOnly)
+    rows, title = spark.range(25_000).selectExpr("'range' AS folder", "id AS profit"), REPORT_TITLES["detail"]
+    written = write_workbooks(rows, rows.select("folder").distinct(), str(tmp_path), title, ["profit"])
+    files = written.selectExpr("folder AS period", f"'{title}' AS report", "file")
+    assert_same(verify_delivery(files, str(tmp_path)), [("range", title, 25_000, sum(range(25_000)))])
+
+    # The damage is made up for the test.
+    workbook = tmp_path / f"range/{title}.xlsx"
+    content = workbook.read_bytes()
+    workbook.write_bytes(content[:-2000] + bytes(100) + content[-1900:])
+    with pytest.raises(PySparkException, match=r"\.xlsx: "):
+        verify_delivery(files, str(tmp_path)).collect()
+
+
 def test_catalog_template_keeps_every_name(spark, store):
     names = ["", " ", "null", *AWKWARD]
     sold = frame(spark, {"link_id": "string", "sku_name": "string"}, [(name, name) for name in names * 2])

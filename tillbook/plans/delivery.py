@@ -18,7 +18,7 @@ from tillbook.plans import reconciliation, tables
 from tillbook.plans.archive import SUMMARIES, read_detail_by_period, read_total_lines
 from tillbook.schemas import DETAIL, MONEY
 from tillbook.sinks.store import Store
-from tillbook.sinks.workbooks import ROWS_PER_WORKBOOK, read_report_files, with_content, write_texts, write_workbooks
+from tillbook.sinks.workbooks import ROWS_PER_WORKBOOK, read_report_files, with_location, write_texts, write_workbooks
 from tillbook.sources import workbooks
 from tillbook.tasks import concurrently
 from tillbook.workspace import materialize, materialize_table
@@ -60,7 +60,7 @@ def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
     """
     headers = {title: [column] for title, column in _CONTROL_COLUMNS.items()}
     spread_out = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism)
-    unpacked = workbooks.unpack_by_header(with_content(spread_out, folder), "report", headers)
+    unpacked = workbooks.unpack_by_header(with_location(spread_out, folder), "report", headers)
     sums = named(row_count="sum(row_count)", amount=total(workbooks.typed_cell(0, MONEY)))
     return workbooks.strictly(unpacked, "file").groupBy("period", "report").agg(*sums)
 

@@ -1,5 +1,6 @@
 """Files in a shared folder, as a task reads and writes them."""
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +29,9 @@ class TaskFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_stream(f"{self._root}/{name}", compression=None)
 
+    def open_seekable(self, name: str) -> io.BufferedReader:
+        return io.BufferedReader(self._files.open_input_file(f"{self._root}/{name}"), 1 << 20)
+
     def read(self, name: str) -> bytes:
         with self.open(name) as stream:
             return stream.read()

@@ -4,12 +4,15 @@ Spark sorts the rows and renders them as XML; a task only streams them into the
 """
 
 import posixpath
-from collections.abc import Iterator, Sequence
+import shutil
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count, groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import xlsx
 from tillbook.functions.columns import derive, named
@@ -73,7 +76,7 @@ def write_workbooks(
         for (folder, part, row_count), workbook in groupby(lines, itemgetter(0, 1, 2)):
             written.append({"folder": folder, "part": part, "file": _file_name(f"{folder}/{title}", part)})
             row_xml = chain([header], map(itemgetter(3), workbook))
-            target.write(written[-1]["file"], xlsx.pack(row_xml, large=row_count > _PLAIN_ZIP_ROWS))
+            _write_workbook(target, written[-1]["file"], row_xml, large=row_count > _PLAIN_ZIP_ROWS)
             if part * rows_per_workbook >= row_count:
                 for stale in _parts_from(target, f"{folder}/{title}", part + 1):
                     target.write(stale, xlsx.pack([header]))
@@ -83,12 +86,12 @@ def write_workbooks(
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file` name and `content` of the workbook at `path`, and of each workbook in which it continues."""
+    """The `file` name and `location` of the workbook at `path`, and of each workbook in which it continues."""
     root, name = posixpath.split(path)
     names = list(_parts_from(TaskFolder(Folder(spark, root or ".").uri), name.removesuffix(".xlsx"), 1))
     if not names:
         raise FileNotFoundError(f"there is no workbook {path}")
-    return with_content(spark.createDataFrame(pa.table({"file": names})).repartition(len(names)), root or ".")
+    return with_location(spark.createDataFrame(pa.table({"file": names})).repartition(len(names)), root or ".")
 
 
 def write_texts(texts: DataFrame, root: str) -> DataFrame:
@@ -105,17 +108,18 @@ def write_texts(texts: DataFrame, root: str) -> DataFrame:
     return materialize(texts.select("file", "text").mapInArrow(write_partition, "file string"))
 
 
-def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add the `content` of each row's `file` below `root`, one file per batch."""
-    uri = Folder(files.sparkSession, root).uri
+def with_location(files: DataFrame, root: str) -> DataFrame:
+    """Add `root` as the `location` below which a task can open each row's `file`."""
+    return files.withColumn("location", F.lit(Folder(files.sparkSession, root).uri))
 
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = TaskFolder(uri)
-        for batch in batches:
-            for at, name in enumerate(batch["file"].to_pylist()):
-                yield batch.slice(at, 1).append_column("content", pa.array([target.read(name)]))
 
-    return files.mapInArrow(read_partition, f"{files.schema.toNullable().toDDL()}, content binary")
+def _write_workbook(target: TaskFolder, name: str, row_xml: Iterable[bytes], large: bool) -> None:
+    """Build the zip on local disk, since its sizes are filled in afterwards and a shared folder may not allow that."""
+    with tempfile.TemporaryFile() as packed:
+        xlsx.pack_into(packed, row_xml, large)
+        packed.seek(0)
+        with target.creating(name) as stream:
+            shutil.copyfileobj(packed, stream)
 
 
 def _parts_from(target: TaskFolder, stem: str, first_part: int) -> Iterator[str]:

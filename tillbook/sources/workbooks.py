@@ -1,13 +1,15 @@
 """Reading many xlsx workbooks at once. Tasks unpack the files; Spark expressions type the cells.
 
-A file is read whole before any of its rows is passed on, so a cut-off file adds nothing, and a bad file
-never fails the job: it gets a log row that says what is wrong with it.
+A bad file never fails the job: it gets a log row that says what is wrong with it. One given by its `content` is read
+whole before any of its rows is passed on, so a cut-off file adds nothing. One given by its `location` is streamed
+and never held in memory, so its log row may reject rows that were already passed on: read those `strictly`.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from tillbook import xlsx
 from tillbook.functions.columns import named
 from tillbook.functions.money import parse_amount, parse_count
 from tillbook.functions.times import parse_date, parse_time
+from tillbook.sinks.files import TaskFolder
 from tillbook.tasks import send_with_tasks
 
 send_with_tasks(__name__, xlsx.__name__)
@@ -46,8 +49,8 @@ class _MissingHeaders(Exception):
 def unpack_by_header(files: DataFrame, layout: str, headers: Mapping[str, Sequence[str]]) -> DataFrame:
     """The data rows of each file's first tab, and one log row per file.
 
-    `files` has `content`, optionally `zipped`, and any columns that identify a file; those are kept. Its
-    column `layout` picks the file's entry in `headers`, and `cells` follow the order of that entry.
+    `files` has `content` and optionally `zipped`, or else the `location` and name of a stored `file`. Any columns that
+    identify a file are kept. `layout` picks the file's entry in `headers`, and `cells` follow the order of that entry.
     """
     return _unpack(files, partial(_rows_by_header, layout, headers))
 
@@ -91,7 +94,7 @@ def typed_text(text: str, kind: str) -> str:
 
 
 def _unpack(files: DataFrame, extract: _Extractor) -> DataFrame:
-    identity = to_arrow_schema(files.drop("content", "zipped").schema)
+    identity = to_arrow_schema(files.drop("content", "zipped", "location").schema)
     schema = pa.schema([*identity, *_LOG_FIELDS, *_DATA_FIELDS])
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,20 +110,33 @@ def _unpack(files: DataFrame, extract: _Extractor) -> DataFrame:
     return files.mapInArrow(unpack_batches, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
-def _unpack_file(file: dict, extract: _Extractor) -> list[pa.RecordBatch]:
-    """The file's data rows, held as compact columns until its end is known to be sound, and then its log row."""
-    if file["content"] is None:
-        return [_log_row(EMPTY)]
-    batches = []
+def _unpack_file(file: dict, extract: _Extractor) -> Iterator[pa.RecordBatch]:
+    """The file's data rows, and then its log row. Those of a `content` are held until its end is known to be sound."""
+    if "content" not in file:
+        with TaskFolder(file["location"]).open_seekable(file["file"]) as content:
+            yield from _parse(content, file, extract)
+    elif file["content"] is None:
+        yield _log_row(EMPTY)
+    else:
+        *batches, log_row = _parse(file["content"], file, extract)
+        if log_row["status"][0].as_py() == LANDED:
+            yield from batches
+        yield log_row
+
+
+def _parse(content: bytes | BinaryIO, file: dict, extract: _Extractor) -> Iterator[pa.RecordBatch]:
+    row_count = 0
     try:
-        rows = extract((xlsx.Workbook.from_zip if file.get("zipped") else xlsx.Workbook)(file["content"]), file)
+        rows = extract((xlsx.Workbook.from_zip if file.get("zipped") else xlsx.Workbook)(content), file)
         while some := list(islice(rows, _BATCH_ROWS)):
-            batches.append(pa.record_batch(list(zip(*some)), schema=pa.schema(_DATA_FIELDS)))
+            row_count += len(some)
+            yield pa.record_batch(list(zip(*some)), schema=pa.schema(_DATA_FIELDS))
     except _MissingHeaders as missing:
-        return [_log_row(MISSING_HEADER, str(missing))]
+        yield _log_row(MISSING_HEADER, str(missing))
     except xlsx.UNREADABLE as error:
-        return [_log_row(UNREADABLE, f"{type(error).__name__}: {error}")]
-    return [*batches, _log_row(LANDED if batches else EMPTY, row_count=sum(map(len, batches)))]
+        yield _log_row(UNREADABLE, f"{type(error).__name__}: {error}")
+    else:
+        yield _log_row(LANDED if row_count else EMPTY, row_count=row_count)
 
 
 def _log_row(status: str, problem: str | None = None, row_count: int = 0) -> pa.RecordBatch:
