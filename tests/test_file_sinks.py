@@ -60,6 +60,17 @@ def test_long_reports_continue_in_order_and_a_rerun_leaves_nothing_stale(spark,
         write_workbooks(rows, folders, str(tmp_path), "报表", ["place"], rows_per_workbook=xlsx.SHEET_ROW_LIMIT)
 
 
+def test_each_workbook_of_long_reports_gets_a_task_and_its_own_stretch_of_rows(spark, tmp_path):
+    sliced = spark.newSession()
+    sliced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = sliced.range(1600).selectExpr("string(id % 2) AS folder", "id")
+    written = write_workbooks(rows, rows.select("folder").distinct(), str(tmp_path), "report", ["id"], 100)
+    assert written.select(F.spark_partition_id()).distinct().count() == written.count() == 16
+    for folder, part, file in written.collect():
+        expected = range(200 * (part - 1) + int(folder), 200 * part, 2)
+        assert [row[0] for row in cells(tmp_path / file)] == ["id", *map(str, expected)]
+
+
 def test_a_report_that_fits_one_sheet_is_one_workbook(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("'range' AS folder", "id")
     written = write_workbooks(rows, rows.select("folder").distinct(), str(tmp_path), "report", ["id"])

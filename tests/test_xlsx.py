@@ -3,7 +3,9 @@
 import io
 import zipfile
 from contextlib import suppress
+from xml.etree import ElementTree
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,3 +53,46 @@ def test_rows_that_straddle_the_pieces_of_a_long_tab_are_all_read():
     texts = [[str(number), "长" * (number % 7 * 999 + 1)] for number in range(300)]
     rows = xlsx.Workbook(workbook({"tab": text_rows(texts)})).rows("tab")
     assert [list(cells.values()) for _, cells, _ in rows] == texts
+
+
+def test_unwanted_cells_of_plain_rows_never_reach_the_parser(monkeypatch):
+    parsed = []
+
+    class Recording(ElementTree.XMLParser):
+        def feed(self, piece):
+            parsed.append(piece)
+            super().feed(piece)
+
+    texts = [[f"{row}&{column}" for column in range(40)] for row in range(500)]
+    book = xlsx.Workbook(xlsx.pack(map(xlsx.header_row, texts)))
+    monkeypatch.setattr(ElementTree, "XMLParser", Recording)
+    assert [cells for _, cells, _ in book.rows("Sheet1", {3, 26})] == [{3: row[3], 26: row[26]} for row in texts]
+    assert b"".join(parsed).count(b"<c") < 5 * len(texts)
+
+
+CELLS = [
+    "<c/>",
+    "<c><v>-1.50</v></c>",
+    "<c><v></v></c>",
+    '<c t="b"><v>0</v></c>',
+    '<c t="inlineStr"><is><t></t></is></c>',
+    '<c t="inlineStr"><is><t xml:space="preserve"> 黑&amp;白&lt;\n</t></is></c>',
+    '<c t="inlineStr"><is><t>_x0001_&#65;</t></is></c>',
+    '<c t="inlineStr"><is><t><![CDATA[<row><c><v>1</v></c><c/><c/><c/></row>]]></t></is></c>',
+]
+
+
+@repeatable
+@given(st.lists(st.lists(st.sampled_from(CELLS), max_size=5)), st.sets(st.integers(0, 3)))
+def test_some_columns_read_as_they_do_among_all(rows, columns):
+    book = xlsx.Workbook(xlsx.pack(f"<row>{''.join(row)}</row>".encode() for row in rows))
+    among_all = [(number, {at: cells[at] for at in columns & set(cells)}) for number, cells, _ in book.rows("Sheet1")]
+    assert [row[:2] for row in book.rows("Sheet1", columns)] == among_all
+
+
+@pytest.mark.parametrize("damage", [b"&", b"\x01", b"\xff", b"]]>", "￿".encode()])
+def test_damage_in_an_unwanted_cell_is_still_rejected(damage):
+    sound = zipfile.ZipFile(io.BytesIO(xlsx.pack([b"<row><c><v>1</v></c><c><v>2222</v></c></row>"])))
+    parts = {name: sound.read(name).replace(b"2222", damage) for name in sound.namelist()}
+    with pytest.raises(xlsx.UNREADABLE):
+        list(xlsx.Workbook(zipped(parts)).rows("Sheet1", {0}))

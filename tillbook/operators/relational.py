@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import any_null, named
-from tillbook.workspace import materialize
+from tillbook.functions.columns import any_null, derive, named
+from tillbook.workspace import materialize, materialize_table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -79,6 +79,19 @@ def running(
     return sliced.join(carried, ["_group", "_slice"]).withColumns(continued).drop("_group", "_slice")
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add each row's place from 1 in its non-null `group`, as `running` would, but shuffling whole rows only once.
+
+    Rows are sorted into slices and counted within each; a slice then starts where those before it end.
+    """
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    sliced = materialize_table(derive(ordered, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
+    slices = sliced.groupBy(group, "_slice").agg(*named(_size="count(*)", _last="max(_serial)"))
+    offset = f"sum(_size) OVER (PARTITION BY {group} ORDER BY _slice) - _last"
+    placed = sliced.join(materialize_table(slices.select(group, "_slice", *named(_offset=offset))), [group, "_slice"])
+    return derive(placed, **{name: "_serial + _offset"}).drop("_slice", "_serial", "_offset")
+
+
 def exact_quantiles(
     rows: DataFrame, group: str, value: str, percents: Mapping[str, int], weight: str = "1"
 ) -> DataFrame:

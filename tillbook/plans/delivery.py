@@ -59,7 +59,11 @@ def verify_delivery(files: DataFrame, folder: str) -> DataFrame:
     Fails if a workbook cannot be read.
     """
     headers = {title: [column] for title, column in _CONTROL_COLUMNS.items()}
-    spread_out = files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism)
+    # A report that continues has the longest workbooks, so those are dealt first, each to another task.
+    sized = derive(files, parts="count(*) OVER (PARTITION BY period, report)")
+    turns = derive(sized, turn="row_number() OVER (ORDER BY parts DESC, report, file) - 1")
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    spread_out = turns.repartitionById(tasks, "turn").select(files.columns)
     unpacked = workbooks.unpack_by_header(with_location(spread_out, folder), "report", headers)
     sums = named(row_count="sum(row_count)", amount=total(workbooks.typed_cell(0, MONEY)))
     return workbooks.strictly(unpacked, "file").groupBy("period", "report").agg(*sums)

@@ -1,22 +1,23 @@
 """Writing many xlsx workbooks and small text files at once, under names that a person can use.
 
-Spark sorts the rows and renders them as XML; a task only streams them into the zip of one workbook at a time.
+Spark sorts the rows and spells their values; a task wraps those in XML and streams them into one workbook at a time.
 """
 
 import posixpath
 import shutil
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, count, groupby, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import xlsx
 from tillbook.functions.columns import derive, named
-from tillbook.operators.relational import running, union_all
+from tillbook.operators.relational import numbered, union_all
 from tillbook.sinks.files import TaskFolder
 from tillbook.sinks.folders import Folder
 from tillbook.tasks import fixed_width, send_with_tasks
@@ -30,6 +31,8 @@ ROWS_PER_WORKBOOK = xlsx.SHEET_ROW_LIMIT - 1
 # With more rows, a sheet's XML may pass the 2 GB that a plain zip entry can hold.
 _PLAIN_ZIP_ROWS = 250_000
 
+_ROWS_PER_PIECE = 200
+
 _WRITTEN = pa.schema([("folder", pa.string()), ("part", pa.int64()), ("file", pa.string())])
 
 
@@ -47,33 +50,43 @@ def write_workbooks(
     `<title>-2.xlsx` and so on. Files of an earlier run are replaced, and its further parts emptied. Returns the
     `folder`, `part` and relative `file` name of each workbook.
 
-    Only the rows of a report that continues have to be numbered; all others are shuffled once.
+    Only the rows of a report that continues have to be numbered; all others are shuffled once. Workbooks are dealt
+    to the tasks in turn, longest first, so that no task gets several full sheets while another has none.
     """
     if not 0 < rows_per_workbook <= ROWS_PER_WORKBOOK:
         raise ValueError(f"a sheet holds a header and at most {ROWS_PER_WORKBOOK} rows")
     columns = [(name, kind) for name, kind in rows.dtypes if name != "folder"]
     with_openers = union_all([derive(rows, _is_data="true"), folders.select("folder")])
     sizes = materialize_table(with_openers.groupBy("folder").agg(*named(_rows="count(_is_data)")))
-    placed = derive(with_openers.join(sizes.where(f"_rows <= {rows_per_workbook}"), "folder"), _part="1L")
+    placed = derive(with_openers.join(sizes.where(f"_rows <= {rows_per_workbook}"), "folder"), _part="1L", _line="0L")
     long_ones = sizes.where(f"_rows > {rows_per_workbook}")
     if not long_ones.isEmpty():
-        numbered = running(rows.join(long_ones, "folder"), ["folder"], order, sums={"_line": "1"})
-        continued = derive(numbered, _part=f"(_line - 1) div {rows_per_workbook} + 1", _is_data="true")
+        lines = numbered(rows.join(long_ones, "folder"), "folder", order, "_line")
+        continued = derive(lines, _part=f"(_line - 1) div {rows_per_workbook} + 1", _is_data="true")
         placed = union_all([placed, continued])
-    row = f"concat('<row>', {', '.join(_cell_xml(f'`{name}`', kind) for name, kind in columns)}, '</row>')"
-    rendered = (
-        placed.repartition(2 * fixed_width(rows.sparkSession), "folder", "_part")
-        .sortWithinPartitions("folder", "_part", *order)
-        .select("folder", "_part", "_rows", *named(xml=f"binary(if(_is_data, {row}, ''))"))
+    parts = derive(sizes, _part=f"explode(sequence(1L, greatest(_rows - 1, 0) div {rows_per_workbook} + 1))")
+    turn = f"row_number() OVER (ORDER BY _part * {rows_per_workbook} - _rows, folder) - 1"
+    turns = materialize_table(parts.select("folder", "_part", *named(_turn=turn)))
+    tasks = max(1, min(turns.count(), 2 * fixed_width(rows.sparkSession)))
+    kinds = {f"_cell{at}": kind for at, (_, kind) in enumerate(columns)}
+    texts = {
+        cell: f"string(int(`{name}`))" if kind == "boolean" else f"string(`{name}`)"
+        for cell, (name, kind) in zip(kinds, columns)
+    }
+    # Turn and line make one number, which alone sorts the rows that have a line.
+    spelled = (
+        placed.join(turns, ["folder", "_part"])
+        .repartitionById(tasks, "_turn")
+        .sortWithinPartitions(F.expr("shiftleft(bigint(_turn), 40) + _line"), *order)
+        .select("folder", "_part", "_rows", "_turn", "_is_data", *named(**texts))
     )
     header = xlsx.header_row(name for name, _ in columns)
     uri = Folder(rows.sparkSession, root).uri
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = TaskFolder(uri)
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
         written = []
-        for (folder, part, row_count), workbook in groupby(lines, itemgetter(0, 1, 2)):
+        for (folder, part, row_count), workbook in groupby(_pieces(batches, kinds), itemgetter(0, 1, 2)):
             written.append({"folder": folder, "part": part, "file": _file_name(f"{folder}/{title}", part)})
             row_xml = chain([header], map(itemgetter(3), workbook))
             _write_workbook(target, written[-1]["file"], row_xml, large=row_count > _PLAIN_ZIP_ROWS)
@@ -82,7 +95,7 @@ def write_workbooks(
                     target.write(stale, xlsx.pack([header]))
         yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
-    return materialize(rendered.mapInArrow(write_partition, "folder string, part bigint, file string"))
+    return materialize(spelled.mapInArrow(write_partition, "folder string, part bigint, file string"))
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
@@ -113,6 +126,19 @@ def with_location(files: DataFrame, root: str) -> DataFrame:
     return files.withColumn("location", F.lit(Folder(files.sparkSession, root).uri))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], kinds: Mapping[str, str]) -> Iterator[tuple[str, int, int, bytes]]:
+    """Rendered rows of one workbook, joined a few at a time, after its folder, its part and its report's row count."""
+    for batch in batches:
+        cells = (_cell_xml(batch[cell], kind) for cell, kind in kinds.items())
+        rows = _concat(pc.if_else(batch["_is_data"], "<row>", None), *cells, "</row>")
+        xml = rows.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ends = pc.run_end_encode(batch["_turn"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            workbook = [batch[name][start].as_py() for name in ("folder", "_part", "_rows")]
+            for at in range(start, end, _ROWS_PER_PIECE):
+                yield *workbook, b"".join(filter(None, xml[at : min(at + _ROWS_PER_PIECE, end)]))
+
+
 def _write_workbook(target: TaskFolder, name: str, row_xml: Iterable[bytes], large: bool) -> None:
     """Build the zip on local disk, since its sizes are filled in afterwards and a shared folder may not allow that."""
     with tempfile.TemporaryFile() as packed:
@@ -131,15 +157,21 @@ def _file_name(stem: str, part: int) -> str:
     return f"{stem}.xlsx" if part == 1 else f"{stem}-{part}.xlsx"
 
 
-def _cell_xml(column: str, kind: str) -> str:
-    """SQL for one cell: amounts and counts as numbers, flags as booleans, and all else, ids included, as text."""
+def _cell_xml(texts: pa.Array, kind: str) -> pa.Array:
+    """A column's cells: amounts and counts as numbers, flags as booleans, and all else, ids included, as text."""
+    texts = texts.cast(pa.string())
     if kind == "boolean":
-        cell = f"""'<c t="b"><v>', int({column}), '</v></c>'"""
+        cells = _concat('<c t="b"><v>', texts, "</v></c>")
     elif kind.startswith(("decimal", "int", "bigint", "double")):
-        cell = f"'<c><v>', {column}, '</v></c>'"
+        cells = _concat("<c><v>", texts, "</v></c>")
     else:
-        text = f"replace(replace(replace(string({column}), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-        bare = rf"btrim(string({column}), ' \t\n') = string({column})"
-        opening = f"""if({bare}, '<c t="inlineStr"><is><t>', '<c t="inlineStr"><is><t xml:space="preserve">')"""
-        cell = f"{opening}, {text}, '</t></is></c>'"
-    return f"nvl(concat({cell}), '<c/>')"
+        bare = pc.equal(pc.ascii_trim(texts, " \t\n"), texts)
+        for sign, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            texts = pc.replace_substring(texts, sign, entity)
+        opening = pc.if_else(bare, '<c t="inlineStr"><is><t>', '<c t="inlineStr"><is><t xml:space="preserve">')
+        cells = _concat(opening, texts, "</t></is></c>")
+    return cells.fill_null("<c/>")
+
+
+def _concat(*texts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*texts, "")
